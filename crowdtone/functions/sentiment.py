@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,10 +17,6 @@ GATE_LEXICON = "hashtag"
 # Word-list labels whose scores count against a term.
 NEGATIVE_EMOTIONS = ("anger", "disgust", "fear", "negative", "sadness")
 
-# Decimals cancel to exactly zero in any order, so partitioning can't change a vote. Four spare
-# digits let Spark add a post's sums without giving up decimal places.
-SCORE_TYPE = "decimal(34,18)"
-
 
 def score_column(lexicon: str) -> str:
     """The name of the column that holds a post's sum under ``lexicon``."""
@@ -38,14 +32,13 @@ def gated_vote(scores: Sequence[str], gate: str | None) -> Column:
     Every sum that isn't positive votes negative if the ``gate`` sum is below zero, and abstains
     otherwise. Without a gate, no post is negative.
     """
-    against = F.when(F.col(gate) < 0, -1).otherwise(0) if gate else F.lit(0)
-    votes = [F.when(F.col(score) > 0, 1).otherwise(against) for score in scores]
-    return F.signum(reduce(operator.add, votes))
+    against = f"IF({gate} < 0, -1, 0)" if gate else "0"
+    return F.signum(F.expr(" + ".join(f"IF({score} > 0, 1, {against})" for score in scores)))
 
 
 def majority_vote(scores: Sequence[str]) -> Column:
     """The rating when each sum votes by its own sign."""
-    return F.signum(reduce(operator.add, [sign(F.col(score)) for score in scores]))
+    return F.signum(F.expr(" + ".join(f"IF({score} > 0, 1, IF({score} < 0, -1, 0))" for score in scores)))
 
 
 def sign(value: Column) -> Column:
@@ -63,6 +56,12 @@ def rating_of(sentiment: Column) -> Column:
     return F.when(sentiment == "positive", 1.0).when(sentiment == "negative", -1.0).otherwise(0.0)
 
 
+def dominant_emotion() -> Column:
+    """Of the eight emotion columns, the name of the greatest: the first by name on a tie, and null if all are 0."""
+    most = F.greatest(*EMOTIONS)
+    return F.when(most > 0, F.coalesce(*[F.when(F.col(name) == most, name) for name in sorted(EMOTIONS)]))
+
+
 def class_counts(value: str = "ratings", weight: str | None = None) -> list[Column]:
     """The aggregates ``positive``, ``negative`` and ``neutral`` by the sign of ``value``.
 

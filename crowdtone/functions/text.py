@@ -54,6 +54,11 @@ def hashtags(text: Column | str) -> Column:
     return F.sort_array(F.array_distinct(tags(text, "#")))
 
 
+def emoji(text: Column | str) -> Column:
+    """The different emoji and other pictographic symbols of a text, without their modifiers."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"\p{So}"), 0))
+
+
 def is_noise(piece: Column, prefixes: Sequence[str] = NOISE_PREFIXES) -> Column:
     """Whether a piece is empty or begins with one of ``prefixes``."""
     return reduce(operator.or_, [piece.startswith(prefix) for prefix in prefixes], piece == "")

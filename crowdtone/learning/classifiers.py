@@ -21,7 +21,8 @@ TEST_EVERY = 5
 
 def role() -> Column:
     """Whether a post is ``unlabelled``, held out for the ``test``, or there to ``train`` on."""
-    return F.when(F.col("gold").isNull(), "unlabelled").when(F.col("post_id") % TEST_EVERY == 0, "test").otherwise("train")
+    held_out = F.col("post_id") % TEST_EVERY == 0
+    return F.when(F.col("gold").isNull(), "unlabelled").when(held_out, "test").otherwise("train")
 
 
 def fit_text_classifier(training: DataFrame) -> PipelineModel | None:

@@ -52,5 +52,6 @@ def refit_scores(labelled: DataFrame, lexicon: DataFrame, stopwords: DataFrame,
     return (
         listed.join(usage, "term", "left")
         .join(small_table(labelled.sparkSession, changes, _CHANGES), "term", "left")
-        .selectExpr("term", "old_score", "coalesce(count, 0) AS n_posts", "old_score + coalesce(change, 0) AS new_score")
+        .fillna(0, ["count", "change"])
+        .selectExpr("term", "old_score", "count AS n_posts", "old_score + change AS new_score")
     )

@@ -1,7 +1,7 @@
 """What each author's posts show when read in order.
 
 One automated account can write a large part of all posts. So nothing here sorts an author's posts
-in one task: they are summarised per slice of time first, and only the summaries are put in order.
+in one task: they are summarised in consecutive slices first, and only the summaries are put in order.
 """
 
 from __future__ import annotations
@@ -13,16 +13,22 @@ from pyspark.sql import functions as F
 
 from crowdtone.functions.clock import MINUTE, elapsed, period_number
 from crowdtone.functions.sentiment import SENTIMENTS, summed_class_counts
+from crowdtone.operators.staging import checkpoint
 
 SESSION_GAP = 30 * MINUTE
 SESSION_COLUMNS = ("user_id", "session_start", "session_end", "n_posts", "net", "first_rating", "last_rating")
 
 
-def author_sentiment(rated: DataFrame, slice_length: int = MINUTE) -> DataFrame:
-    """Per author: class counts, time span, changes of side and the longest run of negative posts."""
-    stretches = rated.withColumn("slice", period_number("ts", slice_length)).selectExpr(
+def author_sentiment(rated: DataFrame) -> DataFrame:
+    """Per author: class counts, time span, changes of side and the longest run of negative posts.
+
+    The slices are range partitions, so they are even in size however the posts bunch in time.
+    """
+    order = ["user_id", "ts", "post_id"]
+    posts = checkpoint(rated.select(*order, "ratings"))
+    stretches = posts.repartitionByRange(*order).selectExpr(
         "user_id",
-        "slice",
+        "spark_partition_id() AS slice",
         "post_id",
         "ts AS first_ts",
         "ts AS last_ts",

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crowdtone.functions.exact import SCORE_TYPE
 from crowdtone.functions.sentiment import LEXICONS, SCORE_COLUMNS, score_column, sign
 from crowdtone.functions.text import is_noise
-from crowdtone.operators.scoring import Vocabulary, is_token, score_posts
-from crowdtone.operators.staging import checkpoint, lookup, lookup_and_measure
-from crowdtone.operators.tokens import count_terms, distinct_terms, unknown_words
+from crowdtone.operators.scoring import Vocabulary, is_token, score_posts, vote_sentiment
+from crowdtone.operators.staging import checkpoint, lookup
+from crowdtone.operators.tokens import count_terms, distinct_terms, split_posts, unknown_words
 from crowdtone.operators.variants import spread_ngrams
 
 ANY_LEXICON = "any"
@@ -86,6 +87,30 @@ def lexicon_conflicts(rated: DataFrame, lexicons: DataFrame, stopwords: DataFram
     return disputed.join(touched, "term", "left").fillna(0, ["n_posts", "n_neutral"])
 
 
+def decisive_terms(rated: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """For every scored term in use: its posts, and those that it lifts or lowers to another rating.
+
+    The vote is taken again on each post's sums less the term's share, so no text is scored twice.
+    """
+    own = vocabulary.terms.where("is_scored").selectExpr("term", *[f"{name} AS own_{name}" for name in SCORE_COLUMNS])
+    without = [F.expr(f"first({name}) - CAST(sum(own_{name}) AS {SCORE_TYPE}) AS {name}") for name in SCORE_COLUMNS]
+    remainders = (
+        split_posts(rated)
+        .join(own, "term")
+        .groupBy("post_id", "term")
+        .agg(F.first("ratings").alias("whole_ratings"), *without)
+    )
+    return (
+        vote_sentiment(remainders)
+        .groupBy("term")
+        .agg(
+            F.count("*").alias("n_posts"),
+            F.expr("count_if(whole_ratings > ratings) AS n_lifted"),
+            F.expr("count_if(whole_ratings < ratings) AS n_lowered"),
+        )
+    )
+
+
 def missing_terms(rated: DataFrame, vocabulary: Vocabulary, top: int = 500) -> DataFrame:
     """The ``top`` commonest all-letter tokens that no lexicon holds, with the mean rating of their posts."""
     order = [F.desc("n_posts"), "term"]
@@ -102,9 +127,10 @@ def missing_terms(rated: DataFrame, vocabulary: Vocabulary, top: int = 500) -> D
 def misread_phrases(posts: DataFrame, entries: DataFrame) -> DataFrame:
     """The multi-word ``phrase_entries`` whose word-by-word score has the wrong sign, with the posts using them."""
     wrong = entries.where((F.col("n_pieces") > 1) & (sign(F.col("listed_score")) != sign(F.col("word_score"))))
-    wrong, seen = lookup_and_measure(wrong, longest=F.max("n_pieces"))
+    wrong = lookup(wrong)
+    lengths = [row.n_pieces for row in wrong.select("n_pieces").distinct().collect()]
     uses = (
-        spread_ngrams(posts, F.sequence(F.lit(2), F.lit(seen["longest"] or 2)))
+        spread_ngrams(posts, lengths)
         .join(wrong, "term", "left_semi")
         .dropDuplicates(["post_id", "term"])
         .groupBy("term")

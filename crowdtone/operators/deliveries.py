@@ -1,4 +1,4 @@
-"""Reports on the receiver itself, in which every delivered row counts."""
+"""Reports on the receivers themselves: what they deliver, how late, and what becomes of it."""
 
 from __future__ import annotations
 
@@ -20,6 +20,7 @@ from crowdtone.functions.clock import (
 from crowdtone.functions.place import place_label
 from crowdtone.functions.text import text_digest
 from crowdtone.operators.posts import LANGUAGE, TRACKED_PHRASES, in_language, is_original, is_tracked
+from crowdtone.operators.shaping import top_per_group
 
 _VALUES_PER_BIN = 4096
 
@@ -28,7 +29,8 @@ def filter_funnel(
     deliveries: DataFrame, phrases: Sequence[str] = TRACKED_PHRASES, language: str = LANGUAGE
 ) -> DataFrame:
     """Per arrival day, the rows left after each of the main job's filters in turn."""
-    passed = F.when(is_tracked(phrases), F.when(in_language(language), F.when(is_original(), 3).otherwise(2)).otherwise(1))
+    passed_if_tracked = F.when(in_language(language), F.when(is_original(), 3).otherwise(2)).otherwise(1)
+    passed = F.when(is_tracked(phrases), passed_if_tracked)
     result_key = {
         "batch_id": arrival_batch(),
         "digest": text_digest("text"),
@@ -80,6 +82,30 @@ def feed_delay_report(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def compare_receivers(main: DataFrame, second: DataFrame) -> DataFrame:
+    """Per day of writing: the posts that only one receiver caught or both, and how the two versions compare.
+
+    Each receiver's first delivery of a post counts. Those of ``second`` also have a ``line_id``.
+    """
+
+    def catches(deliveries: DataFrame, name: str, *order: str) -> DataFrame:
+        caught = F.struct("ts", "received_at", text_digest("text").alias("digest")).alias(name)
+        return top_per_group(deliveries.withColumn(name, caught), ["post_id"], order, 1).select("post_id", name)
+
+    return (
+        catches(main, "main", "received_at")
+        .join(catches(second, "second", "received_at", "line_id"), "post_id", "full")
+        .groupBy(utc_day(F.coalesce("main.ts", "second.ts")).alias("day"))
+        .agg(
+            F.expr("count_if(second IS NULL) AS n_main_only"),
+            F.expr("count_if(main IS NULL) AS n_second_only"),
+            F.expr("count(main, second) AS n_both"),
+            F.expr("count_if(second.received_at < main.received_at) AS n_second_sooner"),
+            F.expr("count(main, second) FILTER (WHERE main.digest IS DISTINCT FROM second.digest) AS n_other_text"),
+        )
+    )
+
+
 def exact_percentiles(rows: DataFrame, group: str, value: str, percents: Mapping[str, int]) -> DataFrame:
     """Per group, the smallest whole-number ``value`` that at least each of ``percents`` of the rows don't exceed.
 

@@ -1,4 +1,4 @@
-"""Counts of posts by sentiment: overall, by lexicon, by vote rule, by place and by tag."""
+"""Counts of posts by sentiment: overall, by lexicon, by vote rule, by place, by tag and by emoji."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from crowdtone.functions.sentiment import (
     LEXICONS,
     SCORE_COLUMNS,
     SENTIMENTS,
+    class_balance,
     class_counts,
     class_total,
     gated_vote,
@@ -19,7 +20,7 @@ from crowdtone.functions.sentiment import (
     sentiment_of,
     sign,
 )
-from crowdtone.functions.text import tags
+from crowdtone.functions.text import emoji, tags
 from crowdtone.operators.shaping import complete, labelled_rows
 
 
@@ -88,5 +89,16 @@ def tag_sentiment(rated: DataFrame) -> DataFrame:
     return tagged.groupBy("tag", kind).agg(*_audience_mood())
 
 
+def emoji_sentiment(rated: DataFrame) -> DataFrame:
+    """Class counts, authors and mean rating per emoji, each once per post.
+
+    ``score`` is the mean rating with one post added to each class, as in Kralj Novak et al. (2015),
+    which keeps rare emoji near zero.
+    """
+    marked = rated.select("user_id", "ratings", F.explode(emoji("text")).alias("emoji"))
+    moods = marked.groupBy("emoji").agg(*_audience_mood())
+    return moods.withColumn("score", class_balance() / (class_total() + len(SENTIMENTS)))
+
+
 def _audience_mood() -> list[Column]:
     return [*class_counts(), F.count_distinct("user_id").alias("n_authors"), F.avg("ratings").alias("mean_rating")]

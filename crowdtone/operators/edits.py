@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crowdtone.functions.sentiment import LEXICONS, SCORE_COLUMNS, SCORE_TYPE
+from crowdtone.functions.exact import SCORE_TYPE
+from crowdtone.functions.sentiment import LEXICONS, SCORE_COLUMNS
 from crowdtone.functions.text import pieces
 from crowdtone.operators.scoring import Vocabulary, rate_posts
 from crowdtone.operators.staging import lookup

@@ -46,7 +46,7 @@ def authors_between(sketches: DataFrame, first_day: date = date.min, last_day: d
 
 def distinct_authors(sketches: DataFrame) -> DataFrame:
     """The estimate for every day, and for all days together under a null ``day``."""
-    daily = sketches.select("topic", "sentiment", "day", "n_posts", F.hll_sketch_estimate("authors").alias("approx_authors"))
+    daily = sketches.withColumn("approx_authors", F.hll_sketch_estimate("authors")).drop("authors")
     return daily.unionByName(authors_between(sketches), allowMissingColumns=True)
 
 
@@ -95,14 +95,14 @@ def frequent_terms(tokens: DataFrame, least_share: float = 0.0015) -> DataFrame:
 
     There are only three groups, so the tasks' sketches are merged in two steps rather than by three tasks.
     """
-    most_terms = min(_TERMS_TRACKED, int(2 / least_share))
+    commonest = f"approx_top_k_estimate(sketch, {min(_TERMS_TRACKED, int(2 / least_share))})"
     return (
         tokens.withColumn("shard", F.spark_partition_id() % _MERGE_SHARDS)
         .groupBy("sentiment", "shard")
         .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(term, {_TERMS_TRACKED}) AS sketch"))
         .groupBy("sentiment")
         .agg(F.sum("n").alias("n_tokens"), F.expr(f"approx_top_k_combine(sketch, {_TERMS_TRACKED}) AS sketch"))
-        .selectExpr("sentiment", f"inline(approx_top_k_estimate(sketch, {most_terms})) AS (term, approx_count)", "n_tokens")
+        .selectExpr("sentiment", f"inline({commonest}) AS (term, approx_count)", "n_tokens")
         .where(F.col("approx_count") >= least_share * F.col("n_tokens"))
     )
 

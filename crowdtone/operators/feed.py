@@ -25,10 +25,10 @@ POST_FIELDS = {
 _JSON_TYPES = {"bigint": "^BIGINT", "double": "^(BIGINT|DECIMAL|DOUBLE)", "string": "^STRING", "timestamp": "^STRING"}
 _INSTANT = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
-# Spark's JSON parsers stop after the first value. Inside an array, whatever follows it is seen too.
-_MESSAGE = """
-    IF(try_variant_get(wrapped, '$.line[1]', 'variant') IS NULL, try_variant_get(wrapped, '$.line[0]', 'variant'), NULL)
-"""
+# Spark's JSON parsers ignore whatever follows the first value. So a line is parsed in an array with
+# its own hash, which comes out second only if the line is exactly one value.
+_WRAPPED = "try_parse_json(concat('[', raw_line, ',', xxhash64(raw_line), ']'))"
+_MESSAGE = "IF(try_variant_get(wrapped, '$[1]', 'bigint') = xxhash64(raw_line), variant_get(wrapped, '$[0]'), NULL)"
 _KIND = r"""
     CASE WHEN raw_line RLIKE r'^\s*\z' THEN 'blank'
          WHEN deleted_id IS NOT NULL THEN 'delete'
@@ -47,7 +47,7 @@ def parse_feed(lines: DataFrame) -> DataFrame:
     typed = ", ".join(f"{_typed(path, kind)} AS {name}" for name, (path, kind) in fields.items())
     # The generators make Spark parse each line once, however the result is filtered later.
     return (
-        lines.selectExpr("*", """try_parse_json(concat('{"line":[', raw_line, ']}')) AS wrapped""")
+        lines.selectExpr("*", f"{_WRAPPED} AS wrapped")
         .selectExpr(*lines.columns, f"explode_outer(array({_MESSAGE})) AS message")
         .selectExpr("*", f"inline_outer(array(struct({typed})))")
         .selectExpr("*", f"{_KIND} AS kind")

@@ -1,8 +1,9 @@
 """Iterative graph algorithms on DataFrames.
 
-Each iteration ends in a checkpoint, which bounds both the plan and the work redone after an executor
-is lost. Sums over a hub's edges are pre-aggregated in each task. Joins on a hub's key run between
-checkpoints, where one side is broadcast if it is small and adaptive execution splits the hub if not.
+Each iteration ends in the shared folder, which bounds both the plan and the work redone after an
+executor is lost. Sums over a hub's edges are pre-aggregated in each task. Joins on a hub's key run
+between stored results, where one side is broadcast if it is small and adaptive execution splits the
+hub if not.
 """
 
 from __future__ import annotations
@@ -10,32 +11,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crowdtone.operators.shaping import union_all
-from crowdtone.operators.staging import checkpoint, checkpoint_and_measure, lookup, lookup_and_measure
+from crowdtone.operators.staging import (
+    checkpoint,
+    checkpoint_and_measure,
+    lookup,
+    lookup_and_measure,
+    scratch_table,
+    scratch_table_and_measure,
+)
 
 
 def find_roots(links: DataFrame) -> DataFrame:
     """``(node, root, depth)`` for every ``node`` of a forest given as ``(node, parent)``.
 
-    In each iteration an unfinished node skips to its ancestor's ancestor. So the iterations grow
-    with the logarithm of the depth, and finished nodes aren't written again.
+    In each iteration an unfinished node skips to its ancestor's ancestor, so the iterations grow
+    with the logarithm of the depth. Leaves, which are most of a hub's children, sit the loop out
+    and take their parent's root at the end.
     """
     n_open = F.count_if(~F.col("done"))
-    has_parent = links.selectExpr("node AS parent", "false AS done")
-    first_hops = links.join(has_parent, "parent", "left")
-    latest, seen = checkpoint_and_measure(
-        first_hops.selectExpr("node", "parent AS ancestor", "1 AS depth", "done IS NULL AS done"), n_open=n_open
-    )
-    finished = []
+    inner = links.join(links.selectExpr("parent AS node").distinct(), "node", "left_semi")
+    first_hops = inner.selectExpr("node", "parent", "1 AS depth", "false AS done")
+    paths, seen = scratch_table_and_measure(first_hops, n_open=n_open)
     while seen["n_open"]:
-        onward = union_all([*finished, latest]).toDF("ancestor", "further", "further_depth", "further_done")
-        skipped = latest.where("NOT done").join(onward, "ancestor")
-        finished.append(latest.where("done"))
-        latest, seen = checkpoint_and_measure(
-            skipped.selectExpr("node", "further AS ancestor", "depth + further_depth AS depth", "further_done AS done"),
-            n_open=n_open,
-        )
-    return union_all([*finished, latest]).selectExpr("node", "ancestor AS root", "depth")
+        longer = _extend(paths.where("NOT done"), paths).union(paths.where("done"))
+        paths, seen = scratch_table_and_measure(longer, n_open=n_open)
+    return _extend(links.withColumn("depth", F.lit(1)), paths).selectExpr("node", "parent AS root", "depth")
+
+
+def _extend(paths: DataFrame, onward: DataFrame) -> DataFrame:
+    """Continue each path by the one in ``onward`` that begins at its end. Without one, it has reached a root."""
+    return paths.join(onward.toDF("parent", "further", "further_depth", "further_done"), "parent", "left").selectExpr(
+        "node",
+        "coalesce(further, parent) AS parent",
+        "depth + coalesce(further_depth, 0) AS depth",
+        "coalesce(further_done, true) AS done",
+    )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -54,7 +64,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     members = edges.selectExpr("b AS node", "a AS component").limit(0)
     while n_edges:
         hooks = edges.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("parent"))
-        roots = find_roots(hooks).select("node", "root")
+        roots = scratch_table(find_roots(hooks).select("node", "root"))
         members = checkpoint(_renamed(members, "component", roots).union(roots))
         edges, n_edges = simplified(_renamed(_renamed(edges, "a", roots), "b", roots))
     return members
@@ -76,13 +86,16 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 15, damping:
     n_nodes = max(seen["n_nodes"], 1)
     edges = checkpoint(edges)
     out_weights = lookup(edges.groupBy("source").agg(F.sum("weight").alias("out_weight")))
-    shares = checkpoint(edges.join(out_weights, "source").selectExpr("source", "target", "weight / out_weight AS share"))
+    shares = checkpoint(
+        edges.join(out_weights, "source").selectExpr("source", "target", "weight / out_weight AS share")
+    )
 
     base, arrived = 1 / n_nodes, shares.selectExpr("target AS node", "share AS arrived").limit(0)
     for _ in range(iterations):
         rank = base + F.coalesce("arrived", F.lit(0.0))
         flows = shares.join(arrived.withColumnRenamed("node", "source"), "source", "left")
-        inflow = flows.groupBy(F.col("target").alias("node")).agg((damping * F.sum(rank * F.col("share"))).alias("arrived"))
+        received = damping * F.sum(rank * F.col("share"))
+        inflow = flows.groupBy(F.col("target").alias("node")).agg(received.alias("arrived"))
         arrived, seen = lookup_and_measure(inflow, total=F.sum("arrived"))
         base = (1 - (seen["total"] or 0.0)) / n_nodes
     ranked = nodes.join(arrived, "node", "left")

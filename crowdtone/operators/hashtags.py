@@ -1,4 +1,4 @@
-"""What hashtags reveal: campaigns, polarity by association, trends, and word lists learned from them."""
+"""What hashtags reveal: polarity by association, trends, and word lists learned from them."""
 
 from __future__ import annotations
 
@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from crowdtone.functions.clock import HOUR, elapsed, period_start
 from crowdtone.functions.sentiment import EMOTIONS
 from crowdtone.functions.text import hashtags
-from crowdtone.operators.graph import connected_components, spread_values
-from crowdtone.operators.posts import with_tag_sign
+from crowdtone.operators.graph import spread_values
+from crowdtone.operators.posts import has_tag_sign
 from crowdtone.operators.shaping import top_per_group
 from crowdtone.operators.staging import checkpoint, checkpoint_and_measure, lookup
 from crowdtone.operators.tokens import distinct_terms
@@ -19,56 +19,11 @@ _UNDECIDED = 0.5
 
 def tag_sets(posts: DataFrame, **summaries: Column) -> DataFrame:
     """``(set_id, tags, n_posts)`` for each different set of hashtags, so that copied posts are handled once."""
-    tagged = with_tag_sign(posts, "#").groupBy(hashtags("text").alias("tags"))
+    tagged = posts.where(has_tag_sign("#")).groupBy(hashtags("text").alias("tags"))
     extra = [value.alias(name) for name, value in summaries.items()]
     return checkpoint(tagged.agg(F.min("post_id").alias("set_id"), F.count("*").alias("n_posts"), *extra))
 
 
-def linked_tags(sets: DataFrame, least_together: int = 2, one_in: int = 10) -> DataFrame:
-    """The pairs ``(a, b)`` that share at least ``least_together`` posts and one in ``one_in`` of the posts of either.
-
-    Two exact bounds keep most pairs from ever being counted. A tag with fewer than
-    ``least_together`` posts has no link, and nor have two tags whose post counts differ by more than
-    a factor of ``one_in``. The second keeps a ubiquitous tag from pairing with everything.
-    """
-    members = sets.select("set_id", "n_posts", F.explode("tags").alias("tag"))
-    sizes = members.groupBy("tag").agg(F.sum("n_posts").alias("size")).where(F.col("size") >= least_together)
-    partners = f"filter(slice(by_size, nth + 2, size(by_size)), other -> other.size <= {one_in} * rarer.size)"
-    return (
-        members.join(lookup(sizes), "tag")
-        .groupBy("set_id", "n_posts")
-        .agg(F.sort_array(F.collect_list(F.struct("size", "tag"))).alias("by_size"))
-        .selectExpr("n_posts", "by_size", "posexplode(by_size) AS (nth, rarer)")
-        .selectExpr("n_posts", "rarer", f"explode({partners}) AS commoner")
-        .selectExpr("rarer.tag AS a", "commoner.tag AS b", "rarer.size + commoner.size AS sizes", "n_posts")
-        .groupBy("a", "b", "sizes")
-        .agg(F.sum("n_posts").alias("together"))
-        .where(f"together >= {least_together} AND together * {one_in} >= sizes - together")
-        .select("a", "b")
-    )
-
-
-def group_hashtags(rated: DataFrame) -> DataFrame:
-    """Put every hashtag in a group with all those it is linked to by some chain, and summarise the groups."""
-    sets = tag_sets(rated, net=F.sum("ratings"))
-    components = connected_components(linked_tags(sets)).withColumnRenamed("node", "tag")
-    members = (
-        sets.select("set_id", "n_posts", "net", F.explode("tags").alias("tag"))
-        .join(components, "tag", "left")
-        .withColumn("group_tag", F.coalesce("component", "tag"))
-    )
-    tags = checkpoint(members.select("tag", "group_tag").distinct())
-    sizes = tags.groupBy("group_tag").agg(F.count("*").alias("group_size"))
-    moods = (
-        members.select("group_tag", "set_id", "n_posts", "net")
-        .distinct()
-        .groupBy("group_tag")
-        .agg(F.sum("n_posts").alias("group_posts"), (F.sum("net") / F.sum("n_posts")).alias("group_mean_rating"))
-    )
-    described = tags.join(lookup(sizes.join(moods, "group_tag")), "group_tag")
-    return described.select("tag", "group_tag", "group_size", "group_posts", "group_mean_rating")
-
-
 def propagate_hashtag_polarity(posts: DataFrame, hashtag_lexicon: DataFrame, iterations: int = 10) -> DataFrame:
     """Every hashtag's ``positivity`` from 0 to 1: fixed if the lexicon knows it, else learned from its company."""
     members = tag_sets(posts).selectExpr("set_id AS group_id", "n_posts AS weight", "explode(tags) AS node")
@@ -94,7 +49,7 @@ def induce_hashtag_lexicon(posts: DataFrame, stopwords: DataFrame, least_posts:
     """
     named = F.array_intersect(hashtags("text"), F.lit([f"#{emotion}" for emotion in EMOTIONS]))
     labelled = (
-        with_tag_sign(posts, "#")
+        posts.where(has_tag_sign("#"))
         .select("text", named.alias("named"))
         .where("size(named) = 1")
         .selectExpr("text", "substr(named[0], 2) AS emotion")

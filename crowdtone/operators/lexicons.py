@@ -7,7 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crowdtone.functions.sentiment import NEGATIVE_EMOTIONS, SCORE_TYPE
+from crowdtone.functions.exact import SCORE_TYPE
+from crowdtone.functions.sentiment import NEGATIVE_EMOTIONS
 from crowdtone.operators.word_lists import LAYOUTS, Layout, load_entries
 
 

@@ -6,8 +6,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdtone.functions.clock import HOUR, MINUTE, elapsed, floor_div, period_number, shifted
-from crowdtone.functions.sentiment import SENTIMENTS, class_balance, class_counts, class_total, sentiment_of
+from crowdtone.functions.sentiment import (
+    EMOTIONS,
+    class_balance,
+    class_counts,
+    class_total,
+    dominant_emotion,
+    sentiment_of,
+)
 from crowdtone.functions.text import pieces
+from crowdtone.operators.scoring import Vocabulary, score_posts
 from crowdtone.operators.shaping import complete, top_per_group
 from crowdtone.operators.staging import checkpoint, lookup
 from crowdtone.operators.tokens import drop_noise_tokens, remove_stopwords
@@ -37,9 +45,15 @@ def join_periods(by_topic: DataFrame, periods: DataFrame) -> DataFrame:
 
 def sentiment_by_phase(by_topic: DataFrame, phases: DataFrame) -> DataFrame:
     """Class counts for every phase, with zeros for one that has no posts."""
-    counts = join_periods(by_topic, phases).groupBy("phase_id").agg(*class_counts())
-    named = phases.select("phase_id", "match_id", "topic", "phase_order", "phase")
-    return named.join(counts, "phase_id", "left").fillna(0, list(SENTIMENTS))
+    return _for_every_phase(phases, join_periods(by_topic, phases).groupBy("phase_id").agg(*class_counts()))
+
+
+def emotions_by_phase(by_topic: DataFrame, phases: DataFrame, emotions: Vocabulary) -> DataFrame:
+    """For every phase: its posts, their tokens under each of the eight emotions, and the ``dominant`` one."""
+    scored = score_posts(join_periods(by_topic, phases), emotions, key=["post_id", "phase_id"])
+    sums = [F.sum(name).alias(name) for name in EMOTIONS]
+    counts = scored.groupBy("phase_id").agg(F.count("*").alias("n_posts"), *sums)
+    return _for_every_phase(phases, counts).withColumn("dominant", dominant_emotion())
 
 
 def sentiment_around_goals(
@@ -105,3 +119,8 @@ def phase_mood_transitions(by_topic: DataFrame, phases: DataFrame) -> DataFrame:
         .groupBy("from_phase", "to_phase", "from_mood", "to_mood")
         .agg(F.count("*").alias("n_transitions"))
     )
+
+
+def _for_every_phase(phases: DataFrame, counts: DataFrame) -> DataFrame:
+    named = phases.select("phase_id", "match_id", "topic", "phase_order", "phase")
+    return named.join(counts, "phase_id", "left").fillna(0)

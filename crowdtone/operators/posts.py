@@ -20,10 +20,12 @@ RETWEET_PREFIX = "RT"
 
 
 def in_language(language: str = LANGUAGE) -> Column:
+    """Whether the source tagged the post exactly ``language``."""
     return F.col("lang") == language
 
 
 def is_original(prefix: str = RETWEET_PREFIX) -> Column:
+    """Whether the text doesn't begin like a retweet; null if there is no text."""
     return ~F.col("text").startswith(prefix)
 
 
@@ -35,6 +37,11 @@ def is_tracked(phrases: Sequence[str] = TRACKED_PHRASES) -> Column:
     return tracked
 
 
+def has_tag_sign(signs: str = "#@") -> Column:
+    """Whether the text contains one of ``signs``: a cheap first cut for jobs on tags."""
+    return reduce(operator.or_, [F.col("text").contains(sign) for sign in signs])
+
+
 def filter_language(posts: DataFrame, language: str = LANGUAGE) -> DataFrame:
     """Keep the posts whose source tagged them exactly ``language``. Nothing is detected."""
     return posts.where(in_language(language))
@@ -50,27 +57,23 @@ def filter_phrases(posts: DataFrame, phrases: Sequence[str] = TRACKED_PHRASES) -
     return posts.where(is_tracked(phrases))
 
 
-def with_tag_sign(posts: DataFrame, signs: str = "#@") -> DataFrame:
-    """Keep the posts that contain one of ``signs``: a cheap first cut for jobs on tags."""
-    return posts.where(reduce(operator.or_, [F.col("text").contains(sign) for sign in signs]))
-
-
 def first_deliveries(deliveries: DataFrame) -> DataFrame:
     """Each post's earliest received row.
 
-    The result is partitioned by ``post_id``, so scoring and topic matching need no further shuffle.
+    Each task passes on one row per post, however often it was delivered. The result is partitioned
+    by ``post_id``, so scoring needs no further shuffle.
     """
     return top_per_group(deliveries, ["post_id"], ["received_at"], 1, "delivery").drop("delivery")
 
 
-def blank_unrated_texts(deliveries: DataFrame, language: str = LANGUAGE) -> DataFrame:
-    """Null the text of retweets and other languages, so that it needn't cross a shuffle.
+def blank_unrated_texts(deliveries: DataFrame, wanted: Column | bool = True) -> DataFrame:
+    """Null the text of retweets, other languages and rows that aren't ``wanted``, so that it needn't cross a shuffle.
 
     The rows must stay: if one of them is a post's first delivery, a later one may not stand in for it.
     """
-    return deliveries.withColumn("text", F.when(in_language(language) & is_original(), F.col("text")))
+    return deliveries.withColumn("text", F.when(in_language() & is_original() & wanted, F.col("text")))
 
 
-def accepted_posts(deliveries: DataFrame, language: str = LANGUAGE) -> DataFrame:
-    """The posts whose first delivery is in ``language``, has a text and is no retweet."""
-    return first_deliveries(blank_unrated_texts(deliveries, language)).where("text IS NOT NULL")
+def accepted_posts(deliveries: DataFrame, wanted: Column | bool = True) -> DataFrame:
+    """The posts whose first delivery is in the rated language, has a text, is no retweet and is ``wanted``."""
+    return first_deliveries(blank_unrated_texts(deliveries, wanted)).where("text IS NOT NULL")

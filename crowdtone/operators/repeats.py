@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crowdtone.functions.clock import HOUR, MINUTE, arrival_batch, floor_div
 from crowdtone.functions.text import text_digest
 from crowdtone.operators.scoring import Vocabulary, rate_posts
-from crowdtone.operators.staging import checkpoint, lookup, lookup_and_measure
+from crowdtone.operators.staging import checkpoint, lookup, lookup_and_measure, scratch_table
 
 QUIET_PERIOD = HOUR
 
@@ -88,7 +88,7 @@ def _walk_by_doubling(posts: DataFrame, quiet: int) -> DataFrame:
             F.min("post_id").alias("post_id"), F.min_by("ratings", "post_id").alias("ratings"), F.count("*").alias("n")
         )
     )
-    hops = checkpoint(_next_allowed(instants, quiet))
+    hops = scratch_table(_next_allowed(instants, quiet))
     kept, seen = lookup_and_measure(instants.groupBy("digest").agg(F.min("at").alias("at")), n_kept=F.count("*"))
     while True:
         n_before = seen["n_kept"]
@@ -97,7 +97,7 @@ def _walk_by_doubling(posts: DataFrame, quiet: int) -> DataFrame:
         if seen["n_kept"] == n_before:
             break
         onward = hops.selectExpr("digest", "at AS via", "to")
-        hops = checkpoint(hops.withColumnRenamed("to", "via").join(onward, ["digest", "via"]).drop("via"))
+        hops = scratch_table(hops.withColumnRenamed("to", "via").join(onward, ["digest", "via"]).drop("via"))
 
     # A kept instant answers for the quiet period after it, which touches two quiet-long slots.
     slot = floor_div(F.col("at"), quiet)

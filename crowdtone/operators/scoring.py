@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crowdtone.functions.exact import from_integer_parts, integer_parts
 from crowdtone.functions.sentiment import GATE_LEXICON, LEXICONS, gated_vote, majority_vote, score_column, sentiment_of
 from crowdtone.functions.text import NOISE_PREFIXES, is_noise, pieces
 from crowdtone.operators.staging import lookup
@@ -40,21 +41,19 @@ class Vocabulary:
         every piece of every post.
         """
         validity = [name for name in _VALIDITY if name in lexicons.columns]
-        entries = lexicons.where(F.col("lexicon").isin(*names)).select("lexicon", "term", "score", *validity)
-        stops = stopwords.selectExpr("word AS term", "true AS is_stopword")
+        entries = lexicons.where(F.col("lexicon").isin(*names))
+        stops = stopwords.selectExpr("word AS term", "true AS stopped")
         if validity:
             entries = entries.join(stops, "term", "left_anti")
-        stopped = "count(is_stopword) > 0"
-        scores = [
-            F.when(F.expr(f"NOT {stopped}"), F.max(F.when(F.col("lexicon") == name, F.col("score"))))
-            .alias(score_column(name))
+        summaries = ["count(stopped) > 0 AS is_stopword", "count(stopped) = 0 AS is_scored"] + [
+            f"IF(count(stopped) = 0, max(score) FILTER (WHERE lexicon = '{name}'), NULL) AS {score_column(name)}"
             for name in names
         ]
         terms = (
             entries.unionByName(stops, allowMissingColumns=True)
             .where(~is_noise(F.col("term"), prefixes))
             .groupBy("term", *validity)
-            .agg(F.expr(f"{stopped} AS is_stopword"), F.expr(f"NOT {stopped} AS is_scored"), *scores)
+            .agg(*map(F.expr, summaries))
         )
         return cls(lookup(terms), tuple(map(score_column, names)))
 
@@ -91,7 +90,7 @@ def score_posts(
     ``negated`` or the vocabulary's columns.
     """
     counts = counts or {}
-    carried = [name for name in posts.columns if name not in (*key, *vocabulary.scores)]
+    carried = [f"`{name}`" for name in posts.columns if name not in (*key, *vocabulary.scores)]
     per_piece = {name: value for name, value in (("negated", negated), ("as_of", as_of)) if value is not None}
     # A post's other columns ride on its first piece alone. That saves joining the sums back to
     # the posts, and a long text isn't copied for each of its pieces.
@@ -99,7 +98,7 @@ def score_posts(
         posts.withColumn("pieces", pieces("text") if split is None else split)
         .selectExpr("*", "posexplode_outer(pieces) AS (pos, term)")
         .withColumns({"leads": F.expr("coalesce(pos, 0) = 0"), **per_piece})
-        .selectExpr(*key, "term", "leads", *per_piece, *[f"IF(leads, `{c}`, NULL) AS `{c}`" for c in carried])
+        .selectExpr(*key, "term", "leads", *per_piece, *[f"IF(leads, {name}, NULL) AS {name}" for name in carried])
     )
 
     match = "term = entry"
@@ -108,17 +107,17 @@ def score_posts(
     needed = F.expr("leads OR is_scored")
     for condition in counts.values():
         needed |= condition
-    looked_up = spread.join(vocabulary.terms.withColumnRenamed("term", "entry"), F.expr(match), "left")
-
-    types = dict(vocabulary.terms.dtypes)
-    signed = "`{0}`" if negated is None else "IF(negated, -`{0}`, `{0}`)"
-    return looked_up.where(needed).groupBy(*key).agg(
-        *[F.expr(f"first(`{name}`, true) AS `{name}`") for name in carried],
-        *[F.count_if(condition).alias(name) for name, condition in counts.items()],
-        *[
-            F.expr(f"CAST(coalesce(sum({signed.format(name)}), 0) AS {types[name]}) AS `{name}`")
-            for name in vocabulary.scores
-        ],
+    addends, totals = _sums(vocabulary, "{0}" if negated is None else "IF(negated, -{0}, {0})")
+    entries = vocabulary.terms.selectExpr("term AS entry", "* EXCEPT (term)", *addends)
+    return (
+        spread.join(entries, F.expr(match), "left")
+        .where(needed)
+        .groupBy(*key)
+        .agg(
+            *[F.expr(f"first({name}, true) AS {name}") for name in carried],
+            *[F.count_if(condition).alias(name) for name, condition in counts.items()],
+            *map(F.expr, totals),
+        )
     )
 
 
@@ -141,3 +140,27 @@ def vote_sentiment(
 def rate_posts(posts: DataFrame, vocabulary: Vocabulary, **options) -> DataFrame:
     """``score_posts`` with ``options``, followed by the gated vote."""
     return vote_sentiment(score_posts(posts, vocabulary, **options))
+
+
+def rate_or_leave(posts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Replace ``text`` with ``ratings``, which are null where the text is."""
+    rated = rate_posts(posts.withColumn("has_text", F.col("text").isNotNull()), vocabulary)
+    return rated.selectExpr(*posts.drop("text").columns, "IF(has_text, ratings, NULL) AS ratings")
+
+
+def _sums(vocabulary: Vocabulary, signed: str) -> tuple[list[str], list[str]]:
+    """SQL for the integer columns that stand in for decimal scores, and for each score's total over a post."""
+
+    def total(column: str) -> str:
+        return f"coalesce(sum({signed.format(column)}), 0)"
+
+    types = dict(vocabulary.terms.dtypes)
+    addends, totals = [], []
+    for name in vocabulary.scores:
+        if types[name].startswith("decimal"):
+            parts = (f"{name}_millionths", f"{name}_rest")
+            addends += [f"{value} AS {part}" for value, part in zip(integer_parts(name), parts)]
+            totals.append(f"{from_integer_parts(*map(total, parts))} AS {name}")
+        else:
+            totals.append(f"{total(name)} AS {name}")
+    return addends, totals

@@ -1,14 +1,18 @@
-"""Computing an intermediate result once, measuring it on the way, and broadcasting it only if it is small."""
+"""Computing an intermediate result once, measuring it on the way, and broadcasting it only if it is small.
+
+Everything is kept in the shared folder, where it survives the loss of any executor.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from crowdtone.session import shared_folder
+from crowdtone.session import output_folder, shared_folder
 
 BROADCAST_LIMIT_SETTING = "spark.crowdtone.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -16,25 +20,34 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 _BYTES_PER_FIELD = 24
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
+Measured = tuple[DataFrame, dict[str, Any]]
+
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and keep them in the shared folder, where they survive lost executors."""
+    """Compute ``rows`` now and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def checkpoint_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+def checkpoint_and_measure(rows: DataFrame, **metrics: Column) -> Measured:
     """Checkpoint ``rows`` and evaluate the aggregates in ``metrics`` in the same pass."""
-    observation = Observation()
-    kept = checkpoint(rows.observe(observation, *[metric.alias(name) for name, metric in metrics.items()]))
-    return kept, observation.get
+    return _measured(rows, checkpoint, metrics)
 
 
-def lookup_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like ``lookup``, and also evaluate the aggregates in ``metrics`` in the same pass."""
-    kept, measured = checkpoint_and_measure(rows, n_bytes=_total_bytes(rows), **metrics)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return (F.broadcast(kept) if measured["n_bytes"] <= limit else kept), measured
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet files, for loops that join a result with itself.
+
+    A checkpoint inherits the optimizer's estimate of its size. Each self-join squares that number,
+    until planning takes longer than the work. A table has its real size.
+    """
+    path = output_folder(rows.sparkSession, None)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def scratch_table_and_measure(rows: DataFrame, **metrics: Column) -> Measured:
+    """Like ``scratch_table``, and also evaluate the aggregates in ``metrics`` in the same pass."""
+    return _measured(rows, scratch_table, metrics)
 
 
 def lookup(rows: DataFrame) -> DataFrame:
@@ -46,6 +59,19 @@ def lookup(rows: DataFrame) -> DataFrame:
     return lookup_and_measure(rows)[0]
 
 
+def lookup_and_measure(rows: DataFrame, **metrics: Column) -> Measured:
+    """Like ``lookup``, and also evaluate the aggregates in ``metrics`` in the same pass."""
+    kept, measured = checkpoint_and_measure(rows, n_bytes=_total_bytes(rows), **metrics)
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    return (F.broadcast(kept) if measured["n_bytes"] <= limit else kept), measured
+
+
+def _measured(rows: DataFrame, keep: Callable[[DataFrame], DataFrame], metrics: Mapping[str, Column]) -> Measured:
+    observation = Observation()
+    kept = keep(rows.observe(observation, *[metric.alias(name) for name, metric in metrics.items()]))
+    return kept, observation.get
+
+
 def _total_bytes(rows: DataFrame) -> Column:
     widths = [str(_BYTES_PER_FIELD * len(rows.columns))] + [
         f"coalesce(octet_length(CAST(`{field.name}` AS string)), 0)"

@@ -2,38 +2,54 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crowdtone.functions.text import holds_all, words
+from crowdtone.functions.text import words
 from crowdtone.operators.staging import lookup
 
+_LONGEST_WORD = "array_max(transform(words, word -> struct(length(word) AS n, word AS word))).word"
+
+# A post can reach a topic through several keywords. Only that of its first matching phrase gives a
+# row, so nothing has to be de-duplicated afterwards. As a filter, this test would be moved into the
+# join and keep that out of generated code.
+_MATCHED_PHRASES = """
+    explode(filter(
+        array(filter(phrases, phrase -> forall(phrase.words, word -> array_contains(post_words, word)))),
+        matched -> get(matched, 0).keyword = keyword))"""
+
 
 class PhraseIndex:
-    """The tracked phrases ``(topic, phrase)``, each filed under its longest word.
+    """The tracked phrases ``(topic, phrase)``, with each topic filed under the longest word of each of its phrases.
 
-    A post is only compared with the phrases filed under its own words, so the work per post doesn't
+    A post is only compared with the topics filed under its own words, so the work per post doesn't
     grow with the number of topics. Long words tend to be rare, which keeps those candidates few.
     """
 
     def __init__(self, topics: DataFrame):
-        phrases = topics.select("topic", F.array_distinct(words("phrase")).alias("phrase_words"))
-        longest = "array_max(transform(phrase_words, word -> struct(length(word) AS n, word AS word))).word"
-        self.entries = lookup(phrases.where("size(phrase_words) > 0").selectExpr("*", f"{longest} AS keyword"))
+        self.entries = lookup(
+            topics.select("topic", words("phrase").alias("words"))
+            .where("size(words) > 0")
+            .groupBy("topic")
+            .agg(F.expr(f"collect_list(struct({_LONGEST_WORD} AS keyword, words)) AS phrases"))
+            .selectExpr("*", "explode(array_distinct(phrases.keyword)) AS keyword")
+        )
 
 
-def track_keywords(posts: DataFrame, index: PhraseIndex, **summaries: Column) -> DataFrame:
-    """One row per post and topic that it is on, adding ``topic`` and ``n_phrases``.
+def track_keywords(posts: DataFrame, index: PhraseIndex) -> DataFrame:
+    """One row per post and topic that it is on. It needs no shuffle or state, so ``posts`` can be a stream.
 
-    ``posts`` must be unique by ``post_id``. ``summaries`` are further aggregates over the matching
-    phrases, which can use their ``phrase_words``.
+    Adds ``topic``, the number of its phrases that match as ``n_phrases``, and their ``topic_words``.
     """
-    matched = (F.size("phrase_words") == 1) | holds_all("post_words", "phrase_words")
-    carried = [F.first(name).alias(name) for name in posts.columns if name != "post_id"]
     return (
         posts.withColumn("post_words", F.array_distinct(words("text")))
-        .withColumn("post_word", F.explode_outer("post_words"))
-        .join(index.entries, (F.col("post_word") == F.col("keyword")) & matched)
-        .groupBy("post_id", "topic")
-        .agg(*carried, F.count("*").alias("n_phrases"), *[value.alias(name) for name, value in summaries.items()])
+        .selectExpr("*", "explode_outer(post_words) AS keyword")
+        .join(index.entries, "keyword")
+        .selectExpr("*", f"{_MATCHED_PHRASES} AS matched")
+        .select(
+            *posts.columns,
+            "topic",
+            F.expr("bigint(size(matched)) AS n_phrases"),
+            F.expr("array_distinct(flatten(matched.words)) AS topic_words"),
+        )
     )

@@ -37,8 +37,9 @@ def sentiment_swings(by_topic: DataFrame, window: int = 10 * MINUTE, top: int =
     """Each topic's ``top`` windows by the change in its balance from the window before."""
     # A post counts in its own window and as the past of the next, which so exists even if empty.
     placed = by_topic.select("topic", "ts", F.col("ratings").cast("bigint"), F.explode(F.lit([0, 1])).alias("ahead"))
+    start = shifted(period_start("ts", window), F.col("ahead").cast("bigint") * window)
     swings = (
-        placed.groupBy("topic", shifted(period_start("ts", window), F.col("ahead").cast("bigint") * window).alias("window_start"))
+        placed.groupBy("topic", start.alias("window_start"))
         .agg(F.expr("sum(ratings * (1 - ahead)) AS net"), F.expr("sum(ratings * ahead) AS previous_net"))
         .selectExpr("*", "net - previous_net AS swing")
         .where("swing <> 0")
@@ -61,7 +62,9 @@ def topic_day_rollup(by_topic: DataFrame) -> DataFrame:
         .distinct()
         .groupingSets([["topic", "day"], ["topic"]], "topic", "day")
     )
-    groups = once_each.agg(F.count("*").alias("n_posts"), F.count_distinct("user_id").alias("n_authors"), *class_counts())
+    groups = once_each.agg(
+        F.count("*").alias("n_posts"), F.count_distinct("user_id").alias("n_authors"), *class_counts()
+    )
     has_topic, has_day = F.col("topic").isNotNull(), F.col("day").isNotNull()
     level = F.when(has_topic & has_day, "topic_day").when(has_topic, "topic").when(has_day, "day").otherwise("all")
     # A subtotal is the largest count along its day or its topic.

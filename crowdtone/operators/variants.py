@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdtone.functions import text
-from crowdtone.functions.sentiment import EMOTIONS, SCORE_COLUMNS, SCORE_TYPE
+from crowdtone.functions.exact import SCORE_TYPE
+from crowdtone.functions.sentiment import EMOTIONS, SCORE_COLUMNS, dominant_emotion
 from crowdtone.operators.scoring import Vocabulary, is_token, rate_posts, score_posts, vote_sentiment
 from crowdtone.operators.staging import checkpoint_and_measure, lookup
 from crowdtone.operators.tokens import drop_noise_tokens
@@ -14,6 +17,8 @@ from crowdtone.operators.topics import PhraseIndex, track_keywords
 
 LONGEST_PHRASE = 3
 
+_CHANGED = "ratings <> plain_ratings AS changed"
+
 
 def phrase_entries(phrase_lexicon: DataFrame, stopwords: DataFrame) -> DataFrame:
     """``(term, n_pieces, listed_score, word_score)``; the last is what the term gets word by word."""
@@ -23,7 +28,7 @@ def phrase_entries(phrase_lexicon: DataFrame, stopwords: DataFrame) -> DataFrame
     return scored.withColumnsRenamed({"text": "term", "score_phrase": "word_score"})
 
 
-def spread_ngrams(posts: DataFrame, lengths: Column) -> DataFrame:
+def spread_ngrams(posts: DataFrame, lengths: Iterable[int]) -> DataFrame:
     """``(post_id, pos, n_pieces, term)`` for the run of each of ``lengths`` that begins at each non-empty piece.
 
     Every post has a row at ``pos`` 0. A run that would pass the end of the text has a null ``term``.
@@ -32,7 +37,7 @@ def spread_ngrams(posts: DataFrame, lengths: Column) -> DataFrame:
     return (
         posts.select("post_id", text.non_empty_pieces("text").alias("pieces"))
         .selectExpr("*", "explode_outer(sequence(0, greatest(size(pieces) - 1, 0))) AS pos")
-        .withColumn("n_pieces", F.explode_outer(lengths))
+        .withColumn("n_pieces", F.explode_outer(F.lit(list(lengths)).cast("array<int>")))
         .selectExpr("post_id", "pos", "n_pieces", f"{run} AS term")
     )
 
@@ -57,7 +62,7 @@ def score_phrases(posts: DataFrame, entries: DataFrame) -> DataFrame:
     longest_first = -F.col("n_pieces")
     fit = F.when(F.col("n_pieces") > 1, F.struct("pos", longest_first, "n_pieces", "listed_score", "word_score"))
     return (
-        spread_ngrams(posts, F.sequence(F.lit(1), F.lit(LONGEST_PHRASE)))
+        spread_ngrams(posts, range(1, LONGEST_PHRASE + 1))
         .join(lookup(entries), ["term", "n_pieces"], "left")
         .where("listed_score IS NOT NULL OR (pos = 0 AND n_pieces = 1)")
         .groupBy("post_id")
@@ -66,7 +71,9 @@ def score_phrases(posts: DataFrame, entries: DataFrame) -> DataFrame:
             F.sort_array(F.collect_list(fit)).alias("fits"),
         )
         .selectExpr("post_id", "score_phrase", f"{walk} AS taken")
-        .selectExpr("post_id", "taken.n AS n_phrases", "score_phrase", "score_phrase + taken.gain AS score_with_phrases")
+        .selectExpr(
+            "post_id", "taken.n AS n_phrases", "score_phrase", "score_phrase + taken.gain AS score_with_phrases"
+        )
     )
 
 
@@ -80,7 +87,7 @@ def score_hashtags(rated: DataFrame, hashtag_lexicon: DataFrame) -> DataFrame:
         counts={"n_scored_tags": F.col("is_scored")},
     )
     voted = vote_sentiment(tagged.withColumn("score_hashtag", F.col("score_hashtag") + F.col("score_tags")))
-    return voted.selectExpr("post_id", "n_scored_tags", "score_hashtag", "ratings", "ratings <> plain_ratings AS changed")
+    return voted.selectExpr("post_id", "n_scored_tags", "score_hashtag", "ratings", _CHANGED)
 
 
 def score_with_negation(posts: DataFrame, vocabulary: Vocabulary, reach: int = 3) -> DataFrame:
@@ -106,7 +113,7 @@ def score_without_punctuation(rated: DataFrame, vocabulary: Vocabulary) -> DataF
     """
     plain = rated.selectExpr("post_id", "text", "ratings AS plain_ratings")
     again = rate_posts(plain, vocabulary, split=text.bare_pieces("text"), counts={"n_tokens": is_token(prefixes=())})
-    return again.selectExpr("post_id", "n_tokens", *SCORE_COLUMNS, "ratings", "ratings <> plain_ratings AS changed")
+    return again.selectExpr("post_id", "n_tokens", *SCORE_COLUMNS, "ratings", _CHANGED)
 
 
 def emotion_vocabulary(emotion_entries: DataFrame, stopwords: DataFrame) -> Vocabulary:
@@ -118,10 +125,8 @@ def emotion_vocabulary(emotion_entries: DataFrame, stopwords: DataFrame) -> Voca
 
 
 def score_emotions(posts: DataFrame, emotions: Vocabulary) -> DataFrame:
-    """Add a token count for each emotion, and the ``dominant`` one: the first by name on a tie."""
-    most = F.greatest(*EMOTIONS)
-    dominant = F.coalesce(*[F.when((F.col(name) == most) & (most > 0), name) for name in sorted(EMOTIONS)])
-    return score_posts(posts, emotions).withColumn("dominant", dominant)
+    """Add a token count for each emotion, and the ``dominant`` one."""
+    return score_posts(posts, emotions).withColumn("dominant", dominant_emotion())
 
 
 def score_near_topic(rated: DataFrame, vocabulary: Vocabulary, index: PhraseIndex, reach: int = 5) -> DataFrame:
@@ -137,7 +142,7 @@ def score_near_topic(rated: DataFrame, vocabulary: Vocabulary, index: PhraseInde
         return F.array_contains(F.slice("anchors", start + 1, pos + reach - start + 1), True)
 
     anchored = (
-        track_keywords(rated, index, topic_words=F.array_distinct(F.flatten(F.collect_list("phrase_words"))))
+        track_keywords(rated, index)
         .withColumn("anchors", F.explode_outer(F.array(F.transform(text.pieces("text"), names_topic))))
         .selectExpr("post_id", "topic", "text", "anchors", "ratings AS whole_ratings")
     )

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from crowdtone.functions.sentiment import SCORE_TYPE
+from crowdtone.functions.exact import SCORE_TYPE
 from crowdtone.operators.shaping import union_all
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdtone.functions.sentiment import LEXICONS
@@ -13,7 +13,7 @@ from crowdtone.operators.edits import ENTRY_KEY
 from crowdtone.operators.evaluation import gold_labels
 from crowdtone.operators.lexicons import build_lexicons
 from crowdtone.operators.posts import accepted_posts, blank_unrated_texts, first_deliveries
-from crowdtone.operators.scoring import Vocabulary, rate_posts
+from crowdtone.operators.scoring import Vocabulary, rate_or_leave, rate_posts
 from crowdtone.operators.shaping import union_all
 from crowdtone.operators.tokens import tokenize_posts
 from crowdtone.operators.topics import PhraseIndex, track_keywords
@@ -68,12 +68,37 @@ class Corpus(Inputs):
         """Every post once, in any language and with retweets."""
         return first_deliveries(self.deliveries)
 
+    @cached_property
+    def stored_ratings(self) -> DataFrame | None:
+        """The table of rated posts, if the locations name one."""
+        path = self.locations.paths.get("rated_posts")
+        return rated_table(self.spark, path).read() if path else None
+
+    def accepted_where(self, wanted: Column | bool) -> DataFrame:
+        """The posts that get a rating and are ``wanted``. The texts of all others are dropped at the scan."""
+        if self.stored_ratings is not None:
+            return self.stored_ratings.where(F.lit(wanted)).select(*POST_COLUMNS)
+        return accepted_posts(self.deliveries, wanted)
+
+    def rated_where(self, wanted: Column | bool) -> DataFrame:
+        """The rated posts that are ``wanted``, which must not depend on their scores. Only these are scored."""
+        if self.stored_ratings is not None:
+            return self.stored_ratings.where(F.lit(wanted))
+        return rate_posts(self.accepted_where(wanted), self.vocabulary)
+
+    def rated_after(self, step: Callable[[DataFrame], DataFrame], key: Sequence[str] = ("post_id",)) -> DataFrame:
+        """The same as ``step(self.rated)`` for a step that doesn't look at scores, but scoring only what it leaves.
+
+        The step's rows must be unique by ``key``.
+        """
+        if self.stored_ratings is not None:
+            return step(self.stored_ratings)
+        return rate_posts(step(self.accepted), self.vocabulary, key=key)
+
     @cached_property
     def accepted(self) -> DataFrame:
         """The posts that get a rating."""
-        if "rated_posts" in self.locations.paths:
-            return self.rated.select(*POST_COLUMNS)
-        return accepted_posts(self.deliveries)
+        return self.accepted_where(True)
 
     @cached_property
     def accepted_by_topic(self) -> DataFrame:
@@ -88,40 +113,35 @@ class Corpus(Inputs):
     @cached_property
     def rated(self) -> DataFrame:
         """The accepted posts with their four sums, ``ratings`` and ``sentiment``."""
-        if stored := self.locations.paths.get("rated_posts"):
-            return rated_table(self.spark, stored).read()
-        return rate_posts(self.accepted, self.vocabulary)
+        return self.rated_where(True)
 
     @cached_property
     def rated_by_topic(self) -> DataFrame:
         """The rated posts, once under each ``topic`` that they are on."""
-        return track_keywords(self.rated, self.phrase_index)
+        return self.rated_after(lambda posts: track_keywords(posts, self.phrase_index), key=["post_id", "topic"])
 
     @cached_property
     def posts_with_ratings(self) -> DataFrame:
         """Every post once, with ``ratings`` that are null unless it is accepted, and without its text."""
-        if "rated_posts" in self.locations.paths:
+        if self.stored_ratings is not None:
             return self.posts.drop("text").join(self.rated.select("post_id", "ratings"), "post_id", "left")
-        rated = rate_posts(first_deliveries(blank_unrated_texts(self.deliveries)), self.vocabulary)
-        return rated.selectExpr(*POST_COLUMNS, "IF(text IS NULL, NULL, ratings) AS ratings").drop("text")
+        return rate_or_leave(first_deliveries(blank_unrated_texts(self.deliveries)), self.vocabulary)
 
     @cached_property
-    def emotions(self) -> DataFrame:
-        """The accepted posts with a token count for each emotion."""
-        entries = load_emotion_lexicon(self.table("emotion_lines"))
-        return score_emotions(self.accepted, emotion_vocabulary(entries, self.stopwords))
+    def emotion_vocabulary(self) -> Vocabulary:
+        return emotion_vocabulary(load_emotion_lexicon(self.table("emotion_lines")), self.stopwords)
 
     @cached_property
-    def labelled(self) -> DataFrame:
-        """The rated posts that have a hand label, as ``gold``."""
-        return self.rated_subset(lambda posts: posts.join(self.gold, "post_id"))
+    def emotions(self) -> DataFrame:
+        """The accepted posts with a token count for each emotion."""
+        return score_emotions(self.accepted, self.emotion_vocabulary)
 
     @cached_property
     def gold(self) -> DataFrame:
+        """``(post_id, gold)``: the hand labels that the annotators settle on."""
         return gold_labels(self.table("post_labels"))
 
-    def rated_subset(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The same as ``choose(self.rated)`` if that doesn't look at scores, but only the chosen posts are scored."""
-        if "rated_posts" in self.locations.paths:
-            return choose(self.rated)
-        return rate_posts(choose(self.accepted), self.vocabulary)
+    @cached_property
+    def labelled(self) -> DataFrame:
+        """The rated posts that have a hand label, as ``gold``."""
+        return self.rated_after(lambda posts: posts.join(self.gold, "post_id"))

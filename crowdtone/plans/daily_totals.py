@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crowdtone.functions.clock import utc_day
 from crowdtone.functions.sentiment import class_counts, summed_class_counts
 from crowdtone.operators.posts import blank_unrated_texts, first_deliveries
-from crowdtone.operators.scoring import Vocabulary, rate_posts
+from crowdtone.operators.scoring import Vocabulary, rate_or_leave
 from crowdtone.plans.corpus import Corpus
 from crowdtone.session import output_folder
 from crowdtone.sources.inputs import Data
@@ -34,8 +34,7 @@ class DailyTotals:
         posts = first_deliveries(blank_unrated_texts(deliveries))
         if self.seen.exists():
             posts = posts.join(self.seen.read(), "post_id", "left_anti")
-        rated = rate_posts(posts.withColumn("accepted", F.col("text").isNotNull()), self.vocabulary)
-        new_posts = rated.selectExpr("post_id", "ts", "received_at", "IF(accepted, ratings, NULL) AS ratings")
+        new_posts = rate_or_leave(posts, self.vocabulary).select("post_id", "ts", "received_at", "ratings")
         self.seen.append(new_posts, self.loads.note().epoch + 1)
         self.finish_open_load()
 
@@ -84,7 +83,8 @@ def refresh_daily_totals(spark: SparkSession, data: Data, output: str | None = N
 
     backlog = corpus.deliveries
     if (loaded_until := store.seen.note().high) is not None:
-        backlog = backlog.where(F.col("received_at") > F.timestamp_micros(F.lit(loaded_until)))
+        # More rows can land with the very instant at which the last load ended.
+        backlog = backlog.where(F.col("received_at") >= F.timestamp_micros(F.lit(loaded_until)))
     first, last = backlog.agg(F.unix_micros(F.min("received_at")), F.unix_micros(F.max("received_at"))).first()
     if first is not None:
         span = (last - first) // loads + 1

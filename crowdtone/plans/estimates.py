@@ -42,7 +42,7 @@ def approx_frequent_terms(spark: SparkSession, data: Data, *, least_share: float
 
 def estimate_sentiment_shares(spark: SparkSession, data: Data, *, fraction: float = 0.1, seed: int = 0) -> DataFrame:
     """Estimate an archive's sentiment shares by rating a random part of it. The rest is dropped at the scan."""
-    sampled = Corpus(spark, data).rated_subset(lambda posts: estimates.sample_posts(posts, fraction, seed))
+    sampled = Corpus(spark, data).rated_after(lambda posts: estimates.sample_posts(posts, fraction, seed))
     return estimates.shares_with_margins(sampled)
 
 

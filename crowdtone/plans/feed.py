@@ -12,14 +12,14 @@ from crowdtone.operators.posts import LANGUAGE, TRACKED_PHRASES, drop_retweets,
 from crowdtone.operators.scoring import rate_posts
 from crowdtone.operators.staging import checkpoint
 from crowdtone.plans.corpus import Corpus
-from crowdtone.plans.ratings import stored_ratings
+from crowdtone.plans.ratings import ratings_table
 from crowdtone.session import output_folder
 from crowdtone.sources.inputs import Data
 from crowdtone.sources.table import Table
 
 
 def ingest_feed(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
-    """Read raw JSON lines into ``feed_posts``, ``feed_deletions`` and ``quarantined_lines``; return every line typed."""
+    """Read raw JSON lines into ``feed_posts``, ``feed_deletions`` and ``quarantined_lines``; return them all."""
     output = output_folder(spark, output)
     parsed = checkpoint(feed.parse_feed(Corpus(spark, data).table("feed_lines")))
     _lines_table(spark, output, "feed_posts").upsert(feed.feed_posts(parsed))
@@ -35,7 +35,7 @@ def merge_feed_into_ratings(spark: SparkSession, data: Data, output: str | None
     is applied again or out of order can't bring back an older version.
     """
     corpus, output = Corpus(spark, data), output_folder(spark, output)
-    ratings = stored_ratings(corpus, output)
+    ratings = ratings_table(corpus, output)
     parsed = checkpoint(feed.parse_feed(corpus.table("feed_lines")))
     _lines_table(spark, output, "quarantined_lines").upsert(feed.malformed_lines(parsed))
 
@@ -61,6 +61,13 @@ def feed_delay_report(spark: SparkSession, data: Data) -> DataFrame:
     return deliveries.feed_delay_report(Corpus(spark, data).deliveries)
 
 
+def compare_receivers(spark: SparkSession, data: Data) -> DataFrame:
+    """Show by day what the second receiver adds to the main one: posts of its own, earlier arrivals, other texts."""
+    corpus = Corpus(spark, data)
+    second = feed.feed_posts(feed.parse_feed(corpus.table("feed_lines")))
+    return deliveries.compare_receivers(corpus.deliveries, second)
+
+
 def _lines_table(spark: SparkSession, output: str, name: str) -> Table:
     return Table(spark, f"{output}/{name}", key=["line_id"])
 

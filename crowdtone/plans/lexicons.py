@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdtone.operators import curation, edits, hashtags, lexicons, word_lists
+from crowdtone.operators.posts import has_tag_sign
 from crowdtone.operators.shaping import with_doubles
 from crowdtone.operators.variants import phrase_entries
 from crowdtone.plans.corpus import Corpus
@@ -79,6 +80,12 @@ def lexicon_conflicts(spark: SparkSession, data: Data) -> DataFrame:
     return with_doubles(curation.lexicon_conflicts(corpus.rated, corpus.lexicons(), corpus.stopwords))
 
 
+def decisive_terms(spark: SparkSession, data: Data) -> DataFrame:
+    """Count for each term the ratings that would change without it, so that curators check those scores first."""
+    corpus = Corpus(spark, data)
+    return curation.decisive_terms(corpus.rated, corpus.vocabulary)
+
+
 def missing_terms(spark: SparkSession, data: Data, *, top: int = 500) -> DataFrame:
     """List the commonest words that no lexicon knows, as candidates to add."""
     corpus = Corpus(spark, data)
@@ -101,7 +108,7 @@ def induce_hashtag_lexicon(
     as their ``hashtag_lines``.
     """
     corpus = Corpus(spark, data)
-    entries = hashtags.induce_hashtag_lexicon(corpus.accepted, corpus.stopwords, least_posts)
+    entries = hashtags.induce_hashtag_lexicon(corpus.accepted_where(has_tag_sign("#")), corpus.stopwords, least_posts)
     # A tab inside a term would shift the fields of its line. Such an entry gets a blank one.
     line = F.when(F.col("term").contains("\t"), "").otherwise(F.concat_ws("\t", "emotion", "term", "score"))
     lines = entries.withColumns({"line_no": F.monotonically_increasing_id() + 1, "raw_line": line})

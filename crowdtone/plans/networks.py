@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crowdtone.operators import authors, conversations, hashtags
-from crowdtone.operators.posts import with_tag_sign
+from crowdtone.operators import audiences, authors, campaigns, conversations, hashtags
+from crowdtone.operators.posts import has_tag_sign
 from crowdtone.plans.corpus import Corpus
 from crowdtone.sources.inputs import Data
 
@@ -15,6 +15,19 @@ def author_sentiment(spark: SparkSession, data: Data) -> DataFrame:
     return authors.author_sentiment(Corpus(spark, data).rated)
 
 
+def sentiment_by_allegiance(spark: SparkSession, data: Data, *, least_posts: int = 2) -> DataFrame:
+    """Split each topic's sentiment between its own supporters, those of other clubs, and everyone else."""
+    corpus = Corpus(spark, data)
+    return audiences.sentiment_by_allegiance(corpus.rated_by_topic, corpus.table("phases"), least_posts)
+
+
+def automated_accounts(
+    spark: SparkSession, data: Data, *, least_posts: int = 20, sleepless_hours: int = 20
+) -> DataFrame:
+    """Flag the prolific authors who never sleep or mostly repeat themselves, and so distort the shares."""
+    return audiences.automated_accounts(Corpus(spark, data).rated, least_posts, sleepless_hours)
+
+
 def thread_sentiment(spark: SparkSession, data: Data) -> DataFrame:
     """Trace replies back to the post that began each conversation, and report the conversation's sentiment."""
     return conversations.thread_sentiment(Corpus(spark, data).posts_with_ratings)
@@ -27,10 +40,11 @@ def rank_influential_authors(spark: SparkSession, data: Data, *, iterations: int
 
 def group_hashtags(spark: SparkSession, data: Data) -> DataFrame:
     """Join hashtags that are used together into campaigns, and report each campaign's sentiment."""
-    return hashtags.group_hashtags(Corpus(spark, data).rated_subset(lambda posts: with_tag_sign(posts, "#")))
+    return campaigns.group_hashtags(Corpus(spark, data).rated_where(has_tag_sign("#")))
 
 
 def propagate_hashtag_polarity(spark: SparkSession, data: Data, *, iterations: int = 10) -> DataFrame:
     """Give a polarity to the hashtags that the lexicon lacks, from the known hashtags they appear with."""
     corpus = Corpus(spark, data)
-    return hashtags.propagate_hashtag_polarity(corpus.accepted, corpus.lexicons(["hashtag"]), iterations)
+    tagged = corpus.accepted_where(has_tag_sign("#"))
+    return hashtags.propagate_hashtag_polarity(tagged, corpus.lexicons(["hashtag"]), iterations)

@@ -23,7 +23,7 @@ def rate_posts(spark: SparkSession, data: Data, output: str | None = None) -> Da
     return with_doubles(stored.select("post_id", "ts", "user_id", *SCORE_COLUMNS, "ratings", "sentiment"))
 
 
-def stored_ratings(corpus: Corpus, output: str) -> Table:
+def ratings_table(corpus: Corpus, output: str) -> Table:
     """The table ``rated_posts`` in ``output``, written from the archive first if it isn't there."""
     table = rated_table(corpus.spark, f"{output}/rated_posts")
     if not table.exists():
@@ -34,7 +34,7 @@ def stored_ratings(corpus: Corpus, output: str) -> Table:
 def rerate_after_edits(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Bring ``rated_posts`` up to date with the lexicon edits, and list the posts that this run changed."""
     corpus = Corpus(spark, data)
-    stored = stored_ratings(corpus, output_folder(spark, output))
+    stored = ratings_table(corpus, output_folder(spark, output))
     changes = corpus.table("lexicon_edits")
     edited = Vocabulary.of_lexicons(edits.apply_edits(corpus.lexicons(), changes), corpus.stopwords)
     changed = checkpoint(edits.rerate_changed(stored.read(), changes, edited))

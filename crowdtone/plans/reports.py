@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from crowdtone.operators import distributions, phases, repeats, trends
-from crowdtone.operators.posts import TRACKED_PHRASES, filter_phrases, with_tag_sign
+from crowdtone.functions.text import emoji
+from crowdtone.operators import alerts, distributions, phases, repeats, trends
+from crowdtone.operators.posts import TRACKED_PHRASES, has_tag_sign, is_tracked
 from crowdtone.operators.shaping import with_doubles
 from crowdtone.operators.tokens import match_lexicons, tokenize_posts
 from crowdtone.plans.corpus import Corpus
@@ -20,7 +22,7 @@ def compare_lexicons(
     spark: SparkSession, data: Data, output: str | None = None, *, phrases: Sequence[str] = TRACKED_PHRASES
 ) -> DataFrame:
     """Write ``lexicon_comparison``: the tracked posts by sentiment under each lexicon alone."""
-    tracked = Corpus(spark, data).rated_subset(lambda posts: filter_phrases(posts, phrases))
+    tracked = Corpus(spark, data).rated_where(is_tracked(phrases))
     return publish(distributions.compare_lexicons(tracked), f"{output_folder(spark, output)}/lexicon_comparison")
 
 
@@ -31,6 +33,12 @@ def sentiment_by_phase(spark: SparkSession, data: Data, output: str | None = Non
     return publish(report, f"{output_folder(spark, output)}/sentiment_by_phase")
 
 
+def emotions_by_phase(spark: SparkSession, data: Data) -> DataFrame:
+    """Show which of the eight emotions prevail in each phase of each match, from one club's side."""
+    corpus = Corpus(spark, data)
+    return phases.emotions_by_phase(corpus.accepted_by_topic, corpus.table("phases"), corpus.emotion_vocabulary)
+
+
 def sentiment_around_goals(spark: SparkSession, data: Data) -> DataFrame:
     """Show how a club's mood moves in the minutes before and after goals, across all matches."""
     corpus = Corpus(spark, data)
@@ -59,6 +67,11 @@ def sentiment_swings(spark: SparkSession, data: Data, *, top: int = 10) -> DataF
     return trends.sentiment_swings(Corpus(spark, data).rated_by_topic, top=top)
 
 
+def volume_bursts(spark: SparkSession, data: Data, *, factor: int = 3, least_posts: int = 3) -> DataFrame:
+    """Find the periods in which a topic suddenly draws far more posts than in the hour before, with their mood."""
+    return alerts.volume_bursts(Corpus(spark, data).rated_by_topic, factor, least_posts)
+
+
 def topic_day_rollup(spark: SparkSession, data: Data) -> DataFrame:
     """Report volume, authors and sentiment by topic and day, with subtotals and a grand total."""
     return trends.topic_day_rollup(Corpus(spark, data).rated_by_topic)
@@ -94,7 +107,12 @@ def sentiment_by_place(spark: SparkSession, data: Data) -> DataFrame:
 
 def tag_sentiment(spark: SparkSession, data: Data) -> DataFrame:
     """Report the sentiment around every hashtag and every mentioned account."""
-    return distributions.tag_sentiment(Corpus(spark, data).rated_subset(with_tag_sign))
+    return distributions.tag_sentiment(Corpus(spark, data).rated_where(has_tag_sign()))
+
+
+def emoji_sentiment(spark: SparkSession, data: Data) -> DataFrame:
+    """Score every emoji by the ratings of the posts that use it, since the word lists know next to none."""
+    return distributions.emoji_sentiment(Corpus(spark, data).rated_where(F.size(emoji("text")) > 0))
 
 
 def repeated_texts(spark: SparkSession, data: Data) -> DataFrame:

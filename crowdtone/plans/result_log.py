@@ -14,7 +14,7 @@ from crowdtone.operators.posts import LANGUAGE, TRACKED_PHRASES
 from crowdtone.plans.corpus import Corpus
 from crowdtone.session import output_folder
 from crowdtone.sources.inputs import Data
-from crowdtone.sources.stored import append_results, result_log
+from crowdtone.sources.stored import result_log
 from crowdtone.sources.table import Table, publish
 
 
@@ -22,6 +22,22 @@ class ArchiveMismatch(RuntimeError):
     """An archive doesn't hold the same records as its log."""
 
 
+def append_results(
+    spark: SparkSession,
+    data: Data,
+    output: str | None = None,
+    *,
+    phrases: Sequence[str] = TRACKED_PHRASES,
+    language: str = LANGUAGE,
+) -> DataFrame:
+    """Add an archive's results to the JSON ``result_log``, replacing batches it has already; return the whole log."""
+    corpus = Corpus(spark, data)
+    distinct = results.dedup_per_batch(results.tracked_deliveries(corpus.deliveries, phrases, language))
+    log = result_log(spark, f"{output_folder(spark, output)}/result_log")
+    log.upsert(results.rate_results(distinct, corpus.vocabulary))
+    return log.read()
+
+
 def export_results_json(
     spark: SparkSession,
     data: Data,
@@ -30,9 +46,8 @@ def export_results_json(
     phrases: Sequence[str] = TRACKED_PHRASES,
     language: str = LANGUAGE,
 ) -> DataFrame:
-    """Add an archive's results to the JSON ``result_log``, replacing batches it has already; return its records."""
-    log = _export(Corpus(spark, data), output_folder(spark, output), phrases, language)
-    return results.results_json(log.read())
+    """Add an archive's results to the ``result_log``, and return its records as the JSON that report pages read."""
+    return results.results_json(append_results(spark, data, output, phrases=phrases, language=language))
 
 
 def sentiment_distribution(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
@@ -69,15 +84,8 @@ def verify_same_records(expected: DataFrame, found: DataFrame) -> None:
         raise ArchiveMismatch(f"The archive's {got.n_records} records differ from the log's {wanted.n_records}.")
 
 
-def _export(
-    corpus: Corpus, output: str, phrases: Sequence[str] = TRACKED_PHRASES, language: str = LANGUAGE
-) -> Table:
-    distinct = results.dedup_per_batch(results.tracked_deliveries(corpus.deliveries, phrases, language))
-    return append_results(results.rate_results(distinct, corpus.vocabulary), f"{output}/result_log")
-
-
 def _logged_results(corpus: Corpus, output: str) -> DataFrame:
-    """The log that the locations name, or else one exported from the archive now."""
-    if path := corpus.locations.paths.get("result_log"):
-        return result_log(corpus.spark, path).read()
-    return _export(corpus, output).read()
+    """The log that the locations name or that lies in ``output``, or else one exported from the archive now."""
+    named = corpus.locations.paths.get("result_log")
+    log = result_log(corpus.spark, named or f"{output}/result_log")
+    return log.read() if named or log.exists() else append_results(corpus.spark, corpus.locations, output)

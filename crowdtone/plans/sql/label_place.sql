@@ -1,3 +1,3 @@
--- Every post's place, for coordinates that print without an exponent.
--- uses: first_deliveries
-SELECT post_id, coalesce(lat || ' ' || lon, 'NONE') AS place FROM first_deliveries
+-- Every post's place.
+-- uses: first_deliveries delivery_places
+SELECT post_id, place FROM first_deliveries JOIN delivery_places USING (post_id, received_at)

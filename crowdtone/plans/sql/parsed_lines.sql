@@ -15,7 +15,7 @@ WITH fields AS (
     SELECT *, CASE
         WHEN skipped THEN 'skipped'
         WHEN term <> '' AND regexp_full_match(number, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
-            AND abs(try_cast(trim(number) AS DOUBLE)) < 1000000 THEN 'entry'
+            AND abs(try_cast(trim(number) AS DECIMAL(38, 30))) < 1000000 THEN 'entry'
         ELSE 'malformed' END AS status
     FROM fields
 )

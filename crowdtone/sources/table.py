@@ -34,20 +34,22 @@ _GRACE_COMMITS = 20
 
 @dataclass(frozen=True)
 class CommitNote:
-    """What a commit records beside its data.
+    """What a commit records beside its data, which is all that a reader needs to know.
 
     ``epoch`` is the last micro-batch or load applied to the table. ``low`` is the smallest clock
     value in this commit, and ``high`` the greatest in the table so far.
     """
 
     schema: dict | None = None
+    file_format: str = "parquet"
+    key: Sequence[str] = ()
     epoch: int = -1
     low: int | None = None
     high: int | None = None
 
 
 class Table:
-    """A stored DataFrame.
+    """A stored DataFrame. ``Table(spark, path).read()`` reads any job's table; the options are for writers.
 
     ``schema`` declares the columns; without it, they are those last written.
     ``key`` names the columns by which ``upsert`` replaces rows.
@@ -102,16 +104,18 @@ class Table:
         commits = self._required_commits()
         if since is not None:
             commits = commits[self._first_reaching(commits, since) :]
-        rows = self._scan(commits)
+        note = self._note_of(commits[-1])
+        rows = self._scan(commits, note)
         if any(name.endswith("upsert") for name in commits[1:]):
-            rows = self._without_superseded(rows, self._scan(commits[1:]))
+            rows = _without_superseded(rows, self._scan(commits[1:], note), note.key)
         if since is not None:
             rows = rows.where(F.col(self.clock) >= self._clock_literal(rows, since))
         return _visible(rows)
 
     def last_written(self) -> DataFrame:
         """The rows of the newest commit alone."""
-        return _visible(self._scan(self._required_commits()[-1:]))
+        newest = self._required_commits()[-1]
+        return _visible(self._scan([newest], self._note_of(newest)))
 
     def replace(
         self, rows: DataFrame, epoch: int | None = None, verify: Callable[[DataFrame], None] | None = None
@@ -152,12 +156,17 @@ class Table:
         if removed is not None:
             tombstones = removed.select(*self.key, F.lit(True).alias("_removed"))
             rows = rows.unionByName(tombstones, allowMissingColumns=True)
-        low, high = self._write_files(rows, pending)
-        if verify:
-            verify(self.spark.read.load(f"{self.folder.path}/{pending}", self.file_format, schema))
+        try:
+            low, high = self._write_files(rows, pending)
+            if verify:
+                verify(self.spark.read.load(f"{self.folder.path}/{pending}", self.file_format, schema))
+        except Exception:
+            self.folder.remove(pending)
+            raise
         if kind != "replace":
             high = max((value for value in (high, before.high) if value is not None), default=None)
-        note = CommitNote(schema.jsonValue(), before.epoch if epoch is None else epoch, low, high)
+        epoch = before.epoch if epoch is None else epoch
+        note = CommitNote(schema.jsonValue(), self.file_format, self.key or before.key, epoch, low, high)
         self.folder.write_text(f"{pending}/{_NOTE}", json.dumps(asdict(note)))
 
         name = _next_commit(live, kind)
@@ -210,22 +219,10 @@ class Table:
 
         return bisect_left(commits, True, hi=len(commits) - 1, key=reaches)
 
-    def _scan(self, commits: list[str]) -> DataFrame:
-        if self.schema:
-            schema = StructType.fromDDL(self.schema)
-        else:
-            schema = StructType.fromJson(self._note_of(commits[-1]).schema)
-        schema.add("_removed", "boolean").add("commit", "string")
+    def _scan(self, commits: list[str], note: CommitNote) -> DataFrame:
+        schema = StructType.fromJson(note.schema).add("_removed", "boolean").add("commit", "string")
         paths = [f"{self.folder.path}/{name}" for name in commits]
-        return self.spark.read.load(paths, self.file_format, schema, basePath=self.folder.path)
-
-    def _without_superseded(self, rows: DataFrame, later: DataFrame) -> DataFrame:
-        if not self.key:
-            raise ValueError(f"{self.folder.path} holds upserts, so it must be opened with its key")
-        upserts = later.where(F.col("commit").endswith("upsert"))
-        newest = upserts.groupBy(*self.key).agg(F.max("commit").alias("_newest"))
-        current = F.col("_newest").isNull() | (F.col("commit") >= F.col("_newest"))
-        return rows.join(newest, self.key, "left").where(current).select(*rows.columns)
+        return self.spark.read.load(paths, note.file_format, schema, basePath=self.folder.path)
 
     def _clock_is_timestamp(self, rows: DataFrame) -> bool:
         return isinstance(rows.schema[self.clock].dataType, TimestampType)
@@ -241,6 +238,13 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
+def _without_superseded(rows: DataFrame, later: DataFrame, key: Sequence[str]) -> DataFrame:
+    upserts = later.where(F.col("commit").endswith("upsert"))
+    newest = upserts.groupBy(*key).agg(F.max("commit").alias("_newest"))
+    current = F.col("_newest").isNull() | (F.col("commit") >= F.col("_newest"))
+    return rows.join(newest, list(key), "left").where(current).select(*rows.columns)
+
+
 def _visible(rows: DataFrame) -> DataFrame:
     return rows.where("_removed IS NULL").drop("_removed", "commit")
 

@@ -12,9 +12,10 @@ from crowdtone.functions.text import hashtags, text_digest
 from crowdtone.operators.authors import SESSION_COLUMNS, SESSION_GAP, merge_sessions, single_post_sessions
 from crowdtone.operators.conversations import PROMPT_REPLY, reply_reactions
 from crowdtone.operators.hashtags import hourly_tag_counts, trending_tags
-from crowdtone.operators.posts import with_tag_sign
+from crowdtone.operators.posts import has_tag_sign
 from crowdtone.operators.repeats import QUIET_PERIOD, suppress_repeats
 from crowdtone.operators.scoring import rate_posts
+from crowdtone.operators.staging import lookup
 from crowdtone.sources.inputs import Data
 from crowdtone.sources.table import Table
 from crowdtone.streaming.job import SMALL_TABLE_COMMITS, UNTIL_DONE, Pace, accumulate
@@ -43,7 +44,7 @@ class RepeatSuppressor(LiveView):
         since, beginning = earliest - QUIET_PERIOD, F.timestamp_micros(F.lit(earliest))
         texts = posts.select("digest").distinct()
         standing = self.reported.read(since).join(texts, "digest", "left_semi")
-        starts = (
+        starts = lookup(
             standing.select("digest", "received_at")
             .union(texts.withColumn("received_at", beginning))
             .groupBy("digest")
@@ -121,7 +122,7 @@ class TrendingHashtags(LiveView):
         return self.table("ranking", key=["hour_start"], compact_every=SMALL_TABLE_COMMITS)
 
     def describe(self, posts: DataFrame) -> DataFrame:
-        tagged = with_tag_sign(posts, "#").withColumn("tags", hashtags("text"))
+        tagged = posts.where(has_tag_sign("#")).withColumn("tags", hashtags("text"))
         return rate_posts(tagged, self.corpus.vocabulary).select("post_id", "ts", "tags", "ratings")
 
     def rebuild(self, posts: DataFrame, epoch: int) -> None:

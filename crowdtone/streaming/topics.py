@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdtone.functions.clock import MINUTE, is_late, period_number, period_start, shifted
+from crowdtone.functions.clock import is_late
 from crowdtone.functions.sentiment import SENTIMENTS, class_balance, class_counts, class_total, summed_class_counts
+from crowdtone.operators.alerts import ALERT_WINDOW, alert_window_counts, negative_alerts, sliding_counts
 from crowdtone.operators.scoring import rate_posts
 from crowdtone.operators.topics import track_keywords
 from crowdtone.sources.inputs import Data
@@ -16,13 +17,6 @@ from crowdtone.sources.table import Table
 from crowdtone.streaming.job import SMALL_TABLE_COMMITS, UNTIL_DONE, Pace, accumulate
 from crowdtone.streaming.live_view import LiveView
 
-SLIDING_LENGTH = 5 * MINUTE
-SLIDING_STEP = MINUTE
-
-ALERT_WINDOW = 10 * MINUTE
-ALERT_LEAST_POSTS = 3
-ALERT_NEGATIVE_PERCENT = 60
-
 
 class TopicView(LiveView):
     """A view whose ledger has a row per post and topic."""
@@ -31,8 +25,9 @@ class TopicView(LiveView):
 
     def describe(self, posts: DataFrame) -> DataFrame:
         counted = posts if self.counts_late_posts else posts.where(~is_late())
-        by_topic = track_keywords(rate_posts(counted, self.corpus.vocabulary), self.corpus.phrase_index)
-        return by_topic.select("post_id", "topic", "ts", "ratings")
+        by_topic = track_keywords(counted, self.corpus.phrase_index)
+        rated = rate_posts(by_topic, self.corpus.vocabulary, key=["post_id", "topic"])
+        return rated.select("post_id", "topic", "ts", "ratings")
 
 
 class TopicTotals(TopicView):
@@ -103,39 +98,6 @@ class NegativeAlerts(TopicView):
         return self.alerts.read()
 
 
-def sliding_counts(by_topic: DataFrame) -> DataFrame:
-    """Class counts per topic and sliding window of writing time."""
-    window = F.window("ts", f"{SLIDING_LENGTH} microseconds", f"{SLIDING_STEP} microseconds")
-    counts = by_topic.groupBy("topic", window).agg(*class_counts())
-    return counts.selectExpr("topic", "window.start AS window_start", "window.end AS window_end", *SENTIMENTS)
-
-
-def alert_window_counts(by_topic: DataFrame) -> DataFrame:
-    """All posts and negative posts per topic and alert window."""
-    return by_topic.groupBy("topic", period_start("ts", ALERT_WINDOW).alias("window_start")).agg(
-        F.count("*").alias("n_posts"), F.count_if(F.col("ratings") < 0).alias("n_negative")
-    )
-
-
-def negative_alerts(windows: DataFrame) -> DataFrame:
-    """One row for each unbroken run of a topic's mostly negative windows."""
-    mostly_negative = F.col("n_negative") * 100 >= F.col("n_posts") * ALERT_NEGATIVE_PERCENT
-    # Along a run, a window's number and its place among the bad windows rise together.
-    place = F.row_number().over(Window.partitionBy("topic").orderBy("window_start"))
-    return (
-        windows.where((F.col("n_posts") >= ALERT_LEAST_POSTS) & mostly_negative)
-        .withColumn("run", period_number("window_start", ALERT_WINDOW) - place)
-        .groupBy("topic", "run")
-        .agg(
-            F.min("window_start").alias("alert_start"),
-            shifted(F.max("window_start"), ALERT_WINDOW).alias("alert_end"),
-            F.sum("n_posts").alias("n_posts"),
-            F.sum("n_negative").alias("n_negative"),
-        )
-        .drop("run")
-    )
-
-
 def stream_topic_totals(
     spark: SparkSession, data: Data, output: str | None = None, *, pace: Pace = UNTIL_DONE
 ) -> DataFrame:

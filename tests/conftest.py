@@ -4,8 +4,8 @@ from pathlib import Path
 import pytest
 
 from crowdtone.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests import awkward
+from tests.support import write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -14,8 +14,9 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
-        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.default.parallelism": "2",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -28,3 +29,9 @@ def spark():
 def sample_data() -> Path:
     """The folder that holds the sample tables at several sizes."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory) -> str:
+    """A folder with the small corpus that is full of odd rows."""
+    return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward.TABLES)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import inspect
+import io
 import math
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 from pathlib import Path
@@ -12,6 +15,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from crowdtone.definitions import sql_for
@@ -85,8 +89,8 @@ def arrow_table(name: str, rows: Iterable[dict | str]) -> pa.Table:
     """Rows of an input table. Those of a word list or the feed can be given as plain lines."""
     fields = [field.split() for field in INPUT_SCHEMAS[name].split(", ")]
     records = [
-        {"line_no": number, "line_id": number, "received_at": at(number), "raw_line": row} if isinstance(row, str) else row
-        for number, row in enumerate(rows, 1)
+        {"line_no": n, "line_id": n, "received_at": at(n), "raw_line": row} if isinstance(row, str) else row
+        for n, row in enumerate(rows, 1)
     ]
     return pa.Table.from_pylist(records, pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields]))
 
@@ -148,6 +152,30 @@ def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
         assert got == wanted or all(map(_close, got, wanted)), f"{got} != {wanted}"
 
 
+def final_plan(result: DataFrame) -> str:
+    """The physical plan, with Spark's run-time changes if ``result`` has been collected."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
+@contextmanager
+def side_by_side(request: pytest.FixtureRequest, work: Callable) -> Iterator[dict[tuple, Future]]:
+    """Start ``work`` for every selected test that uses the requesting fixture, and give its futures by argument.
+
+    ``work`` takes the tests' parameters. Small Spark jobs mostly wait for one planning thread, so
+    running several at once shortens the suite a lot.
+    """
+    names = list(inspect.signature(work).parameters)
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    cases = dict.fromkeys(tuple(test.callspec.params[name] for name in names) for test in tests)
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {case: pool.submit(work, *case) for case in cases}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
@@ -165,7 +193,7 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
 
 def _plain(value):
