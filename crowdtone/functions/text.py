@@ -8,6 +8,7 @@
 from __future__ import annotations
 
 import operator
+import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -34,9 +35,11 @@ def non_empty_pieces(text: Column | str) -> Column:
 
 
 def bare_pieces(text: Column | str) -> Column:
-    """Pieces split on any common white space, with noise dropped and outer punctuation stripped."""
-    parts = F.filter(F.split(F.lower(text), r"[ \t\r\n\xA0]"), lambda part: ~is_noise(part))
-    return F.transform(parts, lambda part: F.regexp_extract(part, r"(?s)[\p{L}\p{N}](.*[\p{L}\p{N}])?", 0))
+    """What is left of pieces split on any common white space, once noise and outer punctuation are gone."""
+    noise = "|".join(map(re.escape, NOISE_PREFIXES))
+    space, core = r" \t\r\n\xA0", r"\p{L}\p{N}"
+    piece = f"(?:^|[{space}])(?!{noise})[^{core}{space}]*([{core}](?:[^{space}]*[{core}])?)"
+    return F.regexp_extract_all(F.lower(text), F.lit(piece), 1)
 
 
 def words(text: Column | str) -> Column:

@@ -33,7 +33,9 @@ def refit_scores(labelled: DataFrame, lexicon: DataFrame, stopwords: DataFrame,
     )
     # Spark ignores a feature that never varies. One empty post makes them all vary and adds nothing to the loss.
     empty_post = labelled.sparkSession.sql("SELECT CAST(array() AS array<string>) AS terms, 0D AS label")
-    errors, seen = checkpoint_and_measure(errors.union(empty_post), n_rows=F.count("*"), spread=F.stddev("label"))
+    errors, seen = checkpoint_and_measure(
+        errors.union(empty_post).hint("rebalance"), n_rows=F.count("*"), spread=F.stddev("label")
+    )
 
     changes = []
     if seen["spread"]:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from crowdtone.functions.clock import MINUTE, elapsed, period_number
 from crowdtone.functions.sentiment import SENTIMENTS, summed_class_counts
+from crowdtone.operators.shaping import with_slices
 from crowdtone.operators.staging import checkpoint
 
 SESSION_GAP = 30 * MINUTE
@@ -20,15 +21,11 @@ SESSION_COLUMNS = ("user_id", "session_start", "session_end", "n_posts", "net",
 
 
 def author_sentiment(rated: DataFrame) -> DataFrame:
-    """Per author: class counts, time span, changes of side and the longest run of negative posts.
-
-    The slices are range partitions, so they are even in size however the posts bunch in time.
-    """
+    """Per author: class counts, time span, changes of side and the longest run of negative posts."""
     order = ["user_id", "ts", "post_id"]
-    posts = checkpoint(rated.select(*order, "ratings"))
-    stretches = posts.repartitionByRange(*order).selectExpr(
+    stretches = with_slices(checkpoint(rated.select(*order, "ratings")), *order).selectExpr(
         "user_id",
-        "spark_partition_id() AS slice",
+        "slice",
         "post_id",
         "ts AS first_ts",
         "ts AS last_ts",

@@ -92,7 +92,8 @@ def decisive_terms(rated: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     The vote is taken again on each post's sums less the term's share, so no text is scored twice.
     """
-    own = vocabulary.terms.where("is_scored").selectExpr("term", *[f"{name} AS own_{name}" for name in SCORE_COLUMNS])
+    scored = vocabulary.terms.where("is_scored")
+    own = scored.selectExpr("term", *[f"coalesce({name}, 0) AS own_{name}" for name in SCORE_COLUMNS])
     without = [F.expr(f"first({name}) - CAST(sum(own_{name}) AS {SCORE_TYPE}) AS {name}") for name in SCORE_COLUMNS]
     remainders = (
         split_posts(rated)

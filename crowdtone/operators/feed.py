@@ -10,29 +10,34 @@ from crowdtone.sources.schemas import POST_COLUMNS
 
 # The declared schema of a post message: each column's JSON path and type.
 POST_FIELDS = {
-    "post_id": ("$.id", "bigint"),
-    "ts": ("$.created_at", "timestamp"),
-    "user_id": ("$.user.id", "bigint"),
-    "lang": ("$.lang", "string"),
-    "text": ("$.text", "string"),
-    "lat": ("$.geo.lat", "double"),
-    "lon": ("$.geo.lon", "double"),
-    "reply_to_id": ("$.reply_to_id", "bigint"),
-    "retweet_of_id": ("$.retweet_of_id", "bigint"),
+    "post_id": ("id", "bigint"),
+    "ts": ("created_at", "timestamp"),
+    "user_id": ("user.id", "bigint"),
+    "lang": ("lang", "string"),
+    "text": ("text", "string"),
+    "lat": ("geo.lat", "double"),
+    "lon": ("geo.lon", "double"),
+    "reply_to_id": ("reply_to_id", "bigint"),
+    "retweet_of_id": ("retweet_of_id", "bigint"),
 }
 
 # The JSON values that may fill each type. from_json would be laxer: it takes any value for a string.
-_JSON_TYPES = {"bigint": "^BIGINT", "double": "^(BIGINT|DECIMAL|DOUBLE)", "string": "^STRING", "timestamp": "^STRING"}
+_JSON_TYPES = {
+    "bigint": "'BIGINT'",
+    "double": "'BIGINT', 'DECIMAL%', 'DOUBLE'",
+    "string": "'STRING'",
+    "timestamp": "'STRING'",
+}
 _INSTANT = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
 # Spark's JSON parsers ignore whatever follows the first value. So a line is parsed in an array with
 # its own hash, which comes out second only if the line is exactly one value.
 _WRAPPED = "try_parse_json(concat('[', raw_line, ',', xxhash64(raw_line), ']'))"
-_MESSAGE = "IF(try_variant_get(wrapped, '$[1]', 'bigint') = xxhash64(raw_line), variant_get(wrapped, '$[0]'), NULL)"
+_MESSAGE = "IF(try_variant_get(wrapped, '$[1]', 'bigint') = xxhash64(raw_line), wrapped, NULL)"
 _KIND = r"""
     CASE WHEN raw_line RLIKE r'^\s*\z' THEN 'blank'
          WHEN deleted_id IS NOT NULL THEN 'delete'
-         WHEN schema_of_variant(try_variant_get(message, '$.limit', 'variant')) LIKE 'OBJECT%' THEN 'limit'
+         WHEN schema_of_variant(variant_get(message, '$[0].limit')) LIKE 'OBJECT%' THEN 'limit'
          WHEN post_id IS NOT NULL AND user_id IS NOT NULL AND ts IS NOT NULL THEN 'post'
          ELSE 'malformed'
     END"""
@@ -43,7 +48,7 @@ def parse_feed(lines: DataFrame) -> DataFrame:
 
     A post fills all of them but those that are absent or wrongly typed. A deletion fills ``post_id``.
     """
-    fields = {**POST_FIELDS, "deleted_id": ("$.delete.id", "bigint")}
+    fields = {**POST_FIELDS, "deleted_id": ("delete.id", "bigint")}
     typed = ", ".join(f"{_typed(path, kind)} AS {name}" for name, (path, kind) in fields.items())
     # The generators make Spark parse each line once, however the result is filtered later.
     return (
@@ -88,7 +93,8 @@ def final_messages(messages: DataFrame) -> DataFrame:
 
 def _typed(path: str, kind: str) -> str:
     """SQL for the message's value at ``path`` as a ``kind``; null unless the JSON holds exactly that."""
-    fits = f"schema_of_variant(try_variant_get(message, '{path}', 'variant')) RLIKE '{_JSON_TYPES[kind]}'"
+    field = f"message, '$[0].{path}'"
+    value = f"try_variant_get({field}, '{kind}')"
     if kind == "timestamp":
-        fits += f" AND try_variant_get(message, '{path}', 'string') RLIKE r'{_INSTANT}'"
-    return f"IF({fits}, try_variant_get(message, '{path}', '{kind}'), NULL)"
+        value = f"try_cast(regexp_extract(try_variant_get({field}, 'string'), r'{_INSTANT}', 0) AS timestamp)"
+    return f"IF(schema_of_variant(variant_get({field})) LIKE ANY ({_JSON_TYPES[kind]}), {value}, NULL)"

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crowdtone.functions.clock import HOUR, MINUTE, arrival_batch, floor_div
+from crowdtone.functions.clock import HOUR, arrival_batch, floor_div
 from crowdtone.functions.text import text_digest
 from crowdtone.operators.scoring import Vocabulary, rate_posts
+from crowdtone.operators.shaping import with_slices
 from crowdtone.operators.staging import checkpoint, lookup, lookup_and_measure, scratch_table
 
 QUIET_PERIOD = HOUR
@@ -118,21 +119,21 @@ def _walk_by_doubling(posts: DataFrame, quiet: int) -> DataFrame:
 def _next_allowed(instants: DataFrame, quiet: int) -> DataFrame:
     """``(digest, at, to)``, where ``to`` is the text's first instant at least ``quiet`` after ``at``.
 
-    The search runs within one minute of a text at a time, and otherwise takes the first instant
-    of the next minute that has one.
+    The search runs within one slice of a text at a time, and otherwise takes the first instant of
+    the next slice that has one.
     """
     both = f"stack(2, at, at, NULL, at + {quiet}, NULL, at) AS (position, candidate, seeker)"
-    marks = instants.selectExpr("digest", both).withColumn("minute", floor_div(F.col("position"), MINUTE))
-    later_minutes = Window.partitionBy("digest").orderBy(F.desc("minute")).rowsBetween(Window.unboundedPreceding, -1)
-    beyond = (
-        marks.groupBy("digest", "minute")
+    marks = checkpoint(with_slices(instants.selectExpr("digest", both), "digest", "position"))
+    later_slices = Window.partitionBy("digest").orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
+    beyond = lookup(
+        marks.groupBy("digest", "slice")
         .agg(F.min("candidate").alias("candidate"))
-        .select("digest", "minute", F.min("candidate").over(later_minutes).alias("beyond"))
+        .select("digest", "slice", F.min("candidate").over(later_slices).alias("beyond"))
     )
-    rest_of_minute = Window.partitionBy("digest", "minute").orderBy(F.desc("position"))
+    rest_of_slice = Window.partitionBy("digest", "slice").orderBy(F.desc("position"))
     return (
-        marks.withColumn("within", F.min("candidate").over(rest_of_minute))
-        .join(beyond, ["digest", "minute"])
+        marks.withColumn("within", F.min("candidate").over(rest_of_slice))
+        .join(beyond, ["digest", "slice"])
         .selectExpr("digest", "seeker AS at", "coalesce(within, beyond) AS to")
         .dropna()
     )

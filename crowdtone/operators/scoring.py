@@ -75,7 +75,7 @@ def score_posts(
     *,
     key: Sequence[str] = ("post_id",),
     split: Column | None = None,
-    negated: Column | None = None,
+    weights: Mapping[str, Column] | None = None,
     as_of: Column | None = None,
     counts: Mapping[str, Column] | None = None,
 ) -> DataFrame:
@@ -84,14 +84,18 @@ def score_posts(
     ``posts`` must be unique by ``key``. If they are also partitioned by it, nothing is shuffled.
 
     ``split``: the array of pieces to look up, by default those of ``text``.
-    ``negated``: whether the piece at ``pos`` in ``pieces`` counts with the opposite sign.
+    ``weights``: the sets of sums to take in this one pass. Each is named by a suffix for its columns
+    and says how often the ``term`` at ``pos`` in ``pieces`` counts, such as -1, 0 or 1.
     ``as_of``: the instant whose scores apply, for a vocabulary built from a lexicon history.
     ``counts``: more columns to add, each counting the pieces that meet a condition on ``term``,
-    ``negated`` or the vocabulary's columns.
+    ``weight<suffix>`` or the vocabulary's columns.
     """
-    counts = counts or {}
+    weights, counts = weights or {"": F.lit(1)}, counts or {}
     carried = [f"`{name}`" for name in posts.columns if name not in (*key, *vocabulary.scores)]
-    per_piece = {name: value for name, value in (("negated", negated), ("as_of", as_of)) if value is not None}
+    per_piece, match = {f"weight{suffix}": weight for suffix, weight in weights.items()}, "term = entry"
+    if as_of is not None:
+        per_piece["as_of"] = as_of
+        match += " AND (valid_from IS NULL OR valid_from <= as_of) AND (valid_to IS NULL OR as_of < valid_to)"
     # A post's other columns ride on its first piece alone. That saves joining the sums back to
     # the posts, and a long text isn't copied for each of its pieces.
     spread = (
@@ -101,13 +105,10 @@ def score_posts(
         .selectExpr(*key, "term", "leads", *per_piece, *[f"IF(leads, {name}, NULL) AS {name}" for name in carried])
     )
 
-    match = "term = entry"
-    if as_of is not None:
-        match += " AND (valid_from IS NULL OR valid_from <= as_of) AND (valid_to IS NULL OR as_of < valid_to)"
     needed = F.expr("leads OR is_scored")
     for condition in counts.values():
         needed |= condition
-    addends, totals = _sums(vocabulary, "{0}" if negated is None else "IF(negated, -{0}, {0})")
+    addends, totals = _sums(vocabulary, list(weights))
     entries = vocabulary.terms.selectExpr("term AS entry", "* EXCEPT (term)", *addends)
     return (
         spread.join(entries, F.expr(match), "left")
@@ -148,19 +149,16 @@ def rate_or_leave(posts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rated.selectExpr(*posts.drop("text").columns, "IF(has_text, ratings, NULL) AS ratings")
 
 
-def _sums(vocabulary: Vocabulary, signed: str) -> tuple[list[str], list[str]]:
-    """SQL for the integer columns that stand in for decimal scores, and for each score's total over a post."""
-
-    def total(column: str) -> str:
-        return f"coalesce(sum({signed.format(column)}), 0)"
-
+def _sums(vocabulary: Vocabulary, suffixes: Sequence[str]) -> tuple[list[str], list[str]]:
+    """SQL for the integer columns that stand in for decimal scores, and for each score's totals over a post."""
     types = dict(vocabulary.terms.dtypes)
     addends, totals = [], []
     for name in vocabulary.scores:
+        parts, combine = [name], str
         if types[name].startswith("decimal"):
-            parts = (f"{name}_millionths", f"{name}_rest")
+            parts, combine = [f"{name}_millionths", f"{name}_rest"], from_integer_parts
             addends += [f"{value} AS {part}" for value, part in zip(integer_parts(name), parts)]
-            totals.append(f"{from_integer_parts(*map(total, parts))} AS {name}")
-        else:
-            totals.append(f"{total(name)} AS {name}")
+        for suffix in suffixes:
+            sums = [f"coalesce(sum(weight{suffix} * {part}), 0)" for part in parts]
+            totals.append(f"{combine(*sums)} AS {name}{suffix}")
     return addends, totals

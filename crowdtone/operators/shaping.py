@@ -27,6 +27,15 @@ def top_per_group(
     return rows.withColumn(rank, position).where(F.col(rank) <= k)
 
 
+def with_slices(rows: DataFrame, *order: str) -> DataFrame:
+    """Add ``slice``, which numbers stretches of about equal size along ``order``.
+
+    This spreads ordered work on a hot key over many tasks, however its rows bunch. The cuts come
+    from a sample, so checkpoint ``rows`` first, and the result too if it is used twice.
+    """
+    return rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id())
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A handful of local rows as a DataFrame. They go over as Arrow, so no Python worker has to start."""
     names = StructType.fromDDL(schema).names

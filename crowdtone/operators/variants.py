@@ -9,16 +9,20 @@ from pyspark.sql import functions as F
 
 from crowdtone.functions import text
 from crowdtone.functions.exact import SCORE_TYPE
-from crowdtone.functions.sentiment import EMOTIONS, SCORE_COLUMNS, dominant_emotion
+from crowdtone.functions.sentiment import (
+    EMOTIONS,
+    GATE_LEXICON,
+    SCORE_COLUMNS,
+    dominant_emotion,
+    gated_vote,
+    score_column,
+)
 from crowdtone.operators.scoring import Vocabulary, is_token, rate_posts, score_posts, vote_sentiment
 from crowdtone.operators.staging import checkpoint_and_measure, lookup
 from crowdtone.operators.tokens import drop_noise_tokens
-from crowdtone.operators.topics import PhraseIndex, track_keywords
 
 LONGEST_PHRASE = 3
 
-_CHANGED = "ratings <> plain_ratings AS changed"
-
 
 def phrase_entries(phrase_lexicon: DataFrame, stopwords: DataFrame) -> DataFrame:
     """``(term, n_pieces, listed_score, word_score)``; the last is what the term gets word by word."""
@@ -77,17 +81,15 @@ def score_phrases(posts: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-def score_hashtags(rated: DataFrame, hashtag_lexicon: DataFrame) -> DataFrame:
-    """Vote again with every hashtag's score added to the post's hashtag sum."""
+def score_hashtags(posts: DataFrame, vocabulary: Vocabulary, hashtag_lexicon: DataFrame) -> DataFrame:
+    """Rate posts with every hashtag's score added to their hashtag sum, and say whether that ``changed`` them."""
     tag_scores = hashtag_lexicon.where(F.col("term").startswith("#")).selectExpr("term", "score AS score_tags")
-    tagged = score_posts(
-        rated.withColumnRenamed("ratings", "plain_ratings"),
-        Vocabulary.of_terms(tag_scores),
-        split=text.tags("text", "#"),
-        counts={"n_scored_tags": F.col("is_scored")},
-    )
-    voted = vote_sentiment(tagged.withColumn("score_hashtag", F.col("score_hashtag") + F.col("score_tags")))
-    return voted.selectExpr("post_id", "n_scored_tags", "score_hashtag", "ratings", _CHANGED)
+    counts = {"n_scored_tags": F.col("is_scored")}
+    tagged = score_posts(posts, Vocabulary.of_terms(tag_scores), split=text.tags("text", "#"), counts=counts)
+    plain = rate_posts(tagged, vocabulary).withColumnRenamed("ratings", "plain_ratings")
+    voted = vote_sentiment(plain.withColumn("score_hashtag", F.col("score_hashtag") + F.col("score_tags")))
+    changed = F.col("ratings") != F.col("plain_ratings")
+    return voted.select("post_id", "n_scored_tags", "score_hashtag", "ratings", changed.alias("changed"))
 
 
 def score_with_negation(posts: DataFrame, vocabulary: Vocabulary, reach: int = 3) -> DataFrame:
@@ -99,21 +101,29 @@ def score_with_negation(posts: DataFrame, vocabulary: Vocabulary, reach: int = 3
         posts,
         vocabulary,
         split=text.non_empty_pieces("text"),
-        negated=negated,
-        counts={"n_negated": F.col("negated") & F.col("is_scored")},
+        weights={"": F.when(negated, -1).otherwise(1)},
+        counts={"n_negated": F.expr("weight < 0 AND is_scored")},
     )
     return rated.select("post_id", "n_negated", *SCORE_COLUMNS, "ratings")
 
 
-def score_without_punctuation(rated: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Rate posts again on their ``bare_pieces``, so that ``Glad!!`` counts as ``glad``.
+def score_without_punctuation(posts: DataFrame, lexicons: DataFrame, stopwords: DataFrame) -> DataFrame:
+    """Rate posts on their ``bare_pieces``, so that ``Glad!!`` counts as ``glad``, and say whether that changed them.
 
-    Noise is dropped before the stripping, so ``(httpd)`` leaves a token. ``vocabulary`` should
-    therefore be built with no noise prefixes.
+    The plain pieces are scored in the same pass, ahead of the bare ones.
     """
-    plain = rated.selectExpr("post_id", "text", "ratings AS plain_ratings")
-    again = rate_posts(plain, vocabulary, split=text.bare_pieces("text"), counts={"n_tokens": is_token(prefixes=())})
-    return again.selectExpr("post_id", "n_tokens", *SCORE_COLUMNS, "ratings", _CHANGED)
+    # Noise is dropped before the stripping, so "(httpd)" leaves a token that must keep its score.
+    vocabulary = Vocabulary.of_lexicons(lexicons, stopwords, prefixes=())
+    is_bare = F.col("pos") >= F.size("plain")
+    rated = rate_posts(
+        posts.withColumn("plain", text.pieces("text")),
+        vocabulary,
+        split=F.concat("plain", text.bare_pieces("text")),
+        weights={"": is_bare.cast("int"), "_plain": (~is_bare & ~text.is_noise(F.col("term"))).cast("int")},
+        counts={"n_tokens": (F.col("weight") > 0) & is_token(prefixes=())},
+    )
+    changed = F.col("ratings") != _vote_on("_plain")
+    return rated.select("post_id", "n_tokens", *SCORE_COLUMNS, "ratings", changed.alias("changed"))
 
 
 def emotion_vocabulary(emotion_entries: DataFrame, stopwords: DataFrame) -> Vocabulary:
@@ -129,31 +139,24 @@ def score_emotions(posts: DataFrame, emotions: Vocabulary) -> DataFrame:
     return score_posts(posts, emotions).withColumn("dominant", dominant_emotion())
 
 
-def score_near_topic(rated: DataFrame, vocabulary: Vocabulary, index: PhraseIndex, reach: int = 5) -> DataFrame:
-    """Rate each post once per topic, on the pieces within ``reach`` of a piece that names the topic."""
+def score_near_topic(by_topic: DataFrame, vocabulary: Vocabulary, reach: int = 5) -> DataFrame:
+    """Rate the rows of ``track_keywords`` as a whole, and on the pieces within ``reach`` of one naming the topic."""
 
     def names_topic(piece: Column) -> Column:
         # Few pieces pass the substring test, so few have to be cut into words.
         plausible = F.exists("topic_words", lambda word: piece.contains(word))
         return plausible & F.arrays_overlap(text.words(piece), "topic_words")
 
-    def is_near(_: Column, pos: Column) -> Column:
-        start = F.greatest(pos - reach, F.lit(0))
-        return F.array_contains(F.slice("anchors", start + 1, pos + reach - start + 1), True)
-
-    anchored = (
-        track_keywords(rated, index)
-        .withColumn("anchors", F.explode_outer(F.array(F.transform(text.pieces("text"), names_topic))))
-        .selectExpr("post_id", "topic", "text", "anchors", "ratings AS whole_ratings")
-    )
-    near = rate_posts(
-        anchored,
+    start = f"greatest(pos - {reach}, 0)"
+    is_near = f"array_contains(slice(anchors, {start} + 1, pos + {reach} - {start} + 1), true)"
+    rated = rate_posts(
+        by_topic.withColumn("anchors", F.transform(text.pieces("text"), names_topic)),
         vocabulary,
         key=["post_id", "topic"],
-        split=F.filter(text.pieces("text"), is_near),
-        counts={"n_near": is_token()},
+        weights={"": F.lit(1), "_near": F.expr(f"int({is_near})")},
+        counts={"n_near": (F.col("weight_near") > 0) & is_token()},
     )
-    return near.selectExpr("post_id", "topic", "n_near", "ratings AS ratings_near", "whole_ratings AS ratings")
+    return rated.select("post_id", "topic", "n_near", _vote_on("_near").alias("ratings_near"), "ratings")
 
 
 def score_intensity(posts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -171,3 +174,8 @@ def score_intensity(posts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         if spread := moments[f"spread_{name}"]:
             total += (F.col(name) - moments[f"mean_{name}"]) / spread
     return densities.select("post_id", "n_tokens", (total / len(vocabulary.scores)).alias("intensity"))
+
+
+def _vote_on(suffix: str) -> Column:
+    """The gated vote on the set of sums that has ``suffix``."""
+    return gated_vote([name + suffix for name in SCORE_COLUMNS], score_column(GATE_LEXICON) + suffix)

@@ -61,7 +61,7 @@ def score_phrases(spark: SparkSession, data: Data) -> DataFrame:
 def score_hashtags(spark: SparkSession, data: Data) -> DataFrame:
     """Rate posts with their hashtags counted, by the hashtag lexicon's ``#`` entries."""
     corpus = Corpus(spark, data)
-    return with_doubles(variants.score_hashtags(corpus.rated, corpus.lexicons(["hashtag"])))
+    return with_doubles(variants.score_hashtags(corpus.accepted, corpus.vocabulary, corpus.lexicons(["hashtag"])))
 
 
 def score_with_negation(spark: SparkSession, data: Data, *, reach: int = 3) -> DataFrame:
@@ -73,8 +73,7 @@ def score_with_negation(spark: SparkSession, data: Data, *, reach: int = 3) -> D
 def score_without_punctuation(spark: SparkSession, data: Data) -> DataFrame:
     """Rate posts so that attached punctuation and line breaks don't hide words from the lexicons."""
     corpus = Corpus(spark, data)
-    vocabulary = Vocabulary.of_lexicons(corpus.lexicons(), corpus.stopwords, prefixes=())
-    return with_doubles(variants.score_without_punctuation(corpus.rated, vocabulary))
+    return with_doubles(variants.score_without_punctuation(corpus.accepted, corpus.lexicons(), corpus.stopwords))
 
 
 def score_emotions(spark: SparkSession, data: Data) -> DataFrame:
@@ -85,7 +84,7 @@ def score_emotions(spark: SparkSession, data: Data) -> DataFrame:
 def score_near_topic(spark: SparkSession, data: Data, *, reach: int = 5) -> DataFrame:
     """Rate each post separately for every topic it names, on the words near that name."""
     corpus = Corpus(spark, data)
-    return variants.score_near_topic(corpus.rated, corpus.vocabulary, corpus.phrase_index, reach)
+    return variants.score_near_topic(corpus.accepted_by_topic, corpus.vocabulary, reach)
 
 
 def score_intensity(spark: SparkSession, data: Data) -> DataFrame:

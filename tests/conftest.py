@@ -10,12 +10,15 @@ from tests.support import write_inputs
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with a half-hour offset and daylight saving exposes any job that forgets to count in UTC.
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        # A zone with a half-hour offset and daylight saving exposes any job that forgets to count in UTC.
         "spark.sql.session.timeZone": "America/St_Johns",
-        "spark.default.parallelism": "2",
         "spark.driver.memory": "6g",
+        # The tests run thousands of tiny jobs, whose cost lies in tasks, checksum files and compilation.
+        "spark.default.parallelism": "2",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }

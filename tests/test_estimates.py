@@ -121,7 +121,7 @@ def test_samples_do_not_depend_on_row_order(spark, awkward_data, tmp_path, job):
     assert rows(job(spark, reordered)) == rows(job(spark, awkward_data))
 
 
-def test_reliability_equals_the_same_rounds_post_by_post(spark, awkward_data):
+def test_reliability_equals_the_same_iterations_post_by_post(spark, awkward_data):
     sums = rows(defined(awkward_data, "rate_posts"), *SCORE_COLUMNS)
     posts = [["positive" if s > 0 else "negative" if s < 0 else "neutral" for s in row] for row in sums]
     weights = [{name: verdicts.count(name) / 4 for name in SENTIMENTS} for verdicts in posts]

@@ -49,7 +49,8 @@ def test_a_chant_is_suppressed_alike_in_one_row_and_across_tasks(spark, most_cop
 
     posts = [(digest, at(second), post_id, 1.0) for digest, second, post_id in arrivals]
     posts = small_table(spark, posts, "digest string, received_at timestamp, post_id bigint, ratings double")
-    reported = suppress_repeats(posts, 100 * SECOND, most_copies_per_row)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        reported = suppress_repeats(posts, 100 * SECOND, most_copies_per_row)
     assert rows(reported, "post_id", "n_suppressed") == sorted(expected.items())
 
 

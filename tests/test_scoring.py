@@ -86,7 +86,7 @@ def test_the_ways_to_cut_a_text(spark):
         ["(#up#we!", "", "isn't\tit", "@fan", "⚽⚽"],
         ["up", "we", "isn", "t", "it", "fan"],
         ["#up", "#we", "@fan"],
-        ["up#we", "isn't", "it", ""],
+        ["up#we", "isn't", "it"],
         ["⚽"],
     ]
 
