@@ -95,7 +95,7 @@ def phase_keywords(by_topic: DataFrame, phases: DataFrame, stopwords: DataFrame,
     scaled = "CAST(n_posts AS decimal(18)) * CAST(pool_size AS decimal(18)) - CAST(phase_size AS decimal(18)) * pooled"
     typical = (
         remove_stopwords(drop_noise_tokens(counts), stopwords)
-        .join(sizes, "phase")
+        .join(lookup(sizes), "phase")
         .selectExpr("*", f"{scaled} AS scaled_excess")
         .where("scaled_excess > 0")
     )

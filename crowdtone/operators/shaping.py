@@ -1,4 +1,4 @@
-"""General-purpose steps that reports share: top-k, complete grids and output types."""
+"""General-purpose steps that jobs share: top-k, slices, comparisons, complete grids and output types."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
+from crowdtone.operators.staging import lookup
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
@@ -36,6 +38,17 @@ def with_slices(rows: DataFrame, *order: str) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id())
 
 
+def fingerprint(columns: Sequence[str]) -> list[Column]:
+    """Aggregates that tell whether two sets of rows are the same in any order, without shuffling the rows."""
+    return [F.count("*").alias("n_rows"), F.sum(F.xxhash64(*columns).cast("decimal(20)")).alias("hash_sum")]
+
+
+def changed_groups(rows: DataFrame, earlier: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The ``rows`` of those groups that ``earlier`` lacks or holds with other rows."""
+    now, before = (side.groupBy(*group).agg(*fingerprint(rows.columns)) for side in (rows, earlier))
+    return rows.join(lookup(now.subtract(before).select(*group)), list(group), "left_semi")
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A handful of local rows as a DataFrame. They go over as Arrow, so no Python worker has to start."""
     names = StructType.fromDDL(schema).names

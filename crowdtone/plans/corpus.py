@@ -32,6 +32,8 @@ class Corpus(Inputs):
 
     def lines(self, names: Sequence[str] = LEXICONS) -> dict[str, DataFrame]:
         """The raw lines of the named word lists."""
+        if unknown := set(names) - set(LEXICONS):
+            raise ValueError(f"Unknown lexicons {sorted(unknown)}; choose from {list(LEXICONS)}")
         return {name: self.table(f"{name}_lines") for name in names}
 
     def lexicons(self, names: Sequence[str] = LEXICONS) -> DataFrame:

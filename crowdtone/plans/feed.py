@@ -22,9 +22,9 @@ def ingest_feed(spark: SparkSession, data: Data, output: str | None = None) -> D
     """Read raw JSON lines into ``feed_posts``, ``feed_deletions`` and ``quarantined_lines``; return them all."""
     output = output_folder(spark, output)
     parsed = checkpoint(feed.parse_feed(Corpus(spark, data).table("feed_lines")))
-    _lines_table(spark, output, "feed_posts").upsert(feed.feed_posts(parsed))
-    _lines_table(spark, output, "feed_deletions").upsert(feed.feed_deletions(parsed))
-    _lines_table(spark, output, "quarantined_lines").upsert(feed.malformed_lines(parsed))
+    _add_new_lines(feed.feed_posts(parsed), f"{output}/feed_posts")
+    _add_new_lines(feed.feed_deletions(parsed), f"{output}/feed_deletions")
+    _add_new_lines(feed.malformed_lines(parsed), f"{output}/quarantined_lines")
     return parsed.drop("raw_line")
 
 
@@ -37,7 +37,7 @@ def merge_feed_into_ratings(spark: SparkSession, data: Data, output: str | None
     corpus, output = Corpus(spark, data), output_folder(spark, output)
     ratings = ratings_table(corpus, output)
     parsed = checkpoint(feed.parse_feed(corpus.table("feed_lines")))
-    _lines_table(spark, output, "quarantined_lines").upsert(feed.malformed_lines(parsed))
+    _add_new_lines(feed.malformed_lines(parsed), f"{output}/quarantined_lines")
 
     messages = Table(spark, f"{output}/feed_messages", key=["post_id"])
     messages.upsert(_settle_messages(feed.feed_messages(parsed), messages, ratings.read()))
@@ -68,8 +68,9 @@ def compare_receivers(spark: SparkSession, data: Data) -> DataFrame:
     return deliveries.compare_receivers(corpus.deliveries, second)
 
 
-def _lines_table(spark: SparkSession, output: str, name: str) -> Table:
-    return Table(spark, f"{output}/{name}", key=["line_id"])
+def _add_new_lines(lines: DataFrame, path: str) -> None:
+    table = Table(lines.sparkSession, path)
+    table.append(lines.join(table.read(), "line_id", "left_anti") if table.exists() else lines)
 
 
 def _settle_messages(incoming: DataFrame, earlier: Table, rated: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from crowdtone.functions.clock import batch_start, utc_day
 from crowdtone.functions.sentiment import class_counts
 from crowdtone.operators import distributions, results
 from crowdtone.operators.posts import LANGUAGE, TRACKED_PHRASES
+from crowdtone.operators.shaping import changed_groups, fingerprint
+from crowdtone.operators.staging import checkpoint_and_measure
 from crowdtone.plans.corpus import Corpus
 from crowdtone.session import output_folder
 from crowdtone.sources.inputs import Data
@@ -30,11 +32,18 @@ def append_results(
     phrases: Sequence[str] = TRACKED_PHRASES,
     language: str = LANGUAGE,
 ) -> DataFrame:
-    """Add an archive's results to the JSON ``result_log``, replacing batches it has already; return the whole log."""
+    """Add an archive's results to the JSON ``result_log``, and return the whole log.
+
+    A batch that is there already is replaced if it differs. So a retry writes no record a second time.
+    """
     corpus = Corpus(spark, data)
     distinct = results.dedup_per_batch(results.tracked_deliveries(corpus.deliveries, phrases, language))
+    rated = results.rate_results(distinct, corpus.vocabulary)
     log = result_log(spark, f"{output_folder(spark, output)}/result_log")
-    log.upsert(results.rate_results(distinct, corpus.vocabulary))
+    if log.exists():
+        rated, seen = checkpoint_and_measure(rated, first_batch=F.min("batch_id"))
+        rated = changed_groups(rated, log.read(since=seen["first_batch"]), ["batch_id"])
+    log.upsert(rated)
     return log.read()
 
 
@@ -60,28 +69,30 @@ def sentiment_distribution(spark: SparkSession, data: Data, output: str | None =
 def compact_result_log(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Rewrite the log's many small files as ``result_archive``, with a folder per day, and summarise each day.
 
-    The archive is published only after it has been read back and found equal to the log, which is left as it is.
+    Only the days that are new or have changed are written. They are published once they have been
+    read back and found equal to the log, which is left as it is.
     """
     output = output_folder(spark, output)
     records = _logged_results(Corpus(spark, data), output).withColumn("day", utc_day(batch_start(F.col("batch_id"))))
-    archive = Table(spark, f"{output}/result_archive", partition_by=["day"])
+    archive = Table(spark, f"{output}/result_archive", key=["day"], partition_by=["day"])
+    if archive.exists():
+        records = changed_groups(records, archive.read(), ["day"])
     # Rebalancing gives a quiet day one file and splits a busy one over many tasks.
-    archive.replace(records.hint("rebalance", "day"), verify=lambda written: verify_same_records(records, written))
+    archive.upsert(records.hint("rebalance", "day"), verify=lambda written: verify_same_records(records, written))
 
     archived = archive.read()
     days = archived.groupBy("day").agg(
         F.count("*").alias("n_results"), F.count_distinct("batch_id").alias("n_batches"), *class_counts()
     )
-    files = archived.select("day", F.input_file_name()).distinct().groupBy("day").agg(F.count("*").alias("n_files"))
+    files = archived.select("day", "_metadata.file_path").distinct().groupBy("day").agg(F.count("*").alias("n_files"))
     return days.join(files, "day")
 
 
 def verify_same_records(expected: DataFrame, found: DataFrame) -> None:
-    """Raise unless both have the same number of rows and the same sum of row hashes, which needs no shuffle of rows."""
-    fingerprint = [F.count("*").alias("n_records"), F.sum(F.xxhash64(*expected.columns).cast("decimal(20)"))]
-    wanted, got = expected.agg(*fingerprint).first(), found.agg(*fingerprint).first()
+    """Raise unless both have the same ``fingerprint``."""
+    wanted, got = (side.agg(*fingerprint(expected.columns)).first() for side in (expected, found))
     if wanted != got:
-        raise ArchiveMismatch(f"The archive's {got.n_records} records differ from the log's {wanted.n_records}.")
+        raise ArchiveMismatch(f"The archive's {got.n_rows} records differ from the log's {wanted.n_rows}.")
 
 
 def _logged_results(corpus: Corpus, output: str) -> DataFrame:

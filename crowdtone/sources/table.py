@@ -117,21 +117,28 @@ class Table:
         newest = self._required_commits()[-1]
         return _visible(self._scan([newest], self._note_of(newest)))
 
-    def replace(
-        self, rows: DataFrame, epoch: int | None = None, verify: Callable[[DataFrame], None] | None = None
-    ) -> None:
-        """Make ``rows`` the whole table. ``verify`` sees them as written and can raise to withhold them."""
-        self._commit(rows, "replace", epoch, verify=verify)
+    def replace(self, rows: DataFrame, epoch: int | None = None) -> None:
+        """Make ``rows`` the whole table."""
+        self._commit(rows, "replace", epoch)
 
     def append(self, rows: DataFrame, epoch: int | None = None) -> None:
         """Add ``rows`` to those already stored."""
         self._commit(rows, "append", epoch)
 
-    def upsert(self, rows: DataFrame, epoch: int | None = None, removed: DataFrame | None = None) -> None:
-        """Withdraw the stored rows whose key is in ``rows`` or ``removed``, and add ``rows``."""
+    def upsert(
+        self,
+        rows: DataFrame,
+        epoch: int | None = None,
+        removed: DataFrame | None = None,
+        verify: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """Withdraw the stored rows whose key is in ``rows`` or ``removed``, and add ``rows``.
+
+        ``verify`` sees the rows as written, and can raise to withhold them.
+        """
         if not self.key:
             raise ValueError(f"{self.folder.path} was opened without a key")
-        self._commit(rows, "upsert", epoch, removed=removed)
+        self._commit(rows, "upsert", epoch, removed, verify)
 
     def compact(self) -> None:
         """Fold the live commits into one."""
@@ -220,7 +227,8 @@ class Table:
         return bisect_left(commits, True, hi=len(commits) - 1, key=reaches)
 
     def _scan(self, commits: list[str], note: CommitNote) -> DataFrame:
-        schema = StructType.fromJson(note.schema).add("_removed", "boolean").add("commit", "string")
+        schema = StructType.fromDDL(self.schema) if self.schema else StructType.fromJson(note.schema)
+        schema.add("_removed", "boolean").add("commit", "string")
         paths = [f"{self.folder.path}/{name}" for name in commits]
         return self.spark.read.load(paths, note.file_format, schema, basePath=self.folder.path)
 
@@ -240,9 +248,9 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
 
 def _without_superseded(rows: DataFrame, later: DataFrame, key: Sequence[str]) -> DataFrame:
     upserts = later.where(F.col("commit").endswith("upsert"))
-    newest = upserts.groupBy(*key).agg(F.max("commit").alias("_newest"))
-    current = F.col("_newest").isNull() | (F.col("commit") >= F.col("_newest"))
-    return rows.join(newest, list(key), "left").where(current).select(*rows.columns)
+    newest = upserts.groupBy(*[F.col(name).alias(f"_{name}") for name in key]).agg(F.max("commit").alias("_newest"))
+    same_key = [F.col(name) == F.col(f"_{name}") for name in key]
+    return rows.join(newest, [*same_key, F.col("commit") < F.col("_newest")], "left_anti")
 
 
 def _visible(rows: DataFrame) -> DataFrame:

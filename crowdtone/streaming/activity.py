@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdtone.functions.clock import HOUR, elapsed, period_start, shifted
@@ -32,6 +32,9 @@ class RepeatSuppressor(LiveView):
     def reported(self) -> Table:
         return self.table("reported_posts", key=["post_id"], clock="received_at")
 
+    def arrival_fact(self) -> Column:
+        return F.col("received_at")
+
     def describe(self, posts: DataFrame) -> DataFrame:
         rated = rate_posts(posts.withColumn("digest", text_digest("text")), self.corpus.vocabulary)
         return rated.select("digest", "received_at", "post_id", "ratings")

@@ -30,12 +30,15 @@ class DailyLexiconRater(PostLedger):
         self._edits_per_day: dict[int, int] | None = None
         self._vocabulary: Vocabulary | None = None
 
+    def arrival_fact(self) -> Column:
+        return utc_day("received_at")
+
     def describe(self, posts: DataFrame) -> DataFrame:
         self._take_up_edits()
         eve_of_arrival = shifted(period_start("received_at", DAY), -1)
         return (
             rate_posts(posts, self._vocabulary, as_of=eve_of_arrival)
-            .withColumn("lexicon_day", utc_day("received_at"))
+            .withColumn("lexicon_day", self.arrival_fact())
             .select("post_id", "lexicon_day", self._edits_before_lexicon_day().alias("n_edits"), "ratings")
         )
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdtone.operators.posts import blank_unrated_texts
@@ -16,12 +16,12 @@ from crowdtone.streaming.job import StreamJob, cached, drain
 class PostLedger(StreamJob):
     """Rates each new post once and records it in a ``ledger``.
 
-    Spark's state store remembers a few timestamps per post, and so picks out the new ones without
+    Spark's state store remembers a few numbers per post, and so picks out the new ones without
     reading any table. There is no watermark, since it would drop posts that must count.
 
     Files needn't come in the order of their ``received_at``. If one brings an earlier delivery of a
-    post that is recorded already, the ledger is rewritten with that one. This is slow but rare, and
-    no other post is rated again.
+    recorded post, and the deliveries differ in a way that matters, the ledger is rewritten with
+    that one. This is slow but rare, and no other post is rated again.
     """
 
     output_mode = "update"
@@ -41,23 +41,30 @@ class PostLedger(StreamJob):
     def describe(self, posts: DataFrame) -> DataFrame:
         """The ledger's rows for accepted posts, which have an id, ``received_at``, text and ``post_columns``."""
 
+    def arrival_fact(self) -> Column:
+        """All that ``describe`` takes from ``received_at``; by default nothing."""
+        return F.lit(0)
+
     def transform(self, stream: DataFrame) -> DataFrame:
-        """The deliveries, plus a marker row for each post whose earliest delivery so far is among them.
+        """The deliveries, plus a marker row for each post that has to be recorded from one of them.
 
         Only the markers pass through the state store, which keeps the texts out of it.
         """
+        deliveries = blank_unrated_texts(stream).select("post_id", "received_at", "text", *self.post_columns)
+        # On a stream this is the time of the micro-batch, which stays the same if Spark repeats it.
         micro_batch = F.current_timestamp()
+        version = F.xxhash64("text", *self.post_columns, self.arrival_fact())
         markers = (
-            stream.withColumn("taken_in", micro_batch)
+            deliveries.withColumns({"taken_in": micro_batch, "version": version})
             .groupBy("post_id")
             .agg(
                 F.min(F.struct("received_at", "taken_in")).alias("earliest"),
-                (F.min("taken_in") != F.max("taken_in")).alias("seen_before"),
+                F.expr("min(taken_in) <> max(taken_in) AS seen_before"),
+                F.expr("min(version) <> max(version) AS versions_differ"),
             )
-            .where(F.col("earliest.taken_in") == micro_batch)
+            .where((F.col("earliest.taken_in") == micro_batch) & F.expr("NOT seen_before OR versions_differ"))
             .select("post_id", "seen_before")
         )
-        deliveries = blank_unrated_texts(stream).select("post_id", "received_at", "text", *self.post_columns)
         return deliveries.unionByName(markers, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, epoch: int) -> None:

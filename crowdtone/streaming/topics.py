@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdtone.functions.clock import is_late
@@ -23,9 +23,12 @@ class TopicView(LiveView):
 
     counts_late_posts = True
 
+    def arrival_fact(self) -> Column:
+        """Whether a post came in time to count."""
+        return F.lit(True) if self.counts_late_posts else ~is_late()
+
     def describe(self, posts: DataFrame) -> DataFrame:
-        counted = posts if self.counts_late_posts else posts.where(~is_late())
-        by_topic = track_keywords(counted, self.corpus.phrase_index)
+        by_topic = track_keywords(posts.where(self.arrival_fact()), self.corpus.phrase_index)
         rated = rate_posts(by_topic, self.corpus.vocabulary, key=["post_id", "topic"])
         return rated.select("post_id", "topic", "ts", "ratings")
 

@@ -8,7 +8,6 @@ from crowdtone.operators.feed import parse_feed
 from crowdtone.plans.feed import ingest_feed, merge_feed_into_ratings
 from crowdtone.sources.files import Folder
 from crowdtone.sources.stored import rated_table
-from crowdtone.sources.table import Table
 from tests.support import at, frame, post, records, rows, write_inputs
 
 
@@ -69,7 +68,7 @@ def test_ingesting_twice_stores_every_line_once(spark, tmp_path):
         ingest_feed(spark, data, tmp_path)
 
     def stored(name, column):
-        return rows(Table(spark, tmp_path / name).read(), "line_id", column)
+        return rows(spark.read.parquet(str(tmp_path / name)), "line_id", column)
 
     assert stored("feed_posts", "text") == [(1, "glad"), (2, "glad")]
     assert stored("feed_deletions", "post_id") == [(3, 4)]

@@ -65,11 +65,15 @@ def test_exports_keep_earlier_batches_and_replace_repeated_ones(spark, tmp_path)
     for data in (first, second, second):
         logged = result_log.export_results_json(spark, data, tmp_path, phrases=[])
     assert [json.loads(value)["Tweet"] for _, value in rows(logged)] == ["kept\nline", "glad", "ref"]
+    assert Table(spark, tmp_path / "result_log").last_written().isEmpty()
 
 
-def test_the_archive_holds_the_log_by_day_however_often_it_is_built(spark, awkward_data, tmp_path):
-    for _ in range(2):
-        days = result_log.compact_result_log(spark, awkward_data, tmp_path)
+def test_the_archive_follows_the_log_however_often_it_is_built(spark, awkward_data, tmp_path):
+    part = write_inputs(tmp_path / "part", **awkward.TABLES | {"posts": awkward.TABLES["posts"][:200]})
+    for data in (part, awkward_data, awkward_data):
+        result_log.append_results(spark, data, tmp_path)
+        days = result_log.compact_result_log(spark, data, tmp_path)
+    assert Table(spark, tmp_path / "result_archive").last_written().isEmpty()
     assert_same(days.drop("n_files"), defined(awkward_data, "archived_days"))
     assert set(rows(days, "n_files")) == {(1,)}
     archived = Table(spark, tmp_path / "result_archive").read()

@@ -132,6 +132,16 @@ def test_a_post_leaves_the_late_table_when_an_earlier_delivery_turns_up(spark, t
     assert rows(Table(spark, tmp_path / "late_posts").read(), "post_id", "n_deliveries") == [(2, 1)]
 
 
+@pytest.mark.parametrize("job, commits", [("stream_topic_totals", "append"), ("stream_sliding_sentiment", "replace")])
+def test_an_earlier_delivery_rewrites_the_ledger_only_where_it_matters(spark, tmp_path, job, commits):
+    topics = [{"phrase_id": 1, "topic": "mood", "phrase": "glad"}]
+    data = write_inputs(tmp_path, posts=[post(1, "glad", 0, DAY)], topics=topics)
+    JOBS[job](spark, data, tmp_path / "out")
+    add_file(tmp_path, "posts", [post(1, "glad", 0, 5)])
+    assert_same(JOBS[job](spark, data, tmp_path / "out"), defined(data, job))
+    assert (tmp_path / f"out/ledger/commit=0000000001-{commits}").exists()
+
+
 def test_malformed_lines_are_quarantined_without_stopping_the_stream(spark, tmp_path):
     # Both broken lines are made up for the test.
     report = stream_feed_to_report(spark, write_inputs(tmp_path, feed_lines=["oops", "", '{"id":']), tmp_path)
