@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import signal
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from crowdtone.streaming.job import Pace
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     spark = build_session(arguments.master, dict(arguments.conf))
+    # Every job is safe to cut off, so Ctrl-C may simply end the process. PySpark's handler ends in a stack trace.
+    signal.signal(signal.SIGINT, signal.SIG_DFL)
     try:
         run(spark, arguments)
     finally:

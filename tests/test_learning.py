@@ -5,10 +5,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from crowdtone.functions.sentiment import EMOTIONS
+from crowdtone.functions.sentiment import EMOTIONS, SCORE_COLUMNS, majority_vote, sentiment_of
 from crowdtone.learning.clustering import k_means
-from crowdtone.learning.similarity import nearest_terms
+from crowdtone.learning.similarity import nearest_terms, propose_scores
+from crowdtone.operators.scoring import Vocabulary
 from crowdtone.operators.shaping import small_table
 from crowdtone.plans import models
 from crowdtone.plans.corpus import Corpus
@@ -139,7 +141,7 @@ def test_planted_themes_are_found_with_their_mood(spark, tmp_path):
         for name, mood in list(themes.items()) * 300
     ]
     data = write_inputs(tmp_path, posts=[post(n, text) for n, text in enumerate([*texts, "", None])])
-    found = records(models.discover_themes(spark, data, themes=3))
+    found = records(models.discover_themes(spark, data))
     moods = {" ".join({word[:4] for word in row["top_words"].split()}): row["mean_rating"] for row in found}
     assert moods == {"food": 1, "rain": -1, "road": 0}
     assert [row["n_posts"] for row in found] == [300] * 3
@@ -159,3 +161,12 @@ def test_slang_takes_the_sign_of_the_words_it_stands_in_for(spark, tmp_path):
     )
     proposals = models.expand_lexicon_by_context(spark, data).orderBy("evidence", ascending=False).limit(2)
     assert rows(proposals, "term", "score_affect", "is_confident") == [("mint", 0.5, True), ("naff", -0.5, True)]
+
+
+def test_confident_proposals_recover_the_sign_of_held_out_terms(spark, sample_data):
+    corpus, held_out = Corpus(spark, str(sample_data / "sf0.1")), F.xxhash64("term") % 5 == 0
+    remaining = Vocabulary.of_lexicons(corpus.lexicons().where(~held_out), corpus.stopwords)
+    proposals = propose_scores(corpus.accepted, remaining)
+    listed = corpus.vocabulary.terms.select("term", sentiment_of(majority_vote(SCORE_COLUMNS)).alias("gold"))
+    tested = records(proposals.where("is_confident").join(listed.where("gold <> 'neutral'"), "term"))
+    assert len(tested) >= 30 and accuracy(tested, "sentiment") >= 0.85
