@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crowdtone.functions.clock import MINUTE, elapsed, period_number
 from crowdtone.functions.sentiment import SENTIMENTS, summed_class_counts
-from crowdtone.operators.shaping import with_slices
+from crowdtone.operators.skew import with_slices
 from crowdtone.operators.staging import checkpoint
 
 SESSION_GAP = 30 * MINUTE

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crowdtone.functions.clock import HOUR, SECOND, elapsed, floor_div
 from crowdtone.functions.sentiment import class_counts
 from crowdtone.operators.graph import find_roots, page_rank
+from crowdtone.operators.skew import salted_join
 from crowdtone.operators.staging import checkpoint
 
 PROMPT_REPLY = HOUR
@@ -20,8 +21,8 @@ def thread_sentiment(posts: DataFrame) -> DataFrame:
     """
     posts = checkpoint(posts.select("post_id", "user_id", "reply_to_id", "ratings"))
     replies = posts.where("reply_to_id < post_id").selectExpr("post_id AS node", "reply_to_id AS parent")
-    links = checkpoint(replies.join(posts.selectExpr("post_id AS parent"), "parent", "left_semi"))
-    descendants = find_roots(links).selectExpr("node AS post_id", "root AS root_id", "depth")
+    links = checkpoint(salted_join(replies, posts.selectExpr("post_id AS parent"), "parent", "left_semi"))
+    descendants = checkpoint(find_roots(links).selectExpr("node AS post_id", "root AS root_id", "depth"))
     roots = descendants.selectExpr("root_id AS post_id", "root_id", "0 AS depth").distinct()
     return (
         posts.join(descendants.union(roots), "post_id")
@@ -39,9 +40,10 @@ def thread_sentiment(posts: DataFrame) -> DataFrame:
 def rank_influential_authors(posts: DataFrame, iterations: int = 15) -> DataFrame:
     """Every author's PageRank over the replies and retweets between authors, and their mean rating."""
     posts = checkpoint(posts.select("post_id", "user_id", "reply_to_id", "retweet_of_id", "ratings"))
-    mentions = posts.selectExpr("user_id AS source", "explode(array(reply_to_id, retweet_of_id)) AS post_id")
+    mentions = posts.selectExpr("post_id", "user_id AS source", "explode(array(reply_to_id, retweet_of_id)) AS named")
+    targets = posts.selectExpr("post_id AS named", "user_id AS target")
     edges = (
-        mentions.join(posts.selectExpr("post_id", "user_id AS target"), "post_id")
+        salted_join(mentions.where("named IS NOT NULL"), targets, "named")
         .where("source <> target")
         .groupBy("source", "target")
         .agg(F.count("*").alias("weight"))
@@ -54,10 +56,12 @@ def reply_reactions(replies: DataFrame, parents: DataFrame, within: int = PROMPT
     """Pair rated ``replies`` with the rated ``parents`` that they answer ``within`` that long."""
     delay = elapsed("parent_ts", "ts")
     agreement = F.col("reply_ratings") * F.col("parent_ratings")
+    answers = replies.where("reply_to_id <> post_id").selectExpr(
+        "post_id AS reply_id", "reply_to_id AS parent_id", "ts", "ratings AS reply_ratings"
+    )
+    answered = parents.selectExpr("post_id AS parent_id", "ts AS parent_ts", "ratings AS parent_ratings")
     return (
-        replies.where("reply_to_id <> post_id")
-        .selectExpr("post_id AS reply_id", "reply_to_id AS parent_id", "ts", "ratings AS reply_ratings")
-        .join(parents.selectExpr("post_id AS parent_id", "ts AS parent_ts", "ratings AS parent_ratings"), "parent_id")
+        salted_join(answers, answered, "parent_id")
         .where(delay.between(0, within))
         .select(
             "reply_id",

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crowdtone.operators.skew import salted_join
 from crowdtone.operators.staging import (
     checkpoint,
     checkpoint_and_measure,
@@ -20,6 +21,9 @@ from crowdtone.operators.staging import (
     scratch_table_and_measure,
 )
 
+# The columns of a path, named for joining it to the end of another.
+_ONWARD = ("parent", "further", "further_depth", "further_done")
+
 
 def find_roots(links: DataFrame) -> DataFrame:
     """``(node, root, depth)`` for every ``node`` of a forest given as ``(node, parent)``.
@@ -33,14 +37,15 @@ def find_roots(links: DataFrame) -> DataFrame:
     first_hops = inner.selectExpr("node", "parent", "1 AS depth", "false AS done")
     paths, seen = scratch_table_and_measure(first_hops, n_open=n_open)
     while seen["n_open"]:
-        longer = _extend(paths.where("NOT done"), paths).union(paths.where("done"))
-        paths, seen = scratch_table_and_measure(longer, n_open=n_open)
-    return _extend(links.withColumn("depth", F.lit(1)), paths).selectExpr("node", "parent AS root", "depth")
+        longer = _extended(paths.where("NOT done").join(paths.toDF(*_ONWARD), "parent", "left"))
+        paths, seen = scratch_table_and_measure(longer.union(paths.where("done")), n_open=n_open)
+    whole = _extended(salted_join(links.withColumn("depth", F.lit(1)), paths.toDF(*_ONWARD), "parent", "left"))
+    return whole.selectExpr("node", "parent AS root", "depth")
 
 
-def _extend(paths: DataFrame, onward: DataFrame) -> DataFrame:
-    """Continue each path by the one in ``onward`` that begins at its end. Without one, it has reached a root."""
-    return paths.join(onward.toDF("parent", "further", "further_depth", "further_done"), "parent", "left").selectExpr(
+def _extended(joined: DataFrame) -> DataFrame:
+    """Continue each path by the onward path that begins at its end. Without one, it has reached a root."""
+    return joined.selectExpr(
         "node",
         "coalesce(further, parent) AS parent",
         "depth + coalesce(further_depth, 0) AS depth",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crowdtone.functions.clock import HOUR, arrival_batch, floor_div
 from crowdtone.functions.text import text_digest
 from crowdtone.operators.scoring import Vocabulary, rate_posts
-from crowdtone.operators.shaping import with_slices
+from crowdtone.operators.skew import with_slices
 from crowdtone.operators.staging import checkpoint, lookup, lookup_and_measure, scratch_table
 
 QUIET_PERIOD = HOUR

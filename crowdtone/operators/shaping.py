@@ -1,4 +1,4 @@
-"""General-purpose steps that jobs share: top-k, slices, comparisons, complete grids and output types."""
+"""General-purpose steps that jobs share: top-k, comparisons, complete grids and output types."""
 
 from __future__ import annotations
 
@@ -29,15 +29,6 @@ def top_per_group(
     return rows.withColumn(rank, position).where(F.col(rank) <= k)
 
 
-def with_slices(rows: DataFrame, *order: str) -> DataFrame:
-    """Add ``slice``, which numbers stretches of about equal size along ``order``.
-
-    This spreads ordered work on a hot key over many tasks, however its rows bunch. The cuts come
-    from a sample, so checkpoint ``rows`` first, and the result too if it is used twice.
-    """
-    return rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id())
-
-
 def fingerprint(columns: Sequence[str]) -> list[Column]:
     """Aggregates that tell whether two sets of rows are the same in any order, without shuffling the rows."""
     return [F.count("*").alias("n_rows"), F.sum(F.xxhash64(*columns).cast("decimal(20)")).alias("hash_sum")]

@@ -1,9 +1,11 @@
 """One author, text, post or hour with a large share of the rows: the split-up ways must give whole results."""
 
 import random
+from collections import Counter
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from crowdtone.functions.clock import SECOND
 from crowdtone.operators.authors import author_sentiment
@@ -11,8 +13,9 @@ from crowdtone.operators.conversations import reply_reactions
 from crowdtone.operators.deliveries import exact_percentiles
 from crowdtone.operators.repeats import suppress_repeats
 from crowdtone.operators.shaping import small_table
-from crowdtone.operators.staging import checkpoint
-from tests.support import at, final_plan, rows, settings
+from crowdtone.operators.skew import ROWS_PER_SALT_SETTING, salted_join
+from crowdtone.plans.networks import thread_sentiment
+from tests.support import assert_same, at, defined, rows, settings
 
 MANY_SMALL_PARTITIONS = {"spark.sql.shuffle.partitions": "23", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -66,17 +69,24 @@ def test_percentiles_from_histograms_equal_those_from_sorting(spark):
     ]
 
 
-def test_spark_splits_the_replies_to_a_viral_post(spark):
+def test_the_replies_to_a_viral_post_are_spread_over_tasks(spark):
     posts = spark.range(1, 30_001, numPartitions=8).selectExpr(
         "id AS post_id", "IF(id % 2 = 0, 1, id - 1) AS reply_to_id", "timestamp_millis(id) AS ts", "1D AS ratings"
     )
-    as_if_large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
+    as_if_large = {"spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_SALT_SETTING: "100"}
     with settings(spark, MANY_SMALL_PARTITIONS | as_if_large):
-        posts = checkpoint(posts)
-        pairs = reply_reactions(posts, posts)
-        assert pairs.toArrow().num_rows == 29_999
-        assert "skew=true" in final_plan(pairs)
+        tasks = Counter(rows(reply_reactions(posts, posts).select(F.spark_partition_id())))
+    assert tasks.total() == 29_999 and max(tasks.values()) < 3000
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_salted_join_equals_a_plain_one(spark, how):
+    many = small_table(spark, list(enumerate([1] * 50 + [2] * 30 + [None] * 20 + [3, 4])), "id int, key int")
+    one = small_table(spark, [(1, "hot"), (3, "cold"), (5, "unused"), (None, "null")], "key int, name string")
+    with settings(spark, {ROWS_PER_SALT_SETTING: "7"}):
+        assert_same(salted_join(many, one, "key", how), many.join(one, "key", how))
+
+
+def test_threads_are_the_same_when_most_parents_count_as_hot(spark, awkward_data):
+    with settings(spark, {ROWS_PER_SALT_SETTING: "1"}):
+        assert_same(thread_sentiment(spark, awkward_data), defined(awkward_data, "thread_sentiment"))
