@@ -96,16 +96,16 @@ def score_posts(
     if as_of is not None:
         per_piece["as_of"] = as_of
         match += " AND (valid_from IS NULL OR valid_from <= as_of) AND (valid_to IS NULL OR as_of < valid_to)"
-    # A post's other columns ride on its first piece alone. That saves joining the sums back to
-    # the posts, and a long text isn't copied for each of its pieces.
+    # A post's other columns ride on its last piece alone. That saves joining the sums back to the
+    # posts, and a long text is copied neither for each piece nor at each step of the aggregation.
     spread = (
         posts.withColumn("pieces", pieces("text") if split is None else split)
         .selectExpr("*", "posexplode_outer(pieces) AS (pos, term)")
-        .withColumns({"leads": F.expr("coalesce(pos, 0) = 0"), **per_piece})
-        .selectExpr(*key, "term", "leads", *per_piece, *[f"IF(leads, {name}, NULL) AS {name}" for name in carried])
+        .withColumns({"is_last": F.expr("pos IS NULL OR pos = size(pieces) - 1"), **per_piece})
+        .selectExpr(*key, "term", "is_last", *per_piece, *[f"IF(is_last, {name}, NULL) AS {name}" for name in carried])
     )
 
-    needed = F.expr("leads OR is_scored")
+    needed = F.expr("is_last OR is_scored")
     for condition in counts.values():
         needed |= condition
     addends, totals = _sums(vocabulary, list(weights))

@@ -29,6 +29,14 @@ def top_per_group(
     return rows.withColumn(rank, position).where(F.col(rank) <= k)
 
 
+def within_reach(history: DataFrame, incoming: DataFrame, id_column: str) -> DataFrame:
+    """The rows of ``history`` that can share an id with ``incoming``.
+
+    Ids mostly rise with time, so this bound lets the scan skip old files.
+    """
+    return history.where(F.col(id_column) >= incoming.agg(F.min(id_column)).first()[0])
+
+
 def fingerprint(columns: Sequence[str]) -> list[Column]:
     """Aggregates that tell whether two sets of rows are the same in any order, without shuffling the rows."""
     return [F.count("*").alias("n_rows"), F.sum(F.xxhash64(*columns).cast("decimal(20)")).alias("hash_sum")]

@@ -10,13 +10,14 @@ from crowdtone.operators.staging import lookup
 
 _LONGEST_WORD = "array_max(transform(words, word -> struct(length(word) AS n, word AS word))).word"
 
+# Searching the post's words as one padded string is several times faster here than searching their array.
+_HOLDS_PHRASE = "forall(phrase.words, word -> contains(padded_words, concat(' ', word, ' ')))"
+
 # A post can reach a topic through several keywords. Only that of its first matching phrase gives a
 # row, so nothing has to be de-duplicated afterwards. As a filter, this test would be moved into the
 # join and keep that out of generated code.
-_MATCHED_PHRASES = """
-    explode(filter(
-        array(filter(phrases, phrase -> forall(phrase.words, word -> array_contains(post_words, word)))),
-        matched -> get(matched, 0).keyword = keyword))"""
+_MATCHED_PHRASES = f"""
+    explode(filter(array(filter(phrases, phrase -> {_HOLDS_PHRASE})), matched -> get(matched, 0).keyword = keyword))"""
 
 
 class PhraseIndex:
@@ -43,6 +44,7 @@ def track_keywords(posts: DataFrame, index: PhraseIndex) -> DataFrame:
     """
     return (
         posts.withColumn("post_words", F.array_distinct(words("text")))
+        .selectExpr("*", "concat_ws(' ', '', post_words, '') AS padded_words")
         .selectExpr("*", "explode_outer(post_words) AS keyword")
         .join(index.entries, "keyword")
         .selectExpr("*", f"{_MATCHED_PHRASES} AS matched")

@@ -9,6 +9,7 @@ from crowdtone.functions.clock import utc_day
 from crowdtone.functions.sentiment import class_counts, summed_class_counts
 from crowdtone.operators.posts import blank_unrated_texts, first_deliveries
 from crowdtone.operators.scoring import Vocabulary, rate_or_leave
+from crowdtone.operators.shaping import within_reach
 from crowdtone.plans.corpus import Corpus
 from crowdtone.session import output_folder
 from crowdtone.sources.inputs import Data
@@ -33,7 +34,7 @@ class DailyTotals:
         self.finish_open_load()
         posts = first_deliveries(blank_unrated_texts(deliveries))
         if self.seen.exists():
-            posts = posts.join(self.seen.read(), "post_id", "left_anti")
+            posts = posts.join(within_reach(self.seen.read(), deliveries, "post_id"), "post_id", "left_anti")
         new_posts = rate_or_leave(posts, self.vocabulary).select("post_id", "ts", "received_at", "ratings")
         self.seen.append(new_posts, self.loads.note().epoch + 1)
         self.finish_open_load()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from crowdtone.operators import deliveries, feed
 from crowdtone.operators.posts import LANGUAGE, TRACKED_PHRASES, drop_retweets, filter_language
 from crowdtone.operators.scoring import rate_posts
+from crowdtone.operators.shaping import within_reach
 from crowdtone.operators.staging import checkpoint
 from crowdtone.plans.corpus import Corpus
 from crowdtone.plans.ratings import ratings_table
@@ -70,7 +71,9 @@ def compare_receivers(spark: SparkSession, data: Data) -> DataFrame:
 
 def _add_new_lines(lines: DataFrame, path: str) -> None:
     table = Table(lines.sparkSession, path)
-    table.append(lines.join(table.read(), "line_id", "left_anti") if table.exists() else lines)
+    if table.exists():
+        lines = lines.join(within_reach(table.read(), lines, "line_id"), "line_id", "left_anti")
+    table.append(lines)
 
 
 def _settle_messages(incoming: DataFrame, earlier: Table, rated: DataFrame) -> DataFrame:

@@ -60,7 +60,10 @@ def export_results_json(
 
 
 def sentiment_distribution(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
-    """Write ``sentiment_distribution``: the log's positive, negative and neutral results, with their shares."""
+    """Write ``sentiment_distribution``: the log's positive, negative and neutral results, with their shares.
+
+    It counts the named ``result_log`` or the one in ``output``, and exports one from the posts only if there is none.
+    """
     output = output_folder(spark, output)
     logged = _logged_results(Corpus(spark, data), output)
     return publish(distributions.sentiment_distribution(logged), f"{output}/sentiment_distribution")

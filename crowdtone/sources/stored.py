@@ -8,15 +8,18 @@ from crowdtone.sources.table import Table
 
 RESULT_LOG_SCHEMA = "batch_id bigint, Tweet string, ratings double, place string"
 
+# Every merge slows reading a little, until the table is written afresh.
+_MERGES_PER_REWRITE = 64
+
 
 def lexicon_table(spark: SparkSession, path: str) -> Table:
     """The lexicons, with exact scores."""
-    return Table(spark, path, key=["lexicon", "term"])
+    return Table(spark, path, key=["lexicon", "term"], compact_every=_MERGES_PER_REWRITE)
 
 
 def rated_table(spark: SparkSession, path: str) -> Table:
     """The rated posts, with all their fields and exact sums."""
-    return Table(spark, path, key=["post_id"])
+    return Table(spark, path, key=["post_id"], compact_every=_MERGES_PER_REWRITE)
 
 
 def result_log(spark: SparkSession, path: str) -> Table:

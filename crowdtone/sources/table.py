@@ -55,7 +55,7 @@ class Table:
     ``key`` names the columns by which ``upsert`` replaces rows.
     ``clock`` names a timestamp or integer column that mostly grows from commit to commit, so that
     ``read(since=...)`` can skip old commits. Timestamps count in microseconds.
-    ``compact_every`` suits small tables: it folds them into one commit whenever they have that many.
+    ``compact_every`` rewrites the table as one commit whenever it has that many.
 
     A write that names an ``epoch`` is skipped if the table already has it, which makes the steps
     of a micro-batch safe to repeat.
@@ -140,10 +140,6 @@ class Table:
             raise ValueError(f"{self.folder.path} was opened without a key")
         self._commit(rows, "upsert", epoch, removed, verify)
 
-    def compact(self) -> None:
-        """Fold the live commits into one."""
-        self.replace(self.read().hint("rebalance"))
-
     def _commit(
         self,
         rows: DataFrame,
@@ -183,7 +179,7 @@ class Table:
         if kind == "replace":
             self._remove_own_superseded_commits()
         elif self.compact_every and len(live) + 1 >= self.compact_every:
-            self.compact()
+            self.replace(self.read().hint("rebalance"))
 
     def _write_files(self, rows: DataFrame, name: str) -> tuple[int | None, int | None]:
         """Write ``rows`` to a subfolder and return the range of their clock values."""

@@ -1,4 +1,4 @@
-"""Learned jobs, judged on held-out posts, against closed-form optima, and on made-up corpora with planted structure."""
+"""Learned jobs, tried on held-out posts, against closed-form optima, and on made-up corpora with planted structure."""
 
 import random
 from collections import Counter

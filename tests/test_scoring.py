@@ -17,7 +17,7 @@ from crowdtone.operators.scoring import Vocabulary, score_posts, vote_sentiment
 from crowdtone.operators.shaping import small_table
 from crowdtone.operators.staging import BROADCAST_LIMIT_SETTING
 from crowdtone.plans.ratings import rate_posts
-from tests.support import assert_same, defined, frame, post, records, rows, settings
+from tests.support import assert_same, defined, frame, post, records, rows, settings, write_inputs
 
 
 def sign(value):
@@ -68,6 +68,16 @@ def test_ratings_are_the_same_when_the_vocabulary_is_too_large_to_broadcast(spar
         assert_same(rate_posts(spark, awkward_data), defined(awkward_data, "rate_posts"))
 
 
+def test_stop_words_links_tags_and_word_order_change_no_sum(spark, tmp_path):
+    dice = random.Random(0)
+    texts = [dice.choices(["glad", "grim", "ref", "calm", "keeper", "other"], k=length) for length in range(30)]
+    padding = ["so", "THE", "", "http://glad", "t.co/glad", "@glad", "#gutted"]
+    padded = [dice.sample(words + padding, len(words + padding)) for words in texts]
+    data = write_inputs(tmp_path, posts=[post(n, " ".join(words)) for n, words in enumerate(texts + padded)])
+    sums = [row[1:] for row in rows(rate_posts(spark, data), "post_id", *SCORE_COLUMNS)]
+    assert sums[:30] == sums[30:] and len(set(sums)) > 20
+
+
 def test_a_later_delivery_cannot_stand_in_for_a_rejected_first_one(spark):
     deliveries = [post(1, "b", received=2), post(1, "a", lang="fr"), post(2, "RT", received=2), post(2, "first")]
     assert rows(accepted_posts(frame(spark, "posts", deliveries)), "post_id", "text") == [(2, "first")]
