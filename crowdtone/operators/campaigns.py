@@ -84,8 +84,11 @@ def _count_pairs(members: DataFrame) -> DataFrame:
     """``(a, b, shortfall)``: hashtags of similar size that meet, and how many more shared posts a link needs."""
     partners = f"filter(slice(by_size, nth + 2, size(by_size)), other -> other.size <= {ONE_IN} * a.size)"
     needed = f"greatest({LEAST_TOGETHER}, (a.size + b.size + {ONE_IN}) div {ONE_IN + 1})"
+    # With a fixed number of tasks, Spark doesn't merge them because their input is small before it is paired.
+    n_tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        members.groupBy("set_id", "n_posts")
+        members.repartition(n_tasks, "set_id")
+        .groupBy("set_id", "n_posts")
         .agg(F.sort_array(F.collect_list(F.struct("size", "tag", "unpaired"))).alias("by_size"))
         .selectExpr("n_posts", "by_size", "posexplode(by_size) AS (nth, a)")
         .selectExpr("n_posts", "a", f"explode({partners}) AS b")

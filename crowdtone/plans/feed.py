@@ -11,7 +11,7 @@ from crowdtone.operators import deliveries, feed
 from crowdtone.operators.posts import LANGUAGE, TRACKED_PHRASES, drop_retweets, filter_language
 from crowdtone.operators.scoring import rate_posts
 from crowdtone.operators.shaping import within_reach
-from crowdtone.operators.staging import checkpoint
+from crowdtone.operators.staging import scratch_table
 from crowdtone.plans.corpus import Corpus
 from crowdtone.plans.ratings import ratings_table
 from crowdtone.session import output_folder
@@ -22,7 +22,7 @@ from crowdtone.sources.table import Table
 def ingest_feed(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Read raw JSON lines into ``feed_posts``, ``feed_deletions`` and ``quarantined_lines``; return them all."""
     output = output_folder(spark, output)
-    parsed = checkpoint(feed.parse_feed(Corpus(spark, data).table("feed_lines")))
+    parsed = _parse_once(Corpus(spark, data))
     _add_new_lines(feed.feed_posts(parsed), f"{output}/feed_posts")
     _add_new_lines(feed.feed_deletions(parsed), f"{output}/feed_deletions")
     _add_new_lines(feed.malformed_lines(parsed), f"{output}/quarantined_lines")
@@ -37,7 +37,7 @@ def merge_feed_into_ratings(spark: SparkSession, data: Data, output: str | None
     """
     corpus, output = Corpus(spark, data), output_folder(spark, output)
     ratings = ratings_table(corpus, output)
-    parsed = checkpoint(feed.parse_feed(corpus.table("feed_lines")))
+    parsed = _parse_once(corpus)
     _add_new_lines(feed.malformed_lines(parsed), f"{output}/quarantined_lines")
 
     messages = Table(spark, f"{output}/feed_messages", key=["post_id"])
@@ -69,6 +69,12 @@ def compare_receivers(spark: SparkSession, data: Data) -> DataFrame:
     return deliveries.compare_receivers(corpus.deliveries, second)
 
 
+def _parse_once(corpus: Corpus) -> DataFrame:
+    """The typed lines, kept for several readers. Only the malformed ones still need their raw text."""
+    parsed = feed.parse_feed(corpus.table("feed_lines"))
+    return scratch_table(parsed.withColumn("raw_line", F.expr("IF(kind = 'malformed', raw_line, NULL)")))
+
+
 def _add_new_lines(lines: DataFrame, path: str) -> None:
     table = Table(lines.sparkSession, path)
     if table.exists():

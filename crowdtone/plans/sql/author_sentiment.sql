@@ -8,5 +8,7 @@ SELECT user_id,
     count(*) FILTER (ratings > 0) AS positive,
     count(*) FILTER (ratings < 0) AS negative,
     count(*) FILTER (ratings = 0) AS neutral,
-    min(ts) AS first_ts, max(ts) AS last_ts, count(*) FILTER (ratings * side_before < 0) AS n_flips, max(run_length) AS longest_negative_run
-FROM (SELECT *, count(*) FILTER (ratings < 0) OVER (PARTITION BY user_id, run) AS run_length FROM ordered) GROUP BY user_id
+    min(ts) AS first_ts, max(ts) AS last_ts, count(*) FILTER (ratings * side_before < 0) AS n_flips,
+    max(run_length) AS longest_negative_run
+FROM (SELECT *, count(*) FILTER (ratings < 0) OVER (PARTITION BY user_id, run) AS run_length FROM ordered)
+GROUP BY user_id

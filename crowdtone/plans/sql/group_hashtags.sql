@@ -11,7 +11,8 @@ links AS MATERIALIZED (
 ), grouped AS (SELECT tag, min(reached) AS group_tag FROM reach GROUP BY tag),
 moods AS (
     SELECT group_tag, count(*) AS group_posts, avg(ratings) AS group_mean_rating
-    FROM (SELECT DISTINCT group_tag, post_id FROM grouped JOIN post_hashtags USING (tag)) JOIN rated_posts USING (post_id) GROUP BY ALL
+    FROM (SELECT DISTINCT group_tag, post_id FROM grouped JOIN post_hashtags USING (tag))
+        JOIN rated_posts USING (post_id) GROUP BY ALL
 )
 SELECT tag, group_tag, count(*) OVER (PARTITION BY group_tag) AS group_size, group_posts, group_mean_rating
 FROM grouped JOIN moods USING (group_tag)

@@ -10,4 +10,5 @@ SELECT left_out,
     count(*) FILTER (ratings < 0) AS negative,
     count(*) FILTER (ratings = 0) AS neutral,
     count(*) FILTER (ratings <> whole) AS n_changed
-FROM lexicon_names AS names(left_out) LEFT JOIN (SELECT *, sign(ayes - noes) AS ratings FROM votes) USING (left_out) GROUP BY ALL
+FROM lexicon_names AS names(left_out) LEFT JOIN (SELECT *, sign(ayes - noes) AS ratings FROM votes) USING (left_out)
+GROUP BY ALL

@@ -16,7 +16,8 @@ WITH versions AS (
 ), merged AS (
     SELECT post_id, ts, user_id, ratings, 'kept' AS origin FROM rated_posts ANTI JOIN versions USING (post_id)
     UNION ALL
-    SELECT post_id, ts, user_id, coalesce(sign(len(list_filter([s1, s2, s3, s4], lambda s: s > 0)) - if(s2 < 0, 2, 0))::DOUBLE, 0),
+    SELECT post_id, ts, user_id,
+        coalesce(sign(len(list_filter([s1, s2, s3, s4], lambda s: s > 0)) - if(s2 < 0, 2, 0))::DOUBLE, 0),
         if(post_id IN (SELECT post_id FROM rated_posts), 'updated', 'inserted')
     FROM versions LEFT JOIN sums USING (post_id) WHERE lang = 'en' AND text NOT LIKE 'RT%'
 )

@@ -1,6 +1,7 @@
 -- Every word-list line with its status and exact score.
 WITH fields AS (
-    SELECT 'emotion' AS lexicon, line_no, NOT contains(raw_line, '1') AS skipped, f[1] AS term, f[2] AS emotion, f[3] AS number
+    SELECT 'emotion' AS lexicon, line_no, NOT contains(raw_line, '1') AS skipped, f[1] AS term, f[2] AS emotion,
+        f[3] AS number
     FROM (SELECT *, string_split(raw_line, chr(9)) AS f FROM emotion_lines)
     UNION ALL
     SELECT 'hashtag', line_no, false, f[2], f[1], f[3]

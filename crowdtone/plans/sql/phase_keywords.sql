@@ -6,7 +6,9 @@ scaled AS (
     SELECT phase, term, n_posts, pool, n_posts * pool - size * overall AS surplus
     FROM (SELECT phase, term, count(*) AS n_posts FROM held GROUP BY ALL)
     JOIN (SELECT term, count(DISTINCT post_id) AS overall FROM held GROUP BY ALL) USING (term)
-    JOIN (SELECT phase, count(*) AS size, (SELECT count(DISTINCT post_id) FROM members) AS pool FROM members GROUP BY phase) USING (phase)
+    JOIN (SELECT phase, count(*) AS size, (SELECT count(DISTINCT post_id) FROM members) AS pool FROM members
+        GROUP BY phase) USING (phase)
 )
-SELECT phase, (row_number() OVER (PARTITION BY phase ORDER BY surplus DESC, term))::INT AS rank, term, n_posts, surplus / pool AS excess
+SELECT phase, (row_number() OVER (PARTITION BY phase ORDER BY surplus DESC, term))::INT AS rank, term, n_posts,
+    surplus / pool AS excess
 FROM scaled WHERE surplus > 0 QUALIFY rank <= 10

@@ -1,7 +1,8 @@
 -- Ratings with the scores that held when each post was written.
 -- uses: entry_versions tokenize_posts accepted_posts
 WITH matches AS (
-    SELECT post_id, lexicon, score FROM accepted_posts JOIN tokenize_posts USING (post_id) JOIN entry_versions USING (term)
+    SELECT post_id, lexicon, score
+    FROM accepted_posts JOIN tokenize_posts USING (post_id) JOIN entry_versions USING (term)
     WHERE coalesce(valid_from <= ts, true) AND coalesce(ts < valid_to, true)
 ), sums AS (
     SELECT post_id, ts,

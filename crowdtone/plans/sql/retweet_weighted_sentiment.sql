@@ -2,7 +2,8 @@
 -- uses: rated_by_topic first_deliveries
 WITH weighed AS (
     SELECT topic, sentiment,
-        (SELECT count(*) FROM first_deliveries AS copy WHERE copy.retweet_of_id = post.post_id AND copy.post_id <> post.post_id) AS n
+        (SELECT count(*) FROM first_deliveries AS copy
+            WHERE copy.retweet_of_id = post.post_id AND copy.post_id <> post.post_id) AS n
     FROM rated_by_topic AS post
 )
 SELECT topic, sentiment, count(*) AS n_posts, sum(n)::BIGINT AS n_retweets, max(n) AS max_retweets,

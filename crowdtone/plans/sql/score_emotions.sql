@@ -4,7 +4,8 @@ WITH carried AS (
     SELECT DISTINCT term, emotion FROM parsed_lines WHERE lexicon = 'emotion' AND score > 0
         AND emotion IN ('anger', 'anticipation', 'disgust', 'fear', 'joy', 'sadness', 'surprise', 'trust')
 ), hits AS (
-    SELECT post_id, emotion, count(*) OVER (PARTITION BY post_id, emotion) AS n FROM tokenize_posts JOIN carried USING (term)
+    SELECT post_id, emotion, count(*) OVER (PARTITION BY post_id, emotion) AS n
+    FROM tokenize_posts JOIN carried USING (term)
 )
 SELECT post_id,
     count(*) FILTER (emotion = 'anger') AS anger, count(*) FILTER (emotion = 'anticipation') AS anticipation,

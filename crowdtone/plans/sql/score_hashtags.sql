@@ -8,5 +8,6 @@ WITH added AS (
     FROM rated_posts LEFT JOIN added USING (post_id)
 )
 SELECT post_id, n_scored_tags, s2::DOUBLE AS score_hashtag,
-    sign(len(list_filter([s1, s2, s3, s4], lambda s: s > 0)) - if(s2 < 0, 2, 0))::DOUBLE AS ratings, ratings <> plain AS changed
+    sign(len(list_filter([s1, s2, s3, s4], lambda s: s > 0)) - if(s2 < 0, 2, 0))::DOUBLE AS ratings,
+        ratings <> plain AS changed
 FROM sums

@@ -10,10 +10,12 @@ WITH tokens AS (
         coalesce(sum(score) FILTER (lexicon = 'hashtag'), 0) AS s2,
         coalesce(sum(score) FILTER (lexicon = 'phrase'), 0) AS s3,
         coalesce(sum(score) FILTER (lexicon = 'affect'), 0) AS s4
-    FROM (SELECT post_id, ratings FROM rated_posts) LEFT JOIN tokens USING (post_id) LEFT JOIN lexicon_scores USING (term)
+    FROM (SELECT post_id, ratings FROM rated_posts) LEFT JOIN tokens USING (post_id)
+        LEFT JOIN lexicon_scores USING (term)
     GROUP BY ALL
 )
 SELECT post_id, (SELECT count(*) FROM tokens WHERE tokens.post_id = sums.post_id) AS n_tokens,
     s1::DOUBLE AS score_emotion, s2::DOUBLE AS score_hashtag, s3::DOUBLE AS score_phrase, s4::DOUBLE AS score_affect,
-    sign(len(list_filter([s1, s2, s3, s4], lambda s: s > 0)) - if(s2 < 0, 2, 0))::DOUBLE AS ratings, ratings <> plain AS changed
+    sign(len(list_filter([s1, s2, s3, s4], lambda s: s > 0)) - if(s2 < 0, 2, 0))::DOUBLE AS ratings,
+        ratings <> plain AS changed
 FROM sums

@@ -4,7 +4,8 @@ WITH pairs AS (
     SELECT phase, floor((epoch_us(ts) - epoch_us(start_ts)) / 60000000) AS minute_offset, ratings
     FROM rated_by_topic JOIN phases USING (topic)
 ), cells AS (
-    SELECT phase, unnest(range(-15, 30))::INT AS minute_offset FROM (SELECT unnest(['goal scored', 'goal conceded']) AS phase)
+    SELECT phase, unnest(range(-15, 30))::INT AS minute_offset
+    FROM (SELECT unnest(['goal scored', 'goal conceded']) AS phase)
 )
 SELECT cells.*,
     count(*) FILTER (ratings > 0) AS positive,

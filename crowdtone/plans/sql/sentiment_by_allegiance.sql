@@ -5,7 +5,8 @@ WITH supporters AS (
     QUALIFY count(*) >= 2 AND 2 * count(*) > sum(count(*)) OVER (PARTITION BY user_id)
 )
 SELECT topic,
-    CASE WHEN club IS NULL THEN 'unattached' WHEN club = topic THEN 'supporters' ELSE 'other supporters' END AS audience,
+    CASE WHEN club IS NULL THEN 'unattached' WHEN club = topic THEN 'supporters'
+        ELSE 'other supporters' END AS audience,
     count(DISTINCT user_id) AS n_authors,
     count(*) FILTER (ratings > 0) AS positive, count(*) FILTER (ratings < 0) AS negative,
     count(*) FILTER (ratings = 0) AS neutral, avg(ratings) AS mean_rating

@@ -5,6 +5,7 @@ WITH texts AS (
     QUALIFY post_id = min(post_id) OVER (PARTITION BY topic, day, sentiment, text)
 )
 SELECT topic, day, sentiment,
-    (row_number() OVER (PARTITION BY topic, day, sentiment ORDER BY if(ratings > 0, -exact, exact), post_id))::INT AS rank,
+    (row_number() OVER (PARTITION BY topic, day, sentiment
+        ORDER BY if(ratings > 0, -exact, exact), post_id))::INT AS rank,
     post_id, exact::DOUBLE AS total, text
 FROM texts QUALIFY rank <= 5

@@ -1,7 +1,8 @@
 -- Conversations, traced one reply at a time.
 -- uses: first_deliveries rated_posts
 WITH RECURSIVE links AS MATERIALIZED (
-    SELECT post_id, reply_to_id FROM first_deliveries WHERE reply_to_id < post_id AND reply_to_id IN (SELECT post_id FROM posts)
+    SELECT post_id, reply_to_id FROM first_deliveries
+    WHERE reply_to_id < post_id AND reply_to_id IN (SELECT post_id FROM posts)
 ), members AS (
     SELECT post_id, post_id AS root_id, 0 AS depth FROM first_deliveries ANTI JOIN links USING (post_id)
     UNION ALL

@@ -2,7 +2,8 @@
 -- uses: gold_labels post_sums lexicon_names
 WITH scored AS (
     SELECT lexicon, band_tenths, count(gold) AS n, count(*) FILTER (gold = CASE
-        WHEN total * 10 > band_tenths THEN 'positive' WHEN total * 10 < -band_tenths THEN 'negative' ELSE 'neutral' END) AS n_correct
+        WHEN total * 10 > band_tenths THEN 'positive' WHEN total * 10 < -band_tenths THEN 'negative'
+            ELSE 'neutral' END) AS n_correct
     FROM (SELECT lexicon, unnest(range(31))::INT AS band_tenths FROM lexicon_names)
     LEFT JOIN (SELECT * FROM post_sums JOIN gold_labels USING (post_id)) USING (lexicon) GROUP BY lexicon, band_tenths
 )

@@ -31,6 +31,8 @@ _NOTE = "_commit.json"
 # A superseded commit outlives this many later ones, so that readers in mid-scan can finish.
 _GRACE_COMMITS = 20
 
+_MOST_KEYS_BROADCAST = 500_000
+
 
 @dataclass(frozen=True)
 class CommitNote:
@@ -245,6 +247,9 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
 def _without_superseded(rows: DataFrame, later: DataFrame, key: Sequence[str]) -> DataFrame:
     upserts = later.where(F.col("commit").endswith("upsert"))
     newest = upserts.groupBy(*[F.col(name).alias(f"_{name}") for name in key]).agg(F.max("commit").alias("_newest"))
+    # A few keys can stand for very many rows, as days do, which the optimizer can't tell from file sizes.
+    if newest.count() <= _MOST_KEYS_BROADCAST:
+        newest = F.broadcast(newest)
     same_key = [F.col(name) == F.col(f"_{name}") for name in key]
     return rows.join(newest, [*same_key, F.col("commit") < F.col("_newest")], "left_anti")
 

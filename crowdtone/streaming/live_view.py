@@ -58,11 +58,11 @@ class PostLedger(StreamJob):
             deliveries.withColumns({"taken_in": micro_batch, "version": version})
             .groupBy("post_id")
             .agg(
-                F.min(F.struct("received_at", "taken_in")).alias("earliest"),
+                F.expr("min_by(taken_in, received_at) AS earliest_taken_in"),
                 F.expr("min(taken_in) <> max(taken_in) AS seen_before"),
                 F.expr("min(version) <> max(version) AS versions_differ"),
             )
-            .where((F.col("earliest.taken_in") == micro_batch) & F.expr("NOT seen_before OR versions_differ"))
+            .where((F.col("earliest_taken_in") == micro_batch) & F.expr("NOT seen_before OR versions_differ"))
             .select("post_id", "seen_before")
         )
         return deliveries.unionByName(markers, allowMissingColumns=True)

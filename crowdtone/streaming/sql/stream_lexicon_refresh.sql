@@ -7,7 +7,8 @@ known AS (
         ON edited_at IS NULL OR (edited_at AT TIME ZONE 'UTC')::DATE < lexicon_day
 ), daily AS (
     SELECT lexicon_day, lexicon, term, score FROM known
-    QUALIFY row_number() OVER (PARTITION BY lexicon_day, lexicon, term ORDER BY edited_at DESC NULLS LAST, edit_id DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY lexicon_day, lexicon, term
+        ORDER BY edited_at DESC NULLS LAST, edit_id DESC) = 1
 ), sums AS (
     SELECT post_id, lexicon_day,
         coalesce(sum(score) FILTER (lexicon = 'emotion'), 0) AS s1,
@@ -16,5 +17,6 @@ known AS (
         coalesce(sum(score) FILTER (lexicon = 'affect'), 0) AS s4
     FROM dated LEFT JOIN tokenize_posts USING (post_id) LEFT JOIN daily USING (lexicon_day, term) GROUP BY ALL
 )
-SELECT post_id, lexicon_day, coalesce(n, 0) AS n_edits, sign(len(list_filter([s1, s2, s3, s4], lambda s: s > 0)) - if(s2 < 0, 2, 0))::DOUBLE AS ratings
+SELECT post_id, lexicon_day, coalesce(n, 0) AS n_edits,
+    sign(len(list_filter([s1, s2, s3, s4], lambda s: s > 0)) - if(s2 < 0, 2, 0))::DOUBLE AS ratings
 FROM sums LEFT JOIN (SELECT lexicon_day, count(edit_id) AS n FROM known GROUP BY ALL) USING (lexicon_day)

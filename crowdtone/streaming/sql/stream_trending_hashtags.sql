@@ -5,7 +5,9 @@ WITH hours AS (
     FROM post_hashtags JOIN rated_posts USING (post_id) GROUP BY ALL
 ), grown AS (
     SELECT *, n_posts - coalesce(earlier, 0) AS growth
-    FROM hours LEFT JOIN (SELECT hour_start + INTERVAL 1 HOUR AS hour_start, tag, n_posts AS earlier FROM hours) USING (hour_start, tag)
+    FROM hours LEFT JOIN (SELECT hour_start + INTERVAL 1 HOUR AS hour_start, tag, n_posts AS earlier
+        FROM hours) USING (hour_start, tag)
 )
-SELECT hour_start, (row_number() OVER (PARTITION BY hour_start ORDER BY growth DESC, tag))::INT AS rank, tag, n_posts, growth, mean_rating
+SELECT hour_start, (row_number() OVER (PARTITION BY hour_start ORDER BY growth DESC, tag))::INT AS rank, tag, n_posts,
+    growth, mean_rating
 FROM grown WHERE growth > 0 QUALIFY rank <= 5

@@ -20,6 +20,7 @@ _PIECES = [
     *["grim day", "not so glad", "crystal palace", "crystal palace", "", " ", "glad\nglad", "grim\tref", "a\xa0glad"],
     *['"quoted\\"', "\x01", "overweight"],
 ]
+_THEME = "pie chips gravy tea burger onions sauce kiosk".split()
 _PLACES = [(None, None)] * 6 + [
     (51.5, -0.25),
     (0.0, 0.0),
@@ -86,6 +87,8 @@ def _posts(dice: random.Random) -> list[dict]:
     rows.append(post(500, "crystal palace " + " ".join(dice.choices(_PIECES, k=3000)) + " keeper"))
     rows.append(post(501, "tenth fifth minus"))
     rows.append(post(502, "tenth fifth minus tiny"))
+    # The other texts are random, so these are the only ones with a theme.
+    rows += [post(600 + n, " ".join(dice.sample(_THEME, 4)), 60 * n) for n in range(30)]
     dice.shuffle(rows)
     return rows
 
