@@ -4,11 +4,13 @@ Two hashtags are linked if they share at least ``LEAST_TOGETHER`` posts, and at
 ``ONE_IN`` of the posts that hold either. Counting every pair of every post would be quadratic in
 posts stuffed with hashtags, so exact bounds decide which pairs are worth counting:
 
-* Posts with the same set of hashtags are handled once, and so are hashtags with the same set of posts.
+* Posts with the same set of hashtags are handled once.
 * A hashtag in too few posts has no link. Nor have two whose post counts differ by more than a
   factor of ``ONE_IN``, which keeps a ubiquitous hashtag from pairing with everything.
 * A crowded post pairs only those of its hashtags that crowded posts could link on their own. For
   the others it is merely consulted, about pairs found elsewhere that are just short of a link.
+* If that still leaves hundreds, each hashtag is first tried against a single neighbour per post. Those
+  that this chains together are in one campaign already, and need no pairs among them.
 """
 
 from __future__ import annotations
@@ -24,9 +26,12 @@ from crowdtone.operators.staging import checkpoint, lookup, lookup_and_measure
 LEAST_TOGETHER = 2
 ONE_IN = 10
 
-# A post with more hashtags than this is crowded. The value changes the cost and never the result.
+# A post with more hashtags than this is crowded, and chaining pays once a post has the square of it
+# left to pair. The value changes the cost and never the result.
 CROWDED_ABOVE = 16
 
+_TAG = "struct(tag, size, unpaired)"
+
 
 def group_hashtags(rated: DataFrame, crowded_above: int = CROWDED_ABOVE) -> DataFrame:
     """Put every hashtag in a group with all those it is linked to by some chain, and summarise the groups."""
@@ -53,51 +58,72 @@ def tag_links(sets: DataFrame, crowded_above: int = CROWDED_ABOVE) -> DataFrame:
     """From ``tag_sets``: enough of the links ``(a, b)`` to connect the same hashtags as all of them would."""
     members = sets.selectExpr("set_id", "n_posts", f"size(tags) > {crowded_above} AS crowded", "explode(tags) AS tag")
     tags, seen = lookup_and_measure(_linkable_tags(members), n_unpaired=F.sum("unpaired"))
-    members = members.join(tags.where("tag = twin"), "tag")
+    members = members.join(tags, "tag")
+    paired = members.where("NOT crowded OR unpaired = 0")
+
+    links, chain = [], F.col("tag")
+    if not paired.where("crowded").groupBy("set_id").count().where(F.col("count") > crowded_above**2).isEmpty():
+        chains = connected_components(_linked(_neighbours(paired))).toDF("tag", "chain")
+        paired, chain = paired.join(chains, "tag", "left"), F.coalesce("chain", "tag")
+        links.append(chains.toDF("a", "b"))
 
-    pairs = _count_pairs(members.where("NOT crowded OR unpaired = 0"))
-    links = [tags.where("tag <> twin").selectExpr("twin AS a", "tag AS b")]
+    pairs = _pairs_across_chains(paired.withColumn("chain", chain))
     if seen["n_unpaired"]:
         pairs = checkpoint(pairs.where("shortfall <= a.unpaired + b.unpaired"))
         links.append(_completed_by_crowds(pairs.where("shortfall > 0"), members.where("crowded")))
-    return union_all([*links, pairs.where("shortfall <= 0").selectExpr("a.tag AS a", "b.tag AS b")])
+    return union_all([*links, _linked(pairs)])
 
 
 def _linkable_tags(members: DataFrame) -> DataFrame:
-    """``(tag, size, twin, unpaired)`` for the hashtags with enough posts.
+    """``(tag, size, fingerprint, unpaired)`` for the hashtags with enough posts.
 
-    ``twin`` is the first hashtag with the same posts, as told by a 128-bit fingerprint. ``unpaired``
-    counts a hashtag's crowded posts if they are too few to give it a link, and is 0 otherwise.
+    Hashtags with the same posts have the same ``fingerprint``. ``unpaired`` counts a hashtag's
+    crowded posts if they are too few to give it a link, and is 0 otherwise.
     """
-    fingerprint = "struct(bit_xor(xxhash64(0, set_id)), bit_xor(xxhash64(1, set_id))) AS fingerprint"
     crowds_suffice = f"in_crowds >= {LEAST_TOGETHER} AND in_crowds * {ONE_IN} >= size"
     return (
         members.groupBy("tag")
-        .agg(F.sum("n_posts").alias("size"), F.expr("sum(IF(crowded, n_posts, 0)) AS in_crowds"), F.expr(fingerprint))
+        .agg(
+            F.sum("n_posts").alias("size"),
+            F.expr("sum(IF(crowded, n_posts, 0)) AS in_crowds"),
+            F.expr("bit_xor(xxhash64(set_id)) AS fingerprint"),
+        )
         .where(F.col("size") >= LEAST_TOGETHER)
-        .withColumn("twin", F.min("tag").over(Window.partitionBy("size", "fingerprint")))
-        .selectExpr("tag", "size", "twin", f"IF({crowds_suffice}, 0, in_crowds) AS unpaired")
+        .selectExpr("tag", "size", "fingerprint", f"IF({crowds_suffice}, 0, in_crowds) AS unpaired")
     )
 
 
-def _count_pairs(members: DataFrame) -> DataFrame:
-    """``(a, b, shortfall)``: hashtags of similar size that meet, and how many more shared posts a link needs."""
-    partners = f"filter(slice(by_size, nth + 2, size(by_size)), other -> other.size <= {ONE_IN} * a.size)"
-    needed = f"greatest({LEAST_TOGETHER}, (a.size + b.size + {ONE_IN}) div {ONE_IN + 1})"
+def _neighbours(members: DataFrame) -> DataFrame:
+    """``_shortfalls`` of each hashtag and the next by size in its post. Other shared posts could only lessen them."""
+    following = F.lead("a").over(Window.partitionBy("set_id").orderBy("size", "fingerprint", "tag"))
+    return _shortfalls(members.selectExpr("*", f"{_TAG} AS a").withColumn("b", following).where("b IS NOT NULL"))
+
+
+def _pairs_across_chains(members: DataFrame) -> DataFrame:
+    """``_shortfalls`` of the hashtags of similar size that meet in a post and have a different ``chain``."""
     # With a fixed number of tasks, Spark doesn't merge them because their input is small before it is paired.
     n_tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
+    return _shortfalls(
         members.repartition(n_tasks, "set_id")
+        .withColumn("chain_end", F.count("*").over(Window.partitionBy("set_id").orderBy("chain")).cast("int"))
         .groupBy("set_id", "n_posts")
-        .agg(F.sort_array(F.collect_list(F.struct("size", "tag", "unpaired"))).alias("by_size"))
-        .selectExpr("n_posts", "by_size", "posexplode(by_size) AS (nth, a)")
-        .selectExpr("n_posts", "a", f"explode({partners}) AS b")
-        .groupBy("a", "b")
-        .agg(F.sum("n_posts").alias("together"))
-        .selectExpr("a", "b", f"{needed} - together AS shortfall")
+        .agg(F.expr(f"sort_array(collect_list(struct(chain_end, {_TAG} AS a))) AS by_chain"))
+        .selectExpr("n_posts", "by_chain", "inline(by_chain)")
+        .selectExpr("n_posts", "a", "explode(slice(by_chain, chain_end + 1, size(by_chain)).a) AS b")
+        .where(f"greatest(a.size, b.size) <= {ONE_IN} * least(a.size, b.size)")
     )
 
 
+def _shortfalls(meetings: DataFrame) -> DataFrame:
+    """From ``(a, b, n_posts)``: each pair with its ``shortfall``, the further shared posts that a link needs."""
+    needed = f"greatest({LEAST_TOGETHER}, (a.size + b.size + {ONE_IN}) div {ONE_IN + 1})"
+    return meetings.groupBy("a", "b").agg(F.expr(f"{needed} - sum(n_posts) AS shortfall"))
+
+
+def _linked(pairs: DataFrame) -> DataFrame:
+    return pairs.where("shortfall <= 0").selectExpr("a.tag AS a", "b.tag AS b")
+
+
 def _completed_by_crowds(pairs: DataFrame, crowds: DataFrame) -> DataFrame:
     """The ``pairs`` whose shortfall is made up by the crowded posts in which they weren't paired."""
     sides = ["IF(a.unpaired > 0, a.tag, b.tag) AS a", "IF(a.unpaired > 0, b.tag, a.tag) AS b"]

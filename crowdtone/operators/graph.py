@@ -70,9 +70,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while n_edges:
         hooks = edges.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("parent"))
         roots = scratch_table(find_roots(hooks).select("node", "root"))
-        members = checkpoint(_renamed(members, "component", roots).union(roots))
+        members = _renamed(members, "component", roots).union(roots)
         edges, n_edges = simplified(_renamed(_renamed(edges, "a", roots), "b", roots))
-    return members
+    return checkpoint(members)
 
 
 def _renamed(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:

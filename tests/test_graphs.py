@@ -63,6 +63,12 @@ def test_copies_of_a_stuffed_post_are_linked_without_forming_their_pairs(spark):
     assert tag_links(tag_sets(tagged_posts(spark, [stuffed, [*stuffed, "#extra"]]))).count() == 2999
 
 
+def test_spam_from_one_pool_of_hashtags_needs_few_links(spark):
+    dice, pool = random.Random(0), [f"#t{n}" for n in range(1000)]
+    links = rows(tag_links(tag_sets(tagged_posts(spark, [dice.sample(pool, 800) for _ in range(20)]))))
+    assert len(links) < 2000 and set(least_connected(pool, links).values()) == {"#t0"}
+
+
 def test_influence_equals_the_power_method(spark, awkward_data):
     posts = records(defined(awkward_data, "first_deliveries"))
     author = {row["post_id"]: row["user_id"] for row in posts}
