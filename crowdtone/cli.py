@@ -42,6 +42,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A subcommand per job, with its docstring as help and its parameters as options."""
     parser = argparse.ArgumentParser("crowdtone", description="Sentiment analytics on archives and streams of posts.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():

@@ -14,6 +14,7 @@ from crowdtone.operators.staging import lookup
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more frames with the same column names."""
     return reduce(DataFrame.unionByName, frames)
 
 

@@ -51,6 +51,7 @@ class Inputs:
         self.locations = data if isinstance(data, Locations) else Locations(str(data))
 
     def table(self, name: str) -> DataFrame:
+        """An input table with its declared schema."""
         if name in WORD_LISTS:
             return read_lines(self.spark, self._word_list_path(name))
         return self.spark.read.load(self._path(name), self._format(name), INPUT_SCHEMAS[name])
@@ -62,7 +63,10 @@ class Inputs:
             # A file stream accepts a folder or a pattern, but not the name of one file.
             parent, slash, file_name = path.rpartition("/")
             path = f"{parent}{slash}{{{file_name}}}"
-        options = {"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}
+        # By default Spark silently skips a file that is over a week older than the newest one it has seen.
+        options = {"maxFileAge": "36500d"}
+        if max_files_per_trigger:
+            options["maxFilesPerTrigger"] = str(max_files_per_trigger)
         return self.spark.readStream.load(path, self._format(name), INPUT_SCHEMAS[name], **options)
 
     def _format(self, name: str) -> str:

@@ -95,6 +95,7 @@ class Table:
         return self._note_of(live[-1]) if live else CommitNote()
 
     def has_epoch(self, epoch: int) -> bool:
+        """Whether the micro-batch or load with this number has been written."""
         return self.note().epoch >= epoch
 
     def was_just_replaced(self) -> bool:

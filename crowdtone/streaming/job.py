@@ -77,9 +77,11 @@ class StreamJob(ABC):
         """The result so far, read from the tables. It can be called while the stream runs."""
 
     def table(self, name: str, **options) -> Table:
+        """One of the job's tables in ``output``."""
         return Table(self.spark, f"{self.output}/{name}", **options)
 
     def start(self, pace: Pace = UNTIL_DONE) -> StreamingQuery:
+        """Start or resume the stream, and return without waiting for it."""
         progress = Folder(self.spark, f"{self.output}/progress")
         self._check_progress(progress)
         trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}

@@ -1,5 +1,6 @@
 """Streams end with the same tables however their input is cut, ordered or interrupted."""
 
+import os
 from collections import Counter
 from decimal import Decimal
 
@@ -123,6 +124,14 @@ def test_a_log_and_its_progress_record_must_belong_together(spark, tmp_path, los
         stream_sentiment(spark, data, tmp_path / "out")
 
 
+def test_a_file_with_an_old_modification_time_is_still_read(spark, tmp_path):
+    data = write_inputs(tmp_path, posts=[post(1, "glad")])
+    stream_sentiment(spark, data, tmp_path / "out", phrases=[])
+    add_file(tmp_path, "posts", [post(2, "ref")])
+    os.utime(tmp_path / "posts.parquet/part-0001.parquet", (DAY, DAY))
+    assert rows(stream_sentiment(spark, data, tmp_path / "out", phrases=[]), "Tweet") == [("glad",), ("ref",)]
+
+
 def test_a_post_leaves_the_late_table_when_an_earlier_delivery_turns_up(spark, tmp_path):
     data = write_inputs(tmp_path, posts=[post(1, "a", 0, 601), post(2, "b", 0, 601)])
     stream_route_deliveries(spark, data, tmp_path)
