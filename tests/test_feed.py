@@ -62,6 +62,20 @@ def test_wrongly_typed_fields_are_null_and_escapes_are_decoded(spark):
     assert list(parsed.values()) == ["post", 1, at(5), 7, None, 'é "😀"\n', 51.0, None, None, 9]
 
 
+def test_extreme_values_neither_stop_the_ingest_nor_spoil_a_post(spark, tmp_path):
+    extras = ["1e400", "1" + "0" * 60, "0." + "0" * 60 + "1", '"\\ud83d"', '[1,"a",{"b":[]}]', "[" * 200 + "]" * 200]
+    lines = [f'{message()[:-1]},"limit":{extra},"reply_to_id":{extra}}}' for extra in extras]
+    lines += [message(created_at="0001-01-01T00:00:00Z"), message(created_at="9999-12-31T23:59:59Z"), "[" * 100_000]
+    parsed = ingest_feed(spark, write_inputs(tmp_path, feed_lines=lines))
+    found = rows(parsed.selectExpr("line_id", "kind", "unix_seconds(ts)", "reply_to_id"))
+    assert [row[1:] for row in found] == [
+        *[("post", at(5).timestamp(), None)] * len(extras),
+        ("post", -62_135_596_800, None),
+        ("post", 253_402_300_799, None),
+        ("malformed", None, None),
+    ]
+
+
 def test_ingesting_twice_stores_every_line_once(spark, tmp_path):
     data = write_inputs(tmp_path / "in", feed_lines=[message(), message(), deletion(4), "oops", ""])
     for _ in range(2):

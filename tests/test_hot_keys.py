@@ -11,13 +11,22 @@ from crowdtone.functions.clock import SECOND
 from crowdtone.operators.authors import author_sentiment
 from crowdtone.operators.conversations import reply_reactions
 from crowdtone.operators.deliveries import exact_percentiles
+from crowdtone.operators.graph import page_rank
 from crowdtone.operators.repeats import suppress_repeats
+from crowdtone.operators.scoring import Vocabulary, score_posts
 from crowdtone.operators.shaping import small_table
 from crowdtone.operators.skew import ROWS_PER_SALT_SETTING, salted_join
+from crowdtone.operators.staging import BROADCAST_LIMIT_SETTING
 from crowdtone.plans.networks import thread_sentiment
-from tests.support import assert_same, at, defined, rows, settings
+from tests.support import assert_same, at, defined, final_plan, rows, settings
 
 MANY_SMALL_PARTITIONS = {"spark.sql.shuffle.partitions": "23", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+NOTHING_IS_SMALL = {
+    BROADCAST_LIMIT_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
 
 
 def test_an_author_spread_over_many_tasks_keeps_their_flips_and_runs(spark):
@@ -90,3 +99,27 @@ def test_a_salted_join_equals_a_plain_one(spark, how):
 def test_threads_are_the_same_when_most_parents_count_as_hot(spark, awkward_data):
     with settings(spark, {ROWS_PER_SALT_SETTING: "1"}):
         assert_same(thread_sentiment(spark, awkward_data), defined(awkward_data, "thread_sentiment"))
+
+
+def test_spark_splits_a_hub_in_every_iteration_once_ranks_outgrow_a_broadcast(spark, monkeypatch):
+    nodes = spark.range(20_000, numPartitions=8).toDF("node")
+    edges = nodes.selectExpr("IF(node % 2 = 0, 1, node - 1) AS source", "node AS target", "1 AS weight")
+    checkpoint, plans = type(nodes).checkpoint, []
+
+    def checkpoint_and_record(frame):
+        kept = checkpoint(frame)
+        plans.append(final_plan(frame))
+        return kept
+
+    monkeypatch.setattr(type(nodes), "checkpoint", checkpoint_and_record)
+    with settings(spark, MANY_SMALL_PARTITIONS | NOTHING_IS_SMALL):
+        page_rank(nodes, edges, iterations=3)
+    assert all("skew=true" in plan for plan in plans[-2:])
+
+
+def test_spark_splits_a_common_word_once_the_vocabulary_outgrows_a_broadcast(spark):
+    posts = spark.range(20_000, numPartitions=8).selectExpr("id AS post_id", "concat('the w', id) AS text")
+    with settings(spark, MANY_SMALL_PARTITIONS | NOTHING_IS_SMALL):
+        scored = score_posts(posts, Vocabulary.of_terms(small_table(spark, [("the", 2)], "term string, score bigint")))
+        assert rows(scored, "score") == [(2,)] * 20_000
+        assert "skew=true" in final_plan(scored)
