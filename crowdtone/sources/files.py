@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -40,6 +42,12 @@ class Folder:
         finally:
             stream.close()
 
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a file that appears whole or not at all; it must not exist yet."""
+        draft = f"_draft-{uuid.uuid4().hex}"
+        self.write_text(draft, text)
+        self.rename(draft, name)
+
     def rename(self, name: str, new_name: str) -> None:
         """Rename an entry; ``new_name`` must not exist yet."""
         if self.exists(new_name):
