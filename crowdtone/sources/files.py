@@ -15,6 +15,18 @@ class Folder:
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._new_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def full_path(self) -> str:
+        """The folder's path with its scheme, as Spark reports the paths of files."""
+        return self._fs.makeQualified(self._at("")).toString()
+
+    def uri(self) -> str:
+        """The folder's full, escaped address, which means the same to every program on every machine."""
+        return self._fs.makeQualified(self._at("")).toUri().toASCIIString().rstrip("/")
+
+    def create(self, name: str = "") -> None:
+        """Make the folder or one of its subfolders, unless it exists."""
+        self._fs.mkdirs(self._at(name))
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._at(name))
 
