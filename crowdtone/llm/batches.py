@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 Batches = Iterator[pa.RecordBatch]
 
-CHUNK_BYTES = 2 * 1024 * 1024
+CHUNK_BYTES = 4 * 1024 * 1024
 
 
 class Words(NamedTuple):
@@ -65,6 +65,15 @@ def split_words(texts: pa.Array) -> Words:
     return Words(coded.dictionary, np.delete(codes, empty), bounds - np.searchsorted(empty, bounds))
 
 
+def places_in(known: pa.Array, words: pa.Array) -> np.ndarray:
+    """Where each of a few distinct ``words`` is among many ``known`` ones, or -1. Only the few are hashed to a table."""
+    matches = pc.index_in(known, value_set=words).fill_null(-1).to_numpy()
+    found = np.flatnonzero(matches >= 0)
+    places = np.full(len(words), -1)
+    places[matches[found]] = found
+    return places
+
+
 def run_bounds(values: np.ndarray) -> np.ndarray:
     """Where each run of equal neighbours begins, followed by where the last one ends."""
     if not len(values):
@@ -100,3 +109,7 @@ def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One or more lists of equal length as the rows of a matrix."""
     return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
+
+
+def from_matrix(matrix: np.ndarray) -> pa.ListArray:
+    return to_lists(matrix.ravel(), matrix.shape[1] * np.arange(len(matrix) + 1))
