@@ -6,10 +6,35 @@ output is as large as the corpus, the job returns counts and checksums of it, by
 
 from __future__ import annotations
 
+import hashlib
+import zlib
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType
+
+from crowdtone.llm import (
+    bpe,
+    embedding_dedup,
+    language_model,
+    line_dedup,
+    near_duplicates,
+    packing,
+    quality,
+    sharding,
+    token_store,
+)
+from crowdtone.llm.batches import from_lists
+from crowdtone.llm.passes import in_passes
+from crowdtone.llm.subwords import tokenizer_file
 
-from crowdtone.llm import line_dedup, quality, sharding
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
+PACKING_END_ID = 2
+STORE_END_ID = 1
 
 
 def judge_quality(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
@@ -20,12 +45,50 @@ def judge_quality(spark: SparkSession, data: str, output: str | None = None) ->
     return judged.select(*base, *judged.drop(*base).columns)
 
 
+def dedup_embeddings(spark: SparkSession, data: str) -> DataFrame:
+    """Group the vectors that cosines of 0.95 or more connect, and keep the first of each group."""
+    return embedding_dedup.dedup_embeddings(spark.read.parquet(f"{data}/embeddings.parquet"))
+
+
+def join_similar_documents(spark: SparkSession, data: str) -> DataFrame:
+    """Group the documents whose five-word shingles are at least 80% alike, and count each one's links."""
+    return near_duplicates.jaccard_join(read_documents(spark, data))
+
+
+def encode_and_decode(spark: SparkSession, data: str, tokenizers: str | None = None, n_passes: int = 5) -> DataFrame:
+    """Encode every text with byte-level BPE and decode it again; report the ids' and the text's checksums."""
+    docs, tokenizer = read_documents(spark, data), tokenizer_file(BYTE_TOKENIZER, tokenizers)
+    words, pieces = bpe.build_word_table(docs, tokenizer), bpe.piece_table(spark, tokenizer)
+
+    def round_trip(share: DataFrame) -> DataFrame:
+        measures = {"n_tokens": F.size("ids").cast("long"), "ids_sha256": _sha256_of_ids("ids")}
+        decoded = bpe.decode(bpe.encode(share, words).withColumns(measures), pieces)
+        return decoded.select("doc_id", *measures, F.sha2("text", 256).alias("decoded_sha256"))
+
+    return in_passes(docs, round_trip, n_passes)
+
+
 def dedup_lines(spark: SparkSession, data: str) -> DataFrame:
     """Leave each line that three or more documents share only in the last of them; report what each one lost."""
     deduped = line_dedup.dedup_lines(read_documents(spark, data))
     return deduped.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def score_documents(spark: SparkSession, data: str, tokenizers: str | None = None) -> DataFrame:
+    """Train a language model on six sevenths of the documents, and score all of them with it and with a baseline."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizers)
+    return language_model.score_documents(read_documents(spark, data), tokenizer, held_out)
+
+
+def pack_documents(spark: SparkSession, data: str, tokenizers: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of 4,096 tokens; report where each piece lies."""
+    tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizers)
+    pieces = packing.pack_documents(read_documents(spark, data), tokenizer, PACKING_END_ID)
+    checksum = _crc32_of_ids("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
 def shard_documents(spark: SparkSession, data: str, n_shards: int = 16, maps: str | None = None) -> DataFrame:
     """Give every document a shard and a ``slot``, its position there. Shards are balanced by bytes."""
     return sharding.shard_documents(read_documents(spark, data), n_shards, maps).selectExpr(
@@ -41,5 +104,30 @@ def shard_documents(spark: SparkSession, data: str, n_shards: int = 16, maps: st
     )
 
 
+def store_tokens(spark: SparkSession, data: str, output: str | None = None, tokenizers: str | None = None) -> DataFrame:
+    """Write all documents as bit-packed token ids; report each document as the files give it back."""
+    tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizers)
+    store = token_store.write_tokens(read_documents(spark, data), tokenizer, STORE_END_ID, output)
+    return token_store.read_tokens(spark, store).select(
+        "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), _crc32_of_ids("ids").alias("ids_crc32")
+    )
+
+
 def read_documents(spark: SparkSession, data: str) -> DataFrame:
     return spark.read.parquet(f"{data}/documents.parquet")
+
+
+@F.arrow_udf(LongType())
+def _crc32_of_ids(lists: pa.Array) -> pa.Array:
+    return pa.array([zlib.crc32(ids) for ids in _as_uint32(lists)], pa.int64())
+
+
+@F.arrow_udf(StringType())
+def _sha256_of_ids(lists: pa.Array) -> pa.Array:
+    return pa.array([hashlib.sha256(ids).hexdigest() for ids in _as_uint32(lists)], pa.string())
+
+
+def _as_uint32(lists: pa.Array) -> list[np.ndarray]:
+    ids, bounds = from_lists(lists)
+    little_endian = ids.view(np.uint32).astype("<u4", copy=False)
+    return [little_endian[start:stop] for start, stop in pairwise(bounds)]
