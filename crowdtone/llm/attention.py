@@ -2,7 +2,8 @@
 
 A window of tokens is embedded, passes through one masked attention layer with a residual connection, and
 yields at every position a softmax over the class of the next token. With a single head, the query and key
-projections only ever appear as their product, so they are kept as one matrix.
+projections only ever appear as their product, so they are kept as one matrix. The first hidden unit is
+constant, and so supplies the bias of the classes.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from crowdtone.llm.batches import ranks_within
 Weights = dict[str, np.ndarray]
 
 # Scores beyond this size are cut off, which keeps every exponential finite in single precision.
-_LARGEST_SCORE = 40.0
+_LARGEST_SCORE = 60.0
 
 
 @dataclass(frozen=True)
@@ -28,9 +29,9 @@ class Shape:
     window: int = 16
     overlap: int = 4
     width: int = 16
-    n_classes: int = 64
+    n_classes: int = 32
     n_embeddings: int = 4096
-    windows_per_batch: int = 256
+    windows_per_batch: int = 384
 
     def __post_init__(self):
         if not 0 <= self.overlap < self.window:
@@ -46,6 +47,7 @@ class Windows(NamedTuple):
 
 class _Activations(NamedTuple):
     inputs: np.ndarray
+    keys: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
     attended: np.ndarray
@@ -80,8 +82,7 @@ def initial_weights(shape: Shape, class_shares: np.ndarray) -> Weights:
         "positions": noise(0, 0.1, (shape.window, shape.width)),
         "query_key": noise(0, 0.1, (shape.width, shape.width)),
         "value": noise(0, 0.1, (shape.width, shape.width)),
-        "classes": np.zeros((len(class_shares), shape.width)),
-        "bias": np.log(class_shares)[:, None],
+        "classes": np.pad(np.log(class_shares)[:, None], ((0, 0), (0, shape.width - 1))),
     }
     return {name: values.astype(np.float32) for name, values in weights.items()}
 
@@ -89,20 +90,22 @@ def initial_weights(shape: Shape, class_shares: np.ndarray) -> Weights:
 def class_probabilities(weights: Weights, tokens: np.ndarray, next_classes: np.ndarray) -> np.ndarray:
     """At each position of each window, the probability of the class that follows, given the tokens so far."""
     odds = _forward(weights, tokens).odds
-    return (odds[next_classes.ravel(), np.arange(tokens.size)] / odds.sum(axis=0)).reshape(tokens.shape)
+    return (odds.take(_cells(odds, next_classes)) / _row_sums(odds).ravel()).reshape(tokens.shape)
 
 
 def gradients(weights: Weights, tokens: np.ndarray, next_classes: np.ndarray, predicted: np.ndarray) -> Weights:
     """The gradients of the mean of ``-log(class_probabilities)`` over the ``predicted`` positions."""
-    inputs, queries, attention, attended, hidden, d_logits = _forward(weights, tokens)
-    shares = (predicted.ravel() / predicted.sum()).astype(hidden.dtype)
-    d_logits *= shares / d_logits.sum(axis=0)
-    d_logits[next_classes.ravel(), np.arange(tokens.size)] -= shares
-
-    d_sum = d_logits.T @ weights["classes"]
-    d_sum *= 1 - hidden * hidden
+    inputs, keys, queries, attention, attended, hidden, errors = _forward(weights, tokens)
+    # The gradient of the logits is ``errors * scale``. Scaling the narrower factor of each product is cheaper.
+    totals = _row_sums(errors)
+    errors.ravel()[_cells(errors, next_classes)] -= totals.ravel()
+    scale = (predicted.reshape(-1, 1) / (totals * np.count_nonzero(predicted))).astype(hidden.dtype)
+    scale = scale.repeat(hidden.shape[1]).reshape(hidden.shape)
+
+    d_sum = errors @ weights["classes"]
+    d_sum *= scale * (1 - hidden * hidden)
     d_attended = (d_sum @ weights["value"].T).reshape(inputs.shape)
-    d_scores = d_attended @ _transposed(inputs)
+    d_scores = d_attended @ keys
     d_scores -= _row_sums(d_attended * attended)
     d_scores *= attention
     d_queries = _flat(d_scores @ inputs)
@@ -111,15 +114,14 @@ def gradients(weights: Weights, tokens: np.ndarray, next_classes: np.ndarray, pr
     d_inputs += _transposed(d_scores) @ queries
 
     d_tokens = np.zeros_like(weights["tokens"])
-    width = d_tokens.shape[1]
-    np.add.at(d_tokens.ravel(), (width * tokens.reshape(-1, 1) + np.arange(width)).ravel(), d_inputs.ravel())
+    cells = np.arange(d_tokens.size).reshape(d_tokens.shape).take(tokens, axis=0)
+    np.add.at(d_tokens.ravel(), cells.ravel(), d_inputs.ravel())
     return {
         "tokens": d_tokens,
         "positions": d_inputs.sum(axis=0),
         "query_key": _flat(inputs).T @ d_queries,
         "value": _flat(attended).T @ d_sum,
-        "classes": d_logits @ hidden,
-        "bias": d_logits.sum(axis=1, keepdims=True),
+        "classes": errors.T @ (hidden * scale),
     }
 
 
@@ -148,21 +150,26 @@ def _forward(weights: Weights, tokens: np.ndarray) -> _Activations:
     inputs = weights["tokens"].take(tokens, axis=0)
     inputs += weights["positions"]
     queries = (_flat(inputs) @ weights["query_key"]).reshape(inputs.shape)
-    attention = _exp_in_place(queries @ _transposed(inputs))
+    keys = _transposed(inputs).copy()
+    attention = queries @ keys
+    np.exp(attention.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=attention), out=attention)
     attention *= np.tri(tokens.shape[1], dtype=attention.dtype)
     attention /= _row_sums(attention)
     attended = attention @ inputs
     hidden = _flat(attended) @ weights["value"]
     hidden += _flat(inputs)
     np.tanh(hidden, out=hidden)
-    # One row per class, because NumPy adds whole rows much faster than it sums along short ones.
-    logits = weights["classes"] @ hidden.T
-    logits += weights["bias"]
-    return _Activations(inputs, queries, attention, attended, hidden, _exp_in_place(logits))
+    hidden[:, 0] = 1
+    logits = hidden @ weights["classes"].T.copy()
+    # Hidden units lie within one of zero, so the weights tell whether any logit can be too large.
+    if np.abs(weights["classes"]).sum(axis=1).max() > _LARGEST_SCORE:
+        logits.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=logits)
+    return _Activations(inputs, keys, queries, attention, attended, hidden, np.exp(logits, out=logits))
 
 
-def _exp_in_place(scores: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(scores, -_LARGEST_SCORE, _LARGEST_SCORE, out=scores), out=scores)
+def _cells(matrix: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The flat index of the given column in each row."""
+    return np.arange(0, matrix.size, matrix.shape[1]) + columns.ravel()
 
 
 def _row_sums(stack: np.ndarray) -> np.ndarray:
