@@ -1,9 +1,9 @@
 """A small causal self-attention network in NumPy, with its gradients and its optimizer.
 
 A window of tokens is embedded, passes through one masked attention layer with a residual connection, and
-yields at every position a softmax over the class of the next token. With a single head, the query and key
-projections only ever appear as their product, so they are kept as one matrix. The first hidden unit is
-constant, and so supplies the bias of the classes.
+yields at every position a softmax over the class of the next token. Order enters through a learned bias
+for each distance. With a single head, the query and key projections only ever appear as their product, so
+they are kept as one matrix. The first hidden unit is constant, and so supplies the bias of the classes.
 """
 
 from __future__ import annotations
@@ -18,8 +18,9 @@ from crowdtone.llm.batches import ranks_within
 
 Weights = dict[str, np.ndarray]
 
-# Scores beyond this size are cut off, which keeps every exponential finite in single precision.
-_LARGEST_SCORE = 60.0
+# Values beyond these sizes are cut off, which keeps every exponential a normal number in single precision.
+_LARGEST_SCORE = 12.0
+_LARGEST_LOGIT = 40.0
 
 
 @dataclass(frozen=True)
@@ -79,9 +80,9 @@ def initial_weights(shape: Shape, class_shares: np.ndarray) -> Weights:
     noise = np.random.default_rng(0).normal
     weights = {
         "tokens": noise(0, 0.3, (shape.n_embeddings, shape.width)),
-        "positions": noise(0, 0.1, (shape.window, shape.width)),
-        "query_key": noise(0, 0.1, (shape.width, shape.width)),
-        "value": noise(0, 0.1, (shape.width, shape.width)),
+        "distances": -0.5 * np.arange(shape.window),
+        "query_key": noise(0, shape.width**-0.5, (shape.width, shape.width)),
+        "value": noise(0, shape.width**-0.5, (shape.width, shape.width)),
         "classes": np.pad(np.log(class_shares)[:, None], ((0, 0), (0, shape.width - 1))),
     }
     return {name: values.astype(np.float32) for name, values in weights.items()}
@@ -97,10 +98,10 @@ def gradients(weights: Weights, tokens: np.ndarray, next_classes: np.ndarray, pr
     """The gradients of the mean of ``-log(class_probabilities)`` over the ``predicted`` positions."""
     inputs, keys, queries, attention, attended, hidden, errors = _forward(weights, tokens)
     # The gradient of the logits is ``errors * scale``. Scaling the narrower factor of each product is cheaper.
-    totals = _row_sums(errors)
+    totals, width = _row_sums(errors), hidden.shape[1]
     errors.ravel()[_cells(errors, next_classes)] -= totals.ravel()
     scale = (predicted.reshape(-1, 1) / (totals * np.count_nonzero(predicted))).astype(hidden.dtype)
-    scale = scale.repeat(hidden.shape[1]).reshape(hidden.shape)
+    scale = scale.repeat(width).reshape(hidden.shape)
 
     d_sum = errors @ weights["classes"]
     d_sum *= scale * (1 - hidden * hidden)
@@ -109,7 +110,7 @@ def gradients(weights: Weights, tokens: np.ndarray, next_classes: np.ndarray, pr
     d_scores -= _row_sums(d_attended * attended)
     d_scores *= attention
     d_queries = _flat(d_scores @ inputs)
-    d_inputs = (d_sum + d_queries @ weights["query_key"].T).reshape(inputs.shape)
+    d_inputs = (d_sum + d_queries @ (weights["query_key"].T / width)).reshape(inputs.shape)
     d_inputs += _transposed(attention) @ d_attended
     d_inputs += _transposed(d_scores) @ queries
 
@@ -118,8 +119,8 @@ def gradients(weights: Weights, tokens: np.ndarray, next_classes: np.ndarray, pr
     np.add.at(d_tokens.ravel(), cells.ravel(), d_inputs.ravel())
     return {
         "tokens": d_tokens,
-        "positions": d_inputs.sum(axis=0),
-        "query_key": _flat(inputs).T @ d_queries,
+        "distances": np.bincount(_distances(tokens.shape[1]).ravel(), d_scores.sum(axis=0).ravel()),
+        "query_key": _flat(inputs).T @ d_queries / width,
         "value": _flat(attended).T @ d_sum,
         "classes": errors.T @ (hidden * scale),
     }
@@ -148,12 +149,11 @@ class Adam:
 
 def _forward(weights: Weights, tokens: np.ndarray) -> _Activations:
     inputs = weights["tokens"].take(tokens, axis=0)
-    inputs += weights["positions"]
-    queries = (_flat(inputs) @ weights["query_key"]).reshape(inputs.shape)
+    queries = (_flat(inputs) @ (weights["query_key"] / inputs.shape[2])).reshape(inputs.shape)
     keys = _transposed(inputs).copy()
     attention = queries @ keys
     np.exp(attention.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=attention), out=attention)
-    attention *= np.tri(tokens.shape[1], dtype=attention.dtype)
+    attention *= np.tril(np.exp(weights["distances"].clip(-_LARGEST_SCORE, _LARGEST_SCORE))[_distances(tokens.shape[1])])
     attention /= _row_sums(attention)
     attended = attention @ inputs
     hidden = _flat(attended) @ weights["value"]
@@ -162,11 +162,15 @@ def _forward(weights: Weights, tokens: np.ndarray) -> _Activations:
     hidden[:, 0] = 1
     logits = hidden @ weights["classes"].T.copy()
     # Hidden units lie within one of zero, so the weights tell whether any logit can be too large.
-    if np.abs(weights["classes"]).sum(axis=1).max() > _LARGEST_SCORE:
-        logits.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=logits)
+    if np.abs(weights["classes"]).sum(axis=1).max() > _LARGEST_LOGIT:
+        logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits)
     return _Activations(inputs, keys, queries, attention, attended, hidden, np.exp(logits, out=logits))
 
 
+def _distances(length: int) -> np.ndarray:
+    return np.abs(np.arange(length) - np.arange(length)[:, None])
+
+
 def _cells(matrix: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """The flat index of the given column in each row."""
     return np.arange(0, matrix.size, matrix.shape[1]) + columns.ravel()
