@@ -25,7 +25,7 @@ GOAL_PHASES = ("goal scored", "goal conceded")
 _MOST_SLOTS_PER_PERIOD = 256
 
 
-def join_periods(by_topic: DataFrame, periods: DataFrame) -> DataFrame:
+def join_periods(by_topic: DataFrame, periods: DataFrame, how: str = "inner") -> DataFrame:
     """Pair each post with the ``periods`` of its topic for which ``start_ts <= ts < end_ts``.
 
     Periods are filed under the time slots that they touch. That turns the range test into an
@@ -35,12 +35,9 @@ def join_periods(by_topic: DataFrame, periods: DataFrame) -> DataFrame:
     longest = periods.agg(F.max(elapsed("start_ts", "end_ts"))).first()[0] or 0
     width = max(HOUR, longest // _MOST_SLOTS_PER_PERIOD)
     slots = F.sequence(period_number("start_ts", width), period_number("end_ts", width))
-    return (
-        by_topic.withColumn("slot", period_number("ts", width))
-        .join(lookup(periods.withColumn("slot", F.explode(slots))), ["topic", "slot"])
-        .where("start_ts <= ts AND ts < end_ts")
-        .drop("slot")
-    )
+    filed = lookup(periods.withColumn("slot", F.explode(slots)).withColumnRenamed("topic", "period_topic"))
+    inside = F.expr("topic = period_topic AND start_ts <= ts AND ts < end_ts")
+    return by_topic.join(filed, inside & (period_number("ts", width) == F.col("slot")), how).drop("period_topic", "slot")
 
 
 def sentiment_by_phase(by_topic: DataFrame, phases: DataFrame) -> DataFrame:
@@ -56,17 +53,22 @@ def emotions_by_phase(by_topic: DataFrame, phases: DataFrame, emotions: Vocabula
     return _for_every_phase(phases, counts).withColumn("dominant", dominant_emotion())
 
 
-def sentiment_around_goals(
-    by_topic: DataFrame, phases: DataFrame, minutes_before: int = 15, minutes_after: int = 30
-) -> DataFrame:
-    """Class counts and mean rating by kind of goal and by minute from the goal, over all goals."""
-    goals = phases.where(F.col("phase").isin(*GOAL_PHASES)).select(
+def goal_windows(phases: DataFrame, minutes_before: int = 15, minutes_after: int = 30) -> DataFrame:
+    """The period around each goal, with its ``phase`` and ``goal_ts``."""
+    return phases.where(F.col("phase").isin(*GOAL_PHASES)).select(
         "topic",
         "phase",
         F.col("start_ts").alias("goal_ts"),
         shifted("start_ts", -minutes_before * MINUTE).alias("start_ts"),
         shifted("start_ts", minutes_after * MINUTE).alias("end_ts"),
     )
+
+
+def sentiment_around_goals(
+    by_topic: DataFrame, phases: DataFrame, minutes_before: int = 15, minutes_after: int = 30
+) -> DataFrame:
+    """Class counts and mean rating by kind of goal and by minute from the goal, over all goals."""
+    goals = goal_windows(phases, minutes_before, minutes_after)
     offset = floor_div(elapsed("goal_ts", "ts"), MINUTE).cast("int").alias("minute_offset")
     counts = join_periods(by_topic, goals).groupBy("phase", offset).agg(*class_counts())
     every_minute = complete(counts, phase=GOAL_PHASES, minute_offset=range(-minutes_before, minutes_after))

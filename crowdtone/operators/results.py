@@ -15,6 +15,7 @@ from crowdtone.operators.scoring import Vocabulary, rate_posts
 
 # The fields of a result, in the order and spelling that the report pages expect.
 RESULT_FIELDS = ("Tweet", "ratings", "place")
+RESULT_SCHEMA = "Tweet string, ratings double, place string"
 
 RESULT_KEY = ["batch_id", "digest", "place"]
 
@@ -46,11 +47,6 @@ def dedup_per_batch(tracked: DataFrame) -> DataFrame:
     return keyed.groupBy(*RESULT_KEY).agg(F.first("text").alias("text"), F.count("*").alias("n_posts"))
 
 
-def without_logged(distinct: DataFrame, logged: DataFrame) -> DataFrame:
-    """The rows of ``dedup_per_batch`` that aren't among the ``logged`` results yet."""
-    return distinct.join(logged.withColumn("digest", text_digest("Tweet")), RESULT_KEY, "left_anti")
-
-
 def rate_results(distinct: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Rate the rows of ``dedup_per_batch`` and shape them as results."""
     return project_results(rate_posts(distinct, vocabulary, key=RESULT_KEY))
@@ -65,3 +61,8 @@ def project_results(rated: DataFrame) -> DataFrame:
 def results_json(results: DataFrame) -> DataFrame:
     """Replace the result fields with ``value``, a one-line JSON object of them."""
     return results.withColumn("value", F.to_json(F.struct(*RESULT_FIELDS))).drop(*RESULT_FIELDS)
+
+
+def parse_results(records: DataFrame) -> DataFrame:
+    """The results behind the ``(batch_id, value)`` of ``results_json``."""
+    return records.withColumn("result", F.from_json("value", RESULT_SCHEMA)).select("batch_id", "result.*")

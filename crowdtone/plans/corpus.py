@@ -12,16 +12,18 @@ from crowdtone.functions.sentiment import LEXICONS
 from crowdtone.operators.edits import ENTRY_KEY
 from crowdtone.operators.evaluation import gold_labels
 from crowdtone.operators.lexicons import build_lexicons
+from crowdtone.operators.phases import join_periods
 from crowdtone.operators.posts import accepted_posts, blank_unrated_texts, first_deliveries
 from crowdtone.operators.scoring import Vocabulary, rate_or_leave, rate_posts
 from crowdtone.operators.shaping import union_all
+from crowdtone.operators.staging import lookup
 from crowdtone.operators.tokens import tokenize_posts
 from crowdtone.operators.topics import PhraseIndex, track_keywords
 from crowdtone.operators.variants import emotion_vocabulary, score_emotions
 from crowdtone.operators.word_lists import load_emotion_lexicon, load_stopwords
 from crowdtone.sources.inputs import Inputs
 from crowdtone.sources.schemas import POST_COLUMNS
-from crowdtone.sources.stored import lexicon_table, rated_table
+from crowdtone.sources.table import read_table
 
 
 class Corpus(Inputs):
@@ -40,7 +42,7 @@ class Corpus(Inputs):
         """``(lexicon, term, score)`` for the named lexicons: the stored ones, and the rest from their word lists."""
         parts = []
         if path := self.locations.paths.get("lexicons"):
-            stored = lexicon_table(self.spark, path).read().where(F.col("lexicon").isin(*names))
+            stored = read_table(self.spark, path).where(F.col("lexicon").isin(*names))
             held = {row.lexicon for row in stored.select("lexicon").distinct().collect()}
             names = [name for name in names if name not in held]
             parts.append(stored)
@@ -74,7 +76,7 @@ class Corpus(Inputs):
     def stored_ratings(self) -> DataFrame | None:
         """The table of rated posts, if the locations name one."""
         path = self.locations.paths.get("rated_posts")
-        return rated_table(self.spark, path).read() if path else None
+        return read_table(self.spark, path) if path else None
 
     def accepted_where(self, wanted: Column | bool) -> DataFrame:
         """The posts that get a rating and are ``wanted``. The texts of all others are dropped at the scan."""
@@ -122,6 +124,14 @@ class Corpus(Inputs):
         """The rated posts, once under each ``topic`` that they are on."""
         return self.rated_after(lambda posts: track_keywords(posts, self.phrase_index), key=["post_id", "topic"])
 
+    def rated_within(self, periods: DataFrame) -> DataFrame:
+        """The rows of ``rated_by_topic`` that lie in one of their topic's ``periods``. Only these are scored."""
+
+        def within(posts: DataFrame) -> DataFrame:
+            return join_periods(track_keywords(posts, self.phrase_index), periods, "left_semi")
+
+        return self.rated_after(within, key=["post_id", "topic"])
+
     @cached_property
     def posts_with_ratings(self) -> DataFrame:
         """Every post once, with ``ratings`` that are null unless it is accepted, and without its text."""
@@ -141,9 +151,18 @@ class Corpus(Inputs):
     @cached_property
     def gold(self) -> DataFrame:
         """``(post_id, gold)``: the hand labels that the annotators settle on."""
-        return gold_labels(self.table("post_labels"))
+        return lookup(gold_labels(self.table("post_labels")))
+
+    @cached_property
+    def accepted_with_labels(self) -> DataFrame:
+        """The accepted posts that have a hand label, as ``gold``. The others are dropped before any shuffle."""
+        if self.stored_ratings is not None:
+            return self.accepted.join(self.gold, "post_id")
+        return accepted_posts(self.deliveries.join(self.gold, "post_id", "left_semi")).join(self.gold, "post_id")
 
     @cached_property
     def labelled(self) -> DataFrame:
         """The rated posts that have a hand label, as ``gold``."""
-        return self.rated_after(lambda posts: posts.join(self.gold, "post_id"))
+        if self.stored_ratings is not None:
+            return self.stored_ratings.join(self.gold, "post_id")
+        return rate_posts(self.accepted_with_labels, self.vocabulary)

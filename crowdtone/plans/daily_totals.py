@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdtone.functions.clock import utc_day
-from crowdtone.functions.sentiment import class_counts, summed_class_counts
+from crowdtone.functions.clock import DAY, period_number, utc_day
+from crowdtone.functions.sentiment import class_counts
 from crowdtone.operators.posts import blank_unrated_texts, first_deliveries
 from crowdtone.operators.scoring import Vocabulary, rate_or_leave
 from crowdtone.operators.shaping import within_reach
+from crowdtone.operators.staging import checkpoint
 from crowdtone.plans.corpus import Corpus
 from crowdtone.session import output_folder
+from crowdtone.sources.change_log import ChangeLog
 from crowdtone.sources.inputs import Data
 from crowdtone.sources.table import Table
 
@@ -25,31 +27,33 @@ class DailyTotals:
 
     def __init__(self, spark: SparkSession, output: str, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.seen = Table(spark, f"{output}/seen_posts", clock="received_at")
-        self.totals = Table(spark, f"{output}/daily_totals", key=["day"], compact_every=32)
-        self.loads = Table(spark, f"{output}/loads", compact_every=32)
+        self.seen = ChangeLog(spark, f"{output}/seen_posts", key=["post_id"], clock="ts")
+        self.totals = Table(spark, f"{output}/daily_totals", key=["day"])
+        self.loads = Table(spark, f"{output}/loads")
 
     def load(self, deliveries: DataFrame) -> None:
-        """Rate and count the posts not seen before. Loads must come in the order of their ``received_at``."""
+        """Rate and count the posts that are new, or arrived earlier than was known. Loads may come in any order."""
         self.finish_open_load()
-        posts = first_deliveries(blank_unrated_texts(deliveries))
+        posts, known = first_deliveries(blank_unrated_texts(deliveries)), None
         if self.seen.exists():
-            posts = posts.join(within_reach(self.seen.read(), deliveries, "post_id"), "post_id", "left_anti")
-        new_posts = rate_or_leave(posts, self.vocabulary).select("post_id", "ts", "received_at", "ratings")
-        self.seen.append(new_posts, self.loads.note().epoch + 1)
+            known = within_reach(self.seen.read(), deliveries, "post_id")
+            arrivals = known.selectExpr("post_id AS known_id", "received_at AS known_arrival")
+            posts = posts.join(arrivals, F.expr("post_id = known_id AND received_at >= known_arrival"), "left_anti")
+        new_posts = checkpoint(rate_or_leave(posts, self.vocabulary).select("post_id", "ts", "received_at", "ratings"))
+        outdated = None if known is None else known.join(new_posts, "post_id", "left_semi")
+        self.seen.record(new_posts, self.loads.note().epoch + 1, outdated)
         self.finish_open_load()
 
     def finish_open_load(self) -> None:
-        """Carry the newest load from ``seen_posts`` into the totals, unless it is recorded as done."""
+        """Count the days again that the newest load touched, unless it is recorded as done."""
         number = self.seen.note().epoch
         if self.loads.has_epoch(number):
             return
-        new_posts = self.seen.last_written()
-        days = count_days(new_posts.where("ratings IS NOT NULL"))
-        if self.totals.exists():
-            days = add_days(days, self.totals.read().join(days, "day", "left_semi"))
-        self.totals.upsert(days, number)
-        record = new_posts.agg(
+        changes = self.seen.last_written()
+        days = {day for (day,) in changes.select(period_number("ts", DAY)).distinct().collect()}
+        counts = count_days(self.seen.read(days).where("ratings IS NOT NULL"))
+        self.totals.upsert(counts, number, removed=changes.select(utc_day("ts").alias("day")))
+        record = changes.where("NOT withdrawn").agg(
             F.lit(number).alias("load"), F.count("*").alias("n_new_posts"), F.max("received_at").alias("last_arrival")
         )
         self.loads.append(record, number)
@@ -64,28 +68,19 @@ def count_days(rated: DataFrame) -> DataFrame:
     )
 
 
-def add_days(some: DataFrame, others: DataFrame) -> DataFrame:
-    """Combine two results of ``count_days`` over different posts."""
-    return some.unionByName(others).groupBy("day").agg(
-        *summed_class_counts(),
-        F.sum("n_arrived_later").alias("n_arrived_later"),
-        F.max("last_arrival").alias("last_arrival"),
-    )
-
-
 def refresh_daily_totals(spark: SparkSession, data: Data, output: str | None = None, *, loads: int = 3) -> DataFrame:
     """Add what has arrived since the last run to ``daily_totals``, correcting earlier days for late posts.
 
-    The backlog is cut into ``loads`` equal spans of arrival time, so a failure costs at most one of them.
+    The backlog is the files that ``loaded_files`` doesn't list, whatever the arrival times in them. It is cut
+    into ``loads`` equal spans of arrival time, so a failure costs at most one of them.
     """
-    corpus = Corpus(spark, data)
-    store = DailyTotals(spark, output_folder(spark, output), corpus.vocabulary)
+    corpus, output = Corpus(spark, data), output_folder(spark, output)
+    store, loaded = DailyTotals(spark, output, corpus.vocabulary), Table(spark, f"{output}/loaded_files")
     store.finish_open_load()
 
-    backlog = corpus.deliveries
-    if (loaded_until := store.seen.note().high) is not None:
-        # More rows can land with the very instant at which the last load ended.
-        backlog = backlog.where(F.col("received_at") >= F.timestamp_micros(F.lit(loaded_until)))
+    files = corpus.files("posts")
+    files = checkpoint(files.subtract(loaded.read()) if loaded.exists() else files)
+    backlog = corpus.table("posts", files=[row.path for row in files.collect()])
     first, last = backlog.agg(F.unix_micros(F.min("received_at")), F.unix_micros(F.max("received_at"))).first()
     if first is not None:
         span = (last - first) // loads + 1
@@ -94,4 +89,5 @@ def refresh_daily_totals(spark: SparkSession, data: Data, output: str | None = N
             store.load(backlog.where(F.col("received_at").between(*bounds)))
     elif not store.totals.exists():
         store.load(backlog)
+    loaded.append(files)
     return store.totals.read()

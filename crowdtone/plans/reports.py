@@ -29,7 +29,8 @@ def compare_lexicons(
 def sentiment_by_phase(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Write ``sentiment_by_phase``: posts by sentiment in each phase of each match, from one club's side."""
     corpus = Corpus(spark, data)
-    report = phases.sentiment_by_phase(corpus.rated_by_topic, corpus.table("phases"))
+    periods = corpus.table("phases")
+    report = phases.sentiment_by_phase(corpus.rated_within(periods), periods)
     return publish(report, f"{output_folder(spark, output)}/sentiment_by_phase")
 
 
@@ -42,7 +43,8 @@ def emotions_by_phase(spark: SparkSession, data: Data) -> DataFrame:
 def sentiment_around_goals(spark: SparkSession, data: Data) -> DataFrame:
     """Show how a club's mood moves in the minutes before and after goals, across all matches."""
     corpus = Corpus(spark, data)
-    return phases.sentiment_around_goals(corpus.rated_by_topic, corpus.table("phases"))
+    periods = corpus.table("phases")
+    return phases.sentiment_around_goals(corpus.rated_within(phases.goal_windows(periods)), periods)
 
 
 def phase_keywords(spark: SparkSession, data: Data, *, top: int = 10) -> DataFrame:
@@ -54,7 +56,8 @@ def phase_keywords(spark: SparkSession, data: Data, *, top: int = 10) -> DataFra
 def phase_mood_transitions(spark: SparkSession, data: Data) -> DataFrame:
     """Follow authors from one match phase to the next, and count how their mood changes."""
     corpus = Corpus(spark, data)
-    return phases.phase_mood_transitions(corpus.rated_by_topic, corpus.table("phases"))
+    periods = corpus.table("phases")
+    return phases.phase_mood_transitions(corpus.rated_within(periods), periods)
 
 
 def sentiment_timeline(spark: SparkSession, data: Data, *, moving_minutes: int = 15) -> DataFrame:

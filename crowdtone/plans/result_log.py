@@ -7,17 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdtone.functions.clock import batch_start, utc_day
+from crowdtone.functions.clock import HOUR, batch_start, period_number, utc_day
 from crowdtone.functions.sentiment import class_counts
 from crowdtone.operators import distributions, results
 from crowdtone.operators.posts import LANGUAGE, TRACKED_PHRASES
-from crowdtone.operators.shaping import changed_groups, fingerprint
-from crowdtone.operators.staging import checkpoint_and_measure
+from crowdtone.operators.shaping import changed_groups, fingerprint, within_reach
+from crowdtone.operators.staging import checkpoint
 from crowdtone.plans.corpus import Corpus
 from crowdtone.session import output_folder
 from crowdtone.sources.inputs import Data
-from crowdtone.sources.stored import result_log
-from crowdtone.sources.table import Table, publish
+from crowdtone.sources.stored import exported_log, result_log
+from crowdtone.sources.table import Table, is_table, publish, read_table
 
 
 class ArchiveMismatch(RuntimeError):
@@ -36,15 +36,8 @@ def append_results(
 
     A batch that is there already is replaced if it differs. So a retry writes no record a second time.
     """
-    corpus = Corpus(spark, data)
-    distinct = results.dedup_per_batch(results.tracked_deliveries(corpus.deliveries, phrases, language))
-    rated = results.rate_results(distinct, corpus.vocabulary)
     log = result_log(spark, f"{output_folder(spark, output)}/result_log")
-    if log.exists():
-        rated, seen = checkpoint_and_measure(rated, first_batch=F.min("batch_id"))
-        rated = changed_groups(rated, log.read(since=seen["first_batch"]), ["batch_id"])
-    log.upsert(rated)
-    return log.read()
+    return _write_batches(_archive_results(Corpus(spark, data), phrases, language), log)
 
 
 def export_results_json(
@@ -55,8 +48,14 @@ def export_results_json(
     phrases: Sequence[str] = TRACKED_PHRASES,
     language: str = LANGUAGE,
 ) -> DataFrame:
-    """Add an archive's results to the ``result_log``, and return its records as the JSON that report pages read."""
-    return results.results_json(append_results(spark, data, output, phrases=phrases, language=language))
+    """Add an archive's results to ``results_json``, the log that report pages read, and return all its lines.
+
+    A line has the keys Tweet, ratings and place, and lies in the folder of its batch. A batch that is there
+    already is replaced if it differs.
+    """
+    records = results.results_json(_archive_results(Corpus(spark, data), phrases, language))
+    filed = records.withColumn("hour", period_number(batch_start(F.col("batch_id")), HOUR))
+    return _write_batches(filed, exported_log(spark, f"{output_folder(spark, output)}/results_json")).drop("hour")
 
 
 def sentiment_distribution(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
@@ -98,8 +97,26 @@ def verify_same_records(expected: DataFrame, found: DataFrame) -> None:
         raise ArchiveMismatch(f"The archive's {got.n_rows} records differ from the log's {wanted.n_rows}.")
 
 
+def _archive_results(corpus: Corpus, phrases: Sequence[str], language: str) -> DataFrame:
+    distinct = results.dedup_per_batch(results.tracked_deliveries(corpus.deliveries, phrases, language))
+    return results.rate_results(distinct, corpus.vocabulary)
+
+
+def _write_batches(records: DataFrame, log: Table) -> DataFrame:
+    """Write the batches that ``log`` lacks or holds with other records, and return the whole log."""
+    if log.exists():
+        records = checkpoint(records)
+        log.upsert(changed_groups(records, within_reach(log.read(), records, "batch_id"), ["batch_id"]))
+    else:
+        log.append(records)
+    return log.read()
+
+
 def _logged_results(corpus: Corpus, output: str) -> DataFrame:
-    """The log that the locations name or that lies in ``output``, or else one exported from the archive now."""
-    named = corpus.locations.paths.get("result_log")
-    log = result_log(corpus.spark, named or f"{output}/result_log")
-    return log.read() if named or log.exists() else append_results(corpus.spark, corpus.locations, output)
+    """The log, of either kind, that the locations name or that lies in ``output``, or else one written now."""
+    present = (path for name in ("result_log", "results_json") if is_table(corpus.spark, path := f"{output}/{name}"))
+    found = corpus.locations.paths.get("result_log") or next(present, None)
+    if not found:
+        return append_results(corpus.spark, corpus.locations, output)
+    log = read_table(corpus.spark, found)
+    return results.parse_results(log) if "value" in log.columns else log

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import uuid
 
 from pyspark.sql import SparkSession
@@ -15,6 +16,12 @@ class Folder:
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._new_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def child(self, name: str) -> Folder:
+        """A subfolder, which needn't exist."""
+        subfolder = copy.copy(self)
+        subfolder.path = f"{self.path}/{name}".rstrip("/")
+        return subfolder
+
     def full_path(self) -> str:
         """The folder's path with its scheme, as Spark reports the paths of files."""
         return self._fs.makeQualified(self._at("")).toString()
@@ -39,6 +46,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._at(name)))
 
+    def sizes(self) -> dict[str, int]:
+        """The bytes of every entry, by name."""
+        return {status.getPath().getName(): status.getLen() for status in self._fs.listStatus(self._at(""))}
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
         try:
@@ -58,14 +69,16 @@ class Folder:
         """Create a file that appears whole or not at all; it must not exist yet."""
         draft = f"_draft-{uuid.uuid4().hex}"
         self.write_text(draft, text)
-        self.rename(draft, name)
-
-    def rename(self, name: str, new_name: str) -> None:
-        """Rename an entry; ``new_name`` must not exist yet."""
-        if self.exists(new_name):
-            raise FileExistsError(f"{self.path}/{new_name}")
-        if not self._fs.rename(self._at(name), self._at(new_name)):
-            raise OSError(f"Could not rename {name} to {new_name} in {self.path}")
+        self.child(draft).move("", self.child(name))
+
+    def move(self, name: str, target: Folder) -> None:
+        """Move an entry, or with an empty name the folder itself, to that name in ``target``, which must be free."""
+        destination = target._at(name)
+        if self._fs.exists(destination):
+            raise FileExistsError(target.child(name).path)
+        self._fs.mkdirs(destination.getParent())
+        if not self._fs.rename(self._at(name), destination):
+            raise OSError(f"Could not move {self.child(name).path} to {target.path}")
 
     def remove(self, name: str) -> None:
         self._fs.delete(self._at(name), True)

@@ -7,10 +7,11 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crowdtone.sources.files import Folder
 from crowdtone.sources.schemas import INPUT_SCHEMAS, LINES_SCHEMA
-from crowdtone.sources.table import Table
+from crowdtone.sources.table import is_table, read_table
 
 WORD_LISTS = ("emotion_lines", "hashtag_lines", "phrase_lines", "affect_lines", "stopword_lines")
 TEXT_SUFFIXES = (".txt", ".tsv", ".csv")
@@ -27,15 +28,19 @@ class Locations:
     folder of their own, where each may also be a text file such as ``affect_lines.csv``. ``paths``
     moves single inputs, by table name, or supplies one of ``STORED_INPUTS``. ``post_format`` is the
     file format of ``posts`` and ``feed_lines``.
+
+    ``streams`` gives streaming jobs a streaming DataFrame from any source, such as a message queue, in
+    place of the files of ``posts`` or ``feed_lines``. Columns that it lacks count as null.
     """
 
     folder: str
     word_lists: str | None = None
     paths: Mapping[str, str] = field(default_factory=dict)
     post_format: str = "parquet"
+    streams: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        unknown = set(self.paths) - {*INPUT_SCHEMAS, *STORED_INPUTS}
+        unknown = {*self.paths, *self.streams} - {*INPUT_SCHEMAS, *STORED_INPUTS}
         if unknown:
             raise ValueError(f"Unknown inputs: {', '.join(sorted(unknown))}")
 
@@ -50,14 +55,21 @@ class Inputs:
         self.spark = spark
         self.locations = data if isinstance(data, Locations) else Locations(str(data))
 
-    def table(self, name: str) -> DataFrame:
-        """An input table with its declared schema."""
+    def table(self, name: str, files: list[str] | None = None) -> DataFrame:
+        """An input table with its declared schema, or the rows of just some of its ``files``."""
         if name in WORD_LISTS:
             return read_lines(self.spark, self._word_list_path(name))
-        return self.spark.read.load(self._path(name), self._format(name), INPUT_SCHEMAS[name])
+        paths = self._path(name) if files is None else files
+        return self.spark.read.load(paths, self._format(name), INPUT_SCHEMAS[name])
+
+    def files(self, name: str) -> DataFrame:
+        """``(path, length, modificationTime)`` for the files of an input table, which aren't opened."""
+        return self.spark.read.load(self._path(name), "binaryFile").select("path", "length", "modificationTime")
 
     def stream(self, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-        """A table's files as a stream: first those that are there, then those that arrive."""
+        """The caller's own stream, or else a table's files: first those that are there, then those that arrive."""
+        if name in self.locations.streams:
+            return self.locations.streams[name].to(StructType.fromDDL(INPUT_SCHEMAS[name]))
         path = self._path(name)
         if Folder(self.spark, path).is_file():
             # A file stream accepts a folder or a pattern, but not the name of one file.
@@ -86,11 +98,15 @@ class Inputs:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A word list as ``(line_no, raw_line)``, from a text file, Parquet files or a job's stored table."""
+    """A word list as ``(line_no, raw_line)``, from a text file, Parquet files or a job's stored table.
+
+    A stored table can also bring each line's ``fields``, which may then hold the separator.
+    """
     if path.endswith(TEXT_SUFFIXES):
         return read_text_lines(spark, path)
-    if not path.endswith(".parquet") and (stored := Table(spark, path)).exists():
-        return stored.read().select("line_no", "raw_line")
+    if not path.endswith(".parquet") and is_table(spark, path):
+        stored = read_table(spark, path)
+        return stored.select(*[name for name in ("line_no", "raw_line", "fields") if name in stored.columns])
     return spark.read.load(path, "parquet", LINES_SCHEMA)
 
 

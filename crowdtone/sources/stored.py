@@ -3,28 +3,28 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from crowdtone.functions.clock import batch_start
 from crowdtone.sources.table import Table
 
-RESULT_LOG_SCHEMA = "batch_id bigint, Tweet string, ratings double, place string"
-
-# Every merge slows reading a little, until the table is written afresh.
-_MERGES_PER_REWRITE = 64
-
 
 def lexicon_table(spark: SparkSession, path: str) -> Table:
     """The lexicons, with exact scores."""
-    return Table(spark, path, key=["lexicon", "term"], compact_every=_MERGES_PER_REWRITE)
+    return Table(spark, path, key=["lexicon", "term"])
 
 
 def rated_table(spark: SparkSession, path: str) -> Table:
     """The rated posts, with all their fields and exact sums."""
-    return Table(spark, path, key=["post_id"], compact_every=_MERGES_PER_REWRITE)
+    return Table(spark, path, key=["post_id"])
 
 
 def result_log(spark: SparkSession, path: str) -> Table:
-    """The main job's results as JSON Lines.
+    """The main job's results as JSON Lines, with a folder per day. Each line names its batch."""
+    clock = batch_start(F.col("batch_id"))
+    return Table(spark, path, key=["batch_id"], clock=clock, file_format="json", folds=False)
+
 
-    Each line names its batch. A folder per batch would make 8,640 of them a day, even in a backfill.
-    """
-    return Table(spark, path, schema=RESULT_LOG_SCHEMA, key=["batch_id"], clock="batch_id", file_format="json")
+def exported_log(spark: SparkSession, path: str) -> Table:
+    """The results as report pages read them: each line is a bare record, in the folder ``hour=H/batch_id=N``."""
+    return Table(spark, path, key=["batch_id"], partition_by=["hour", "batch_id"], file_format="text", folds=False)

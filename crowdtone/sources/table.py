@@ -1,66 +1,97 @@
-"""Output tables that change all at once or not at all.
+"""Output tables: ordinary Spark folders that hold their current rows and nothing else.
 
-Spark's overwrite mode deletes the old files before the new ones exist, and its append mode doubles
-rows when a job is retried. So every write here goes to a hidden folder, which one rename then
-publishes as the table's next commit::
+Spark's overwrite mode deletes the old files before the new ones exist, and its append mode doubles rows
+when a job is retried. So every write is prepared in a hidden folder beside the table::
 
-    rated_posts/commit=0000000000-replace/part-*.parquet
-    rated_posts/commit=0000000001-upsert/part-*.parquet
+    rated_posts/part-*.parquet      the table, for any reader
+    _rated_posts/ready/             a finished write, until a few renames have moved it in
+    _rated_posts/replaced-N/        files of earlier runs that write number N took out
 
-A table is its newest ``replace`` commit and all commits after it. Like a streaming checkpoint, it
-needs a file system with atomic renames and has one writer at a time.
+A write that fails leaves the table as it was. One that is cut off while moving in is completed by the next
+writer. Like a streaming checkpoint, a table needs atomic renames and has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+import time
 import uuid
-from bisect import bisect_left
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Container, Sequence
 from dataclasses import asdict, dataclass
+from pathlib import PurePosixPath
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampType
+from pyspark.sql.types import StructType
 
+from crowdtone.functions.clock import DAY, period_number
 from crowdtone.sources.files import Folder
 
-_KINDS = ("replace", "append", "upsert")
-_NOTE = "_commit.json"
+DAY_COLUMN = "epoch_day"
 
-# A superseded commit outlives this many later ones, so that readers in mid-scan can finish.
-_GRACE_COMMITS = 20
+_NOTE = "_table.json"
+_FOLD_AT_FILES = 16
+_SMALL_FILE_BYTES = 32 * 1024 * 1024
+_READER_PATIENCE_SECONDS = 30
 
-_MOST_KEYS_BROADCAST = 500_000
+
+class UnfinishedWrite(RuntimeError):
+    """A table's last write was cut off while it was moving in."""
 
 
 @dataclass(frozen=True)
-class CommitNote:
-    """What a commit records beside its data, which is all that a reader needs to know.
+class Note:
+    """What a table records beside its data.
 
-    ``epoch`` is the last micro-batch or load applied to the table. ``low`` is the smallest clock
-    value in this commit, and ``high`` the greatest in the table so far.
+    ``epoch`` is the last micro-batch or load applied. The paths describe the last write: what it ``added``,
+    which of that was ``written`` with the caller's rows, and what it ``retired``, None meaning everything.
     """
 
     schema: dict | None = None
     file_format: str = "parquet"
-    key: Sequence[str] = ()
+    version: int = -1
     epoch: int = -1
-    low: int | None = None
-    high: int | None = None
+    added: Sequence[str] = ()
+    written: Sequence[str] = ()
+    retired: Sequence[str] | None = None
+
+
+def is_table(spark: SparkSession, path: str) -> bool:
+    return Folder(spark, path).exists(_NOTE) or _hidden_folder(spark, path).exists("ready")
+
+
+def read_table(spark: SparkSession, path: str, days: Container[int] | None = None) -> DataFrame:
+    """A table's rows, or those of some ``days`` since 1970, even while a job keeps writing to it.
+
+    Unlike ``spark.read``, this knows the columns of an empty table, and never lists a write that is half moved in.
+    """
+    folder, hidden = Folder(spark, path), _hidden_folder(spark, path)
+    deadline = time.monotonic() + _READER_PATIENCE_SECONDS
+    while time.monotonic() < deadline:
+        if not hidden.exists("ready"):
+            note = _note_in(folder)
+            wanted = [""] if days is None else [name for name in _visible(folder) if _day_of(name) in days]
+            rows = _scan(spark, folder, wanted, note) if note.schema else None
+            if not hidden.exists("ready") and _note_in(folder).version == note.version:
+                if rows is None:
+                    raise FileNotFoundError(f"No table has been written to {folder.path}")
+                return rows
+        time.sleep(0.05)
+    raise UnfinishedWrite(f"Run the job that writes {folder.path} again, to complete its last write.")
 
 
 class Table:
-    """A stored DataFrame. ``Table(spark, path).read()`` reads any job's table; the options are for writers.
+    """The writer's handle on a stored DataFrame. Anyone else uses ``read_table`` or ``spark.read``.
 
-    ``schema`` declares the columns; without it, they are those last written.
-    ``key`` names the columns by which ``upsert`` replaces rows.
-    ``clock`` names a timestamp or integer column that mostly grows from commit to commit, so that
-    ``read(since=...)`` can skip old commits. Timestamps count in microseconds.
-    ``compact_every`` rewrites the table as one commit whenever it has that many.
+    ``key`` names the columns by which ``upsert`` replaces rows. With a ``clock``, a timestamp, the table has a
+    folder per day, and can be read for some days alone. ``partition_by`` names further folders.
 
-    A write that names an ``epoch`` is skipped if the table already has it, which makes the steps
-    of a micro-batch safe to repeat.
+    Once a folder has many small files, the next write to it folds them into one, so their number doesn't
+    grow with the number of writes. ``folds=False`` leaves appended files alone, for the sake of slow readers.
+
+    A write that names an ``epoch`` is skipped if the table already has it, which makes the steps of a
+    micro-batch safe to repeat.
     """
 
     def __init__(
@@ -68,65 +99,49 @@ class Table:
         spark: SparkSession,
         path: str,
         *,
-        schema: str | None = None,
         key: Sequence[str] = (),
-        clock: str | None = None,
+        clock: Column | str | None = None,
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
-        compact_every: int | None = None,
+        folds: bool = True,
     ):
         self.spark = spark
-        self.folder = Folder(spark, path)
-        self.schema = schema
+        self.folder, self._hidden = Folder(spark, path), _hidden_folder(spark, path)
         self.key = list(key)
         self.clock = clock
-        self.partition_by = list(partition_by)
+        self.partition_by = [DAY_COLUMN] * (clock is not None) + list(partition_by)
         self.file_format = file_format
-        self.compact_every = compact_every
-        self._live: list[str] = []
-        self._written: list[str] = []
+        self.folds = folds
+        self._own_paths: set[str] = set()
+        self._own_version: int | None = None
+        self._move_in()
 
     def exists(self) -> bool:
-        return bool(self._live_commits())
+        return self.folder.exists(_NOTE)
 
-    def note(self) -> CommitNote:
-        """The newest commit's note, or a blank one if nothing is written yet."""
-        live = self._live_commits()
-        return self._note_of(live[-1]) if live else CommitNote()
+    def note(self) -> Note:
+        """The last write's note, or a blank one if nothing is written yet."""
+        return _note_in(self.folder)
 
     def has_epoch(self, epoch: int) -> bool:
         """Whether the micro-batch or load with this number has been written."""
         return self.note().epoch >= epoch
 
-    def was_just_replaced(self) -> bool:
-        """Whether the newest commit holds the whole table."""
-        return len(self._live_commits()) == 1
-
-    def read(self, since: int | None = None) -> DataFrame:
-        """The current rows, or only those whose clock is at least ``since``."""
-        commits = self._required_commits()
-        if since is not None:
-            commits = commits[self._first_reaching(commits, since) :]
-        note = self._note_of(commits[-1])
-        rows = self._scan(commits, note)
-        if any(name.endswith("upsert") for name in commits[1:]):
-            rows = _without_superseded(rows, self._scan(commits[1:], note), note.key)
-        if since is not None:
-            rows = rows.where(F.col(self.clock) >= self._clock_literal(rows, since))
-        return _visible(rows)
+    def read(self, days: Container[int] | None = None) -> DataFrame:
+        return read_table(self.spark, self.folder.path, days)
 
     def last_written(self) -> DataFrame:
-        """The rows of the newest commit alone."""
-        newest = self._required_commits()[-1]
-        return _visible(self._scan([newest], self._note_of(newest)))
+        """The rows that the last write was given."""
+        note = self.note()
+        return _scan(self.spark, self.folder, note.written, note)
 
     def replace(self, rows: DataFrame, epoch: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(rows, "replace", epoch)
+        self._write(rows, epoch, whole=True)
 
     def append(self, rows: DataFrame, epoch: int | None = None) -> None:
         """Add ``rows`` to those already stored."""
-        self._commit(rows, "append", epoch)
+        self._write(rows, epoch)
 
     def upsert(
         self,
@@ -137,105 +152,106 @@ class Table:
     ) -> None:
         """Withdraw the stored rows whose key is in ``rows`` or ``removed``, and add ``rows``.
 
-        ``verify`` sees the rows as written, and can raise to withhold them.
+        Only the files that hold such a key are rewritten. ``verify`` sees the rows as written, and can raise
+        to withhold them.
         """
         if not self.key:
             raise ValueError(f"{self.folder.path} was opened without a key")
-        self._commit(rows, "upsert", epoch, removed, verify)
 
-    def _commit(
+        def withdrawn(written: DataFrame) -> DataFrame:
+            if verify:
+                verify(written)
+            keys = written.select(*self.key)
+            return (keys if removed is None else keys.union(removed.select(*self.key))).distinct()
+
+        self._write(rows, epoch, withdrawn=withdrawn)
+
+    def _condensed(self, rows: DataFrame) -> DataFrame:
+        """What is worth keeping of the rows of files that are folded."""
+        return rows
+
+    def _write(
         self,
         rows: DataFrame,
-        kind: str,
         epoch: int | None,
-        removed: DataFrame | None = None,
-        verify: Callable[[DataFrame], None] | None = None,
+        whole: bool = False,
+        withdrawn: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
-        live = self._live_commits()
-        before = self._note_of(live[-1]) if live else CommitNote()
+        self._move_in()
+        before = self.note()
         if epoch is not None and epoch <= before.epoch:
             return
-
-        if self.schema:
-            rows = rows.to(StructType.fromDDL(self.schema))
-        schema, pending = rows.schema, f"_pending-{uuid.uuid4().hex}"
-        if removed is not None:
-            tombstones = removed.select(*self.key, F.lit(True).alias("_removed"))
-            rows = rows.unionByName(tombstones, allowMissingColumns=True)
+        if not before.schema and _visible(self.folder):
+            raise FileExistsError(f"{self.folder.path} holds files that are not a table.")
+        if before.version != self._own_version:
+            self._own_paths.clear()
+        epoch = before.epoch if epoch is None else epoch
+        note = Note(rows.schema.jsonValue(), self.file_format, before.version + 1, epoch)
+        draft = self._hidden.child(f"draft-{uuid.uuid4().hex}")
         try:
-            low, high = self._write_files(rows, pending)
-            if verify:
-                verify(self.spark.read.load(f"{self.folder.path}/{pending}", self.file_format, schema))
+            self._save(rows, draft)
+            keys = withdrawn and withdrawn(_scan(self.spark, draft, [""], note))
+            paths = {"added": ["."], "written": [""]} if whole or not before.schema else self._merge(draft, note, keys)
+            draft.write_text(_NOTE, json.dumps(asdict(note) | paths))
         except Exception:
-            self.folder.remove(pending)
+            draft.remove("")
             raise
-        if kind != "replace":
-            high = max((value for value in (high, before.high) if value is not None), default=None)
-        epoch = before.epoch if epoch is None else epoch
-        note = CommitNote(schema.jsonValue(), self.file_format, self.key or before.key, epoch, low, high)
-        self.folder.write_text(f"{pending}/{_NOTE}", json.dumps(asdict(note)))
-
-        name = _next_commit(live, kind)
-        self.folder.rename(pending, name)
-        self._live = [name] if kind == "replace" else [*live, name]
-        self._written.append(name)
-        if kind == "replace":
-            self._remove_own_superseded_commits()
-        elif self.compact_every and len(live) + 1 >= self.compact_every:
-            self.replace(self.read().hint("rebalance"))
-
-    def _write_files(self, rows: DataFrame, name: str) -> tuple[int | None, int | None]:
-        """Write ``rows`` to a subfolder and return the range of their clock values."""
-        span = Observation()
-        if self.clock:
-            ticks = F.unix_micros(self.clock) if self._clock_is_timestamp(rows) else F.col(self.clock)
-            rows = rows.observe(span, F.min(ticks).alias("low"), F.max(ticks).alias("high"))
-        rows.write.save(f"{self.folder.path}/{name}", self.file_format, partitionBy=self.partition_by)
-        return tuple(span.get.values()) if self.clock else (None, None)
-
-    def _remove_own_superseded_commits(self) -> None:
-        """Keep a long-running writer from piling up snapshots. Earlier runs' commits are never touched."""
-        for name in self._written[:-_GRACE_COMMITS]:
-            self.folder.remove(name)
-        del self._written[:-_GRACE_COMMITS]
-
-    def _live_commits(self) -> list[str]:
-        """The commits that make up the table. The folder is listed again only if another writer has added one."""
-        if not self._live or any(self.folder.exists(_next_commit(self._live, kind)) for kind in _KINDS):
-            names = [name for name in self.folder.names() if name.startswith("commit=")]
-            start = max((at for at, name in enumerate(names) if name.endswith("replace")), default=0)
-            self._live = names[start:]
-        return self._live
-
-    def _required_commits(self) -> list[str]:
-        live = self._live_commits()
-        if not live:
-            raise FileNotFoundError(f"No table has been written to {self.folder.path}")
-        return live
-
-    def _note_of(self, commit: str) -> CommitNote:
-        return CommitNote(**json.loads(self.folder.read_text(f"{commit}/{_NOTE}")))
-
-    def _first_reaching(self, commits: list[str], since: int) -> int:
-        """The position of the first commit that may hold a clock value of ``since`` or more."""
-
-        def reaches(commit: str) -> bool:
-            high = self._note_of(commit).high
-            return high is not None and high >= since
-
-        return bisect_left(commits, True, hi=len(commits) - 1, key=reaches)
-
-    def _scan(self, commits: list[str], note: CommitNote) -> DataFrame:
-        schema = StructType.fromDDL(self.schema) if self.schema else StructType.fromJson(note.schema)
-        schema.add("_removed", "boolean").add("commit", "string")
-        paths = [f"{self.folder.path}/{name}" for name in commits]
-        return self.spark.read.load(paths, note.file_format, schema, basePath=self.folder.path)
-
-    def _clock_is_timestamp(self, rows: DataFrame) -> bool:
-        return isinstance(rows.schema[self.clock].dataType, TimestampType)
-
-    def _clock_literal(self, rows: DataFrame, value: int) -> Column:
-        return F.timestamp_micros(F.lit(value)) if self._clock_is_timestamp(rows) else F.lit(value)
+        draft.move("", self._hidden.child("ready"))
+        self._move_in()
+        self._own_paths.update(paths["added"], [_NOTE])
+        self._own_version = note.version
+
+    def _save(self, rows: DataFrame, draft: Folder) -> None:
+        if self.clock is not None:
+            rows = rows.withColumn(DAY_COLUMN, period_number(self.clock, DAY))
+        if self.partition_by:
+            # Rebalancing gives a quiet partition one file and splits a busy one over many tasks.
+            rows = rows.hint("rebalance", *self.partition_by)
+        rows.write.save(draft.path, self.file_format, "append", self.partition_by)
+
+    def _merge(self, draft: Folder, note: Note, keys: DataFrame | None) -> dict[str, list[str]]:
+        """Choose the files that a write makes obsolete, and add what remains of them to its draft."""
+        written = _new_paths(draft, self.folder)
+        retired = set()
+        for partition in {str(PurePosixPath(path).parent) for path in written if self.folds and draft.is_file(path)}:
+            small = [name for name, size in self.folder.child(partition).sizes().items() if size < _SMALL_FILE_BYTES]
+            if len(small := list(filter(_is_data, small))) >= _FOLD_AT_FILES:
+                retired.update(str(PurePosixPath(partition, name)) for name in small)
+        if keys is not None:
+            stale = self.read().select(*self.key, "_metadata.file_path").join(keys, self.key, "left_semi")
+            for (uri,) in stale.select("file_path").distinct().collect():
+                retired.add("/".join(unquote(uri).split("/")[-len(self.partition_by) - 1 :]))
+        if retired:
+            remaining = _scan(self.spark, self.folder, sorted(retired), note)
+            if keys is not None:
+                remaining = remaining.join(keys, self.key, "left_anti").select(*remaining.columns)
+            self._save(self._condensed(remaining).hint("rebalance"), draft)
+        return {"added": _new_paths(draft, self.folder), "written": written, "retired": sorted(retired)}
+
+    def _move_in(self) -> None:
+        """Apply the write that is ready, if there is one. Every step can be repeated."""
+        ready = self._hidden.child("ready")
+        if not ready.exists():
+            return
+        note = _note_in(ready if ready.exists(_NOTE) else self.folder)
+        replaced = self._hidden.child(f"replaced-{note.version}-{uuid.uuid4().hex}")
+        if note.retired is None:
+            retired = ["."]
+            if self.folder.exists():
+                self.folder.move("", replaced)
+            ready.move("", self.folder)
+        else:
+            retired = [*note.retired, _NOTE]
+            if ready.exists(_NOTE):
+                for path in filter(self.folder.exists, retired):
+                    self.folder.move(path, replaced)
+                for path in filter(ready.exists, [*note.added, _NOTE]):
+                    ready.move(path, self.folder)
+            ready.move("", replaced.child("_emptied"))
+        # A long-running writer must not pile up its own old files. Those of earlier runs are never deleted.
+        if all(self._own_paths.intersection([path, *map(str, PurePosixPath(path).parents)]) for path in retired):
+            replaced.remove("")
+        self._own_paths.difference_update(retired)
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
@@ -245,20 +261,39 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
-def _without_superseded(rows: DataFrame, later: DataFrame, key: Sequence[str]) -> DataFrame:
-    upserts = later.where(F.col("commit").endswith("upsert"))
-    newest = upserts.groupBy(*[F.col(name).alias(f"_{name}") for name in key]).agg(F.max("commit").alias("_newest"))
-    # A few keys can stand for very many rows, as days do, which the optimizer can't tell from file sizes.
-    if newest.count() <= _MOST_KEYS_BROADCAST:
-        newest = F.broadcast(newest)
-    same_key = [F.col(name) == F.col(f"_{name}") for name in key]
-    return rows.join(newest, [*same_key, F.col("commit") < F.col("_newest")], "left_anti")
+def _hidden_folder(spark: SparkSession, path: str) -> Folder:
+    parent, slash, name = str(path).rstrip("/").rpartition("/")
+    return Folder(spark, f"{parent}{slash}_{name}")
+
+
+def _note_in(folder: Folder) -> Note:
+    return Note(**json.loads(folder.read_text(_NOTE))) if folder.exists(_NOTE) else Note()
+
+
+def _scan(spark: SparkSession, folder: Folder, paths: Sequence[str], note: Note) -> DataFrame:
+    schema = StructType.fromJson(note.schema)
+    files = [folder.child(path).path for path in paths if path or _visible(folder)]
+    # Without any partition, Spark would look for their columns in the files, which text files can't have.
+    file_format = note.file_format if files else "parquet"
+    return spark.read.load(files, file_format, schema, basePath=folder.path).select(*schema.names)
+
+
+def _new_paths(draft: Folder, table: Folder) -> list[str]:
+    """The files of a draft. A partition that the table lacks is named as a whole, to be moved in one step."""
+    paths = []
+    for name in _visible(draft):
+        inside = _new_paths(draft.child(name), table.child(name)) if table.exists(name) else [""]
+        paths += [f"{name}/{path}".rstrip("/") for path in inside]
+    return paths
+
+
+def _visible(folder: Folder) -> list[str]:
+    return list(filter(_is_data, folder.names()))
 
 
-def _visible(rows: DataFrame) -> DataFrame:
-    return rows.where("_removed IS NULL").drop("_removed", "commit")
+def _is_data(name: str) -> bool:
+    return not name.startswith(("_", "."))
 
 
-def _next_commit(live: list[str], kind: str) -> str:
-    number = int(live[-1].removeprefix("commit=").partition("-")[0]) + 1 if live else 0
-    return f"commit={number:010d}-{kind}"
+def _day_of(partition: str) -> int:
+    return int(partition.removeprefix(f"{DAY_COLUMN}="))

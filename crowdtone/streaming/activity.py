@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdtone.functions.clock import HOUR, elapsed, period_start, shifted
+from crowdtone.functions.clock import DAY, HOUR, elapsed, period_number, period_start, shifted
 from crowdtone.functions.text import hashtags, text_digest
 from crowdtone.operators.authors import SESSION_COLUMNS, SESSION_GAP, merge_sessions, single_post_sessions
 from crowdtone.operators.conversations import PROMPT_REPLY, reply_reactions
@@ -16,10 +16,10 @@ from crowdtone.operators.posts import has_tag_sign
 from crowdtone.operators.repeats import QUIET_PERIOD, suppress_repeats
 from crowdtone.operators.scoring import rate_posts
 from crowdtone.operators.staging import lookup
+from crowdtone.sources.change_log import ChangeLog
 from crowdtone.sources.inputs import Data
-from crowdtone.sources.table import Table
-from crowdtone.streaming.job import SMALL_TABLE_COMMITS, UNTIL_DONE, Pace, accumulate
-from crowdtone.streaming.live_view import LiveView
+from crowdtone.streaming.job import UNTIL_DONE, Pace
+from crowdtone.streaming.live_view import Changes, LiveView, accumulate
 
 
 class RepeatSuppressor(LiveView):
@@ -29,8 +29,8 @@ class RepeatSuppressor(LiveView):
     ledger_clock = "received_at"
 
     @cached_property
-    def reported(self) -> Table:
-        return self.table("reported_posts", key=["post_id"], clock="received_at")
+    def reported(self) -> ChangeLog:
+        return self.change_log("reported_posts", key=["post_id"], clock="received_at")
 
     def arrival_fact(self) -> Column:
         return F.col("received_at")
@@ -39,55 +39,69 @@ class RepeatSuppressor(LiveView):
         rated = rate_posts(posts.withColumn("digest", text_digest("text")), self.corpus.vocabulary)
         return rated.select("digest", "received_at", "post_id", "ratings")
 
-    def rebuild(self, posts: DataFrame, epoch: int) -> None:
-        self.reported.replace(suppress_repeats(posts), epoch)
+    def build(self, posts: DataFrame, epoch: int) -> None:
+        self.reported.record(suppress_repeats(posts), epoch)
 
-    def fold(self, posts: DataFrame, earliest: int, epoch: int) -> None:
-        """Walk each arriving text again, from the report that was in force when the new posts began."""
-        since, beginning = earliest - QUIET_PERIOD, F.timestamp_micros(F.lit(earliest))
-        texts = posts.select("digest").distinct()
-        standing = self.reported.read(since).join(texts, "digest", "left_semi")
+    def fold(self, changes: Changes, epoch: int) -> None:
+        """Walk each changed text again, from the report that was in force when the changes began."""
+        days, beginning = changes.days_onward(QUIET_PERIOD), F.timestamp_micros(F.lit(changes.earliest))
+        texts = changes.both.select("digest").distinct()
+        in_force = self.reported.read(days).where(elapsed("received_at", beginning) <= QUIET_PERIOD)
+        standing = in_force.join(texts, "digest", "left_semi")
         starts = lookup(
             standing.select("digest", "received_at")
             .union(texts.withColumn("received_at", beginning))
             .groupBy("digest")
             .agg(F.min("received_at").alias("start"))
         )
-        replayed = self.ledger.read(since).join(starts, "digest").where("received_at >= start").drop("start")
-        self.reported.upsert(suppress_repeats(replayed), epoch, removed=standing)
+        replayed = self.ledger.read(days).join(starts, "digest").where("received_at >= start").drop("start")
+        self.reported.record(suppress_repeats(replayed), epoch, withdrawn=standing)
 
     def result(self) -> DataFrame:
         return self.reported.read().select("post_id", "received_at", "ratings", "n_suppressed")
 
 
 class AuthorSessions(LiveView):
-    """Keeps ``sessions``. Only the stored sessions that a new post can reach are merged again."""
+    """Keeps ``sessions``. Only the stored sessions that a new post can reach are merged again.
+
+    A session that loses a post may fall apart, so it is put together anew from its remaining posts.
+    """
 
     post_columns = ("ts", "user_id")
 
     @cached_property
-    def sessions(self) -> Table:
-        return self.table("sessions", key=["user_id", "session_start"], clock="session_end")
+    def sessions(self) -> ChangeLog:
+        return self.change_log("sessions", key=["user_id", "session_start"], clock="session_end")
 
     def describe(self, posts: DataFrame) -> DataFrame:
         return rate_posts(posts, self.corpus.vocabulary).select("post_id", "user_id", "ts", "ratings")
 
-    def rebuild(self, posts: DataFrame, epoch: int) -> None:
-        self.sessions.replace(merge_sessions(single_post_sessions(posts)), epoch)
+    def build(self, posts: DataFrame, epoch: int) -> None:
+        self.sessions.record(merge_sessions(single_post_sessions(posts)), epoch)
 
-    def fold(self, posts: DataFrame, earliest: int, epoch: int) -> None:
-        authors = posts.groupBy("user_id").agg(F.min("ts").alias("first_new"))
+    def fold(self, changes: Changes, epoch: int) -> None:
+        authors = changes.both.groupBy("user_id").agg(F.min("ts").alias("first_change"))
         reachable = (
-            self.sessions.read(earliest - SESSION_GAP)
+            self.sessions.read(changes.days_onward(SESSION_GAP))
             .join(authors, "user_id")
-            .where(elapsed("session_end", "first_new") <= SESSION_GAP)
-            .drop("first_new")
+            .where(elapsed("session_end", "first_change") <= SESSION_GAP)
+            .drop("first_change")
         )
-        self.sessions.upsert(merge_sessions(single_post_sessions(posts).unionByName(reachable)), epoch, reachable)
+        whole, posts = reachable, changes.added
+        if changes.days_with_withdrawals:
+            broken = _overlaps(reachable, changes.withdrawn)
+            whole = reachable.join(broken, self.sessions.key, "left_anti")
+            posts = posts.unionByName(self._posts_of(broken)).distinct()
+        self.sessions.record(merge_sessions(single_post_sessions(posts).unionByName(whole)), epoch, reachable)
 
     def result(self) -> DataFrame:
         return self.sessions.read().select(*SESSION_COLUMNS)
 
+    def _posts_of(self, sessions: DataFrame) -> DataFrame:
+        span = [period_number(F.min("session_start"), DAY), period_number(F.max("session_end"), DAY)]
+        first_day, last_day = sessions.agg(*span).first()
+        return _overlaps(self.ledger.read(range(first_day, last_day + 1)), sessions)
+
 
 class ReplyReactions(LiveView):
     """Appends a pair to ``reactions`` in the micro-batch that brings the second of its two posts."""
@@ -95,19 +109,24 @@ class ReplyReactions(LiveView):
     post_columns = ("ts", "reply_to_id")
 
     @cached_property
-    def reactions(self) -> Table:
-        return self.table("reactions")
+    def reactions(self) -> ChangeLog:
+        return self.change_log("reactions", key=["reply_id"])
 
     def describe(self, posts: DataFrame) -> DataFrame:
         return rate_posts(posts, self.corpus.vocabulary).select("post_id", "reply_to_id", "ts", "ratings")
 
-    def rebuild(self, posts: DataFrame, epoch: int) -> None:
-        self.reactions.replace(reply_reactions(posts, posts), epoch)
+    def build(self, posts: DataFrame, epoch: int) -> None:
+        self.reactions.record(reply_reactions(posts, posts), epoch)
+
+    def fold(self, changes: Changes, epoch: int) -> None:
+        near = self.ledger.read(changes.days(before=PROMPT_REPLY, after=PROMPT_REPLY))
+        unchanged = near.join(changes.added, "post_id", "left_anti")
 
-    def fold(self, posts: DataFrame, earliest: int, epoch: int) -> None:
-        recent = self.ledger.read(earliest - PROMPT_REPLY)
-        waiting = recent.join(posts, "post_id", "left_anti")
-        self.reactions.append(reply_reactions(posts, recent).union(reply_reactions(waiting, posts)), epoch)
+        def pairs_with(posts: DataFrame) -> DataFrame:
+            return reply_reactions(posts, unchanged.unionByName(posts)).union(reply_reactions(unchanged, posts))
+
+        outdated = pairs_with(changes.withdrawn) if changes.days_with_withdrawals else None
+        self.reactions.record(pairs_with(changes.added), epoch, outdated)
 
     def result(self) -> DataFrame:
         return self.reactions.read()
@@ -117,27 +136,27 @@ class TrendingHashtags(LiveView):
     """Keeps ``tag_counts`` and the ``ranking``. New posts change their own hour's ranking and the next one's."""
 
     @cached_property
-    def counts(self) -> Table:
-        return self.table("tag_counts", key=["hour_start", "tag"], clock="hour_start")
+    def counts(self) -> ChangeLog:
+        return self.change_log("tag_counts", key=["hour_start", "tag"], clock="hour_start")
 
     @cached_property
-    def ranking(self) -> Table:
-        return self.table("ranking", key=["hour_start"], compact_every=SMALL_TABLE_COMMITS)
+    def ranking(self) -> ChangeLog:
+        return self.change_log("ranking", key=["hour_start"], clock="hour_start")
 
     def describe(self, posts: DataFrame) -> DataFrame:
         tagged = posts.where(has_tag_sign("#")).withColumn("tags", hashtags("text"))
         return rate_posts(tagged, self.corpus.vocabulary).select("post_id", "ts", "tags", "ratings")
 
-    def rebuild(self, posts: DataFrame, epoch: int) -> None:
-        self.counts.replace(hourly_tag_counts(posts), epoch)
-        self.ranking.replace(trending_tags(self.counts.read()), epoch)
+    def build(self, posts: DataFrame, epoch: int) -> None:
+        self.counts.record(hourly_tag_counts(posts), epoch)
+        self.ranking.record(trending_tags(self.counts.read()), epoch)
 
-    def fold(self, posts: DataFrame, earliest: int, epoch: int) -> None:
-        accumulate(self.counts, hourly_tag_counts(posts), earliest - HOUR, epoch)
+    def fold(self, changes: Changes, epoch: int) -> None:
+        accumulate(self.counts, hourly_tag_counts, changes, epoch, changes.days())
         hour = period_start("ts", HOUR)
-        hours = posts.select(F.explode(F.array(hour, shifted(hour, HOUR))).alias("hour_start")).distinct()
-        ranked = trending_tags(self.counts.read(earliest - 2 * HOUR)).join(hours, "hour_start", "left_semi")
-        self.ranking.upsert(ranked, epoch, removed=hours)
+        hours = changes.both.select(F.explode(F.array(hour, shifted(hour, HOUR))).alias("hour_start")).distinct()
+        counts = self.counts.read(changes.days(before=HOUR, after=HOUR))
+        self.ranking.record(trending_tags(counts).join(hours, "hour_start", "left_semi"), epoch, withdrawn=hours)
 
     def result(self) -> DataFrame:
         return self.ranking.read()
@@ -169,3 +188,9 @@ def stream_trending_hashtags(
 ) -> DataFrame:
     """Keep each hour's five fastest-growing hashtags, with the mean rating of their posts."""
     return TrendingHashtags(spark, data, output).run(pace)
+
+
+def _overlaps(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The sessions that hold one of the other posts, or the posts that lie in one of the other sessions."""
+    together = F.expr("user_id = author AND ts BETWEEN session_start AND session_end")
+    return rows.join(others.withColumnRenamed("user_id", "author"), together, "left_semi")

@@ -13,13 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crowdtone.plans.corpus import Corpus
 from crowdtone.session import output_folder
+from crowdtone.sources.change_log import ChangeLog
 from crowdtone.sources.files import Folder
 from crowdtone.sources.inputs import Data
 from crowdtone.sources.table import Table
 
-# How many commits a table of aggregates collects before they are folded into one.
-SMALL_TABLE_COMMITS = 32
-
+# An entry per post outgrows a heap, so state is kept on disk unless the session names a store of its own.
 _ROCKSDB_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -80,20 +79,27 @@ class StreamJob(ABC):
         """One of the job's tables in ``output``."""
         return Table(self.spark, f"{self.output}/{name}", **options)
 
+    def change_log(self, name: str, **options) -> ChangeLog:
+        """One of the job's tables in ``output`` whose keys change often."""
+        return ChangeLog(self.spark, f"{self.output}/{name}", **options)
+
     def start(self, pace: Pace = UNTIL_DONE) -> StreamingQuery:
         """Start or resume the stream, and return without waiting for it."""
         progress = Folder(self.spark, f"{self.output}/progress")
         self._check_progress(progress)
         trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-        writer = (
+        # The settings stay in place. Taking them back would race with other streams that are starting.
+        for name, value in _ROCKSDB_SETTINGS.items():
+            if self.spark.conf.get(name, None) is None:
+                self.spark.conf.set(name, value)
+        return (
             self.transform(self.corpus.stream(self.source, pace.max_files_per_trigger))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", progress.path)
             .trigger(**trigger)
-            .foreachBatch(self.process)
+            .foreachBatch(lambda batch, epoch: self.process(self._in_own_session(batch), epoch))
+            .start()
         )
-        with _state_on_disk(self.spark):
-            return writer.start()
 
     def run(self, pace: Pace = UNTIL_DONE) -> DataFrame:
         """Run the stream to its end and return ``result``."""
@@ -104,6 +110,11 @@ class StreamJob(ABC):
             query.stop()
         return self.result()
 
+    def _in_own_session(self, batch: DataFrame) -> DataFrame:
+        """A stream's session may lack adaptive execution, which sizes files and splits hot keys."""
+        columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in batch.schema]
+        return self.spark.range(0).select(*columns).limit(0).union(batch)
+
     def _check_progress(self, progress: Folder) -> None:
         def newest(log: str) -> int:
             return max((int(name) for name in progress.names(log) if name.isdigit()), default=-1)
@@ -118,13 +129,6 @@ class StreamJob(ABC):
             raise ProgressMismatch(f"{self.journal.folder.path} lacks rows that {progress.path} counts as written.")
 
 
-def accumulate(table: Table, counts: DataFrame, since: int, epoch: int) -> None:
-    """Add ``counts`` to the rows of ``table`` that have the same key, none of which lies before ``since``."""
-    stored = table.read(since).join(counts, table.key, "left_semi")
-    sums = [F.sum(name).alias(name) for name in counts.columns if name not in table.key]
-    table.upsert(counts.unionByName(stored).groupBy(*table.key).agg(*sums), epoch)
-
-
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
     """Keep a micro-batch at hand while it feeds several writes."""
@@ -138,16 +142,3 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
 def drain(batch: DataFrame) -> None:
     """Evaluate a micro-batch whose rows aren't needed, because Spark saves its state only then."""
     batch.write.save(format="noop", mode="append")
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start queries with RocksDB state unless the session names a store: an entry per post outgrows a heap."""
-    unset = [name for name in _ROCKSDB_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _ROCKSDB_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

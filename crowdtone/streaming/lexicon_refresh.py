@@ -23,7 +23,7 @@ class DailyLexiconRater(PostLedger):
 
     post_columns = ()
     ledger_name = "ratings"
-    ledger_clock = None
+    ledger_clock = "received_at"
 
     def __init__(self, spark: SparkSession, data: Data, output: str | None = None):
         super().__init__(spark, data, output)
@@ -39,11 +39,12 @@ class DailyLexiconRater(PostLedger):
         return (
             rate_posts(posts, self._vocabulary, as_of=eve_of_arrival)
             .withColumn("lexicon_day", self.arrival_fact())
-            .select("post_id", "lexicon_day", self._edits_before_lexicon_day().alias("n_edits"), "ratings")
+            .withColumn("n_edits", self._edits_before_lexicon_day())
+            .select("post_id", "received_at", "lexicon_day", "n_edits", "ratings")
         )
 
     def result(self) -> DataFrame:
-        return self.ledger.read()
+        return self.ledger.read().drop("received_at")
 
     def _take_up_edits(self) -> None:
         edits = self.corpus.table("lexicon_edits")

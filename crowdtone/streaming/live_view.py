@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import sys
 from abc import abstractmethod
+from collections.abc import Callable, Container
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from crowdtone.functions.clock import DAY, period_number
 from crowdtone.operators.posts import blank_unrated_texts
+from crowdtone.sources.change_log import ChangeLog
 from crowdtone.sources.inputs import Data
-from crowdtone.sources.table import Table
 from crowdtone.streaming.job import StreamJob, cached, drain
 
+_MARKS = ("seen_before", "first_day", "last_day")
+
 
 class PostLedger(StreamJob):
     """Rates each new post once and records it in a ``ledger``.
@@ -20,21 +26,21 @@ class PostLedger(StreamJob):
     reading any table. There is no watermark, since it would drop posts that must count.
 
     Files needn't come in the order of their ``received_at``. If one brings an earlier delivery of a
-    recorded post, and the deliveries differ in a way that matters, the ledger is rewritten with
-    that one. This is slow but rare, and no other post is rated again.
+    recorded post, and the deliveries differ in a way that matters, that post alone is withdrawn and
+    recorded again.
     """
 
     output_mode = "update"
     post_columns: tuple[str, ...] = ("ts",)
     ledger_name = "ledger"
-    ledger_clock: str | None = "ts"
+    ledger_clock = "ts"
 
     def __init__(self, spark: SparkSession, data: Data, output: str | None = None):
         super().__init__(spark, data, output)
-        self.ledger = self.table(self.ledger_name, clock=self.ledger_clock)
+        self.ledger = self.change_log(self.ledger_name, key=["post_id"], clock=self.ledger_clock)
 
     @property
-    def journal(self) -> Table:
+    def journal(self) -> ChangeLog:
         return self.ledger
 
     @abstractmethod
@@ -42,18 +48,20 @@ class PostLedger(StreamJob):
         """The ledger's rows for accepted posts, which have an id, ``received_at``, text and ``post_columns``."""
 
     def arrival_fact(self) -> Column:
-        """All that ``describe`` takes from ``received_at``; by default nothing."""
+        """All that the result takes from ``received_at``; by default nothing."""
         return F.lit(0)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The deliveries, plus a marker row for each post that has to be recorded from one of them.
 
-        Only the markers pass through the state store, which keeps the texts out of it.
+        Only the markers pass through the state store, which keeps the texts out of it. They also
+        carry the days between which an earlier record of the post must lie.
         """
         deliveries = blank_unrated_texts(stream).select("post_id", "received_at", "text", *self.post_columns)
         # On a stream this is the time of the micro-batch, which stays the same if Spark repeats it.
         micro_batch = F.current_timestamp()
         version = F.xxhash64("text", *self.post_columns, self.arrival_fact())
+        day = period_number(self.ledger_clock, DAY)
         markers = (
             deliveries.withColumns({"taken_in": micro_batch, "version": version})
             .groupBy("post_id")
@@ -61,51 +69,92 @@ class PostLedger(StreamJob):
                 F.expr("min_by(taken_in, received_at) AS earliest_taken_in"),
                 F.expr("min(taken_in) <> max(taken_in) AS seen_before"),
                 F.expr("min(version) <> max(version) AS versions_differ"),
+                F.min(day).alias("first_day"),
+                F.max(day).alias("last_day"),
             )
             .where((F.col("earliest_taken_in") == micro_batch) & F.expr("NOT seen_before OR versions_differ"))
-            .select("post_id", "seen_before")
+            .select("post_id", *_MARKS)
         )
         return deliveries.unionByName(markers, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, epoch: int) -> None:
         if self.ledger.has_epoch(epoch):
             drain(batch)
-        else:
-            self._record(batch, epoch)
-
-    def _record(self, batch: DataFrame, epoch: int) -> None:
-        fields = [F.min_by(name, "received_at").alias(name) for name in ("received_at", "text", *self.post_columns)]
-        firsts = (
-            batch.groupBy("post_id")
-            .agg(*fields, F.max("seen_before").alias("seen_before"))
-            .where("seen_before IS NOT NULL")
-        )
-        rows = self.describe(firsts.where("text IS NOT NULL").drop("seen_before"))
-        if not self.ledger.exists():
-            self.ledger.replace(rows, epoch)
             return
-        with cached(firsts):
+        fields = [F.min_by(name, "received_at").alias(name) for name in ("received_at", "text", *self.post_columns)]
+        marks = [F.max(name).alias(name) for name in _MARKS]
+        with cached(batch.groupBy("post_id").agg(*fields, *marks).where("seen_before IS NOT NULL")) as firsts:
             revised = firsts.where("seen_before")
-            if revised.count():
-                self.ledger.replace(self.ledger.read().join(revised, "post_id", "left_anti").unionByName(rows), epoch)
-            else:
-                self.ledger.append(rows, epoch)
+            spans = revised.select("first_day", "last_day").distinct().collect()
+            days = {day for first, last in spans for day in range(first, last + 1)}
+            outdated = self.ledger.read(days).join(revised, "post_id", "left_semi") if days else None
+            self.ledger.record(self.describe(firsts.where("text IS NOT NULL").drop(*_MARKS)), epoch, outdated)
+
+
+class Changes:
+    """What the last micro-batch did to a ledger: the rows that it ``added``, and those it has ``withdrawn``."""
+
+    def __init__(self, ledger: ChangeLog):
+        self._rows, self._clock = ledger.last_written().drop("epoch"), ledger.clock
+        self.both = self._rows.drop("withdrawn")
+        self.added = self._rows.where("NOT withdrawn").drop("withdrawn")
+        self.withdrawn = self._rows.where("withdrawn").drop("withdrawn")
+
+    @property
+    def earliest(self) -> int:
+        return min(span.first for span in self._spans)
+
+    @property
+    def days_with_withdrawals(self) -> set[int]:
+        return {span.first // DAY for span in self._spans if span.withdrawn}
+
+    def days(self, before: int = 0, after: int = 0) -> set[int]:
+        """The days that the changed rows touch, if each reaches less than a day ``before`` and ``after`` itself."""
+        instants = [(span.first - before, span.first, span.last + after) for span in self._spans]
+        return {instant // DAY for span in instants for instant in span}
+
+    def days_onward(self, before: int) -> range:
+        """All days from ``before`` the earliest changed row on."""
+        return range((self.earliest - before) // DAY, sys.maxsize)
+
+    @cached_property
+    def _spans(self) -> list[Row]:
+        micros = F.unix_micros(self._clock)
+        summaries = [F.min(micros).alias("first"), F.max(micros).alias("last"), F.max("withdrawn").alias("withdrawn")]
+        return self._rows.groupBy(period_number(self._clock, DAY)).agg(*summaries).collect()
 
 
 class LiveView(PostLedger):
-    """A ledger with tables derived from it. New rows are folded in; a rewritten ledger rebuilds them."""
+    """A ledger with tables derived from it, into which each micro-batch's changes are folded."""
 
     @abstractmethod
-    def rebuild(self, posts: DataFrame, epoch: int) -> None:
-        """Replace the view's tables, given the whole ledger."""
+    def build(self, posts: DataFrame, epoch: int) -> None:
+        """Create the view's tables from the ledger's first rows."""
 
     @abstractmethod
-    def fold(self, posts: DataFrame, earliest: int, epoch: int) -> None:
-        """Update the view's tables with new ledger rows, whose clock values begin at ``earliest``."""
+    def fold(self, changes: Changes, epoch: int) -> None:
+        """Update the keys of the view's tables that ``changes`` touch, reading only the days in their reach."""
 
     def process(self, batch: DataFrame, epoch: int) -> None:
         super().process(batch, epoch)
-        if self.ledger.was_just_replaced():
-            self.rebuild(self.ledger.read(), epoch)
-        elif (earliest := self.ledger.note().low) is not None:
-            self.fold(self.ledger.last_written(), earliest, epoch)
+        changes = Changes(self.ledger)
+        if epoch == 0:
+            self.build(changes.added, epoch)
+        elif changes.days():
+            self.fold(changes, epoch)
+
+
+def accumulate(
+    table: ChangeLog,
+    count: Callable[[DataFrame], DataFrame],
+    changes: Changes,
+    epoch: int,
+    days: Container[int] | None = None,
+) -> None:
+    """Keep ``table`` equal to ``count`` of the whole ledger. All its columns but the key must be sums."""
+    gained = count(changes.added)
+    sums = [name for name in gained.columns if name not in table.key]
+    difference = gained.unionByName(count(changes.withdrawn).withColumns({name: -F.col(name) for name in sums}))
+    stored = table.read(days).join(difference, table.key, "left_semi")
+    totals = difference.unionByName(stored).groupBy(*table.key).agg(*[F.sum(name).alias(name) for name in sums])
+    table.record(totals.where(" OR ".join(f"{name} <> 0" for name in sums)), epoch, withdrawn=stored)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crowdtone.functions.clock import DAY, period_number
 from crowdtone.functions.sentiment import class_counts, rating_of
 from crowdtone.operators import feed, results
 from crowdtone.operators.distributions import class_shares
@@ -14,14 +15,14 @@ from crowdtone.operators.posts import LANGUAGE, TRACKED_PHRASES
 from crowdtone.sources.inputs import Data
 from crowdtone.sources.stored import result_log
 from crowdtone.sources.table import Table
-from crowdtone.streaming.job import SMALL_TABLE_COMMITS, UNTIL_DONE, Pace, StreamJob, cached
+from crowdtone.streaming.job import UNTIL_DONE, Pace, StreamJob, cached
 
 
 class ResultStream(StreamJob):
     """Writes ``result_log``, and each arrival batch's post count to ``batch_counts``.
 
     A micro-batch can end in the middle of an arrival batch. So new results are checked against the
-    tail of the log, from their earliest batch on. That is exact and needs no state or watermark.
+    ``logged_keys`` of their own days. That is exact, needs no state or watermark, and never reads the log.
     """
 
     def __init__(
@@ -37,7 +38,8 @@ class ResultStream(StreamJob):
         self.language = language
         self.vocabulary = self.corpus.vocabulary
         self.log = result_log(spark, f"{self.output}/result_log")
-        self.counts = self.table("batch_counts", compact_every=SMALL_TABLE_COMMITS)
+        self.counts = self.table("batch_counts")
+        self.keys = self.table("logged_keys", clock=self.log.clock)
 
     @property
     def journal(self) -> Table:
@@ -49,6 +51,7 @@ class ResultStream(StreamJob):
     def process(self, batch: DataFrame, epoch: int) -> None:
         with cached(results.dedup_per_batch(batch)) as distinct:
             self.log.append(results.rate_results(self._unlogged(distinct), self.vocabulary), epoch)
+            self.keys.append(distinct.select(*results.RESULT_KEY), epoch)
             self.counts.append(distinct.groupBy("batch_id").agg(F.sum("n_posts").alias("n_posts")), epoch)
 
     def result(self) -> DataFrame:
@@ -65,13 +68,11 @@ class ResultStream(StreamJob):
         return tracked.select("batch_id", "text", "lat", "lon")
 
     def _unlogged(self, distinct: DataFrame) -> DataFrame:
-        newest_logged = self.log.note().high
-        if newest_logged is None:
+        if not self.keys.exists():
             return distinct
-        earliest = distinct.agg(F.min("batch_id")).first()[0]
-        if earliest is None or earliest > newest_logged:
-            return distinct
-        return results.without_logged(distinct, self.log.read(since=earliest))
+        first_batches = dict(distinct.groupBy(period_number(self.keys.clock, DAY)).min("batch_id").collect())
+        logged = self.keys.read(first_batches).where(F.col("batch_id") >= min(first_batches.values(), default=0))
+        return distinct.join(logged, results.RESULT_KEY, "left_anti")
 
 
 class FeedReportStream(ResultStream):

@@ -24,7 +24,7 @@ class DeliveryRouter(StreamJob):
 
     def __init__(self, spark: SparkSession, data: Data, output: str | None = None):
         super().__init__(spark, data, output)
-        self.routes = {route: self.table(f"{route}_posts", key=["post_id"]) for route in ROUTES}
+        self.routes = {route: self.change_log(f"{route}_posts", key=["post_id"]) for route in ROUTES}
 
     @property
     def journal(self) -> Table:
@@ -42,10 +42,10 @@ class DeliveryRouter(StreamJob):
         with cached(batch):
             if self.journal.has_epoch(epoch):
                 drain(batch)
+            # A redelivered post may be on record in either table, since an earlier delivery changes its route.
+            redelivered = batch.where("n_deliveries > 1").select("post_id") if epoch else None
             for route, table in self.routes.items():
-                # A post changes its route if an earlier delivery turns up in a later file.
-                elsewhere = batch.where((F.col("route") != route) & (F.col("n_deliveries") > 1))
-                table.upsert(batch.where(F.col("route") == route), epoch, elsewhere if table.exists() else None)
+                table.record(batch.where(F.col("route") == route), epoch, withdrawn=redelivered)
 
     def result(self) -> DataFrame:
         return union_all(table.read() for table in self.routes.values())

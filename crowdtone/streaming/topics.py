@@ -7,15 +7,16 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdtone.functions.clock import is_late
+from crowdtone.functions.clock import is_late, utc_day
 from crowdtone.functions.sentiment import SENTIMENTS, class_balance, class_counts, class_total, summed_class_counts
-from crowdtone.operators.alerts import ALERT_WINDOW, alert_window_counts, negative_alerts, sliding_counts
+from crowdtone.operators.alerts import SLIDING_LENGTH, alert_window_counts, negative_alerts, sliding_counts
 from crowdtone.operators.scoring import rate_posts
 from crowdtone.operators.topics import track_keywords
+from crowdtone.sources.change_log import ChangeLog
 from crowdtone.sources.inputs import Data
 from crowdtone.sources.table import Table
-from crowdtone.streaming.job import SMALL_TABLE_COMMITS, UNTIL_DONE, Pace, accumulate
-from crowdtone.streaming.live_view import LiveView
+from crowdtone.streaming.job import UNTIL_DONE, Pace
+from crowdtone.streaming.live_view import Changes, LiveView, accumulate
 
 
 class TopicView(LiveView):
@@ -34,25 +35,38 @@ class TopicView(LiveView):
 
 
 class TopicTotals(TopicView):
-    """Keeps ``topic_totals``, with a row for every tracked topic."""
+    """Keeps ``topic_totals``, with a row for every tracked topic, as the sum of ``topic_days``."""
+
+    @cached_property
+    def days(self) -> ChangeLog:
+        return self.change_log("topic_days", key=["topic", "day"])
 
     @cached_property
     def totals(self) -> Table:
         return self.table("topic_totals")
 
-    def rebuild(self, posts: DataFrame, epoch: int) -> None:
-        self._add(self.corpus.table("topics").select("topic"), posts, epoch)
-
-    def fold(self, posts: DataFrame, earliest: int, epoch: int) -> None:
-        self._add(self.totals.read(), posts, epoch)
+    def build(self, posts: DataFrame, epoch: int) -> None:
+        self.days.record(_topic_days(posts), epoch)
+        self._add_up(epoch)
+
+    def fold(self, changes: Changes, epoch: int) -> None:
+        """A withdrawn post may have been its topic's last, which no sum can undo. So its day is counted again."""
+        key = self.days.key
+        gained, lost = _topic_days(changes.added), _topic_days(changes.withdrawn)
+        stored = self.days.read().join(_topic_days(changes.both), key, "left_semi")
+        current = _summed(gained.unionByName(stored), *key)
+        if changes.days_with_withdrawals:
+            recounted = _topic_days(self.ledger.read(changes.days_with_withdrawals)).join(lost, key, "left_semi")
+            current = current.join(lost, key, "left_anti").unionByName(recounted)
+        self.days.record(current, epoch, withdrawn=stored)
+        self._add_up(epoch)
 
     def result(self) -> DataFrame:
         return self.totals.read()
 
-    def _add(self, totals: DataFrame, posts: DataFrame, epoch: int) -> None:
-        added = posts.groupBy("topic").agg(*class_counts(), F.max("ts").alias("last_ts"))
-        both = added.unionByName(totals, allowMissingColumns=True).fillna(0, list(SENTIMENTS))
-        self.totals.replace(both.groupBy("topic").agg(*summed_class_counts(), F.max("last_ts").alias("last_ts")), epoch)
+    def _add_up(self, epoch: int) -> None:
+        days = self.days.read().unionByName(self.corpus.table("topics").select("topic"), allowMissingColumns=True)
+        self.totals.replace(_summed(days.fillna(0, list(SENTIMENTS)), "topic"), epoch)
 
 
 class SlidingSentiment(TopicView):
@@ -61,15 +75,14 @@ class SlidingSentiment(TopicView):
     counts_late_posts = False
 
     @cached_property
-    def windows(self) -> Table:
-        key = ["topic", "window_start", "window_end"]
-        return self.table("sliding_windows", key=key, clock="window_end", compact_every=SMALL_TABLE_COMMITS)
+    def windows(self) -> ChangeLog:
+        return self.change_log("sliding_windows", key=["topic", "window_start", "window_end"], clock="window_start")
 
-    def rebuild(self, posts: DataFrame, epoch: int) -> None:
-        self.windows.replace(sliding_counts(posts), epoch)
+    def build(self, posts: DataFrame, epoch: int) -> None:
+        self.windows.record(sliding_counts(posts), epoch)
 
-    def fold(self, posts: DataFrame, earliest: int, epoch: int) -> None:
-        accumulate(self.windows, sliding_counts(posts), earliest, epoch)
+    def fold(self, changes: Changes, epoch: int) -> None:
+        accumulate(self.windows, sliding_counts, changes, epoch, changes.days(before=SLIDING_LENGTH))
 
     def result(self) -> DataFrame:
         return self.windows.read().withColumn("mean_rating", class_balance() / class_total())
@@ -81,20 +94,19 @@ class NegativeAlerts(TopicView):
     counts_late_posts = False
 
     @cached_property
-    def windows(self) -> Table:
-        key = ["topic", "window_start"]
-        return self.table("alert_windows", key=key, clock="window_start", compact_every=SMALL_TABLE_COMMITS)
+    def windows(self) -> ChangeLog:
+        return self.change_log("alert_windows", key=["topic", "window_start"])
 
     @cached_property
     def alerts(self) -> Table:
         return self.table("alerts")
 
-    def rebuild(self, posts: DataFrame, epoch: int) -> None:
-        self.windows.replace(alert_window_counts(posts), epoch)
+    def build(self, posts: DataFrame, epoch: int) -> None:
+        self.windows.record(alert_window_counts(posts), epoch)
         self.alerts.replace(negative_alerts(self.windows.read()), epoch)
 
-    def fold(self, posts: DataFrame, earliest: int, epoch: int) -> None:
-        accumulate(self.windows, alert_window_counts(posts), earliest - ALERT_WINDOW, epoch)
+    def fold(self, changes: Changes, epoch: int) -> None:
+        accumulate(self.windows, alert_window_counts, changes, epoch)
         self.alerts.replace(negative_alerts(self.windows.read()), epoch)
 
     def result(self) -> DataFrame:
@@ -120,3 +132,11 @@ def stream_negative_alerts(
 ) -> DataFrame:
     """Keep one alert for each unbroken period in which a topic's posts are mostly negative."""
     return NegativeAlerts(spark, data, output).run(pace)
+
+
+def _topic_days(posts: DataFrame) -> DataFrame:
+    return posts.groupBy("topic", utc_day("ts").alias("day")).agg(*class_counts(), F.max("ts").alias("last_ts"))
+
+
+def _summed(counts: DataFrame, *key: str) -> DataFrame:
+    return counts.groupBy(*key).agg(*summed_class_counts(), F.max("last_ts").alias("last_ts"))

@@ -42,6 +42,17 @@ def test_stored_ratings_are_put_on_topics_without_a_shuffle(spark, awkward_data,
     assert shuffles(final_plan(corpus.rated_by_topic)) == 0
 
 
+def test_unlabelled_posts_are_dropped_before_texts_are_shuffled(spark, awkward_data):
+    plan = final_plan(Corpus(spark, awkward_data).accepted_with_labels)
+    assert shuffles(plan) == 1 and plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")
+
+
+def test_posts_outside_all_phases_are_dropped_before_they_are_scored(spark, awkward_data):
+    corpus = Corpus(spark, awkward_data)
+    plan = final_plan(corpus.rated_within(corpus.table("phases")))
+    assert shuffles(plan) == 1 and plan.index("posexplode(pieces") < plan.index("LeftSemi")
+
+
 @pytest.mark.parametrize("limit, is_broadcast", [("1000000", True), ("1000", False)])
 def test_a_lookup_is_broadcast_only_within_its_measured_limit(spark, limit, is_broadcast):
     with settings(spark, {BROADCAST_LIMIT_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": "-1"}):

@@ -11,6 +11,7 @@ from crowdtone.plans.corpus import Corpus
 from crowdtone.sources.inputs import Locations
 from crowdtone.sources.table import Table
 from tests import awkward
+from tests.awkward import DAY
 from tests.support import add_file, assert_same, defined, frame, post, rows, write_inputs
 
 
@@ -30,6 +31,11 @@ def test_jobs_can_build_on_stored_ratings(spark, awkward_data, stored_ratings, j
     assert_same(JOBS[job](spark, data), defined(awkward_data, job))
 
 
+def test_a_rerun_leaves_each_post_once_for_a_plain_reader(spark, awkward_data, stored_ratings):
+    expected = rows(defined(awkward_data, "rate_posts"), "post_id", "ratings")
+    assert rows(spark.read.parquet(stored_ratings), "post_id", "ratings") == expected
+
+
 def test_edits_can_be_merged_in_parts_in_any_order_and_again(spark, awkward_data, tmp_path):
     edits = sorted(awkward.TABLES["lexicon_edits"], key=lambda edit: edit["edited_at"])
     for attempt, part in enumerate([edits[35:], edits[:35], edits[:35]]):
@@ -47,16 +53,16 @@ def test_rerating_ends_where_a_full_rating_with_the_edited_lexicons_does(spark,
     lexicons.merge_lexicon_edits(spark, awkward_data, tmp_path)
     afresh = Corpus(spark, Locations(awkward_data, paths={"lexicons": f"{tmp_path}/lexicons"})).rated
     columns = ("post_id", "text", *SCORE_COLUMNS, "ratings", "sentiment")
-    assert rows(Table(spark, tmp_path / "rated_posts").read(), *columns) == rows(afresh, *columns)
+    assert rows(spark.read.parquet(f"{tmp_path}/rated_posts"), *columns) == rows(afresh, *columns)
 
 
 def test_an_induced_list_serves_as_the_hashtag_list(spark, tmp_path):
-    posts = [post(n, "yay #joy" if n % 2 else "boo #anger") for n in range(10)]
+    posts = [post(n, "yay hip\thip #joy" if n % 2 else "boo #anger") for n in range(10)]
     data = write_inputs(tmp_path / "in", posts=posts)
     lexicons.induce_hashtag_lexicon(spark, data, tmp_path)
     induced = Locations(data, paths={"hashtag_lines": f"{tmp_path}/induced_hashtag_lines"})
     built = lexicons.build_lexicons(spark, induced).where("lexicon = 'hashtag'")
-    assert rows(built, "term", "sentiment") == [("boo", "negative"), ("yay", "positive")]
+    assert rows(built, "term", "sentiment") == [("boo", "negative"), ("hip\thip", "positive"), ("yay", "positive")]
 
 
 def test_exports_keep_earlier_batches_and_replace_repeated_ones(spark, tmp_path):
@@ -64,8 +70,14 @@ def test_exports_keep_earlier_batches_and_replace_repeated_ones(spark, tmp_path)
     second = write_inputs(tmp_path / "second", posts=[post(3, "glad", 15), post(4, "ref", 20)])
     for data in (first, second, second):
         logged = result_log.export_results_json(spark, data, tmp_path, phrases=[])
+        result_log.append_results(spark, data, tmp_path / "typed", phrases=[])
     assert [json.loads(value)["Tweet"] for _, value in rows(logged)] == ["kept\nline", "glad", "ref"]
-    assert Table(spark, tmp_path / "result_log").last_written().isEmpty()
+    assert Table(spark, tmp_path / "results_json").last_written().isEmpty()
+    assert rows(spark.read.text(f"{tmp_path}/results_json"), "batch_id", "value") == rows(logged)
+    assert rows(logged)[1][1] == '{"Tweet":"glad","ratings":1.0,"place":"NONE"}'
+    for log in ("results_json", "typed/result_log"):
+        assert rows(spark.read.json(f"{tmp_path}/{log}"), "Tweet") == [("glad",), ("kept\nline",), ("ref",)]
+    assert rows(result_log.sentiment_distribution(spark, first, tmp_path), "n_posts") == [(1,)] * 3
 
 
 def test_the_archive_follows_the_log_however_often_it_is_built(spark, awkward_data, tmp_path):
@@ -76,9 +88,9 @@ def test_the_archive_follows_the_log_however_often_it_is_built(spark, awkward_da
     assert Table(spark, tmp_path / "result_archive").last_written().isEmpty()
     assert_same(days.drop("n_files"), defined(awkward_data, "archived_days"))
     assert set(rows(days, "n_files")) == {(1,)}
-    archived = Table(spark, tmp_path / "result_archive").read()
+    archived = spark.read.parquet(f"{tmp_path}/result_archive")
     assert_same(archived.drop("day"), defined(awkward_data, "stream_sentiment"))
-    assert all("/day=" in path for path in archived.inputFiles())
+    assert all("/result_archive/day=" in path for path in archived.inputFiles())
 
 
 def test_an_archive_with_one_changed_record_is_refused(spark):
@@ -91,7 +103,7 @@ def test_daily_totals_survive_interrupted_and_repeated_loads(spark, awkward_data
     arrivals = sorted(awkward.TABLES["posts"], key=lambda row: row["received_at"])
     data = Locations(awkward_data, paths={"posts": f"{tmp_path}/posts.parquet"})
 
-    def fail(*_):
+    def fail(*_, **__):
         raise OSError("lost the file system")
 
     add_file(tmp_path, "posts", arrivals[:300])
@@ -109,3 +121,11 @@ def test_daily_totals_take_up_a_post_that_arrived_with_the_last_one_loaded(spark
     daily_totals.refresh_daily_totals(spark, data, tmp_path / "out")
     add_file(tmp_path, "posts", [post(2, "ref")])
     assert rows(daily_totals.refresh_daily_totals(spark, data, tmp_path / "out"), "positive", "negative") == [(1, 1)]
+
+
+def test_daily_totals_take_up_a_file_that_lands_after_later_arrivals_were_loaded(spark, tmp_path):
+    data = write_inputs(tmp_path, posts=[post(1, "glad", 0, 100), post(2, "glad", -DAY, 100)])
+    daily_totals.refresh_daily_totals(spark, data, tmp_path / "out", loads=1)
+    add_file(tmp_path, "posts", [post(3, "glad", 0, 99), post(2, "ref", 0, 50), post(1, "ref", 0, 101)])
+    totals = daily_totals.refresh_daily_totals(spark, data, tmp_path / "out", loads=1)
+    assert rows(totals, "positive", "negative", "n_arrived_later") == [(2, 1, 0)]

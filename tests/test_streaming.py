@@ -2,24 +2,29 @@
 
 import os
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from crowdtone.catalog import JOBS
+from crowdtone.sources import table
+from crowdtone.sources.change_log import standing_rows
 from crowdtone.sources.files import Folder
 from crowdtone.sources.inputs import Locations
-from crowdtone.sources.table import Table
+from crowdtone.sources.table import read_table
+from crowdtone.streaming.activity import AuthorSessions
 from crowdtone.streaming.job import Pace, ProgressMismatch
 from crowdtone.streaming.lexicon_refresh import DailyLexiconRater
 from crowdtone.streaming.results import ResultStream, stream_feed_to_report, stream_sentiment
-from crowdtone.streaming.routing import stream_route_deliveries
+from crowdtone.streaming.routing import DeliveryRouter, stream_route_deliveries
 from tests import awkward
 from tests.awkward import DAY
-from tests.support import add_file, assert_same, at, defined, post, rows, side_by_side, write_inputs
+from tests.support import add_file, assert_same, at, defined, frame, post, rows, side_by_side, write_inputs
 
 STREAMS = [name for name, job in JOBS.items() if job.__module__.startswith("crowdtone.streaming")]
+LEDGER_STREAMS = [name for name in STREAMS if JOBS[name].__module__.endswith(("topics", "activity", "lexicon_refresh"))]
 CRASH = "crashed just after a write"
 
 
@@ -34,16 +39,16 @@ def thirds(source, in_order):
 @pytest.fixture(scope="module")
 def crashes():
     """Makes every table in a folder named ``crashing`` fail right after it has published a write."""
-    rename, count = Folder.rename, Counter()
+    move, count = Folder.move, Counter()
 
-    def rename_and_crash(folder, name, new_name):
-        rename(folder, name, new_name)
-        if "/crashing/" in folder.path:
-            count[folder.path.rpartition("/")[0]] += 1
+    def move_and_crash(folder, name, target):
+        move(folder, name, target)
+        if "/crashing/" in target.path and target.path.endswith("/ready"):
+            count[target.path.rsplit("/", 2)[0]] += 1
             raise OSError(CRASH)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Folder, "rename", rename_and_crash)
+        patch.setattr(Folder, "move", move_and_crash)
         yield count
 
 
@@ -92,7 +97,7 @@ def test_a_running_job_can_be_read_and_collapses_duplicates_across_micro_batches
     query = job.start(Pace("100 milliseconds"))
     try:
         query.processAllAvailable()
-        assert rows(Table(spark, tmp_path / "out/result_log").read(), "Tweet") == [("glad",)]
+        assert rows(read_table(spark, tmp_path / "out/result_log"), "Tweet") == [("glad",)]
         add_file(tmp_path, "posts", [post(2, "glad", 9), post(3, "ref", 9), post(4, "glad", 10)])
         query.processAllAvailable()
         assert query.isActive
@@ -137,22 +142,82 @@ def test_a_post_leaves_the_late_table_when_an_earlier_delivery_turns_up(spark, t
     stream_route_deliveries(spark, data, tmp_path)
     add_file(tmp_path, "posts", [post(1, "a", 0, 600)])
     stream_route_deliveries(spark, data, tmp_path)
-    assert rows(Table(spark, tmp_path / "on_time_posts").read(), "post_id", "n_deliveries") == [(1, 2)]
-    assert rows(Table(spark, tmp_path / "late_posts").read(), "post_id", "n_deliveries") == [(2, 1)]
+    on_time, late = (standing_rows(read_table(spark, tmp_path / f"{n}_posts"), ["post_id"]) for n in ("on_time", "late"))
+    assert rows(on_time, "post_id", "n_deliveries") == [(1, 2)]
+    assert rows(late, "post_id", "n_deliveries") == [(2, 1)]
 
 
-@pytest.mark.parametrize("job, commits", [("stream_topic_totals", "append"), ("stream_sliding_sentiment", "replace")])
-def test_an_earlier_delivery_rewrites_the_ledger_only_where_it_matters(spark, tmp_path, job, commits):
-    topics = [{"phrase_id": 1, "topic": "mood", "phrase": "glad"}]
-    data = write_inputs(tmp_path, posts=[post(1, "glad", 0, DAY)], topics=topics)
-    JOBS[job](spark, data, tmp_path / "out")
-    add_file(tmp_path, "posts", [post(1, "glad", 0, 5)])
-    assert_same(JOBS[job](spark, data, tmp_path / "out"), defined(data, job))
-    assert (tmp_path / f"out/ledger/commit=0000000001-{commits}").exists()
+@pytest.fixture(scope="module")
+def revised_results(request, spark, tmp_path_factory):
+    """Each ledger stream after a later file has brought earlier, differing deliveries of three among 600 posts."""
+    base = tmp_path_factory.mktemp("revised")
+
+    def delivery(n, text, moved=0, delay=60, **fields):
+        ts = 1200 * n + moved
+        return post(n, text, ts, 1200 * n + delay, **{"user_id": n // 5, "reply_to_id": n - 1} | fields)
+
+    def run(job):
+        topics = [{"phrase_id": 1, "topic": "mood", "phrase": "match"}]
+        data = write_inputs(base / job, posts=[delivery(n, f"match glad #t{n // 2}") for n in range(600)], topics=topics)
+        JOBS[job](spark, data, base / job / "out")
+        earlier = [delivery(302, "match ref #new", 0, 1, user_id=-1), delivery(72, "RT", 0, 1), delivery(599, "match", -5, 1)]
+        add_file(base / job, "posts", earlier)
+        return data, JOBS[job](spark, data, base / job / "out").toArrow()
+
+    with side_by_side(request, run) as futures:
+        yield futures
+
+
+@pytest.mark.parametrize("job", LEDGER_STREAMS)
+def test_an_earlier_delivery_writes_rows_only_for_the_keys_it_touches(spark, revised_results, job):
+    data, result = revised_results[job,].result()
+    assert_same(result, defined(data, job))
+    names = [name for name in os.listdir(f"{data}/out") if name != "progress" and not name.startswith("_")]
+    assert 0 < sum(table.Table(spark, f"{data}/out/{name}").last_written().count() for name in names) < 40
+
+
+def test_a_late_post_opens_no_more_files_after_a_long_history(spark, tmp_path, monkeypatch):
+    scan, opened = table._scan, []
+
+    def scan_and_record(*arguments):
+        scanned = scan(*arguments)
+        opened[-1].update(scanned.inputFiles())
+        return scanned
+
+    def take_in(job, posts, epoch):
+        opened.append(set())
+        job.process(frame(spark, "posts", posts).selectExpr("*", "false seen_before", "0 first_day", "0 last_day"), epoch)
+        return len(opened[-1])
+
+    monkeypatch.setattr(table, "_scan", scan_and_record)
+    n_files = []
+    for n_days in (5, 200):
+        job = AuthorSessions(spark, write_inputs(tmp_path / str(n_days)), tmp_path / f"{n_days}/out")
+        take_in(job, [post(day, "glad", -day * DAY) for day in range(n_days)], 0)
+        n_files.append(take_in(job, [post(-1, "glad", 60 - 2 * DAY, 0)], 1))
+        assert rows(job.result(), "n_posts") == [(1,)] * (n_days - 1) + [(2,)]
+    assert n_files[0] == n_files[1] < 8
+
+
+def test_streams_that_start_together_all_keep_their_state_on_disk(spark, tmp_path):
+    session, data = spark.newSession(), write_inputs(tmp_path, posts=[post(1, "glad")])
+    with ThreadPoolExecutor(3) as pool:
+        queries = list(pool.map(lambda n: DeliveryRouter(session, data, tmp_path / f"out{n}").start(), range(3)))
+    for query in queries:
+        query.awaitTermination()
+        assert "rocksdbPutCount" in query.recentProgress[0].stateOperators[0].customMetrics
+
+
+def test_a_job_can_read_the_callers_own_stream(spark, tmp_path):
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 4).load()
+    posts = ticks.selectExpr("value post_id", "timestamp received_at", "'en' lang", "IF(value % 2 = 0, 'glad', 'ref') text")
+    data = Locations(write_inputs(tmp_path, posts=None), streams={"posts": posts})
+    logged = stream_sentiment(spark, data, tmp_path / "out", phrases=[])
+    assert rows(logged) == [(0, "glad", 1, "NONE"), (0, "ref", -1, "NONE")]
 
 
 def test_malformed_lines_are_quarantined_without_stopping_the_stream(spark, tmp_path):
     # Both broken lines are made up for the test.
     report = stream_feed_to_report(spark, write_inputs(tmp_path, feed_lines=["oops", "", '{"id":']), tmp_path)
     assert rows(report, "n_posts", "pct") == [(0, None)] * 3
-    assert rows(Table(spark, tmp_path / "quarantined_lines").read(), "raw_line") == [("oops",), ('{"id":',)]
+    assert rows(read_table(spark, tmp_path / "quarantined_lines"), "raw_line") == [("oops",), ('{"id":',)]

@@ -1,10 +1,14 @@
-"""Stored tables change all at once, and repeating a write changes nothing."""
+"""Stored tables show plain readers their current rows, whatever happens to their writers."""
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from crowdtone.operators.shaping import small_table
-from crowdtone.sources.table import Table
+from crowdtone.sources import table as tables
+from crowdtone.sources.change_log import ChangeLog
+from crowdtone.sources.files import Folder
+from crowdtone.sources.table import Table, UnfinishedWrite, read_table
 from tests.support import rows
 
 
@@ -14,18 +18,24 @@ def pairs(spark):
 
 
 @pytest.fixture
-def table(spark, tmp_path):
-    return Table(spark, tmp_path, key=["id"], clock="id")
+def path(tmp_path):
+    return f"{tmp_path}/a table"
 
 
-def test_replace_append_and_upsert(spark, tmp_path, table, pairs):
+@pytest.fixture
+def table(spark, path):
+    """Ten ids to a day."""
+    return Table(spark, path, key=["id"], clock=F.timestamp_seconds(F.col("id") * 8640))
+
+
+def test_replace_append_and_upsert(spark, path, table, pairs):
     table.replace(pairs((9, "gone")))
-    table.replace(pairs((1, "a"), (2, "b"), (2, "b")))
-    table.append(pairs((3, "c")))
+    table.replace(pairs((1, "a"), (2, "b"), (2, "b"), (5, "e")))
+    table.append(pairs((3, "c"), (30, "f")))
     table.upsert(pairs((2, "B"), (4, "d")), removed=pairs((1, None), (4, None), (7, None)))
-    assert rows(table.read()) == [(2, "B"), (3, "c"), (4, "d")]
+    assert rows(table.read()) == [(2, "B"), (3, "c"), (4, "d"), (5, "e"), (30, "f")]
     assert rows(table.last_written()) == [(2, "B"), (4, "d")]
-    assert rows(Table(spark, tmp_path).read()) == rows(table.read())
+    assert rows(spark.read.parquet(path), "id", "value") == rows(read_table(spark, path)) == rows(table.read())
 
 
 def test_an_epoch_is_applied_once(table, pairs):
@@ -34,43 +44,65 @@ def test_an_epoch_is_applied_once(table, pairs):
     assert rows(table.read()) == [(0, "a"), (1, "b")]
 
 
-def test_reading_the_tail_skips_older_files(table, pairs):
-    for values in [[(1, "a")], [], [(5, "b")], [(2, "late"), (6, "c")]]:
+def test_other_days_are_neither_read_nor_rewritten(table, pairs):
+    for values in [[(1, "a")], [], [(15, "b")], [(2, "late"), (16, "c")]]:
         table.append(pairs(*values))
-    tail = table.read(since=5)
-    assert rows(tail) == [(5, "b"), (6, "c")]
-    assert not any("commit=0000000000" in path for path in tail.inputFiles())
+    second_day = table.read(days={1})
+    table.upsert(pairs((1, "A")))
+    assert rows(second_day) == [(15, "b"), (16, "c")] and len(second_day.inputFiles()) == 2
+    assert table.read(days={7}).isEmpty()
 
 
-def test_compaction_keeps_rows_and_epoch(spark, tmp_path, pairs):
-    table = Table(spark, tmp_path, key=["id"], compact_every=3)
-    for epoch in range(3):
-        table.upsert(pairs((epoch % 2, str(epoch))), epoch)
-    assert table.was_just_replaced() and table.has_epoch(2)
-    assert rows(table.read()) == [(0, "2"), (1, "1")]
+def test_a_change_log_keeps_few_files_and_rows_however_often_it_is_written(spark, path, tmp_path, pairs, monkeypatch):
+    monkeypatch.setattr(tables, "_FOLD_AT_FILES", 3)
+    log = ChangeLog(spark, path, key=["id"])
+    for epoch in range(14):
+        change = pairs((epoch % 2, str(epoch)))
+        log.record(change, epoch, withdrawn=change)
+        assert len(read_table(spark, path).inputFiles()) <= 4
+    assert rows(log.read()) == [(0, "12"), (1, "13")] and log.has_epoch(13)
+    assert read_table(spark, path).count() <= 10 and not list((tmp_path / "_a table").iterdir())
 
 
-def test_a_failed_write_leaves_no_trace(table, pairs):
+def test_a_failed_write_leaves_no_trace(spark, path, tmp_path, table, pairs):
     table.replace(pairs((1, "a")))
     with pytest.raises(SparkRuntimeException):
         table.replace(pairs((2, "b")).selectExpr("id", "string(raise_error('bad row')) AS value"))
-    assert rows(table.read()) == [(1, "a")]
-    assert table.folder.names() == ["commit=0000000000-replace"]
+    assert rows(spark.read.parquet(path), "id", "value") == [(1, "a")]
+    assert not list((tmp_path / "_a table").iterdir())
 
 
-def test_a_reader_keeps_its_version_while_the_table_moves_on(spark, tmp_path, table, pairs):
+@pytest.mark.parametrize("write, n_moves", [("replace", 1), ("replace", 2), *[("upsert", n) for n in range(1, 7)]])
+def test_a_write_that_is_cut_off_is_completed_by_the_next_writer(spark, path, table, pairs, monkeypatch, write, n_moves):
     table.replace(pairs((1, "a")))
-    earlier = table.read()
-    Table(spark, tmp_path).replace(pairs((2, "b")))
-    assert (rows(earlier), rows(table.read())) == ([(1, "a")], [(2, "b")])
+    move, allowed = Folder.move, list(range(n_moves))
+
+    def move_or_fail(*arguments):
+        allowed.pop()
+        move(*arguments)
 
+    with monkeypatch.context() as patch:
+        patch.setattr(Folder, "move", move_or_fail)
+        patch.setattr(tables, "_READER_PATIENCE_SECONDS", 0.1)
+        with pytest.raises(IndexError):
+            getattr(table, write)(pairs((1, "A"), (20, "b")))
+        with pytest.raises(UnfinishedWrite):
+            read_table(spark, path)
+    assert rows(Table(spark, path).read()) == [(1, "A"), (20, "b")]
 
-def test_a_writer_removes_only_its_own_old_versions(spark, tmp_path, table, pairs):
-    Table(spark, tmp_path).replace(pairs((0, "earlier run")))
-    for version in range(23):
+
+def test_a_writer_removes_only_its_own_old_files(spark, path, tmp_path, table, pairs):
+    Table(spark, path).replace(pairs((0, "earlier run")))
+    for version in range(3):
         table.replace(pairs((version, "this run")))
-    names = table.folder.names()
-    assert names[0] == "commit=0000000000-replace" and len(names) == 21
+    (kept,) = (tmp_path / "_a table").iterdir()
+    assert rows(spark.read.parquet(str(kept))) == [(0, "earlier run")]
+
+
+def test_a_folder_of_other_files_is_left_alone(path, table, pairs):
+    pairs((1, "theirs")).write.parquet(path)
+    with pytest.raises(FileExistsError):
+        table.replace(pairs((2, "ours")))
 
 
 def test_an_unwritten_table_cannot_be_read(table):
