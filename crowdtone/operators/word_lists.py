@@ -46,7 +46,8 @@ _STATUS = "CASE WHEN skipped THEN 'skipped' WHEN term <> '' AND score IS NOT NUL
 def parse_lines(lists: Mapping[str, DataFrame], layouts: Mapping[str, Layout] = LAYOUTS) -> DataFrame:
     """``(lexicon, line_no, raw_line, status, term, emotion, score)`` for every line of the named lists.
 
-    ``status`` is skipped, malformed or entry. Only entries fill the last three columns.
+    ``status`` is skipped, malformed or entry. Only entries fill the last three columns. A list
+    that brings its lines' ``fields`` is not split again.
     """
 
     def by_list(part: str, template: str = "{}") -> str:
@@ -54,8 +55,12 @@ def parse_lines(lists: Mapping[str, DataFrame], layouts: Mapping[str, Layout] =
         return f"CASE lexicon {' '.join(cases)} END"
 
     line = ["lexicon", "line_no", "raw_line"]
-    lines = union_all(raw.selectExpr(f"'{name}' AS lexicon", *line[1:]) for name, raw in lists.items())
-    split = by_list("separator", "split(raw_line, '{}')")
+    given = {name: "fields" if "fields" in raw.columns else "NULL" for name, raw in lists.items()}
+    lines = union_all(
+        raw.selectExpr(f"'{name}' AS lexicon", *line[1:], f"CAST({given[name]} AS array<string>) AS given")
+        for name, raw in lists.items()
+    )
+    split = "coalesce(given, " + by_list("separator", "split(raw_line, '{}')") + ")"
     parts = [f"{by_list(part)} AS {part}" for part in ("skipped", "term", "emotion")]
     # Exploding a one-element array computes a value once. A plain column would be copied into every
     # filter on it, which costs more planning time than the lists take to read.

@@ -109,7 +109,8 @@ def induce_hashtag_lexicon(
     """
     corpus = Corpus(spark, data)
     entries = hashtags.induce_hashtag_lexicon(corpus.accepted_where(has_tag_sign("#")), corpus.stopwords, least_posts)
-    # A tab inside a term would shift the fields of its line. Such an entry gets a blank one.
-    line = F.when(F.col("term").contains("\t"), "").otherwise(F.concat_ws("\t", "emotion", "term", "score"))
-    lines = entries.withColumns({"line_no": F.monotonically_increasing_id() + 1, "raw_line": line})
+    # A tab inside a term would shift the fields of its line, so the build reads them from their own column.
+    lines = entries.withColumn("fields", F.array("emotion", "term", F.col("score").cast("string"))).withColumns(
+        {"line_no": F.monotonically_increasing_id() + 1, "raw_line": F.array_join("fields", "\t")}
+    )
     return publish(lines, f"{output_folder(spark, output)}/induced_hashtag_lines").select(*entries.columns)
