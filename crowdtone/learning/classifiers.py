@@ -18,6 +18,9 @@ from crowdtone.operators.evaluation import class_report
 # One labelled post in this many is held out for testing.
 TEST_EVERY = 5
 
+# Words are hashed into this many features at most, which bounds the model's size without dropping any word.
+TEXT_FEATURES = 1 << 20
+
 
 def role() -> Column:
     """Whether a post is ``unlabelled``, held out for the ``test``, or there to ``train`` on."""
@@ -25,7 +28,7 @@ def role() -> Column:
     return F.when(F.col("gold").isNull(), "unlabelled").when(held_out, "test").otherwise("train")
 
 
-def fit_text_classifier(training: DataFrame) -> PipelineModel | None:
+def fit_text_classifier(training: DataFrame, n_features: int = TEXT_FEATURES) -> PipelineModel | None:
     """Naive Bayes on the words and emoji of ``text``. A word after a negator counts as a word of its own.
 
     Links and mentions are dropped. Every text also gets one constant feature, so that none is left without any.
@@ -33,9 +36,11 @@ def fit_text_classifier(training: DataFrame) -> PipelineModel | None:
     without_noise = r"regexp_replace(lower(text), r'(^|\s)(http|t\.|@)\S*', ' ')"
     negations_joined = rf"regexp_replace({without_noise}, r'(\b({'|'.join(NEGATORS)})|n\x27t)\s+', ' not_')"
     terms = rf"array_append(regexp_extract_all({negations_joined}, r'[\p{{L}}\p{{N}}_]+|\p{{So}}', 0), '')"
+    hashed = f"transform({terms}, term -> string(pmod(xxhash64(term), {n_features})))"
     stages = [
-        SQLTransformer(statement=f"SELECT *, {terms} AS terms FROM __THIS__"),
-        CountVectorizer(inputCol="terms", outputCol="features", binary=True),
+        SQLTransformer(statement=f"SELECT *, {hashed} AS terms FROM __THIS__"),
+        # Only the hashes that occur become features. Smoothing over unused ones would favour the wordiest class.
+        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=n_features, binary=True),
         NaiveBayes(),
     ]
     return _fit(training.select("text", "gold"), stages)

@@ -7,13 +7,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdtone.functions.sentiment import majority_vote, sentiment_of
 from crowdtone.learning.embedding import word_sets, word_vectors
 from crowdtone.operators.scoring import Vocabulary
-from crowdtone.operators.shaping import top_per_group, union_all
+from crowdtone.operators.shaping import top_per_group
+from crowdtone.operators.staging import checkpoint
 
 # The most term vectors that are held in one place: about 6 MB at 16 dimensions.
 TERMS_PER_BLOCK = 50_000
@@ -28,24 +30,35 @@ _LEAST_EVIDENCE = 3.0
 def nearest_terms(words: DataFrame, terms: DataFrame, k: int, terms_per_block: int = TERMS_PER_BLOCK) -> DataFrame:
     """``(term, neighbour, similarity)``: for each of ``words``, its ``k`` nearest ``terms`` by unit ``vector``.
 
-    The search is exact. Terms are counted and broadcast in blocks of bounded size, and each task
-    multiplies its words with a block and passes on only the best ``k``.
+    The search is exact. Terms are counted and broadcast in blocks of bounded size, one block at a time.
+    Each task multiplies its words with a block and passes on only the best ``k``.
     """
     n_blocks = max(1, math.ceil(terms.count() / terms_per_block))
     block_of = F.pmod(F.xxhash64("term"), F.lit(n_blocks))
-    found = union_all(_search_block(words, terms.where(block_of == block), k) for block in range(n_blocks))
-    return top_per_group(found, ["term"], [F.desc("similarity"), "neighbour"], k).drop("rank")
-
-
-def propose_scores(posts: DataFrame, vocabulary: Vocabulary, neighbours: int = 10, seed: int = 0) -> DataFrame:
-    """For each unknown word, the mean scores of its nearest lexicon terms.
-
-    ``agreement`` says how unanimous those terms are in sign. A proposal ``is_confident`` if they
-    mostly agree and the word's company stands out from chance.
+    best = None
+    for number in range(n_blocks):
+        vectors = terms.where(block_of == number).select("term", "vector").toArrow().sort_by("term")
+        block = words.sparkSession.sparkContext.broadcast(vectors)
+        found = _search_block(words, block, k)
+        found = found if best is None else found.union(best)
+        best = checkpoint(top_per_group(found, ["term"], [F.desc("similarity"), "neighbour"], k).drop("rank"))
+        block.unpersist()
+    return best
+
+
+def propose_scores(
+    posts: DataFrame, vocabulary: Vocabulary, neighbours: int = 10, seed: int = 0, least_posts: int = 5
+) -> DataFrame:
+    """For every unknown word, its ``n_posts`` and the mean scores of its nearest lexicon terms.
+
+    A word's company is the lexicon terms with ``least_posts`` or more in its posts; without any, it has null
+    scores. ``agreement`` says how unanimous its nearest terms are in sign. A proposal ``is_confident`` if they
+    mostly agree, and the word has company that stands out from chance in ``least_posts`` different posts.
     """
     # Only lexicon terms count as company, or subject matter would drown out mood.
-    texts = word_sets(posts.select("post_id", "text"), vocabulary).toDF("post_id", "company", "others")
-    vectors = word_vectors(texts, _DIMENSIONS, _PASSES, seed=seed)
+    texts = checkpoint(word_sets(posts.select("post_id", "text"), vocabulary).toDF("post_id", "company", "others"))
+    counts = texts.select(F.explode("others").alias("term")).groupBy("term").agg(F.count("*").alias("n_posts"))
+    vectors = word_vectors(texts, _DIMENSIONS, _PASSES, least_posts, seed).withColumnRenamed("n_posts", "n_contexts")
     unknown = vectors.where("NOT is_company")
     scored = vocabulary.terms.select(
         F.col("term").alias("neighbour"), majority_vote(vocabulary.scores).alias("side"), *vocabulary.scores
@@ -60,7 +73,8 @@ def propose_scores(posts: DataFrame, vocabulary: Vocabulary, neighbours: int = 1
             *[F.avg(name).cast("double").alias(name) for name in vocabulary.scores],
         )
     )
-    return unknown.join(proposals, "term").select(
+    well_attested = (F.col("evidence") >= _LEAST_EVIDENCE) & (F.col("n_contexts") >= least_posts)
+    return counts.join(unknown.join(proposals, "term"), "term", "left").select(
         "term",
         "n_posts",
         F.col("nearest.neighbour").alias("nearest_term"),
@@ -69,13 +83,11 @@ def propose_scores(posts: DataFrame, vocabulary: Vocabulary, neighbours: int = 1
         sentiment_of(F.col("side")).alias("sentiment"),
         F.abs("side").alias("agreement"),
         "evidence",
-        ((F.abs("side") >= _LEAST_AGREEMENT) & (F.col("evidence") >= _LEAST_EVIDENCE)).alias("is_confident"),
+        (well_attested & (F.abs("side") >= _LEAST_AGREEMENT)).eqNullSafe(True).alias("is_confident"),
     )
 
 
-def _search_block(words: DataFrame, terms: DataFrame, k: int) -> DataFrame:
-    block = words.sparkSession.sparkContext.broadcast(terms.select("term", "vector").toArrow().sort_by("term"))
-
+def _search_block(words: DataFrame, block: Broadcast[pa.Table], k: int) -> DataFrame:
     def matrix(vectors: pa.Array) -> np.ndarray:
         return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crowdtone.functions.sentiment import EMOTIONS, SCORE_COLUMNS, majority_vote, sentiment_of
+from crowdtone.learning.classifiers import fit_text_classifier
 from crowdtone.learning.clustering import k_means
 from crowdtone.learning.similarity import nearest_terms, propose_scores
 from crowdtone.operators.scoring import Vocabulary
@@ -49,6 +50,14 @@ def test_the_text_classifier_beats_the_commonest_label(spark, data, tmp_path):
     assert reported == [(pytest.approx(accuracy(tested, "predicted")),)] * 3
 
 
+def test_no_training_word_is_dropped_however_many_there_are(spark):
+    texts = "array_join(transform(sequence(0, 299), n -> concat('w', 300 * id + n)), ' ') AS text"
+    model = fit_text_classifier(spark.range(1000).selectExpr(texts, "IF(id < 500, 'positive', 'negative') AS gold"))
+    words = spark.range(300_000).selectExpr("concat('w', id) AS text")
+    hashes = {term for (term,) in rows(model.stages[0].transform(words).selectExpr("terms[0]"))}
+    assert hashes <= set(model.stages[1].vocabulary)
+
+
 def test_the_learned_vote_beats_the_hand_made_one(spark, data):
     tested = records(models.learn_lexicon_vote(spark, data).where("role = 'test'"))
     assert accuracy(tested, "predicted") > accuracy(tested, "voted")
@@ -141,7 +150,9 @@ def test_planted_themes_are_found_with_their_mood(spark, tmp_path):
         for name, mood in list(themes.items()) * 300
     ]
     data = write_inputs(tmp_path, posts=[post(n, text) for n, text in enumerate([*texts, "", None])])
-    found = records(models.discover_themes(spark, data))
+    report = models.discover_themes(spark, data).toArrow()
+    assert rows(report, "theme", "n_posts")[0] == (None, 1)
+    found = [row for row in records(report) if row["theme"] is not None]
     moods = {" ".join({word[:4] for word in row["top_words"].split()}): row["mean_rating"] for row in found}
     assert moods == {"food": 1, "rain": -1, "road": 0}
     assert [row["n_posts"] for row in found] == [300] * 3
@@ -163,6 +174,15 @@ def test_slang_takes_the_sign_of_the_words_it_stands_in_for(spark, tmp_path):
     assert rows(proposals, "term", "score_affect", "is_confident") == [("mint", 0.5, True), ("naff", -0.5, True)]
 
 
+def test_every_unknown_word_has_a_row_with_its_true_number_of_posts(spark, tmp_path):
+    texts = [*[f"glad grim {word}" for word in made_up_words("x", 6)], *["glad calm chant"] * 7, "chant", "alone"]
+    data = write_inputs(tmp_path, posts=[post(n, text) for n, text in enumerate(texts)])
+    proposals = models.expand_lexicon_by_context(spark, data).toArrow()
+    expected = {"alone": 1, "chant": 8} | dict.fromkeys(made_up_words("x", 6), 1)
+    assert rows(proposals, "term", "n_posts", "is_confident") == [(*count, False) for count in expected.items()]
+    assert [term for term, nearest in rows(proposals, "term", "nearest_term") if nearest is None] == ["alone"]
+
+
 def test_confident_proposals_recover_the_sign_of_held_out_terms(spark, sample_data):
     corpus, held_out = Corpus(spark, str(sample_data / "sf0.1")), F.xxhash64("term") % 5 == 0
     remaining = Vocabulary.of_lexicons(corpus.lexicons().where(~held_out), corpus.stopwords)
