@@ -1,16 +1,15 @@
 """Campaigns: hashtags that are used together, directly or through a chain of other hashtags.
 
-Two hashtags are linked if they share at least ``LEAST_TOGETHER`` posts, and at least one in
-``ONE_IN`` of the posts that hold either. Counting every pair of every post would be quadratic in
-posts stuffed with hashtags, so exact bounds decide which pairs are worth counting:
-
-* Posts with the same set of hashtags are handled once.
-* A hashtag in too few posts has no link. Nor have two whose post counts differ by more than a
-  factor of ``ONE_IN``, which keeps a ubiquitous hashtag from pairing with everything.
-* A crowded post pairs only those of its hashtags that crowded posts could link on their own. For
-  the others it is merely consulted, about pairs found elsewhere that are just short of a link.
-* If that still leaves hundreds, each hashtag is first tried against a single neighbour per post. Those
-  that this chains together are in one campaign already, and need no pairs among them.
+Two hashtags are linked if they share at least two posts, and at least one in ``ONE_IN`` of the posts
+that hold either. Pairing all hashtags of every post would be quadratic in posts that are stuffed with
+them. So a crowded post yields candidates only where a link could be missed otherwise:
+
+* Posts with the same set of hashtags are handled once, and a hashtag in a single post not at all.
+* A hashtag whose crowded posts are too few to give it a link is ``incidental`` there. Those posts are merely
+  consulted, about pairs found elsewhere.
+* Two hashtags that are ``rare`` in crowded posts meet only where they share *two* of them.
+* Each hashtag is first tried against a few likely partners. Those that this chains together are in one
+  campaign already, and need no pairs among them.
 """
 
 from __future__ import annotations
@@ -20,32 +19,30 @@ from pyspark.sql import functions as F
 
 from crowdtone.operators.graph import connected_components
 from crowdtone.operators.hashtags import tag_sets
-from crowdtone.operators.shaping import union_all
-from crowdtone.operators.staging import checkpoint, lookup, lookup_and_measure
+from crowdtone.operators.shaping import top_per_group, union_all
+from crowdtone.operators.skew import salted_join
+from crowdtone.operators.staging import checkpoint, checkpoint_and_measure, lookup
 
-LEAST_TOGETHER = 2
 ONE_IN = 10
 
-# A post with more hashtags than this is crowded, and chaining pays once a post has the square of it
-# left to pair. The value changes the cost and never the result.
+# A post with more hashtags than this is crowded. The value changes the cost and never the result.
 CROWDED_ABOVE = 16
 
-_TAG = "struct(tag, size, unpaired)"
+_LIKELY_PARTNERS = 4
+_NEEDED = f"greatest(2, (a.size + b.size + {ONE_IN}) div {ONE_IN + 1})"
 
 
 def group_hashtags(rated: DataFrame, crowded_above: int = CROWDED_ABOVE) -> DataFrame:
     """Put every hashtag in a group with all those it is linked to by some chain, and summarise the groups."""
     sets = tag_sets(rated, net=F.sum("ratings"))
     components = connected_components(tag_links(sets, crowded_above)).withColumnRenamed("node", "tag")
-    members = (
-        sets.select("set_id", "n_posts", "net", F.explode("tags").alias("tag"))
-        .join(components, "tag", "left")
-        .withColumn("group_tag", F.coalesce("component", "tag"))
-    )
-    tags = checkpoint(members.select("tag", "group_tag").distinct())
+    uses = sets.select("set_id", "n_posts", "net", F.explode("tags").alias("tag"))
+    named = uses.select("tag").distinct().join(components, "tag", "left")
+    tags = checkpoint(named.select("tag", F.coalesce("component", "tag").alias("group_tag")))
     sizes = tags.groupBy("group_tag").agg(F.count("*").alias("group_size"))
     moods = (
-        members.select("group_tag", "set_id", "n_posts", "net")
+        salted_join(uses, tags, "tag")
+        .select("group_tag", "set_id", "n_posts", "net")
         .distinct()
         .groupBy("group_tag")
         .agg(F.sum("n_posts").alias("group_posts"), (F.sum("net") / F.sum("n_posts")).alias("group_mean_rating"))
@@ -56,68 +53,96 @@ def group_hashtags(rated: DataFrame, crowded_above: int = CROWDED_ABOVE) -> Data
 
 def tag_links(sets: DataFrame, crowded_above: int = CROWDED_ABOVE) -> DataFrame:
     """From ``tag_sets``: enough of the links ``(a, b)`` to connect the same hashtags as all of them would."""
-    members = sets.selectExpr("set_id", "n_posts", f"size(tags) > {crowded_above} AS crowded", "explode(tags) AS tag")
-    tags, seen = lookup_and_measure(_linkable_tags(members), n_unpaired=F.sum("unpaired"))
-    members = members.join(tags, "tag")
-    paired = members.where("NOT crowded OR unpaired = 0")
-
-    links, chain = [], F.col("tag")
-    if not paired.where("crowded").groupBy("set_id").count().where(F.col("count") > crowded_above**2).isEmpty():
-        chains = connected_components(_linked(_neighbours(paired))).toDF("tag", "chain")
-        paired, chain = paired.join(chains, "tag", "left"), F.coalesce("chain", "tag")
-        links.append(chains.toDF("a", "b"))
-
-    pairs = _pairs_across_chains(paired.withColumn("chain", chain))
-    if seen["n_unpaired"]:
-        pairs = checkpoint(pairs.where("shortfall <= a.unpaired + b.unpaired"))
-        links.append(_completed_by_crowds(pairs.where("shortfall > 0"), members.where("crowded")))
-    return union_all([*links, _linked(pairs)])
+    uses = sets.selectExpr("set_id", "n_posts", f"size(tags) > {crowded_above} AS crowded", "explode(tags) AS tag")
+    tags, seen = checkpoint_and_measure(_linkable_tags(uses, crowded_above), n_crowds=F.sum("a.n_crowds"))
+    members = salted_join(uses, tags, "tag")
+    places = _in_posts(members.where("NOT crowded"))
+    if not seen["n_crowds"]:
+        return _linked(_shortfalls(meetings(places.withColumn("chain", F.col("tag")))))
+
+    crowds = checkpoint(members.where("crowded"))
+    crowded_places = _in_posts(crowds.where("a.role <> 'incidental'")).union(_in_pairs_of_posts(crowds))
+    chains = connected_components(_completed_by_crowds(_likely_pairs(crowded_places), crowds)).toDF("tag", "chain")
+    chained = salted_join(places.union(crowded_places), chains, "tag", "left")
+    pairs = _shortfalls(meetings(chained.withColumn("chain", F.coalesce("chain", "tag"))))
+    crowds_counted = "'common' IN (a.role, b.role) AND 'incidental' NOT IN (a.role, b.role)"
+    hopeful = checkpoint(pairs.where(f"shortfall <= IF({crowds_counted}, 0, least(a.in_crowds, b.in_crowds))"))
+    return union_all([chains.toDF("a", "b"), _linked(hopeful), _completed_by_crowds(hopeful.where("shortfall > 0"), crowds)])
+
+
+def meetings(places: DataFrame) -> DataFrame:
+    """``(a, b, n_posts)`` for the hashtags of a place that differ in ``chain``, unless both are ``passive``.
+
+    Two whose post counts differ by more than a factor of ``ONE_IN`` can't be linked, and don't meet.
+    """
+    # With a fixed number of tasks, Spark doesn't merge them because their input is small before it is paired.
+    n_tasks = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        places.repartition(n_tasks, "place")
+        .groupBy("place", "n_posts", "passive", "chain")
+        .agg(F.collect_list("a").alias("tags"))
+        .groupBy("place", "n_posts")
+        .agg(F.expr("sort_array(collect_list(struct(passive, chain, tags))) AS parties"))
+        .selectExpr("n_posts", "parties", "posexplode(parties) AS (nth, ours)")
+        .where("NOT ours.passive")
+        .selectExpr("n_posts", "ours", "explode(slice(parties, nth + 2, size(parties))) AS theirs")
+        .where("ours.chain <> theirs.chain")
+        .selectExpr("n_posts", "theirs", "explode(ours.tags) AS a")
+        .selectExpr("n_posts", "a", "explode(theirs.tags) AS b")
+        .where(f"greatest(a.size, b.size) <= {ONE_IN} * least(a.size, b.size)")
+        .selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "n_posts")
+    )
 
 
-def _linkable_tags(members: DataFrame) -> DataFrame:
-    """``(tag, size, fingerprint, unpaired)`` for the hashtags with enough posts.
+def _linkable_tags(uses: DataFrame, crowded_above: int) -> DataFrame:
+    """``(tag, a)`` for the hashtags in several posts, ``a`` holding their counts and their ``role`` in crowded ones.
 
-    Hashtags with the same posts have the same ``fingerprint``. ``unpaired`` counts a hashtag's
-    crowded posts if they are too few to give it a link, and is 0 otherwise.
+    Hashtags with the same posts have the same ``fingerprint``. One is rare if it has fewer pairs of crowded posts
+    than it would have partners in them.
     """
-    crowds_suffice = f"in_crowds >= {LEAST_TOGETHER} AND in_crowds * {ONE_IN} >= size"
+    role = f"""CASE WHEN in_crowds < 2 OR in_crowds * {ONE_IN} < size THEN 'incidental'
+                    WHEN n_crowds <= {2 * crowded_above} THEN 'rare' ELSE 'common' END"""
     return (
-        members.groupBy("tag")
+        uses.groupBy("tag")
         .agg(
             F.sum("n_posts").alias("size"),
             F.expr("sum(IF(crowded, n_posts, 0)) AS in_crowds"),
+            F.count_if("crowded").alias("n_crowds"),
             F.expr("bit_xor(xxhash64(set_id)) AS fingerprint"),
         )
-        .where(F.col("size") >= LEAST_TOGETHER)
-        .selectExpr("tag", "size", "fingerprint", f"IF({crowds_suffice}, 0, in_crowds) AS unpaired")
+        .where("size >= 2")
+        .selectExpr("tag", f"struct(n_crowds, size, fingerprint, tag, in_crowds, {role} AS role) AS a")
     )
 
 
-def _neighbours(members: DataFrame) -> DataFrame:
-    """``_shortfalls`` of each hashtag and the next by size in its post. Other shared posts could only lessen them."""
-    following = F.lead("a").over(Window.partitionBy("set_id").orderBy("size", "fingerprint", "tag"))
-    return _shortfalls(members.selectExpr("*", f"{_TAG} AS a").withColumn("b", following).where("b IS NOT NULL"))
+def _in_posts(members: DataFrame) -> DataFrame:
+    return members.selectExpr("array(set_id) AS place", "n_posts", "crowded AND a.role = 'rare' AS passive", "tag", "a")
 
 
-def _pairs_across_chains(members: DataFrame) -> DataFrame:
-    """``_shortfalls`` of the hashtags of similar size that meet in a post and have a different ``chain``."""
-    # With a fixed number of tasks, Spark doesn't merge them because their input is small before it is paired.
-    n_tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return _shortfalls(
-        members.repartition(n_tasks, "set_id")
-        .withColumn("chain_end", F.count("*").over(Window.partitionBy("set_id").orderBy("chain")).cast("int"))
-        .groupBy("set_id", "n_posts")
-        .agg(F.expr(f"sort_array(collect_list(struct(chain_end, {_TAG} AS a))) AS by_chain"))
-        .selectExpr("n_posts", "by_chain", "inline(by_chain)")
-        .selectExpr("n_posts", "a", "explode(slice(by_chain, chain_end + 1, size(by_chain)).a) AS b")
-        .where(f"greatest(a.size, b.size) <= {ONE_IN} * least(a.size, b.size)")
+def _in_pairs_of_posts(crowds: DataFrame) -> DataFrame:
+    """A place for every two crowded posts of a rare hashtag. Meeting there makes a candidate, but counts for nothing."""
+    return (
+        crowds.where("a.role = 'rare'")
+        .groupBy("tag", "a")
+        .agg(F.expr("collect_list(struct(set_id, n_posts)) AS sets"))
+        .withColumn("one", F.explode("sets"))
+        .withColumn("other", F.explode("sets.set_id"))
+        .where("one.set_id < other OR (one.set_id = other AND one.n_posts >= 2)")
+        .selectExpr("array(one.set_id, other) AS place", "0L AS n_posts", "false AS passive", "tag", "a")
     )
 
 
-def _shortfalls(meetings: DataFrame) -> DataFrame:
-    """From ``(a, b, n_posts)``: each pair with its ``shortfall``, the further shared posts that a link needs."""
-    needed = f"greatest({LEAST_TOGETHER}, (a.size + b.size + {ONE_IN}) div {ONE_IN + 1})"
-    return meetings.groupBy("a", "b").agg(F.expr(f"{needed} - sum(n_posts) AS shortfall"))
+def _likely_pairs(places: DataFrame) -> DataFrame:
+    """For each hashtag, those that most often come next to it in a place, with all the posts that a link needs."""
+    following = F.lead("a").over(Window.partitionBy("place").orderBy("a"))
+    met = places.where("NOT passive").withColumn("b", following).where("b IS NOT NULL").groupBy("a", "b").count()
+    likeliest = top_per_group(met, ["a"], [F.desc("count"), "b"], _LIKELY_PARTNERS)
+    return likeliest.selectExpr("a", "b", f"{_NEEDED} AS shortfall")
+
+
+def _shortfalls(met: DataFrame) -> DataFrame:
+    """Each pair that has ``met`` with its ``shortfall``, the further shared posts that a link needs."""
+    return met.groupBy("a", "b").agg(F.expr(f"{_NEEDED} - sum(n_posts) AS shortfall"))
 
 
 def _linked(pairs: DataFrame) -> DataFrame:
@@ -125,11 +150,10 @@ def _linked(pairs: DataFrame) -> DataFrame:
 
 
 def _completed_by_crowds(pairs: DataFrame, crowds: DataFrame) -> DataFrame:
-    """The ``pairs`` whose shortfall is made up by the crowded posts in which they weren't paired."""
-    sides = ["IF(a.unpaired > 0, a.tag, b.tag) AS a", "IF(a.unpaired > 0, b.tag, a.tag) AS b"]
+    """The ``pairs`` whose shortfall is made up by crowded posts. Those of ``a``, which has fewer, are searched."""
+    asked = pairs.selectExpr("a.tag AS a", "b.tag AS b", "shortfall")
     return (
-        pairs.selectExpr(*sides, "shortfall")
-        .join(crowds.selectExpr("tag AS a", "set_id", "n_posts"), "a")
+        salted_join(crowds.selectExpr("tag AS a", "set_id", "n_posts"), asked, "a")
         .join(crowds.selectExpr("tag AS b", "set_id"), ["b", "set_id"], "left_semi")
         .groupBy("a", "b", "shortfall")
         .agg(F.sum("n_posts").alias("together"))

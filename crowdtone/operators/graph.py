@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crowdtone.operators.shaping import union_all
 from crowdtone.operators.skew import salted_join
 from crowdtone.operators.staging import (
     checkpoint,
@@ -30,16 +31,20 @@ def find_roots(links: DataFrame) -> DataFrame:
 
     In each iteration an unfinished node skips to its ancestor's ancestor, so the iterations grow
     with the logarithm of the depth. Leaves, which are most of a hub's children, sit the loop out
-    and take their parent's root at the end.
+    and take their parent's root at the end. A path is not written again once it has reached its root.
     """
     n_open = F.count_if(~F.col("done"))
     inner = links.join(links.selectExpr("parent AS node").distinct(), "node", "left_semi")
     first_hops = inner.selectExpr("node", "parent", "1 AS depth", "false AS done")
     paths, seen = scratch_table_and_measure(first_hops, n_open=n_open)
+    finished: list[DataFrame] = []
+    onward = paths.toDF(*_ONWARD)
     while seen["n_open"]:
-        longer = _extended(paths.where("NOT done").join(paths.toDF(*_ONWARD), "parent", "left"))
-        paths, seen = scratch_table_and_measure(longer.union(paths.where("done")), n_open=n_open)
-    whole = _extended(salted_join(links.withColumn("depth", F.lit(1)), paths.toDF(*_ONWARD), "parent", "left"))
+        finished.append(paths.where("done"))
+        longer = _extended(paths.where("NOT done").join(onward, "parent", "left"))
+        paths, seen = scratch_table_and_measure(longer, n_open=n_open)
+        onward = union_all([*finished, paths]).toDF(*_ONWARD)
+    whole = _extended(salted_join(links.withColumn("depth", F.lit(1)), onward, "parent", "left"))
     return whole.selectExpr("node", "parent AS root", "depth")
 
 

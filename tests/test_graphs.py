@@ -5,13 +5,16 @@ from collections import Counter, defaultdict
 from itertools import combinations, permutations
 
 import pytest
+from pyspark.sql import functions as F
 
+from crowdtone.operators import campaigns
 from crowdtone.operators.campaigns import group_hashtags, tag_links
 from crowdtone.operators.graph import connected_components, find_roots
 from crowdtone.operators.hashtags import tag_sets
 from crowdtone.operators.shaping import small_table
+from crowdtone.operators.skew import ROWS_PER_SALT_SETTING, salted_join
 from crowdtone.plans import networks
-from tests.support import defined, post, records, rows, write_inputs
+from tests.support import defined, post, records, rows, settings, write_inputs
 
 
 def least_connected(nodes, edges):
@@ -69,6 +72,45 @@ def test_spam_from_one_pool_of_hashtags_needs_few_links(spark):
     assert len(links) < 2000 and set(least_connected(pool, links).values()) == {"#t0"}
 
 
+def test_posts_stuffed_from_a_huge_pool_form_few_pairs_and_the_same_groups(spark, monkeypatch):
+    dice, pool = random.Random(0), [f"#t{n}" for n in range(20_000)]
+    posts = [dice.sample(pool, 200) for _ in range(100)]
+    sizes = Counter(tag for tags in posts for tag in tags)
+    together = Counter(pair for tags in posts for pair in combinations(sorted(t for t in tags if sizes[t] > 1), 2))
+    links = [(a, b) for (a, b), n in together.items() if n >= 2 and 10 * n >= sizes[a] + sizes[b] - n]
+
+    meetings, n_formed = campaigns.meetings, []
+
+    def meet_and_count(places):
+        n_formed.append(meetings(places).count())
+        return meetings(places)
+
+    monkeypatch.setattr(campaigns, "meetings", meet_and_count)
+    assert dict(rows(group_hashtags(tagged_posts(spark, posts)), "tag", "group_tag")) == least_connected(sizes, links)
+    assert sum(n_formed) < together.total() / 100
+
+
+def test_a_hashtag_in_every_post_is_spread_over_tasks(spark, monkeypatch):
+    largest_shares = []
+
+    def join_and_measure(*arguments):
+        joined = salted_join(*arguments)
+        tasks = Counter(rows(joined.select(F.spark_partition_id())))
+        largest_shares.append(max(tasks.values()) / tasks.total())
+        return joined
+
+    monkeypatch.setattr(campaigns, "salted_join", join_and_measure)
+    as_if_large = {
+        ROWS_PER_SALT_SETTING: "50",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, as_if_large):
+        groups = group_hashtags(tagged_posts(spark, [["#all", f"#t{n}"] for n in range(5000)]))
+        assert rows(groups, "tag", "group_posts")[0] == ("#all", 5000)
+    assert len(largest_shares) == 2 and max(largest_shares) < 0.25
+
+
 def test_influence_equals_the_power_method(spark, awkward_data):
     posts = records(defined(awkward_data, "first_deliveries"))
     author = {row["post_id"]: row["user_id"] for row in posts}
