@@ -23,6 +23,17 @@ NEGATING_SUFFIX = "n't"
 
 _WORD = r"[\p{L}\p{N}_]+"
 
+# The parts of an emoji sequence, after Unicode Technical Standard 51. Any symbol can be asked to show as a picture.
+_FLAG = r"[\x{1F1E6}-\x{1F1FF}]{2}"
+_KEYCAP = r"[0-9#*]\x{FE0F}?\x{20E3}"
+_PICTURES = (
+    r"\x{231A}\x{231B}\x{23E9}-\x{23FA}\x{25FD}\x{25FE}\x{2600}-\x{2767}\x{2795}-\x{2797}\x{27B0}\x{27BF}"
+    r"\x{2B1B}\x{2B1C}\x{2B50}\x{2B55}\x{1F000}-\x{1F1E5}\x{1F200}-\x{1FAFF}"
+)
+_MODIFIERS = r"\x{FE0F}\x{1F3FB}-\x{1F3FF}\x{E0020}-\x{E007F}"
+_PICTURE = rf"(?:[{_PICTURES}]|[\p{{S}}\p{{P}}\x{{2139}}]\x{{FE0F}})[{_MODIFIERS}]*"
+_EMOJI = rf"{_FLAG}|{_KEYCAP}|{_PICTURE}(?:\x{{200D}}{_PICTURE})*+"
+
 
 def pieces(text: Column | str) -> Column:
     """All pieces in order. Repeated spaces give empty pieces, which keep their position."""
@@ -58,8 +69,8 @@ def hashtags(text: Column | str) -> Column:
 
 
 def emoji(text: Column | str) -> Column:
-    """The different emoji and other pictographic symbols of a text, without their modifiers."""
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"\p{So}"), 0))
+    """The different emoji of a text. A flag, a keycap, a family or a hand with its skin tone is one emoji."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(_EMOJI), 0))
 
 
 def is_noise(piece: Column, prefixes: Sequence[str] = NOISE_PREFIXES) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from crowdtone.functions.clock import MINUTE, period_number, period_start, shifted
 from crowdtone.functions.sentiment import SENTIMENTS, class_counts
+from crowdtone.operators.staging import checkpoint_and_measure
 
 SLIDING_LENGTH = 5 * MINUTE
 SLIDING_STEP = MINUTE
@@ -45,14 +46,21 @@ def negative_alerts(windows: DataFrame) -> DataFrame:
 
 
 def volume_bursts(by_topic: DataFrame, factor: int = 3, least_posts: int = 3) -> DataFrame:
-    """One row for each unbroken run of windows with ``factor`` times the mean posts of the hour before each."""
-    windows = by_topic.groupBy("topic", period_start("ts", BURST_WINDOW).alias("window_start")).agg(
+    """One row for each unbroken run of windows with ``factor`` times the mean posts of the hour before each.
+
+    The mean is taken over the windows that were observed whole: those after the one with the first post on
+    any topic. A window that has none of them before it is never a burst.
+    """
+    number = period_number("window_start", BURST_WINDOW)
+    counts = by_topic.groupBy("topic", period_start("ts", BURST_WINDOW).alias("window_start")).agg(
         F.count("*").alias("n_posts"), F.sum("ratings").alias("net")
     )
-    in_time = Window.partitionBy("topic").orderBy(period_number("window_start", BURST_WINDOW))
-    before = F.coalesce(F.sum("n_posts").over(in_time.rangeBetween(-BURST_BASELINE_WINDOWS, -1)), F.lit(0))
+    windows, seen = checkpoint_and_measure(counts, first_whole=F.coalesce(F.min(number) + 1, F.lit(0)))
+    hour_before = Window.partitionBy("topic").orderBy(number).rangeBetween(-BURST_BASELINE_WINDOWS, -1)
+    before = F.coalesce(F.sum(F.when(number >= seen["first_whole"], F.col("n_posts"))).over(hour_before), F.lit(0))
+    n_observed = F.least(number - seen["first_whole"], F.lit(BURST_BASELINE_WINDOWS))
     busy = windows.withColumn("before", before).where(
-        (F.col("n_posts") >= least_posts) & (F.col("n_posts") * BURST_BASELINE_WINDOWS >= factor * F.col("before"))
+        (n_observed > 0) & (F.col("n_posts") >= least_posts) & (F.col("n_posts") * n_observed >= factor * F.col("before"))
     )
     return _runs(
         busy,

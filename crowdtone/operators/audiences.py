@@ -17,12 +17,12 @@ from crowdtone.operators.staging import checkpoint, lookup
 def sentiment_by_allegiance(by_topic: DataFrame, clubs: DataFrame, least_posts: int = 2) -> DataFrame:
     """Each topic's sentiment among its own ``supporters``, ``other supporters`` and the ``unattached``.
 
-    An author supports the one of ``clubs``, a table of topics, that gets at least ``least_posts``
-    and more than half of their posts on clubs.
+    An author supports the one of ``clubs``, a table of topics, that gets at least ``least_posts`` of their
+    positive posts, more than half of those on clubs, and more positive posts than negative ones.
     """
     by_author = Window.partitionBy("user_id")
-    club_posts = F.when(F.col("is_club"), class_total())
-    supports = (club_posts >= least_posts) & (2 * club_posts > F.sum(club_posts).over(by_author))
+    praise = F.when(F.col("is_club"), F.col("positive"))
+    supports = (praise >= least_posts) & (2 * praise > F.sum(praise).over(by_author)) & (class_balance() > 0)
     audience = (
         F.when(F.col("supports"), "supporters")
         .when(F.bool_or("supports").over(by_author), "other supporters")

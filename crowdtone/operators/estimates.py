@@ -95,7 +95,9 @@ def frequent_terms(tokens: DataFrame, least_share: float = 0.0015) -> DataFrame:
 
     There are only three groups, so the tasks' sketches are merged in two steps rather than by three tasks.
     """
-    commonest = f"approx_top_k_estimate(sketch, {min(_TERMS_TRACKED, int(2 / least_share))})"
+    if least_share < 2 / _TERMS_TRACKED:
+        raise ValueError(f"A sketch of {_TERMS_TRACKED} terms can't find shares below {2 / _TERMS_TRACKED}.")
+    commonest = f"approx_top_k_estimate(sketch, {int(2 / least_share)})"
     return (
         tokens.withColumn("shard", F.spark_partition_id() % _MERGE_SHARDS)
         .groupBy("sentiment", "shard")

@@ -2,7 +2,8 @@
 -- uses: rated_by_topic
 WITH supporters AS (
     SELECT user_id, topic AS club FROM rated_by_topic WHERE topic IN (SELECT topic FROM phases) GROUP BY user_id, topic
-    QUALIFY count(*) >= 2 AND 2 * count(*) > sum(count(*)) OVER (PARTITION BY user_id)
+    QUALIFY count_if(ratings > 0) >= 2 AND sum(ratings) > 0
+        AND 2 * count_if(ratings > 0) > sum(count_if(ratings > 0)) OVER (PARTITION BY user_id)
 )
 SELECT topic,
     CASE WHEN club IS NULL THEN 'unattached' WHEN club = topic THEN 'supporters'
