@@ -46,11 +46,12 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     return rows.mapInArrow(function, schema)
 
 
-def chunks(batches: Batches, column: str = "text", chunk_bytes: int = CHUNK_BYTES) -> Batches:
-    """Cut batches, between rows, into pieces with about ``chunk_bytes`` in a string or binary column."""
+def chunks(batches: Batches, column: str = "text", size: int = CHUNK_BYTES) -> Batches:
+    """Cut batches, between rows, into pieces with about ``size`` bytes or list elements in ``column``."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64)
-        for start, stop in pairwise(run_bounds(ends // chunk_bytes)):
+        measure = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
+        ends = np.cumsum(measure(batch[column]).to_numpy(), dtype=np.int64)
+        for start, stop in pairwise(run_bounds(ends // size)):
             yield batch.slice(start, stop - start)
 
 

@@ -1,7 +1,7 @@
 """Byte-level BPE as joins: a table of distinct words for encoding, and a table of pieces for decoding.
 
-A word is a run of white space together with the other characters that follow it. No byte-level token
-reaches across the start of such a word, so a text's ids are those of its words in order.
+A word begins at every space that follows something other than white space. No byte-level token reaches
+across such a place, so a text's ids are those of its words in order.
 """
 
 from __future__ import annotations
@@ -14,29 +14,34 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from crowdtone.llm.batches import Batches, from_lists, map_batches, to_lists
+from crowdtone.llm.batches import Batches, bounds_of, chunks, from_lists, map_batches, places_in, to_lists
 from crowdtone.llm.documents import texts_of
 from crowdtone.llm.frequent import least_common_count
 from crowdtone.llm.subwords import SharedTokenizer
 from crowdtone.operators.staging import checkpoint, scratch_table
 
-DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+DEFAULT_BROADCAST_BYTES = 24 * 1024 * 1024
 
 # Unicode's White_Space characters, which are what the tokenizer's own pattern takes for white space.
-_SPACE = r"\x20\x09-\x0D\x85\xA0  -     　"
-_WORD = f"[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++|^$"
+_SPACE = r"\x20\x09-\x0D\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+_WORD_START = f"(?= )(?<=[!-~]|[^{_SPACE}])"
+_WORDS_PER_CHUNK = 400_000
 _MOST_PIECES = 1 << 20
 
+# Decoding joins this many ids side by side in each row. Moving a row costs far more than looking up an id.
+_IDS_PER_ROW = 16
+
 
 @dataclass(frozen=True)
 class WordTable:
-    """``(word, ids)`` for the distinct words of a corpus. The common ones are few enough to broadcast."""
+    """``(word, ids)`` for the distinct words of a corpus. The common ones are few enough to be broadcast."""
 
-    common: DataFrame
+    common: Broadcast[pa.Table]
     rare: DataFrame
 
 
@@ -45,16 +50,21 @@ def build_word_table(docs: DataFrame, tokenizer: str, broadcast_bytes: int = DEF
     _byte_level_definition(tokenizer)
     shared = SharedTokenizer(docs.sparkSession, tokenizer)
 
+    def count_words(batches: Batches) -> Batches:
+        for batch in batches:
+            yield pa.record_batch(batch["words"].flatten().value_counts().flatten(), ["word", "count"])
+
     def encode_words(batches: Batches) -> Batches:
         for batch in batches:
             yield batch.append_column("ids", shared.open().encode_words(batch["word"].to_pylist()))
 
-    counts = texts_of(docs).select(F.explode(F.regexp_extract_all("text", F.lit(_WORD), 0)).alias("word"))
-    schema = "word string, count long, ids array<int>"
-    words = scratch_table(map_batches(counts.groupBy("word").count(), encode_words, schema))
-    row_bytes = 80 + 2 * F.octet_length("word") + 4 * F.size("ids")
+    partial = map_batches(_words_of(docs).select("words"), count_words, "word string, count long")
+    counts = partial.groupBy("word").agg(F.sum("count").alias("count"))
+    words = scratch_table(map_batches(counts, encode_words, "word string, count long, ids array<int>"))
+    row_bytes = 8 + F.octet_length("word") + 4 * F.size("ids")
     is_common = F.col("count") >= least_common_count(words, row_bytes, broadcast_bytes)
-    return WordTable(words.where(is_common).drop("count"), words.where(~is_common).drop("count"))
+    common = words.where(is_common).drop("count").toArrow().combine_chunks()
+    return WordTable(docs.sparkSession.sparkContext.broadcast(common), words.where(~is_common).drop("count"))
 
 
 def encode(docs: DataFrame, table: WordTable) -> DataFrame:
@@ -67,14 +77,13 @@ def encode(docs: DataFrame, table: WordTable) -> DataFrame:
     A null or empty text has no ids. Rows with a null or shared id are encoded separately. A word that the
     table lacks fails the job.
     """
-    words = (
-        texts_of(docs)
-        .withColumn("row", F.monotonically_increasing_id())
-        .select("row", "doc_id", F.posexplode(F.regexp_extract_all("text", F.lit(_WORD), 0)).alias("position", "word"))
-        .join(F.broadcast(table.common), "word", "left")
-        .selectExpr("row", "doc_id", "position", "ids", "if(ids IS NULL, word, NULL) AS word")
-    )
-    stretches = map_batches(words, _stretches, "row long, doc_id long, position int, ids array<int>, word string")
+    common = table.common
+
+    def look_up(batches: Batches) -> Batches:
+        return (_stretches(chunk, common.value) for chunk in chunks(batches, "words", _WORDS_PER_CHUNK))
+
+    words = _words_of(docs).withColumn("row", F.monotonically_increasing_id())
+    stretches = map_batches(words, look_up, "row long, doc_id long, position long, ids array<int>, word string")
     # Stretches without a rare word would all meet in one task. No word ends like these stand-ins.
     key = F.coalesce("word", F.concat(F.col("row").cast("string"), F.lit(" ")))
     rare_ids = F.when(F.col("word").isNull(), F.array()).otherwise(
@@ -109,26 +118,42 @@ def decode(encoded: DataFrame, pieces: DataFrame) -> DataFrame:
     As in the tokenizer, unknown ids are skipped and bytes that aren't UTF-8 become U+FFFD. Null or empty
     ``ids`` give an empty text. The pieces are broadcast, so a row's ids stay together and nothing is shuffled.
     """
-    others = encoded.drop("ids", "text")
-    tokens = (
-        encoded.select(F.struct("*", F.lit(0).alias("text")).dropFields("ids").alias("row"), "ids")
-        .select("row", F.posexplode_outer("ids").alias("position", "id"))
-        .join(F.broadcast(pieces), "id", "left")
-        .selectExpr("if(position > 0, NULL, array(row)) AS first_of", "coalesce(piece, X'') AS piece")
+    lanes = range(_IDS_PER_ROW)
+    starts = f"sequence(0, greatest(size(ids) - 1, 0), {_IDS_PER_ROW})"
+    ids = ", ".join(f"get(ids, start + {lane}) AS id{lane}" for lane in lanes)
+    rows = encoded.select(F.struct("*").withField("ids", F.lit(0)).withField("text", F.lit(0)).alias("row"), "ids")
+    tokens = rows.selectExpr("row", f"inline(transform({starts}, start -> struct(start, {ids})))")
+    for lane in lanes:
+        tokens = tokens.join(F.broadcast(pieces.toDF(f"id{lane}", f"piece{lane}")), f"id{lane}", "left")
+    joined = " || ".join(f"coalesce(piece{lane}, X'')" for lane in lanes)
+    tokens = tokens.selectExpr("if(start = 0, row, NULL) AS first_of", f"{joined} AS piece")
+    texts = map_batches(tokens, _texts, tokens.selectExpr("first_of", "'' AS text").schema.toNullable().toDDL())
+    return texts.select(*[F.col("first_of")[name].alias(name) for name in encoded.drop("ids", "text").columns], "text")
+
+
+def _words_of(docs: DataFrame) -> DataFrame:
+    return texts_of(docs).select("doc_id", F.split("text", _WORD_START).alias("words"))
+
+
+def _stretches(texts: pa.RecordBatch, common: pa.Table) -> pa.RecordBatch:
+    """A stretch ends with a rare word or with its document, and its position is that of its last word."""
+    words, bounds = texts["words"].flatten(), bounds_of(texts["words"].value_lengths().to_numpy())
+    coded = words.dictionary_encode()
+    places = places_in(common["word"], coded.dictionary)
+    word_ids = common["ids"].take(pa.array(places, mask=places < 0)).fill_null([])
+    ids, id_bounds = from_lists(word_ids.take(coded.indices))
+    rare = (places < 0)[coded.indices.to_numpy()]
+    last = np.union1d(np.flatnonzero(rare), bounds[1:] - 1)
+    owner = np.searchsorted(bounds, last, "right") - 1
+    return pa.record_batch(
+        {
+            "row": texts["row"].take(owner),
+            "doc_id": texts["doc_id"].take(owner),
+            "position": last - bounds[owner],
+            "ids": to_lists(ids, np.append(0, id_bounds[last + 1])),
+            "word": words.take(pa.array(last, mask=~rare[last])),
+        }
     )
-    schema = tokens.select("first_of", F.lit("").alias("text")).schema.toNullable().toDDL()
-    texts = map_batches(tokens, _texts, schema)
-    return texts.select(*[F.col("first_of")[0][name].alias(name) for name in others.columns], "text")
-
-
-def _stretches(batches: Batches) -> Batches:
-    """Merge rows of consecutive words. A stretch ends with a rare word, with its document or with the batch."""
-    for batch in filter(len, batches):
-        rows, rare = batch["row"].to_numpy(), batch["word"].is_valid().to_numpy(zero_copy_only=False)
-        last = np.flatnonzero(rare | np.append(rows[1:] != rows[:-1], True))
-        ids, bounds = from_lists(batch["ids"].fill_null([]))
-        merged = batch.drop_columns("ids").take(last)
-        yield merged.add_column(3, "ids", to_lists(ids, np.append(0, bounds[last + 1])))
 
 
 def _texts(batches: Batches) -> Batches:

@@ -66,7 +66,7 @@ def drop_near_duplicates(
 
 def _classes(docs: DataFrame, n_words: int, forest: Forest, block_shingles: int) -> DataFrame:
     def sign(batches: Batches) -> Batches:
-        for chunk in chunks(batches, chunk_bytes=_SIGNING_CHUNK_BYTES):
+        for chunk in chunks(batches, size=_SIGNING_CHUNK_BYTES):
             labels = min_hash_digits(*hash_shingles(chunk["text"], n_words), forest.n_digits).view(np.int64)
             yield pa.record_batch({"id": chunk["doc_id"], "digest": chunk["digest"], "signature": from_matrix(labels)})
 
