@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from crowdtone.session import output_folder, shared_folder
+from crowdtone.sources.files import Folder
 
 BROADCAST_LIMIT_SETTING = "spark.crowdtone.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -38,10 +39,11 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet files, for loops that join a result with itself.
 
     A checkpoint inherits the optimizer's estimate of its size. Each self-join squares that number,
-    until planning takes longer than the work. A table has its real size.
+    until planning takes longer than the work. A table has its real size. It lasts as long as the application.
     """
     path = output_folder(rows.sparkSession, None)
     rows.write.parquet(path)
+    Folder(rows.sparkSession, path).remove_on_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -83,5 +83,9 @@ class Folder:
     def remove(self, name: str) -> None:
         self._fs.delete(self._at(name), True)
 
+    def remove_on_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._fs.deleteOnExit(self._at(""))
+
     def _at(self, name: str):
         return self._new_path(f"{self.path}/{name}")

@@ -22,7 +22,6 @@ from pathlib import PurePosixPath
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crowdtone.functions.clock import DAY, period_number
@@ -32,7 +31,8 @@ DAY_COLUMN = "epoch_day"
 
 _NOTE = "_table.json"
 _FOLD_AT_FILES = 16
-_SMALL_FILE_BYTES = 32 * 1024 * 1024
+# Well below the size of a rebalanced file, or the same rows would be folded over and over.
+_SMALL_FILE_BYTES = 4 * 1024 * 1024
 _READER_PATIENCE_SECONDS = 30
 
 
