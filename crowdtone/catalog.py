@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -22,6 +23,8 @@ from crowdtone.plans import (
 )
 from crowdtone.streaming import activity, lexicon_refresh, results, routing, topics
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 _JOB_MODULES = (
     results,
     routing,
@@ -41,10 +44,15 @@ _JOB_MODULES = (
     stages,
 )
 
-# A job is a function whose parameters begin with (spark, data).
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in _JOB_MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and list(inspect.signature(function).parameters)[:2] == ["spark", "data"]
-}
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """A job is a function whose parameters begin with ``(spark, data)``."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and list(inspect.signature(function).parameters)[:2] == ["spark", "data"]
+    }
+
+
+JOBS = jobs_in(*_JOB_MODULES)

@@ -9,14 +9,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crowdtone.catalog import JOBS
+from crowdtone.catalog import JOBS, Jobs
 from crowdtone.session import build_session
 from crowdtone.sources.inputs import STORED_INPUTS, Locations
 from crowdtone.streaming.job import Pace
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
+    arguments = build_parser(jobs).parse_args(argv)
     spark = build_session(arguments.master, dict(arguments.conf))
     # Every job is safe to cut off, so Ctrl-C may simply end the process. PySpark's handler ends in a stack trace.
     signal.signal(signal.SIGINT, signal.SIG_DFL)
@@ -28,8 +28,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the job that ``arguments`` name, and save or print its result."""
-    job = JOBS[arguments.job]
-    data = Locations(arguments.data, arguments.word_lists, dict(arguments.input), arguments.post_format)
+    job, data = arguments.function, arguments.data
+    if _reads_posts(job):
+        data = Locations(data, arguments.word_lists, dict(arguments.input), arguments.post_format)
     options = {
         name: Pace(arguments.interval, arguments.max_files_per_trigger) if name == "pace" else getattr(arguments, name)
         for name in _job_options(job)
@@ -41,22 +42,31 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(arguments.rows, truncate=80)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """A subcommand per job, with its docstring as help and its parameters as options."""
     parser = argparse.ArgumentParser("crowdtone", description="Sentiment analytics on archives and streams of posts.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
+        command.set_defaults(function=job)
+        _add_input_arguments(command, job)
         _add_common_arguments(command)
         for option, default in _job_options(job).items():
             _add_job_argument(command, option, default)
     return parser
 
 
-def _add_common_arguments(command: argparse.ArgumentParser) -> None:
+def _reads_posts(job: Callable[..., DataFrame]) -> bool:
+    """Jobs on posts take ``Locations``; others take only the name of a folder."""
+    return inspect.signature(job).parameters["data"].annotation != "str"
+
+
+def _add_input_arguments(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
     inputs = command.add_argument_group("inputs")
     inputs.add_argument("--data", required=True, metavar="FOLDER", help="the folder of input tables")
+    if not _reads_posts(job):
+        return
     inputs.add_argument("--word-lists", metavar="FOLDER", help="the folder of word lists, if it is another one")
     inputs.add_argument(
         "--input",
@@ -68,6 +78,8 @@ def _add_common_arguments(command: argparse.ArgumentParser) -> None:
     )
     inputs.add_argument("--post-format", default="parquet", choices=["parquet", "json", "orc"])
 
+
+def _add_common_arguments(command: argparse.ArgumentParser) -> None:
     result = command.add_argument_group("result")
     result.add_argument("--save", metavar="FOLDER", help="write the result to this new folder instead of printing it")
     result.add_argument("--save-format", default="parquet", choices=["parquet", "json", "csv"])
@@ -85,6 +97,8 @@ def _add_job_argument(command: argparse.ArgumentParser, name: str, default: obje
     elif name == "pace":
         command.add_argument("--interval", help="such as '10 seconds': run until stopped, not until the input is done")
         command.add_argument("--max-files-per-trigger", type=int, metavar="N", help="the most files per micro-batch")
+    elif default is None:
+        command.add_argument(flag, metavar="FOLDER")
     elif isinstance(default, tuple):
         command.add_argument(flag, nargs="*", default=default, help="default: %(default)s")
     else:
