@@ -59,9 +59,8 @@ def volume_bursts(by_topic: DataFrame, factor: int = 3, least_posts: int = 3) ->
     hour_before = Window.partitionBy("topic").orderBy(number).rangeBetween(-BURST_BASELINE_WINDOWS, -1)
     before = F.coalesce(F.sum(F.when(number >= seen["first_whole"], F.col("n_posts"))).over(hour_before), F.lit(0))
     n_observed = F.least(number - seen["first_whole"], F.lit(BURST_BASELINE_WINDOWS))
-    busy = windows.withColumn("before", before).where(
-        (n_observed > 0) & (F.col("n_posts") >= least_posts) & (F.col("n_posts") * n_observed >= factor * F.col("before"))
-    )
+    enough = (F.col("n_posts") >= least_posts) & (F.col("n_posts") * n_observed >= factor * F.col("before"))
+    busy = windows.withColumn("before", before).where((n_observed > 0) & enough)
     return _runs(
         busy,
         BURST_WINDOW,

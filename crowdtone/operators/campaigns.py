@@ -67,7 +67,8 @@ def tag_links(sets: DataFrame, crowded_above: int = CROWDED_ABOVE) -> DataFrame:
     pairs = _shortfalls(meetings(chained.withColumn("chain", F.coalesce("chain", "tag"))))
     crowds_counted = "'common' IN (a.role, b.role) AND 'incidental' NOT IN (a.role, b.role)"
     hopeful = checkpoint(pairs.where(f"shortfall <= IF({crowds_counted}, 0, least(a.in_crowds, b.in_crowds))"))
-    return union_all([chains.toDF("a", "b"), _linked(hopeful), _completed_by_crowds(hopeful.where("shortfall > 0"), crowds)])
+    completed = _completed_by_crowds(hopeful.where("shortfall > 0"), crowds)
+    return union_all([chains.toDF("a", "b"), _linked(hopeful), completed])
 
 
 def meetings(places: DataFrame) -> DataFrame:
@@ -120,7 +121,7 @@ def _in_posts(members: DataFrame) -> DataFrame:
 
 
 def _in_pairs_of_posts(crowds: DataFrame) -> DataFrame:
-    """A place for every two crowded posts of a rare hashtag. Meeting there makes a candidate, but counts for nothing."""
+    """A place for every two crowded posts of a rare hashtag. Meeting there makes a candidate, but adds no post."""
     return (
         crowds.where("a.role = 'rare'")
         .groupBy("tag", "a")

@@ -47,6 +47,8 @@ def parse_feed(lines: DataFrame) -> DataFrame:
     """Add each line's ``kind`` (blank, delete, limit, post or malformed) and the columns of a post.
 
     A post fills all of them but those that are absent or wrongly typed. A deletion fills ``post_id``.
+    Spark's JSON parser stops at numbers of 1,000 digits and at 1,000 levels of nesting. A line beyond
+    either limit counts as malformed, even if that part lies under a key that doesn't matter.
     """
     fields = {**POST_FIELDS, "deleted_id": ("delete.id", "bigint")}
     typed = ", ".join(f"{_typed(path, kind)} AS {name}" for name, (path, kind) in fields.items())

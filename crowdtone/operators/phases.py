@@ -36,8 +36,8 @@ def join_periods(by_topic: DataFrame, periods: DataFrame, how: str = "inner") ->
     width = max(HOUR, longest // _MOST_SLOTS_PER_PERIOD)
     slots = F.sequence(period_number("start_ts", width), period_number("end_ts", width))
     filed = lookup(periods.withColumn("slot", F.explode(slots)).withColumnRenamed("topic", "period_topic"))
-    inside = F.expr("topic = period_topic AND start_ts <= ts AND ts < end_ts")
-    return by_topic.join(filed, inside & (period_number("ts", width) == F.col("slot")), how).drop("period_topic", "slot")
+    same_slot = F.expr("topic = period_topic") & (period_number("ts", width) == F.col("slot"))
+    return by_topic.join(filed, same_slot & F.expr("start_ts <= ts AND ts < end_ts"), how).drop("period_topic", "slot")
 
 
 def sentiment_by_phase(by_topic: DataFrame, phases: DataFrame) -> DataFrame:

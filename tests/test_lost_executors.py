@@ -3,15 +3,7 @@
 import pytest
 
 from crowdtone.catalog import JOBS
-from tests.support import assert_same, defined
-
-
-def lose_executors(spark):
-    """Discard all shuffle outputs and cached blocks, as the loss of every executor would."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for rdd_id in list(spark._jsc.getPersistentRDDs()):
-        environment.blockManager().master().removeRdd(rdd_id, True)
+from tests.support import assert_same, defined, lose_executors
 
 
 @pytest.mark.parametrize("job", ["author_sentiment", "thread_sentiment", "group_hashtags"])

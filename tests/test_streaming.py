@@ -18,7 +18,7 @@ from crowdtone.streaming.activity import AuthorSessions
 from crowdtone.streaming.job import Pace, ProgressMismatch
 from crowdtone.streaming.lexicon_refresh import DailyLexiconRater
 from crowdtone.streaming.results import ResultStream, stream_feed_to_report, stream_sentiment
-from crowdtone.streaming.routing import DeliveryRouter, stream_route_deliveries
+from crowdtone.streaming.routing import ROUTES, DeliveryRouter, stream_route_deliveries
 from tests import awkward
 from tests.awkward import DAY
 from tests.support import add_file, assert_same, at, defined, frame, post, rows, side_by_side, write_inputs
@@ -142,7 +142,7 @@ def test_a_post_leaves_the_late_table_when_an_earlier_delivery_turns_up(spark, t
     stream_route_deliveries(spark, data, tmp_path)
     add_file(tmp_path, "posts", [post(1, "a", 0, 600)])
     stream_route_deliveries(spark, data, tmp_path)
-    on_time, late = (standing_rows(read_table(spark, tmp_path / f"{n}_posts"), ["post_id"]) for n in ("on_time", "late"))
+    on_time, late = (standing_rows(read_table(spark, tmp_path / f"{route}_posts"), ["post_id"]) for route in ROUTES)
     assert rows(on_time, "post_id", "n_deliveries") == [(1, 2)]
     assert rows(late, "post_id", "n_deliveries") == [(2, 1)]
 
@@ -152,15 +152,16 @@ def revised_results(request, spark, tmp_path_factory):
     """Each ledger stream after a later file has brought earlier, differing deliveries of three among 600 posts."""
     base = tmp_path_factory.mktemp("revised")
 
-    def delivery(n, text, moved=0, delay=60, **fields):
+    def delivery(n, text, moved=0, delay=1, **fields):
         ts = 1200 * n + moved
         return post(n, text, ts, 1200 * n + delay, **{"user_id": n // 5, "reply_to_id": n - 1} | fields)
 
     def run(job):
         topics = [{"phrase_id": 1, "topic": "mood", "phrase": "match"}]
-        data = write_inputs(base / job, posts=[delivery(n, f"match glad #t{n // 2}") for n in range(600)], topics=topics)
+        posts = [delivery(n, f"match glad #t{n // 2}", delay=60) for n in range(600)]
+        data = write_inputs(base / job, posts=posts, topics=topics)
         JOBS[job](spark, data, base / job / "out")
-        earlier = [delivery(302, "match ref #new", 0, 1, user_id=-1), delivery(72, "RT", 0, 1), delivery(599, "match", -5, 1)]
+        earlier = [delivery(302, "match ref #new", user_id=-1), delivery(72, "RT"), delivery(599, "match", moved=-5)]
         add_file(base / job, "posts", earlier)
         return data, JOBS[job](spark, data, base / job / "out").toArrow()
 
@@ -186,7 +187,8 @@ def test_a_late_post_opens_no_more_files_after_a_long_history(spark, tmp_path, m
 
     def take_in(job, posts, epoch):
         opened.append(set())
-        job.process(frame(spark, "posts", posts).selectExpr("*", "false seen_before", "0 first_day", "0 last_day"), epoch)
+        marked_as_new = ["false AS seen_before", "0 AS first_day", "0 AS last_day"]
+        job.process(frame(spark, "posts", posts).selectExpr("*", *marked_as_new), epoch)
         return len(opened[-1])
 
     monkeypatch.setattr(table, "_scan", scan_and_record)
@@ -210,7 +212,8 @@ def test_streams_that_start_together_all_keep_their_state_on_disk(spark, tmp_pat
 
 def test_a_job_can_read_the_callers_own_stream(spark, tmp_path):
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 4).load()
-    posts = ticks.selectExpr("value post_id", "timestamp received_at", "'en' lang", "IF(value % 2 = 0, 'glad', 'ref') text")
+    text = "IF(value % 2 = 0, 'glad', 'ref') AS text"
+    posts = ticks.selectExpr("value AS post_id", "timestamp AS received_at", "'en' AS lang", text)
     data = Locations(write_inputs(tmp_path, posts=None), streams={"posts": posts})
     logged = stream_sentiment(spark, data, tmp_path / "out", phrases=[])
     assert rows(logged) == [(0, "glad", 1, "NONE"), (0, "ref", -1, "NONE")]

@@ -73,7 +73,7 @@ def test_a_failed_write_leaves_no_trace(spark, path, tmp_path, table, pairs):
 
 
 @pytest.mark.parametrize("write, n_moves", [("replace", 1), ("replace", 2), *[("upsert", n) for n in range(1, 7)]])
-def test_a_write_that_is_cut_off_is_completed_by_the_next_writer(spark, path, table, pairs, monkeypatch, write, n_moves):
+def test_the_next_writer_completes_a_write_that_was_cut_off(spark, path, table, pairs, monkeypatch, write, n_moves):
     table.replace(pairs((1, "a")))
     move, allowed = Folder.move, list(range(n_moves))
 
