@@ -51,7 +51,10 @@ _RECORDS = pa.schema(
 
 
 def write_warc(
-    pages: DataFrame, output: str | None = None, captured_at: datetime | None = None, file_bytes: int = DEFAULT_FILE_BYTES
+    pages: DataFrame,
+    output: str | None = None,
+    captured_at: datetime | None = None,
+    file_bytes: int = DEFAULT_FILE_BYTES,
 ) -> str:
     """Write ``(page_id, url, html)`` as resource records, and return the archive's folder, which must be new.
 
@@ -75,6 +78,8 @@ def write_warc(
             yield pa.record_batch({"file": [name]})
 
     rows = pages.selectExpr("page_id", "coalesce(url, 'about:blank') AS url", "binary(coalesce(html, '')) AS html")
+    # In a fixed order, a retried task cuts its rows into the same files as the attempt that was lost.
+    rows = rows.sortWithinPartitions(*rows.columns)
     map_batches(rows, write, "file string").write.save(format="noop", mode="append")
     archive.write_text("_SUCCESS", "")
     return archive.path
@@ -178,7 +183,7 @@ def _parse(record: bytes) -> dict:
 
 
 def _matches(labelled_digest: str, content: bytes) -> bool:
-    """Whether a digest such as ``sha1:ABC``, in hex or base 32, fits. One of an unknown kind can't be held against it."""
+    """Whether a digest such as ``sha1:ABC``, in hex or base 32, fits. One of an unknown kind is let pass."""
     algorithm, _, stated = labelled_digest.lower().partition(":")
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return True
