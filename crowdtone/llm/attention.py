@@ -153,7 +153,8 @@ def _forward(weights: Weights, tokens: np.ndarray) -> _Activations:
     keys = _transposed(inputs).copy()
     attention = queries @ keys
     np.exp(attention.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=attention), out=attention)
-    attention *= np.tril(np.exp(weights["distances"].clip(-_LARGEST_SCORE, _LARGEST_SCORE))[_distances(tokens.shape[1])])
+    by_distance = np.exp(weights["distances"].clip(-_LARGEST_SCORE, _LARGEST_SCORE))
+    attention *= np.tril(by_distance[_distances(tokens.shape[1])])
     attention /= _row_sums(attention)
     attended = attention @ inputs
     hidden = _flat(attended) @ weights["value"]

@@ -43,7 +43,9 @@ class RepeatFilter:
         self.once |= once
 
 
-def suspected_repeats(rows: DataFrame, hashed: Column, n_rows: int, most_bytes: int = DEFAULT_FILTER_BYTES) -> DataFrame:
+def suspected_repeats(
+    rows: DataFrame, hashed: Column, n_rows: int, most_bytes: int = DEFAULT_FILTER_BYTES
+) -> DataFrame:
     """All rows whose 64-bit ``hashed`` value recurs, and a few others. ``rows`` are read twice.
 
     The filter is sized for ``n_rows`` but never exceeds ``most_bytes``, which bounds its broadcast. An

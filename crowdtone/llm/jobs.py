@@ -113,8 +113,8 @@ def store_tokens(spark: SparkSession, data: str, output: str | None = None, toke
     )
 
 
-def read_documents(spark: SparkSession, data: str) -> DataFrame:
-    return spark.read.parquet(f"{data}/documents.parquet")
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/documents.parquet")
 
 
 @F.arrow_udf(LongType())

@@ -79,12 +79,13 @@ def library_ids(path: str, text: str | None) -> list[int]:
 
 def classes_by_brute_force(ids: Sequence[int | None], linked) -> list[tuple[int | None, int | None, int]]:
     """``(id, least id in its class, number of links)`` for every row, given a test on two row numbers."""
-    neighbours = [[other for other in range(len(ids)) if other != row and linked(row, other)] for row in range(len(ids))]
+    numbers = range(len(ids))
+    neighbours = [[other for other in numbers if other != row and linked(row, other)] for row in numbers]
     least: dict[int, int | None] = {}
-    for row in range(len(ids)):
+    for row in numbers:
         reached, frontier = set(), set() if row in least else {row}
         while frontier:
             reached |= frontier
             frontier = {other for member in frontier for other in neighbours[member]} - reached
         least |= dict.fromkeys(reached, min((ids[at] for at in reached if ids[at] is not None), default=None))
-    return ordered((ids[row], least[row], len(neighbours[row])) for row in range(len(ids)))
+    return ordered((ids[row], least[row], len(neighbours[row])) for row in numbers)

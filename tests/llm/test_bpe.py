@@ -52,8 +52,8 @@ def test_any_ids_decode_as_in_the_library_without_a_shuffle(spark, byte_tokenize
     broken_characters = [dice.choices(range(90, 256), k=9) for _ in range(200)]
     sequences = [None, [], [50256, 60_000, 0], list(range(50257)), *broken_characters]
     decoded = bpe.decode(small_table(spark, list(enumerate(sequences)), "piece int, ids array<int>"), pieces)
-    library = library_tokenizer(byte_tokenizer)
-    assert rows(decoded) == [(n, library.decode(ids or [], skip_special_tokens=False)) for n, ids in enumerate(sequences)]
+    texts = [library_tokenizer(byte_tokenizer).decode(ids or [], skip_special_tokens=False) for ids in sequences]
+    assert rows(decoded) == list(enumerate(texts))
     assert "Exchange hashpartitioning" not in final_plan(decoded)
 
 

@@ -28,9 +28,9 @@ def turned(dice, vectors, cosine):
 def test_crowds_chains_and_copies_equal_brute_force_in_small_blocks(spark):
     dice = np.random.default_rng(0)
     lone = unit(dice.normal(size=(300, 32)))
-    crowd = np.concatenate([turned(dice, lone[:1].repeat(n, axis=0), cosine) for n, cosine in [(150, 0.997), (40, 0.96)]])
+    crowd = [turned(dice, lone[:1].repeat(n, axis=0), cosine) for n, cosine in [(150, 0.997), (40, 0.96)]]
     arc = [np.cos(angle) * lone[1] + np.sin(angle) * lone[2] for angle in np.arange(0.1, 1, 0.2)]
-    vectors = dice.permutation(np.concatenate([lone, crowd, arc, lone[:20], 1000 * lone[10:30]]))
+    vectors = dice.permutation(np.concatenate([lone, *crowd, arc, lone[:20], 1000 * lone[10:30]]))
     close = unit(vectors) @ unit(vectors).T >= 0.95
 
     found = rows(dedup_embeddings(table(spark, list(enumerate(vectors.tolist()))), block_rows=25))
@@ -41,7 +41,8 @@ def test_crowds_chains_and_copies_equal_brute_force_in_small_blocks(spark):
 def test_pairs_just_above_the_threshold_are_found_and_none_just_below(spark):
     dice = np.random.default_rng(1)
     firsts = unit(dice.normal(size=(4000, 64)))
-    vectors = np.concatenate([firsts, turned(dice, firsts[:3000], 0.95 + 1e-9), turned(dice, firsts[3000:], 0.95 - 1e-9)])
+    above, below = turned(dice, firsts[:3000], 0.95 + 1e-9), turned(dice, firsts[3000:], 0.95 - 1e-9)
+    vectors = np.concatenate([firsts, above, below])
     found = dedup_embeddings(table(spark, list(enumerate(vectors.tolist()))), fit_rows=1000)
     n_links = np.array(rows(found, "vec_id", "n_links"))[:, 1]
     assert n_links.max() == 1 and n_links[:3000].mean() >= 0.99 and not n_links[3000:4000].any()

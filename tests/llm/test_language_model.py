@@ -92,7 +92,8 @@ def test_the_job_scores_every_odd_row(spark, odd_data, word_tokenizer):
         ordered((doc_id, is_held_out(doc_id), *baseline(training, text)) for doc_id, text in ODD_ROWS),
     )
     assert set(rows(scored, "train_tokens")) == {(sum(baseline([], text)[0] for text in training),)}
-    assert rows(scored, "doc_id", "n_subwords") == ordered((n, len(library_ids(word_tokenizer, t)) + 1) for n, t in ODD_ROWS)
+    lengths = ordered((doc_id, len(library_ids(word_tokenizer, text)) + 1) for doc_id, text in ODD_ROWS)
+    assert rows(scored, "doc_id", "n_subwords") == lengths
     assert all(-math.inf < score < 0 for (score,) in rows(scored, "score"))
 
 

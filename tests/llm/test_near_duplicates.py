@@ -85,6 +85,7 @@ def test_a_recall_out_of_reach_is_refused():
 
 
 def test_a_huge_core_is_spread_over_small_tiles_and_never_meets_itself(spark):
-    members = spark.range(30_000).selectExpr("0L AS group", f"IF(id < 50, {NO_CORE}, 7L) AS core", "id AS node", "1 AS size")
+    core = f"IF(id < 50, {NO_CORE}, 7L) AS core"
+    members = spark.range(30_000).selectExpr("0L AS group", core, "id AS node", "1 AS size")
     tiles = Counter(rows(deal_into_tiles(members, block_size=100), "low", "high"))
     assert max(tiles.values()) < 200 and tiles.total() < 2 * 30_000

@@ -3,24 +3,14 @@
 import pytest
 
 import corpus_pipeline
+from crowdtone import cli
+from crowdtone.catalog import jobs_in
 from crowdtone.llm import jobs
 from crowdtone.operators.staging import scratch_table
 from tests.llm.corpora import FOOTER, documents, library_ids, prose, words
-from tests.support import rows, side_by_side
-from tests.test_lost_executors import lose_executors
+from tests.support import lose_executors, rows, side_by_side
 
-JOBS = [
-    jobs.judge_quality,
-    jobs.dedup_embeddings,
-    jobs.join_similar_documents,
-    jobs.encode_and_decode,
-    jobs.dedup_lines,
-    jobs.score_documents,
-    jobs.pack_documents,
-    jobs.shard_documents,
-    jobs.store_tokens,
-    corpus_pipeline.run,
-]
+JOBS = jobs_in(jobs) | {"pipeline": corpus_pipeline.run}
 
 
 def test_each_stage_takes_effect_even_if_executors_are_lost_all_the_time(spark, word_tokenizer, monkeypatch):
@@ -50,7 +40,8 @@ def test_each_stage_takes_effect_even_if_executors_are_lost_all_the_time(spark,
     assert accepted.dtypes == trimmed.dtypes == distinct.dtypes == docs.dtypes
     assert rows(accepted, "doc_id") == rows(trimmed, "doc_id") == list(zip([None, 1, 2, 3, 4, 4, 5]))
     assert rows(distinct) == rows(documents(spark, list(survivors.items())))
-    assert dict(rows(pieces, "doc_id", "ids")) == {n: [*library_ids(word_tokenizer, t), 2] for n, t in survivors.items()}
+    packed = {doc_id: [*library_ids(word_tokenizer, text), 2] for doc_id, text in survivors.items()}
+    assert dict(rows(pieces, "doc_id", "ids")) == packed
 
 
 @pytest.fixture(scope="module")
@@ -58,10 +49,16 @@ def empty_results(request, spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("no-documents")
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
     spark.range(0).selectExpr("id AS vec_id", "array(1F) AS embedding").write.parquet(f"{folder}/embeddings.parquet")
-    with side_by_side(request, lambda job: job(spark, str(folder)).toArrow()) as futures:
+    with side_by_side(request, lambda job: JOBS[job](spark, str(folder)).toArrow()) as futures:
         yield futures
 
 
 @pytest.mark.parametrize("job", JOBS)
 def test_no_rows_in_means_no_rows_out(empty_results, job):
     assert empty_results[job,].result().num_rows == 0
+
+
+def test_a_job_runs_from_the_command_line(spark, odd_data, tmp_path):
+    options = ["--data", odd_data, "--n-shards", "2", "--maps", f"{tmp_path}/maps", "--save", f"{tmp_path}/placed"]
+    cli.run(spark, cli.build_parser(jobs_in(jobs)).parse_args(["shard_documents", *options]))
+    assert set(rows(spark.read.parquet(f"{tmp_path}/placed"), "shard")) == {(0,), (1,)}

@@ -71,7 +71,7 @@ def test_ablation_counts_what_each_rule_decides_alone(ledger):
 
 def test_policies_are_compared_from_the_ledger_alone(ledger):
     compared = quality.compare_policies(ledger, baseline=quality.PROSE)
-    assert rows(compared, "policy_version", "n_kept", "n_gained", "n_lost") == [(1, 10, 6, 0), (2, 4, 0, 0), (3, 3, 0, 1)]
+    assert rows(compared.drop("words_kept")) == [(1, 10, 6, 0), (2, 4, 0, 0), (3, 3, 0, 1)]
     assert set(rows(quality.ablate_rules(ledger.limit(0)), "n_failed", "n_decided")) == {(0, 0)}
 
 

@@ -36,7 +36,7 @@ def archive(spark, tmp_path_factory):
     """Five files of several 64 KiB ranges each."""
     dice = random.Random(0)
     values = [(n, f"https://example.org/{n}", dice.randbytes(3000).hex()) for n in range(250)]
-    return write_warc(pages(spark, values).coalesce(1), f"{tmp_path_factory.mktemp('warc')}/archive", file_bytes=200_000)
+    return write_warc(pages(spark, values).coalesce(1), str(tmp_path_factory.mktemp("warc")), file_bytes=200_000)
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +47,8 @@ def tree(spark, archive):
 def test_odd_pages_survive_the_round_trip(spark, tmp_path):
     written = write_warc(pages(spark, ODD_PAGES), f"{tmp_path}/an archive", datetime(2024, 3, 9, tzinfo=timezone.utc))
     found = read_warc(spark, written).toArrow()
-    assert rows(found, "page_id", "content", "status") == ordered((n, (t or "").encode(), "intact") for n, _, t in ODD_PAGES)
+    expected = ordered((page_id, (html or "").encode(), "intact") for page_id, _, html in ODD_PAGES)
+    assert rows(found, "page_id", "content", "status") == expected
     assert {("https://example.org/%C3%A9%20a%0D%0AContent-Length:%200",), ("about:blank",)} < set(rows(found, "url"))
     for file in Path(written).glob("*.warc.gz"):
         assert gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1\r\nWARC-Type: resource\r\n")
@@ -57,7 +58,8 @@ def test_foreign_records_are_checked_and_reading_resumes_after_rubbish(spark, tm
     digest = base64.b32encode(hashlib.sha1(b"body").digest())
     header = b"WARC/1.0\r\nwarc-type: response\r\nWARC-Block-Digest: sha1:%b\r\nContent-Length: 4\r\n\r\n" % digest
     good, forged = (gzip.compress(header + body + b"\r\n\r\n") for body in (b"body", b"BODY"))
-    parts = [(good, "intact"), (b"\x1f\x8b\x08" * 9000, "unreadable"), (forged, "inconsistent"), (good[:-1], "unreadable")]
+    false_starts = good[:3] * 9000
+    parts = [(good, "intact"), (false_starts, "unreadable"), (forged, "inconsistent"), (good[:-1], "unreadable")]
     (tmp_path / "crawl").mkdir()
     (tmp_path / "crawl/a b.warc.gz").write_bytes(b"".join(stored for stored, _ in parts))
     found = rows(read_warc(spark, str(tmp_path)), "offset", "file", "length", "status")
@@ -72,7 +74,8 @@ def test_a_true_copy_has_the_same_root_and_no_findings(spark, archive, tree, tmp
 
 def test_every_kind_of_damage_is_located(spark, archive, tree, tmp_path):
     names = sorted(path.name for path in Path(archive).glob("*.warc.gz"))
-    leaves = [sorted((r for r in records(tree.level(0)) if r["file"] == name), key=lambda r: r["offset"]) for name in names]
+    in_order = records(tree.level(0).orderBy("offset"))
+    leaves = [[leaf for leaf in in_order if leaf["file"] == name] for name in names]
     flipped, cut_off, shortened, sound, _ = (bytearray(Path(archive, name).read_bytes()) for name in names)
     flipped[leaves[0][5]["offset"] + 500] ^= 1
     # This byte is part of a gzip time stamp, which no checksum inside the file covers.
