@@ -6,7 +6,8 @@ import tempfile
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -30,6 +31,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same rows, to be computed under the settings of another session of their application."""
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in rows.schema]
+    return spark.range(0).select(*columns).limit(0).union(rows)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, made ready for ``DataFrame.checkpoint``.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crowdtone.plans.corpus import Corpus
-from crowdtone.session import output_folder
+from crowdtone.session import in_session, output_folder
 from crowdtone.sources.change_log import ChangeLog
 from crowdtone.sources.files import Folder
 from crowdtone.sources.inputs import Data
@@ -97,7 +97,8 @@ class StreamJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", progress.path)
             .trigger(**trigger)
-            .foreachBatch(lambda batch, epoch: self.process(self._in_own_session(batch), epoch))
+            # A stream's own session may lack adaptive execution, which sizes files and splits hot keys.
+            .foreachBatch(lambda batch, epoch: self.process(in_session(self.spark, batch), epoch))
             .start()
         )
 
@@ -110,11 +111,6 @@ class StreamJob(ABC):
             query.stop()
         return self.result()
 
-    def _in_own_session(self, batch: DataFrame) -> DataFrame:
-        """A stream's session may lack adaptive execution, which sizes files and splits hot keys."""
-        columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in batch.schema]
-        return self.spark.range(0).select(*columns).limit(0).union(batch)
-
     def _check_progress(self, progress: Folder) -> None:
         def newest(log: str) -> int:
             return max((int(name) for name in progress.names(log) if name.isdigit()), default=-1)
