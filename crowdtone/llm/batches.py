@@ -67,7 +67,7 @@ def split_words(texts: pa.Array) -> Words:
 
 
 def places_in(known: pa.Array, words: pa.Array) -> np.ndarray:
-    """Where each of a few distinct ``words`` is among many ``known`` ones, or -1. Only the few are hashed to a table."""
+    """Where each of a few distinct ``words`` is among many ``known`` ones, or -1. Only the few are indexed."""
     matches = pc.index_in(known, value_set=words).fill_null(-1).to_numpy()
     found = np.flatnonzero(matches >= 0)
     places = np.full(len(words), -1)

@@ -1,7 +1,8 @@
 """Byte-level BPE as joins: a table of distinct words for encoding, and a table of pieces for decoding.
 
-A word begins at every space that follows something other than white space. No byte-level token reaches
-across such a place, so a text's ids are those of its words in order.
+A word begins at every space or line feed that follows something other than white space, and at every full
+stop or comma that follows a-z. No byte-level token reaches across such a place, so a text's ids are those
+of its words in order.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from crowdtone.llm.batches import Batches, bounds_of, chunks, from_lists, map_batches, places_in, to_lists
 from crowdtone.llm.documents import texts_of
 from crowdtone.llm.frequent import least_common_count
+from crowdtone.llm.passes import keep_only_result
 from crowdtone.llm.subwords import SharedTokenizer
 from crowdtone.operators.staging import checkpoint, scratch_table
 
@@ -29,7 +31,7 @@ DEFAULT_BROADCAST_BYTES = 24 * 1024 * 1024
 
 # Unicode's White_Space characters, which are what the tokenizer's own pattern takes for white space.
 _SPACE = r"\x20\x09-\x0D\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
-_WORD_START = f"(?= )(?<=[!-~]|[^{_SPACE}])"
+_WORD_START = rf"(?=[ \n.,])(?:(?<=[a-z])|(?![.,])(?<=[^{_SPACE}]))"
 _WORDS_PER_CHUNK = 400_000
 _MOST_PIECES = 1 << 20
 
@@ -60,7 +62,8 @@ def build_word_table(docs: DataFrame, tokenizer: str, broadcast_bytes: int = DEF
 
     partial = map_batches(_words_of(docs).select("words"), count_words, "word string, count long")
     counts = partial.groupBy("word").agg(F.sum("count").alias("count"))
-    words = scratch_table(map_batches(counts, encode_words, "word string, count long, ids array<int>"))
+    encoded = map_batches(counts, encode_words, "word string, count long, ids array<int>")
+    words = keep_only_result(encoded, scratch_table)
     row_bytes = 8 + F.octet_length("word") + 4 * F.size("ids")
     is_common = F.col("count") >= least_common_count(words, row_bytes, broadcast_bytes)
     common = words.where(is_common).drop("count").toArrow().combine_chunks()
@@ -82,7 +85,8 @@ def encode(docs: DataFrame, table: WordTable) -> DataFrame:
     def look_up(batches: Batches) -> Batches:
         return (_stretches(chunk, common.value) for chunk in chunks(batches, "words", _WORDS_PER_CHUNK))
 
-    words = _words_of(docs).withColumn("row", F.monotonically_increasing_id())
+    # In a fixed order, a retried task gives each document the same number as the attempt that was lost.
+    words = _words_of(docs.sortWithinPartitions("doc_id", "text")).withColumn("row", F.monotonically_increasing_id())
     stretches = map_batches(words, look_up, "row long, doc_id long, position long, ids array<int>, word string")
     # Stretches without a rare word would all meet in one task. No word ends like these stand-ins.
     key = F.coalesce("word", F.concat(F.col("row").cast("string"), F.lit(" ")))
@@ -106,7 +110,8 @@ def piece_table(spark: SparkSession, tokenizer: str) -> DataFrame:
     letters = sorted(ByteLevel.alphabet())
     unprintable = [byte for byte in range(256) if chr(byte) not in letters]
     as_bytes = dict(zip(map(ord, letters[-len(unprintable) :]), unprintable))
-    pieces = {token: piece.translate(as_bytes).encode("latin-1") for piece, token in definition["model"]["vocab"].items()}
+    vocabulary = definition["model"]["vocab"]
+    pieces = {token: piece.translate(as_bytes).encode("latin-1") for piece, token in vocabulary.items()}
     pieces |= {token["id"]: token["content"].encode() for token in definition["added_tokens"]}
     table = pa.table({"id": pa.array(pieces, pa.int32()), "piece": list(pieces.values())})
     return checkpoint(spark.createDataFrame(table))
@@ -184,6 +189,8 @@ def _byte_level_definition(tokenizer: str) -> dict:
     splits_plainly = splitter.get("use_regex", True) and not splitter.get("add_prefix_space")
     if definition["normalizer"] or splitter.get("type") != "ByteLevel" or not splits_plainly:
         raise ValueError(f"{tokenizer} is not a plain byte-level BPE tokenizer.")
+    if any(token["rstrip"] or set(token["content"]) & set(" \n.,") for token in definition["added_tokens"]):
+        raise ValueError(f"{tokenizer} has added tokens that reach across words.")
     if len(definition["model"]["vocab"]) > _MOST_PIECES:
         raise ValueError(f"{tokenizer} has too many pieces to broadcast.")
     return definition

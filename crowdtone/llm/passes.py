@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Callable
 from functools import reduce
 
@@ -10,6 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdtone.operators.staging import checkpoint
+from crowdtone.session import in_session
+
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def in_passes(docs: DataFrame, job: Callable[[DataFrame], DataFrame], n_passes: int) -> DataFrame:
@@ -20,10 +22,17 @@ def in_passes(docs: DataFrame, job: Callable[[DataFrame], DataFrame], n_passes:
     executor costs at most one share's work.
     """
     share = F.pmod(F.xxhash64("doc_id"), F.lit(n_passes))
-    results = []
-    for number in range(n_passes):
-        # Spark frees a shuffle's files once the plan that made them is collected as garbage.
-        gc.collect()
-        docs.sparkSession._jvm.System.gc()
-        results.append(checkpoint(job(docs.where(share == number))))
+    results = [keep_only_result(job(docs.where(share == number)), checkpoint) for number in range(n_passes)]
     return reduce(DataFrame.union, results)
+
+
+def keep_only_result(rows: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Store ``rows`` with ``keep``, and have Spark free their shuffle files at once instead of some time later.
+
+    The setting for that is made in a copy of the session, where it can't affect other queries.
+    """
+    spark, tidy = rows.sparkSession, rows.sparkSession.newSession()
+    for name, value in {**spark.conf.getAll, _CLEANUP_SETTING: "true"}.items():
+        if tidy.conf.isModifiable(name):
+            tidy.conf.set(name, value)
+    return in_session(spark, keep(in_session(tidy, rows)))
