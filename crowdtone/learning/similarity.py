@@ -51,9 +51,9 @@ def propose_scores(
 ) -> DataFrame:
     """For every unknown word, its ``n_posts`` and the mean scores of its nearest lexicon terms.
 
-    A word's company is the lexicon terms with ``least_posts`` or more in its posts; without any, it has null
-    scores. ``agreement`` says how unanimous its nearest terms are in sign. A proposal ``is_confident`` if they
-    mostly agree, and the word has company that stands out from chance in ``least_posts`` different posts.
+    A word's company is the lexicon terms with ``least_posts`` or more in its posts. If it has none, or exactly
+    the average one, its scores are null. ``agreement`` says how unanimous its nearest terms are in sign. A proposal
+    ``is_confident`` if they mostly agree, and its company stands out from chance in ``least_posts`` different posts.
     """
     # Only lexicon terms count as company, or subject matter would drown out mood.
     texts = checkpoint(word_sets(posts.select("post_id", "text"), vocabulary).toDF("post_id", "company", "others"))

@@ -101,15 +101,15 @@ def test_feeds_can_be_merged_again_and_out_of_order(spark, tmp_path):
 
 def test_a_failed_merge_leaves_the_earlier_table_and_can_be_retried(spark, tmp_path, monkeypatch):
     data = write_inputs(tmp_path / "in", posts=[post(1, "glad")], feed_lines=[deletion(1), message(2)])
-    rename = Folder.rename
+    move = Folder.move
 
-    def fail_to_publish_ratings(folder, name, new_name):
-        if folder.path.endswith("rated_posts") and new_name.endswith("upsert"):
+    def fail_to_publish_ratings(folder, name, target):
+        if target.path.endswith("_rated_posts/ready") and (tmp_path / "rated_posts").exists():
             raise OSError("lost the file system")
-        rename(folder, name, new_name)
+        move(folder, name, target)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Folder, "rename", fail_to_publish_ratings)
+        patch.setattr(Folder, "move", fail_to_publish_ratings)
         merge_feed_into_ratings(spark, data, tmp_path)
     assert rows(rated_table(spark, tmp_path / "rated_posts").read(), "post_id") == [(1,)]
     assert rows(merge_feed_into_ratings(spark, data, tmp_path), "post_id", "origin") == [(2, "inserted")]

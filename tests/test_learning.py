@@ -175,10 +175,11 @@ def test_slang_takes_the_sign_of_the_words_it_stands_in_for(spark, tmp_path):
 
 
 def test_every_unknown_word_has_a_row_with_its_true_number_of_posts(spark, tmp_path):
-    texts = [*[f"glad grim {word}" for word in made_up_words("x", 6)], *["glad calm chant"] * 7, "chant", "alone"]
+    once_each = [f"{known} {word}" for known, word in zip(["glad grim", "calm ref"] * 5, made_up_words("x", 10))]
+    texts = [*once_each, *["glad calm chant"] * 7, "chant", "alone"]
     data = write_inputs(tmp_path, posts=[post(n, text) for n, text in enumerate(texts)])
     proposals = models.expand_lexicon_by_context(spark, data).toArrow()
-    expected = {"alone": 1, "chant": 8} | dict.fromkeys(made_up_words("x", 6), 1)
+    expected = {"alone": 1, "chant": 8} | dict.fromkeys(made_up_words("x", 10), 1)
     assert rows(proposals, "term", "n_posts", "is_confident") == [(*count, False) for count in expected.items()]
     assert [term for term, nearest in rows(proposals, "term", "nearest_term") if nearest is None] == ["alone"]
 
