@@ -56,7 +56,9 @@ class _Activations(NamedTuple):
     odds: np.ndarray
 
 
-def windows(bounds: np.ndarray, length: int, overlap: int, per_batch: int, shuffle: bool = False) -> Iterator[Windows]:
+def windows(
+    bounds: np.ndarray, length: int, overlap: int, batch_sizes: Iterator[int], shuffle: bool = False
+) -> Iterator[Windows]:
     """Cover the texts with these ``bounds`` so that every token is predicted exactly once.
 
     Each window but a text's first begins with ``overlap`` tokens that serve only as context. A text's last window
@@ -68,8 +70,9 @@ def windows(bounds: np.ndarray, length: int, overlap: int, per_batch: int, shuff
     starts, ends = np.repeat(bounds[:-1], counts) + stride * numbers, np.repeat(bounds[1:], counts)
     order = np.random.default_rng(len(starts)).permutation(len(starts)) if shuffle else np.arange(len(starts))
     steps = np.arange(length)
-    for first in range(0, len(order), per_batch):
-        batch = order[first : first + per_batch, None]
+    while len(order):
+        size = next(batch_sizes)
+        batch, order = order[:size, None], order[size:]
         places = starts[batch] + steps
         predicted = (places < ends[batch]) & ((steps >= overlap) | (numbers[batch] == 0))
         yield Windows(np.minimum(places, ends[batch] - 1), predicted)

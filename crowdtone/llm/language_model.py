@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from itertools import chain, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -69,8 +69,8 @@ class LanguageModel:
     def log_probabilities(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The log10 probability of every token, given those before it in its window."""
         before, classes = self.examples(ids)
-        logs = self.log_share[ids]
-        for places, predicted in windows(bounds, self.shape.window, self.shape.overlap, self.shape.windows_per_batch):
+        logs, sizes = self.log_share[ids], repeat(self.shape.windows_per_batch)
+        for places, predicted in windows(bounds, self.shape.window, self.shape.overlap, sizes):
             probabilities = class_probabilities(self.weights, before[places], classes[places])
             logs[places[predicted]] += np.log10(probabilities[predicted])
         return logs
@@ -152,10 +152,12 @@ def _trained(model: LanguageModel, tokens: DataFrame, rate: float) -> LanguageMo
 
     def improve(batches: Batches) -> Batches:
         shape, optimizer, n_tokens = shared.value.shape, Adam(shared.value.weights, rate), 0
+        # Batches start small, so that a task with little text still takes enough steps.
+        sizes = chain(range(16, shape.windows_per_batch, 2), repeat(shape.windows_per_batch))
         for chunk in chunks(batches, "ids", _CHUNK_BYTES):
             ids, bounds = _unpacked(chunk, len(shared.value.class_of))
             before, classes = shared.value.examples(ids)
-            for places, predicted in windows(bounds, shape.window, 0, shape.windows_per_batch, shuffle=True):
+            for places, predicted in windows(bounds, shape.window, 0, sizes, shuffle=True):
                 optimizer.step(gradients(optimizer.weights, before[places], classes[places], predicted))
             n_tokens += len(ids)
         if n_tokens:

@@ -5,6 +5,7 @@ import random
 import zlib
 from collections import Counter
 from dataclasses import replace
+from itertools import repeat
 
 import numpy as np
 import pytest
@@ -60,7 +61,7 @@ def test_gradients_equal_finite_differences(model):
 @pytest.mark.parametrize("overlap", [0, 2, 5])
 def test_windows_predict_every_token_once_and_stay_within_a_text(overlap):
     bounds = bounds_of(np.arange(1, 30))
-    batches = list(windows(bounds, 6, overlap, per_batch=7))
+    batches = list(windows(bounds, 6, overlap, repeat(7)))
     assert np.concatenate([places[predicted] for places, predicted in batches]).tolist() == list(range(bounds[-1]))
     texts = np.searchsorted(bounds, np.concatenate([batch.places for batch in batches]), "right")
     assert (texts == texts[:, :1]).all()
