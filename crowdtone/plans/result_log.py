@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdtone.functions.clock import HOUR, batch_start, period_number, utc_day
+from crowdtone.functions.clock import batch_start, utc_day
 from crowdtone.functions.sentiment import class_counts
 from crowdtone.operators import distributions, results
 from crowdtone.operators.posts import LANGUAGE, TRACKED_PHRASES
@@ -15,8 +15,9 @@ from crowdtone.operators.shaping import changed_groups, fingerprint, within_reac
 from crowdtone.operators.staging import checkpoint
 from crowdtone.plans.corpus import Corpus
 from crowdtone.session import output_folder
+from crowdtone.sources.exported_log import ExportedLog
 from crowdtone.sources.inputs import Data
-from crowdtone.sources.stored import exported_log, result_log
+from crowdtone.sources.stored import result_log
 from crowdtone.sources.table import Table, is_table, publish, read_table
 
 
@@ -54,8 +55,7 @@ def export_results_json(
     already is replaced if it differs.
     """
     records = results.results_json(_archive_results(Corpus(spark, data), phrases, language))
-    filed = records.withColumn("hour", period_number(batch_start(F.col("batch_id")), HOUR))
-    return _write_batches(filed, exported_log(spark, f"{output_folder(spark, output)}/results_json")).drop("hour")
+    return _write_batches(records, ExportedLog(spark, f"{output_folder(spark, output)}/results_json"))
 
 
 def sentiment_distribution(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:

@@ -23,8 +23,3 @@ def result_log(spark: SparkSession, path: str) -> Table:
     """The main job's results as JSON Lines, with a folder per day. Each line names its batch."""
     clock = batch_start(F.col("batch_id"))
     return Table(spark, path, key=["batch_id"], clock=clock, file_format="json", folds=False)
-
-
-def exported_log(spark: SparkSession, path: str) -> Table:
-    """The results as report pages read them: each line is a bare record, in the folder ``hour=H/batch_id=N``."""
-    return Table(spark, path, key=["batch_id"], partition_by=["hour", "batch_id"], file_format="text", folds=False)
