@@ -6,6 +6,7 @@ import zipfile
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from pathlib import Path
+from threading import Lock
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +19,8 @@ Batches = Iterator[pa.RecordBatch]
 
 CHUNK_BYTES = 4 * 1024 * 1024
 
+_SHIPPING = Lock()
+
 
 class Words(NamedTuple):
     """The words of several texts: text ``i`` is ``distinct[codes[bounds[i]:bounds[i + 1]]]``."""
@@ -31,13 +34,14 @@ def ship_package(spark: SparkSession) -> None:
     """Make this library importable in the session's Python workers, wherever they run."""
     package = Path(__file__).resolve().parents[1]
     archive = Path(SparkFiles.getRootDirectory(), "shipped", f"{package.name}-modules.zip")
-    if archive.exists() or not package.is_dir():
-        return
-    archive.parent.mkdir(exist_ok=True)
-    with zipfile.ZipFile(archive, "w") as modules:
-        for module in package.rglob("*.py"):
-            modules.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    spark.sparkContext.addPyFile(str(archive))
+    with _SHIPPING:
+        if archive.exists() or not package.is_dir():
+            return
+        archive.parent.mkdir(exist_ok=True)
+        with zipfile.ZipFile(archive, "w") as modules:
+            for module in package.rglob("*.py"):
+                modules.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        spark.sparkContext.addPyFile(str(archive))
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
