@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from crowdtone.catalog import JOBS
+from crowdtone.operators.authors import single_post_sessions
 from crowdtone.sources import table
 from crowdtone.sources.change_log import standing_rows
 from crowdtone.sources.files import Folder
@@ -177,28 +178,28 @@ def test_an_earlier_delivery_writes_rows_only_for_the_keys_it_touches(spark, rev
     assert 0 < sum(table.Table(spark, f"{data}/out/{name}").last_written().count() for name in names) < 40
 
 
-def test_a_late_post_opens_no_more_files_after_a_long_history(spark, tmp_path, monkeypatch):
-    scan, opened = table._scan, []
+def test_a_late_post_opens_no_more_files_after_hundreds_of_commits(spark, tmp_path, monkeypatch):
+    job, scan, opened = AuthorSessions(spark, write_inputs(tmp_path), tmp_path / "out"), table._scan, set()
 
     def scan_and_record(*arguments):
         scanned = scan(*arguments)
-        opened[-1].update(scanned.inputFiles())
+        opened.update(scanned.inputFiles())
         return scanned
 
-    def take_in(job, posts, epoch):
-        opened.append(set())
-        marked_as_new = ["false AS seen_before", "0 AS first_day", "0 AS last_day"]
-        job.process(frame(spark, "posts", posts).selectExpr("*", *marked_as_new), epoch)
-        return len(opened[-1])
-
     monkeypatch.setattr(table, "_scan", scan_and_record)
+    marked_as_new = ["false AS seen_before", "0 AS first_day", "0 AS last_day"]
     n_files = []
-    for n_days in (5, 200):
-        job = AuthorSessions(spark, write_inputs(tmp_path / str(n_days)), tmp_path / f"{n_days}/out")
-        take_in(job, [post(day, "glad", -day * DAY) for day in range(n_days)], 0)
-        n_files.append(take_in(job, [post(-1, "glad", 60 - 2 * DAY, 0)], 1))
-        assert rows(job.result(), "n_posts") == [(1,)] * (n_days - 1) + [(2,)]
-    assert n_files[0] == n_files[1] < 8
+    for hour in range(1, 217):
+        opened.clear()
+        if hour in (72, 216):
+            late = frame(spark, "posts", [post(-hour, "glad", 3600 * (hour + 1) - 2 * DAY)])
+            job.process(late.selectExpr("*", *marked_as_new), hour)
+            n_files.append(len(opened))
+        else:
+            rated = frame(spark, "posts", [post(hour, "glad", 3600 * hour)]).selectExpr("*", "1D AS ratings")
+            job.sessions.record(single_post_sessions(rated), hour)
+    assert n_files[1] <= n_files[0] < 25
+    assert rows(job.result(), "n_posts") == [(1,)] * 212 + [(2,)] * 2
 
 
 def test_streams_that_start_together_all_keep_their_state_on_disk(spark, tmp_path):
