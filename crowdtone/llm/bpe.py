@@ -35,13 +35,16 @@ _WORD_START = rf"(?=[ \n.,])(?:(?<=[a-z])|(?![.,])(?<=[^{_SPACE}]))"
 _WORDS_PER_CHUNK = 400_000
 _MOST_PIECES = 1 << 20
 
+# Ids are stored and shuffled less this number, so that those of a usual vocabulary take two bytes each.
+_ID_OFFSET = 1 << 15
+
 # Decoding joins this many ids side by side in each row. Moving a row costs far more than looking up an id.
 _IDS_PER_ROW = 16
 
 
 @dataclass(frozen=True)
 class WordTable:
-    """``(word, ids)`` for the distinct words of a corpus. The common ones are few enough to be broadcast."""
+    """The distinct words of a corpus with their offset ``ids``. The common ones are few enough to be broadcast."""
 
     common: Broadcast[pa.Table]
     rare: DataFrame
@@ -51,6 +54,7 @@ def build_word_table(docs: DataFrame, tokenizer: str, broadcast_bytes: int = DEF
     """Count the words of ``docs``, encode each distinct one once with the tokenizer file, and store the result."""
     _byte_level_definition(tokenizer)
     shared = SharedTokenizer(docs.sparkSession, tokenizer)
+    id_type, sql_type = (np.int16, "smallint") if shared.open().n_ids <= 2 * _ID_OFFSET else (np.int32, "int")
 
     def count_words(batches: Batches) -> Batches:
         for batch in batches:
@@ -58,13 +62,14 @@ def build_word_table(docs: DataFrame, tokenizer: str, broadcast_bytes: int = DEF
 
     def encode_words(batches: Batches) -> Batches:
         for batch in batches:
-            yield batch.append_column("ids", shared.open().encode_words(batch["word"].to_pylist()))
+            ids, bounds = from_lists(shared.open().encode_words(batch["word"].to_pylist()))
+            yield batch.append_column("ids", to_lists((ids - _ID_OFFSET).astype(id_type), bounds))
 
     partial = map_batches(_words_of(docs).select("words"), count_words, "word string, count long")
     counts = partial.groupBy("word").agg(F.sum("count").alias("count"))
-    encoded = map_batches(counts, encode_words, "word string, count long, ids array<int>")
+    encoded = map_batches(counts, encode_words, f"word string, count long, ids array<{sql_type}>")
     words = keep_only_result(encoded, scratch_table)
-    row_bytes = 8 + F.octet_length("word") + 4 * F.size("ids")
+    row_bytes = 8 + F.octet_length("word") + id_type().itemsize * F.size("ids")
     is_common = F.col("count") >= least_common_count(words, row_bytes, broadcast_bytes)
     common = words.where(is_common).drop("count").toArrow().combine_chunks()
     return WordTable(docs.sparkSession.sparkContext.broadcast(common), words.where(~is_common).drop("count"))
@@ -87,7 +92,8 @@ def encode(docs: DataFrame, table: WordTable) -> DataFrame:
 
     # In a fixed order, a retried task gives each document the same number as the attempt that was lost.
     words = _words_of(docs.sortWithinPartitions("doc_id", "text")).withColumn("row", F.monotonically_increasing_id())
-    stretches = map_batches(words, look_up, "row long, doc_id long, position long, ids array<int>, word string")
+    ids_type = dict(table.rare.dtypes)["ids"]
+    stretches = map_batches(words, look_up, f"row long, doc_id long, position long, ids {ids_type}, word string")
     # Stretches without a rare word would all meet in one task. No word ends like these stand-ins.
     key = F.coalesce("word", F.concat(F.col("row").cast("string"), F.lit(" ")))
     rare_ids = F.when(F.col("word").isNull(), F.array()).otherwise(
@@ -99,7 +105,7 @@ def encode(docs: DataFrame, table: WordTable) -> DataFrame:
         .repartition("row")
         .groupBy("row", "doc_id")
         .agg(F.sort_array(F.collect_list("stretch")).alias("stretches"))
-        .select("doc_id", F.flatten("stretches.ids").alias("ids"))
+        .select("doc_id", F.transform(F.flatten("stretches.ids"), lambda offset: offset + _ID_OFFSET).alias("ids"))
     )
 
 
