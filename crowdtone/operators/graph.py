@@ -3,7 +3,7 @@
 Each iteration ends in the shared folder, which bounds both the plan and the work redone after an
 executor is lost. Sums over a hub's edges are pre-aggregated in each task. Joins on a hub's key run
 between stored results, where one side is broadcast if it is small and adaptive execution splits the
-hub if not.
+hub if not. PageRank, whose edges never change, salts its hubs and partitions the edges once instead.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdtone.operators.shaping import union_all
-from crowdtone.operators.skew import salted_join
+from crowdtone.operators.skew import Salts, salted_join
 from crowdtone.operators.staging import (
     checkpoint,
     checkpoint_and_measure,
@@ -90,25 +90,28 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 15, damping:
     """Add ``rank`` to ``nodes``, keyed by ``node``, from ``edges`` given as ``(source, target, weight)``.
 
     A node without edges spreads its rank over all nodes. So a rank is a base that all nodes share
-    plus what arrives over edges, and only the latter needs a table.
+    plus what arrives over edges, and only the latter needs a table. That table travels to the edges, which
+    stay cached where they are. The edges of a lost executor are read again from their checkpoint.
     """
     nodes, seen = checkpoint_and_measure(nodes, n_nodes=F.count("*"))
     n_nodes = max(seen["n_nodes"], 1)
     edges = checkpoint(edges)
     out_weights = lookup(edges.groupBy("source").agg(F.sum("weight").alias("out_weight")))
-    shares = checkpoint(
-        edges.join(out_weights, "source").selectExpr("source", "target", "weight / out_weight AS share")
-    )
-
-    base, arrived = 1 / n_nodes, shares.selectExpr("target AS node", "share AS arrived").limit(0)
-    for _ in range(iterations):
-        rank = base + F.coalesce("arrived", F.lit(0.0))
-        flows = shares.join(arrived.withColumnRenamed("node", "source"), "source", "left")
-        received = damping * F.sum(rank * F.col("share"))
-        inflow = flows.groupBy(F.col("target").alias("node")).agg(received.alias("arrived"))
-        arrived, seen = lookup_and_measure(inflow, total=F.sum("arrived"))
-        base = (1 - (seen["total"] or 0.0)) / n_nodes
-    ranked = nodes.join(arrived, "node", "left")
+    salts, place = Salts(edges, "source"), ["source", "salt"]
+    shares = salts.deal(edges).join(out_weights, "source").selectExpr(*place, "target", "weight / out_weight AS share")
+    n_partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = checkpoint(shares).repartition(n_partitions, *place).sortWithinPartitions(*place).persist()
+
+    base, arrived = 1 / n_nodes, shares.selectExpr(*place, "share AS arrived").limit(0)
+    try:
+        for _ in range(iterations):
+            received = damping * F.sum((base + F.coalesce("arrived", F.lit(0.0))) * F.col("share"))
+            inflow = shares.join(arrived, place, "left").groupBy("target").agg(received).toDF("source", "arrived")
+            arrived, seen = lookup_and_measure(salts.copy(inflow), total=F.expr("sum(if(salt = 0, arrived, 0))"))
+            base = (1 - (seen["total"] or 0.0)) / n_nodes
+    finally:
+        shares.unpersist()
+    ranked = nodes.join(arrived.where("salt = 0").selectExpr("source AS node", "arrived"), "node", "left")
     return ranked.select(*nodes.columns, (base + F.coalesce("arrived", F.lit(0.0))).alias("rank"))
 
 

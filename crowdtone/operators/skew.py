@@ -22,20 +22,41 @@ def with_slices(rows: DataFrame, *order: str) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id())
 
 
+class Salts:
+    """The hot keys of a table whose rows all differ, and the number of shares into which each is dealt.
+
+    A join on the key and ``salt``, of a dealt table with a copied one, equals the plain join on the key.
+    """
+
+    def __init__(self, many: DataFrame, key: str):
+        rows_per_salt = int(many.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
+        wanted = F.least(F.ceil(F.count("*") / rows_per_salt), F.lit(_MOST_SALTS))
+        counts = many.groupBy(key).agg(wanted.alias("n_salts"))
+        self._hot, seen = lookup_and_measure(counts.where("n_salts > 1"), n_keys=F.count(key))
+        self._key, self.needed = key, seen["n_keys"] > 0
+
+    def deal(self, many: DataFrame) -> DataFrame:
+        """Add ``salt``, the share of its key to which a row's hash sends it."""
+        salt = F.pmod(F.xxhash64(*many.columns), "n_salts")
+        return self._with_counts(many).withColumn("salt", salt).drop("n_salts")
+
+    def copy(self, one: DataFrame) -> DataFrame:
+        """Repeat each row with every ``salt`` of its key."""
+        return self._with_counts(one).withColumn("salt", F.expr("explode(sequence(0, n_salts - 1))")).drop("n_salts")
+
+    def _with_counts(self, rows: DataFrame) -> DataFrame:
+        if not self.needed:
+            return rows.withColumn("n_salts", F.lit(1).cast("long"))
+        return rows.join(self._hot, self._key, "left").withColumn("n_salts", F.coalesce("n_salts", F.lit(1)))
+
+
 def salted_join(many: DataFrame, one: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """An inner, left or semi join in which ``many``, whose rows all differ, may have hot keys.
 
-    The keys are counted first. A hot key's rows are dealt out by their hash, and its row of ``one``
-    is copied to each share. All other keys are joined as they are.
+    The keys are counted first. A hot key's rows are dealt out by their hash, and its rows of ``one``
+    are copied to each share. All other keys are joined as they are.
     """
-    rows_per_salt = int(many.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
-    wanted = F.least(F.ceil(F.count("*") / rows_per_salt), F.lit(_MOST_SALTS))
-    counts = many.groupBy(key).agg(wanted.alias("n_salts"))
-    hot, seen = lookup_and_measure(counts.where("n_salts > 1"), n_keys=F.count(key))
-    if not seen["n_keys"]:
+    salts = Salts(many, key)
+    if not salts.needed:
         return many.join(one, key, how)
-
-    n_salts = F.coalesce("n_salts", F.lit(1))
-    dealt = many.join(hot, key, "left").withColumn("salt", F.pmod(F.xxhash64(*many.columns), n_salts))
-    copied = one.join(hot, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return dealt.drop("n_salts").join(copied.drop("n_salts"), [key, "salt"], how).drop("salt")
+    return salts.deal(many).join(salts.copy(one), [key, "salt"], how).drop("salt")

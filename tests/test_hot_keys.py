@@ -1,6 +1,7 @@
 """One author, text, post or hour with a large share of the rows: the split-up ways must give whole results."""
 
 import random
+import re
 from collections import Counter
 from itertools import groupby
 
@@ -101,20 +102,31 @@ def test_threads_are_the_same_when_most_parents_count_as_hot(spark, awkward_data
         assert_same(thread_sentiment(spark, awkward_data), defined(awkward_data, "thread_sentiment"))
 
 
-def test_spark_splits_a_hub_in_every_iteration_once_ranks_outgrow_a_broadcast(spark, monkeypatch):
+def test_a_hub_is_split_and_edges_stay_in_place_once_ranks_outgrow_a_broadcast(spark, monkeypatch, capsys):
     nodes = spark.range(20_000, numPartitions=8).toDF("node")
     edges = nodes.selectExpr("IF(node % 2 = 0, 1, node - 1) AS source", "node AS target", "1 AS weight")
-    checkpoint, plans = type(nodes).checkpoint, []
+    unsalted = dict(rows(page_rank(nodes, edges, iterations=3)))
+    checkpoint, persist, plans, tasks = type(nodes).checkpoint, type(nodes).persist, [], Counter()
 
     def checkpoint_and_record(frame):
         kept = checkpoint(frame)
-        plans.append(final_plan(frame))
+        frame.explain("formatted")
+        plans.append(capsys.readouterr().out)
         return kept
 
+    def persist_and_record(frame):
+        tasks.update(rows(frame.select(F.spark_partition_id())))
+        return persist(frame)
+
     monkeypatch.setattr(type(nodes), "checkpoint", checkpoint_and_record)
-    with settings(spark, MANY_SMALL_PARTITIONS | NOTHING_IS_SMALL):
-        page_rank(nodes, edges, iterations=3)
-    assert all("skew=true" in plan for plan in plans[-2:])
+    monkeypatch.setattr(type(nodes), "persist", persist_and_record)
+    with settings(spark, MANY_SMALL_PARTITIONS | NOTHING_IS_SMALL | {ROWS_PER_SALT_SETTING: "100"}):
+        assert dict(rows(page_rank(nodes, edges, iterations=3))) == pytest.approx(unsalted, rel=1e-9)
+    assert tasks.total() == 20_000 and max(tasks.values()) < 2000
+    for plan in plans[-2:]:
+        shuffled = re.findall(r"\) Exchange\s+Input (.*)\s+Arguments: .*ENSURE_REQUIREMENTS", plan)
+        assert any("arrived#" in columns for columns in shuffled)
+        assert not any("share#" in columns for columns in shuffled)
 
 
 def test_spark_splits_a_common_word_once_the_vocabulary_outgrows_a_broadcast(spark):
