@@ -69,24 +69,11 @@ class Forest:
         return run_bounds(first_leaf)
 
 
-def candidate_groups(nodes: DataFrame, n_nodes: int, forest: Forest) -> DataFrame:
-    """``(node, group)`` for the ``(node, signature)`` that may have a partner; partners share a group.
+def fill_buckets(nodes: DataFrame, n_nodes: int, forest: Forest) -> DataFrame:
+    """A row for each ``(node, signature)`` in each bucket, named ``group``, that it shares with another.
 
-    Two texts are put in one group if they share a bucket and their whole signatures agree well enough.
-    The latter keeps a passage that many different texts quote from joining them all.
+    In a crowded bucket, all that agree with its leader are connected, and form a ``core``.
     """
-
-    def agree(left: pa.Table, right: pa.Table) -> np.ndarray:
-        ours, theirs = (to_matrix(side["signature"]).view(np.uint8) for side in (left, right))
-        return np.array([(theirs == digits).sum(axis=1, dtype=np.uint16) for digits in ours]) >= forest.least_agreement
-
-    links = link_within_groups(_members(nodes, n_nodes, forest), agree, _SIGNATURES_PER_BLOCK)
-    components = connected_components(links.selectExpr("node AS a", "root AS b")).toDF("node", "group")
-    return components.union(components.select("group", "group").distinct())
-
-
-def _members(nodes: DataFrame, n_nodes: int, forest: Forest) -> DataFrame:
-    """Who is in which bucket. In a crowded one, all that agree with its leader are connected, and form a core."""
     signatures = nodes.select("node", "signature")
     labels = nodes.select("node", F.posexplode("signature").alias("tree", "label"))
     memberships = checkpoint(
@@ -103,6 +90,22 @@ def _members(nodes: DataFrame, n_nodes: int, forest: Forest) -> DataFrame:
     )
 
 
+def candidate_groups(in_buckets: DataFrame, forest: Forest) -> DataFrame:
+    """``(node, group)`` for the texts of ``fill_buckets`` that may have a partner; partners share a group.
+
+    Two texts are put in one group if they share a bucket and their whole signatures agree well enough.
+    The latter keeps a passage that many different texts quote from joining them all.
+    """
+
+    def agree(left: pa.Table, right: pa.Table) -> np.ndarray:
+        ours, theirs = (to_matrix(side["signature"]).view(np.uint8) for side in (left, right))
+        return np.array([(theirs == digits).sum(axis=1, dtype=np.uint16) for digits in ours]) >= forest.least_agreement
+
+    links = link_within_groups(in_buckets, agree, _SIGNATURES_PER_BLOCK)
+    components = connected_components(links.selectExpr("node AS a", "root AS b")).toDF("node", "group")
+    return components.union(components.select("group", "group").distinct())
+
+
 def _shared_leaves(labels: DataFrame, n_nodes: int, forest: Forest) -> DataFrame:
     """``(tree, label, group, leader)`` for the leaves whose bucket holds several texts.
 

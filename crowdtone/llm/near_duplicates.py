@@ -3,6 +3,7 @@
 Exact copies are set aside. An LSH forest gathers the remaining texts into groups of likely partners, and
 only those are read a second time. Within a group every link is then decided on the whole shingle sets,
 so no link is below the threshold, and a pair that the trees missed is still found if others connect it.
+In a very long chain of texts, where that would be quadratic, each is verified against those in its buckets.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from crowdtone.llm.batches import Batches, chunks, from_matrix, map_batches, to_lists
 from crowdtone.llm.copies import collapse_copies, form_classes
 from crowdtone.llm.documents import join_on_document, texts_and_rows, texts_of
-from crowdtone.llm.lsh_forest import Forest, candidate_groups
+from crowdtone.llm.lsh_forest import Forest, candidate_groups, fill_buckets
 from crowdtone.llm.shingles import hash_shingles, jaccard_matrix, min_hash_digits
 from crowdtone.llm.tiles import NO_CORE, link_within_groups
 from crowdtone.operators.staging import checkpoint, lookup, lookup_and_measure, scratch_table
@@ -76,9 +77,10 @@ def _classes(docs: DataFrame, n_words: int, forest: Forest, block_shingles: int)
     texts = _with_digest(texts_of(docs))
     signed = scratch_table(map_batches(texts, sign, "id long, digest binary, signature array<long>"))
     nodes, n_nodes = collapse_copies(signed, "signature")
-    candidates = nodes.join(candidate_groups(nodes, n_nodes, forest), "node")
+    in_buckets = fill_buckets(nodes, n_nodes, forest)
+    candidates = nodes.join(candidate_groups(in_buckets, forest), "node")
     members = _with_cores(_with_shingles(candidates, texts, n_words), forest.threshold, block_shingles)
-    links = link_within_groups(members, similar, block_shingles)
+    links = link_within_groups(members, similar, block_shingles, in_buckets.selectExpr("group AS bucket", "node"))
     return form_classes(signed, nodes, links).withColumnRenamed("id", "doc_id")
 
 

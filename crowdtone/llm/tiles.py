@@ -6,6 +6,9 @@ tile reports one row per linked member: its number of links there and a root tha
 Members may belong to a *core*, a set in which all are known to be linked, typically by the triangle
 inequality. Links inside a core are counted by a sum and its blocks never meet, so a crowd of near copies
 costs time in proportion to its size and not to its square.
+
+A group may also *sprawl*, like a long chain of revisions in which each resembles only its neighbours. If the
+caller knows buckets that hold the likely partners, a member then goes only to the tiles where it meets one.
 """
 
 from __future__ import annotations
@@ -18,19 +21,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdtone.llm.batches import ship_package
-from crowdtone.operators.staging import lookup
+from crowdtone.operators.skew import salted_join
+from crowdtone.operators.staging import lookup, lookup_and_measure, scratch_table
 
 NO_CORE = -1
 
+# A group with more blocks than this outside its cores sprawls.
+_MOST_LOOSE_BLOCKS = 16
+
 # Says which rows of one block are linked with which of another. A block meets itself as the same object.
 Linker = Callable[[pa.Table, pa.Table], np.ndarray]
 
 
-def link_within_groups(members: DataFrame, linked: Linker, block_size: int) -> DataFrame:
+def link_within_groups(
+    members: DataFrame, linked: Linker, block_size: int, buckets: DataFrame | None = None
+) -> DataFrame:
     """``(node, n_links, root)``, several rows per node: its links add up, and ``node - root`` edges span them.
 
     ``members`` has ``group``, ``core``, ``node``, the ``weight`` with which a link to the node counts, the
-    ``size`` that it takes up in a block, and whatever ``linked`` needs. It is read several times.
+    ``size`` that it takes up in a block, and whatever ``linked`` needs. It is read several times. Given
+    ``buckets``, as ``(bucket, node)``, members of a sprawling group are sure to meet only if they share one.
     """
 
     def compare(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
@@ -49,24 +59,26 @@ def link_within_groups(members: DataFrame, linked: Linker, block_size: int) -> D
         return pa.table({"node": nodes, "n_links": n_links, "root": roots}).filter(n_links > 0)
 
     ship_package(members.sparkSession)
-    tiles = deal_into_tiles(members, block_size).groupBy("group", "low", "high")
+    tiles = deal_into_tiles(members, block_size, buckets).groupBy("group", "low", "high")
     return tiles.applyInArrow(compare, "node long, n_links long, root long").union(_links_within_cores(members))
 
 
-def deal_into_tiles(members: DataFrame, block_size: int) -> DataFrame:
+def deal_into_tiles(members: DataFrame, block_size: int, buckets: DataFrame | None = None) -> DataFrame:
     """A copy of each member, with its ``block``, for every tile ``(group, low, high)`` in which it takes part."""
-    part = f"coalesce(own_core, try_element_at(parts, {NO_CORE}L))"
+    loose = f"try_element_at(parts, {NO_CORE}L)"
+    part, sprawls = f"coalesce(own_core, {loose})", F.expr(f"coalesce({loose}.n_blocks, 0) > {_MOST_LOOSE_BLOCKS}")
+    layouts, seen = lookup_and_measure(_layouts(members, block_size), n_sprawling=F.count_if(sprawls))
     placed = (
-        members.join(lookup(_layouts(members, block_size)), "group", "left")
+        members.join(layouts, "group", "left")
         .withColumn("own_core", F.expr(f"try_element_at(parts, nullif(core, {NO_CORE}))"))
         .withColumn("block", F.expr(f"coalesce({part}.first + pmod(xxhash64(node), {part}.n_blocks), 0)"))
-        .withColumn("n_partners", F.expr("coalesce(n_blocks, 1) - coalesce(own_core.n_blocks, 0)"))
-        .where("n_partners > 0")
-        .withColumn("turn", F.expr("explode(sequence(0, n_partners - 1))"))
-        .withColumn("partner", F.expr("if(turn >= own_core.first, turn + own_core.n_blocks, turn)"))
     )
     tile = [F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")]
-    return placed.select(*members.columns, "block", *tile)
+    columns = [*members.columns, "block", *tile]
+    if buckets is None or not seen["n_sprawling"]:
+        return _with_every_block(placed).select(columns)
+    sprawling = _with_neighbouring_blocks(placed.where(sprawls), buckets)
+    return _with_every_block(placed.where(~sprawls)).select(columns).union(sprawling.select(columns))
 
 
 def least_reachable(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -81,6 +93,28 @@ def least_reachable(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return roots
 
 
+def _with_every_block(placed: DataFrame) -> DataFrame:
+    """A row for each ``partner``: each block of the member's group, except those of its own core."""
+    return (
+        placed.withColumn("n_partners", F.expr("coalesce(n_blocks, 1) - coalesce(own_core.n_blocks, 0)"))
+        .where("n_partners > 0")
+        .withColumn("turn", F.expr("explode(sequence(0, n_partners - 1))"))
+        .withColumn("partner", F.expr("if(turn >= own_core.first, turn + own_core.n_blocks, turn)"))
+    )
+
+
+def _with_neighbouring_blocks(placed: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Like ``_with_every_block``, but only for the blocks in which someone shares a bucket with the member."""
+    part = F.coalesce("own_core.first", F.lit(NO_CORE)).alias("part")
+    seats = scratch_table(placed.select("group", "node", "block", part).join(buckets, "node"))
+    present = seats.selectExpr("group", "bucket", "part AS other_part", "block AS partner").distinct()
+    wanted = seats.select("group", "bucket", "part").distinct().join(present, ["group", "bucket"])
+    wanted = wanted.where(f"part = {NO_CORE} OR part <> other_part")
+    seat = F.struct("group", "bucket", "part").alias("seat")
+    partners = salted_join(seats.select("node", seat), wanted.select("partner", seat), "seat")
+    return placed.join(partners.select("seat.group", "node", "partner").distinct(), ["group", "node"])
+
+
 def _layouts(members: DataFrame, block_size: int) -> DataFrame:
     """For groups of several blocks: the blocks of each core that fills more than one, and those of all the rest."""
     large_core = F.when(F.col("size") > block_size, F.col("core")).otherwise(NO_CORE).alias("core")

@@ -1,7 +1,7 @@
 """The Jaccard join against a comparison of all pairs, and the parts that keep it from making one."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +58,14 @@ def test_a_crowd_of_near_copies_is_linked_whole(spark):
     assert Counter(rows(joined, "class_id", "n_links", "kept")) == {(0, 2499, True): 1, (0, 2499, False): 2499}
 
 
+def test_a_long_chain_of_revisions_with_a_crowd_at_one_end_equals_brute_force(spark):
+    stream = words(0, 1100)
+    chain = [" ".join(stream[start : start + 100]) for start in range(0, 1000, 4)]
+    corpus = list(enumerate([*chain, *[f"{chain[0]} edit{n}" for n in range(400)]]))
+    joined = jaccard_join(documents(spark, corpus), block_shingles=10_000)
+    assert rows(joined, "doc_id", "class_id", "n_links") == classes(corpus)
+
+
 def test_exactly_one_row_of_each_class_stays_with_all_its_columns(odd_docs):
     gone = Counter([(31, ""), (32, " \n\t "), *ODD_ROWS[-2:], *[row for row in ODD_ROWS if row[0] == 40][1:]])
     kept = drop_near_duplicates(odd_docs).toArrow()
@@ -89,3 +97,13 @@ def test_a_huge_core_is_spread_over_small_tiles_and_never_meets_itself(spark):
     members = spark.range(30_000).selectExpr("0L AS group", core, "id AS node", "1 AS size")
     tiles = Counter(rows(deal_into_tiles(members, block_size=100), "low", "high"))
     assert max(tiles.values()) < 200 and tiles.total() < 2 * 30_000
+
+
+def test_a_member_of_a_long_chain_goes_only_to_the_tiles_of_its_neighbours(spark):
+    members = spark.range(30_000).selectExpr("0L AS group", f"{NO_CORE}L AS core", "id AS node", "1 AS size")
+    buckets = members.selectExpr("explode(array(node, node + 1)) AS bucket", "node")
+    tiles = defaultdict(list)
+    for node, *tile in rows(deal_into_tiles(members, 100, buckets), "node", "low", "high"):
+        tiles[node].append(tuple(tile))
+    assert max(map(len, tiles.values())) == 3
+    assert all(set(tiles[node]) & set(tiles[node + 1]) for node in range(29_999))
