@@ -1,15 +1,22 @@
-"""Running totals over a whole table, without passing it through one task."""
+"""Running totals and even stretches along a whole table's order, without passing it through one task."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
+from crowdtone.llm.batches import ship_package
 from crowdtone.operators.skew import with_slices
 from crowdtone.operators.staging import checkpoint, lookup
 
+# A run takes 8 bytes in the broadcast, and 9 more for each column of the order: 55 MB at most for two.
+DEFAULT_MOST_RUNS = 1 << 21
+
 
 def with_total_before(rows: DataFrame, order: Sequence[str], size: str, name: str) -> DataFrame:
     """Add ``name``: the sum of ``size`` over all rows that come earlier in ``order``.
@@ -26,3 +33,34 @@ def with_total_before(rows: DataFrame, order: Sequence[str], size: str, name: st
     starts = lookup(totals.select("slice", before(Window.orderBy("slice")).alias("slice_start")))
     within = sliced.withColumn(name, before(Window.partitionBy("slice").orderBy(*order)))
     return within.join(starts, "slice").select(*rows.columns, (F.col("slice_start") + F.col(name)).alias(name))
+
+
+def with_runs(
+    rows: DataFrame, order: Sequence[str], size: Column, run_size: int, most_runs: int = DEFAULT_MOST_RUNS
+) -> DataFrame:
+    """Add ``run``, which ascends along ``order``, a few integer columns, after about every ``run_size`` of ``size``.
+
+    Only keys and sizes are shuffled. Each row then finds its run where it lies, by a binary search among the
+    runs' first keys. Runs are made longer if there would be more than ``most_runs``. Nulls come first, rows
+    with equal keys share a run, and the result doesn't depend on how ``rows``, read twice, are partitioned.
+    """
+    key = F.struct(*order)
+    totals = with_total_before(rows.groupBy(*order).agg(F.sum(size).alias("size")), order, "size", "before")
+    run_size = max(run_size, (totals.agg(F.sum("size")).first()[0] or 0) // most_runs + 1)
+    runs = totals.groupBy(F.expr(f"before div {run_size}").alias("run")).agg(F.min_by(key, "before").alias("first"))
+    runs = runs.toArrow().sort_by("run")
+    shared = rows.sparkSession.sparkContext.broadcast((_comparable(runs["first"]), runs["run"].to_numpy()))
+
+    @F.arrow_udf(LongType())
+    def run_of(keys: pa.Array) -> pa.Array:
+        firsts, numbers = shared.value
+        return pa.array(numbers[np.searchsorted(firsts, _comparable(keys), "right") - 1])
+
+    ship_package(rows.sparkSession)
+    return rows.withColumn("run", run_of(key))
+
+
+def _comparable(keys: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Structs of integers as records that NumPy orders as Spark does."""
+    fields = [field for column in keys.flatten() for field in (column.is_valid(), column.fill_null(0))]
+    return np.rec.fromarrays([field.to_numpy(zero_copy_only=False) for field in fields])

@@ -3,6 +3,7 @@
 Sequences end where a document or a sentence ends. Dynamic programming picks the cuts with the least
 total of padding and truncation penalties. To run in parallel, the order is divided into runs of some
 hundreds of sequences, between documents. Each run is solved exactly, and ends in one short sequence.
+Texts are shuffled once, to their runs, whatever the size of the corpus.
 """
 
 from __future__ import annotations
@@ -21,10 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdtone.llm.batches import Batches, chunks, from_lists, map_batches, ranks_within, run_bounds, to_lists
-from crowdtone.llm.documents import join_on_document, texts_of
-from crowdtone.llm.ordering import with_total_before
+from crowdtone.llm.documents import texts_of
+from crowdtone.llm.ordering import with_runs
 from crowdtone.llm.subwords import Encoder, SharedTokenizer
-from crowdtone.operators.staging import lookup
 
 DEFAULT_RUN_BYTES = 4 * 1024 * 1024
 
@@ -59,16 +59,16 @@ def pack_documents(
     A document is its ids under the tokenizer file, then ``end_id``; a null or empty text is that id alone.
     Read by ``sequence_id`` and ``offset``, the pieces give all documents in the order of ``doc_id``. Rows
     without an id come first, and rows that share one are all packed, ordered by a hash of their text.
-    Sequence ids have gaps between runs. The result doesn't depend on how the input is partitioned.
+    Sequence ids have gaps between runs. The result doesn't depend on how the input is partitioned, unless a
+    run holds over twice ``run_bytes`` tokens: that takes countless repeats of a row, or tens of terabytes.
     """
     if length < 1:
         raise ValueError("A sequence must hold at least one token.")
     shared = SharedTokenizer(docs.sparkSession, tokenizer)
     order = ["doc_id", "text_hash"]
     texts = texts_of(docs).withColumn("text_hash", F.xxhash64("text"))
-    sizes = texts.groupBy(*order).agg(F.sum(F.octet_length("text") + 1).alias("size"))
-    runs = with_total_before(sizes, order, "size", "before").selectExpr(*order, f"before div {run_bytes} AS run")
-    in_runs = join_on_document(texts, lookup(runs), "text_hash").repartition("run").sortWithinPartitions("run", *order)
+    numbered = with_runs(texts, order, F.octet_length("text") + 1, run_bytes)
+    in_runs = numbered.repartition("run").sortWithinPartitions("run", *order)
 
     def pack(batches: Batches) -> Batches:
         encoder = shared.open()
@@ -140,7 +140,7 @@ def _encoded_by_run(batches: Batches, encoder: Encoder, end_id: int) -> Iterator
 
 
 def _joined(parts: Batches, most_tokens: int) -> Batches:
-    """A run as one batch. One that countless repeats of a row have swollen comes in several, to bound memory."""
+    """A run as one batch. One swollen by repeats of a row or by a vast corpus comes in several, to bound memory."""
     pending, n_tokens = [], 0
     for part in parts:
         if n_tokens > most_tokens:

@@ -6,11 +6,15 @@ import zlib
 from itertools import accumulate, combinations, groupby, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from crowdtone.llm import jobs
+from crowdtone.llm.ordering import with_runs
 from crowdtone.llm.packing import CutCosts, assemble_sequences, best_cuts, pack_documents
+from crowdtone.operators.shaping import small_table
+from crowdtone.operators.staging import BROADCAST_LIMIT_SETTING
 from tests.llm.corpora import ODD_ROWS, documents, library_ids, ordered
-from tests.support import records, rows
+from tests.support import final_plan, records, rows, settings
 
 END = 2
 PLACE_FIRST = ("sequence_id", "offset", "doc_id", "start", "length", "doc_tokens", "ids")
@@ -57,6 +61,21 @@ def test_odd_rows_come_back_whole_and_in_order_however_they_are_partitioned(odd_
     assert ordered(docs) == ordered((doc_id, len(ids), ids) for doc_id, ids in expected)
 
 
+@pytest.mark.parametrize("most_runs, run_size", [(100, 20), (4, 63)])
+def test_runs_follow_the_order_and_grow_longer_instead_of_too_many(spark, most_runs, run_size):
+    values = [None, -(2**63), -1, 0, 2**63 - 1]
+    keys = [(major, minor) for major in values for minor in values]
+    twice = small_table(spark, random.Random(0).sample(keys * 2, 50), "major bigint, minor bigint")
+    numbered = with_runs(twice, ["major", "minor"], F.lit(5), 20, most_runs)
+    assert rows(numbered) == [(*key, 10 * place // run_size) for place, key in enumerate(keys) for _ in range(2)]
+
+
+def test_texts_are_shuffled_once_even_if_no_table_fits_a_broadcast(spark, odd_docs, word_tokenizer):
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(pack_documents(odd_docs, word_tokenizer, END))
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
 def test_cuts_prefer_documents_to_sentences_and_sentences_to_words(spark, word_tokenizer):
     texts = ["one two three .", "four five . six seven .", "a b c d e f . g h i j k l ."]
     pieces = pack_documents(documents(spark, list(enumerate(texts))), word_tokenizer, END, 10, CutCosts(4, 40, 2))
