@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crowdtone.functions.exact import SCORE_TYPE
+from crowdtone.functions.exact import multiple
 from crowdtone.functions.sentiment import LEXICONS, SCORE_COLUMNS, score_column, sign
 from crowdtone.functions.text import is_noise
 from crowdtone.operators.scoring import Vocabulary, is_token, score_posts, vote_sentiment
 from crowdtone.operators.staging import checkpoint, lookup
-from crowdtone.operators.tokens import count_terms, distinct_terms, split_posts, unknown_words
+from crowdtone.operators.tokens import count_terms, counted_pieces, distinct_terms, unknown_words
 from crowdtone.operators.variants import spread_ngrams
 
 ANY_LEXICON = "any"
@@ -90,16 +90,16 @@ def lexicon_conflicts(rated: DataFrame, lexicons: DataFrame, stopwords: DataFram
 def decisive_terms(rated: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """For every scored term in use: its posts, and those that it lifts or lowers to another rating.
 
-    The vote is taken again on each post's sums less the term's share, so no text is scored twice.
+    ``rated`` has a row per post. The vote is taken again on each post's sums less the term's share, so no
+    text is scored twice. Nothing is grouped by post, so a task keeps only three counts for each term.
     """
     scored = vocabulary.terms.where("is_scored")
     own = scored.selectExpr("term", *[f"coalesce({name}, 0) AS own_{name}" for name in SCORE_COLUMNS])
-    without = [F.expr(f"first({name}) - CAST(sum(own_{name}) AS {SCORE_TYPE}) AS {name}") for name in SCORE_COLUMNS]
+    without = [f"{name} - {multiple(f'own_{name}', 'n_tokens')} AS {name}" for name in SCORE_COLUMNS]
     remainders = (
-        split_posts(rated)
+        counted_pieces(rated.select("text", "ratings", *SCORE_COLUMNS))
         .join(own, "term")
-        .groupBy("post_id", "term")
-        .agg(F.first("ratings").alias("whole_ratings"), *without)
+        .selectExpr("term", "ratings AS whole_ratings", *without)
     )
     return (
         vote_sentiment(remainders)

@@ -83,7 +83,7 @@ def lexicon_conflicts(spark: SparkSession, data: Data) -> DataFrame:
 def decisive_terms(spark: SparkSession, data: Data) -> DataFrame:
     """Count for each term the ratings that would change without it, so that curators check those scores first."""
     corpus = Corpus(spark, data)
-    return curation.decisive_terms(corpus.rated, corpus.vocabulary)
+    return curation.decisive_terms(corpus.rated_in_portions, corpus.vocabulary)
 
 
 def missing_terms(spark: SparkSession, data: Data, *, top: int = 500) -> DataFrame:
