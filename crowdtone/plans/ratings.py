@@ -9,12 +9,12 @@ from crowdtone.functions.sentiment import EMOTIONS, SCORE_COLUMNS
 from crowdtone.operators import edits, scoring, variants
 from crowdtone.operators.scoring import Vocabulary
 from crowdtone.operators.shaping import with_doubles
-from crowdtone.operators.staging import checkpoint
+from crowdtone.operators.staging import checkpoint_and_measure
 from crowdtone.plans.corpus import Corpus
 from crowdtone.session import output_folder
 from crowdtone.sources.inputs import Data
 from crowdtone.sources.stored import rated_table
-from crowdtone.sources.table import Table, publish
+from crowdtone.sources.table import FILE_COLUMN, Table, publish
 
 
 def rate_posts(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
@@ -37,9 +37,11 @@ def rerate_after_edits(spark: SparkSession, data: Data, output: str | None = Non
     stored = ratings_table(corpus, output_folder(spark, output))
     changes = corpus.table("lexicon_edits")
     edited = Vocabulary.of_lexicons(edits.apply_edits(corpus.lexicons(), changes), corpus.stopwords)
-    changed = checkpoint(edits.rerate_changed(stored.read(), changes, edited))
-    if not changed.isEmpty():
-        stored.upsert(changed.drop("old_ratings"))
+    rerated = edits.rerate_changed(stored.read_with_files(), changes, edited)
+    # The table holds each post once, so the files that the changed posts came from are all that must be rewritten.
+    changed, found = checkpoint_and_measure(rerated, files=F.collect_set(FILE_COLUMN))
+    if found["files"]:
+        stored.upsert(changed.drop("old_ratings", FILE_COLUMN), files=found["files"])
     return with_doubles(changed.selectExpr("post_id", *SCORE_COLUMNS, "old_ratings", "ratings AS new_ratings"))
 
 

@@ -22,12 +22,14 @@ from pathlib import PurePosixPath
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crowdtone.functions.clock import DAY, period_number
 from crowdtone.sources.files import Folder
 
 DAY_COLUMN = "epoch_day"
+FILE_COLUMN = "stored_in"
 
 _NOTE = "_table.json"
 _FOLD_AT_FILES = 16
@@ -130,6 +132,11 @@ class Table:
     def read(self, days: Container[int] | None = None) -> DataFrame:
         return read_table(self.spark, self.folder.path, days)
 
+    def read_with_files(self) -> DataFrame:
+        """All rows, each with the file that it is ``stored_in``."""
+        file = F.substring_index("_metadata.file_path", "/", -len(self.partition_by) - 1)
+        return self.read().withColumn(FILE_COLUMN, file)
+
     def last_written(self) -> DataFrame:
         """The rows that the last write was given."""
         note = self.note()
@@ -149,10 +156,12 @@ class Table:
         epoch: int | None = None,
         removed: DataFrame | None = None,
         verify: Callable[[DataFrame], None] | None = None,
+        files: Sequence[str] | None = None,
     ) -> None:
         """Withdraw the stored rows whose key is in ``rows`` or ``removed``, and add ``rows``.
 
-        Only the files that hold such a key are rewritten. ``verify`` sees the rows as written, and can raise
+        Only the files that hold such a key are rewritten. A caller that knows all these ``files`` from
+        ``read_with_files`` spares the search for them. ``verify`` sees the rows as written, and can raise
         to withhold them.
         """
         if not self.key:
@@ -164,7 +173,7 @@ class Table:
             keys = written.select(*self.key)
             return (keys if removed is None else keys.union(removed.select(*self.key))).distinct()
 
-        self._write(rows, epoch, withdrawn=withdrawn)
+        self._write(rows, epoch, withdrawn=withdrawn, files=files)
 
     def _condensed(self, rows: DataFrame) -> DataFrame:
         """What is worth keeping of the rows of files that are folded."""
@@ -176,6 +185,7 @@ class Table:
         epoch: int | None,
         whole: bool = False,
         withdrawn: Callable[[DataFrame], DataFrame] | None = None,
+        files: Sequence[str] | None = None,
     ) -> None:
         self._move_in()
         before = self.note()
@@ -191,7 +201,8 @@ class Table:
         try:
             self._save(rows, draft)
             keys = withdrawn and withdrawn(_scan(self.spark, draft, [""], note))
-            paths = {"added": ["."], "written": [""]} if whole or not before.schema else self._merge(draft, note, keys)
+            afresh = whole or not before.schema
+            paths = {"added": ["."], "written": [""]} if afresh else self._merge(draft, note, keys, files)
             draft.write_text(_NOTE, json.dumps(asdict(note) | paths))
         except Exception:
             draft.remove("")
@@ -209,7 +220,9 @@ class Table:
             rows = rows.hint("rebalance", *self.partition_by)
         rows.write.save(draft.path, self.file_format, "append", self.partition_by)
 
-    def _merge(self, draft: Folder, note: Note, keys: DataFrame | None) -> dict[str, list[str]]:
+    def _merge(
+        self, draft: Folder, note: Note, keys: DataFrame | None, files: Sequence[str] | None
+    ) -> dict[str, list[str]]:
         """Choose the files that a write makes obsolete, and add what remains of them to its draft."""
         written = _new_paths(draft, self.folder)
         retired = set()
@@ -217,17 +230,21 @@ class Table:
             small = [name for name, size in self.folder.child(partition).sizes().items() if size < _SMALL_FILE_BYTES]
             if len(small := list(filter(_is_data, small))) >= _FOLD_AT_FILES:
                 retired.update(str(PurePosixPath(partition, name)) for name in small)
+        folding = bool(retired)
         if keys is not None:
-            stale = self.read().select(*self.key, "_metadata.file_path").join(keys, self.key, "left_semi")
-            for (uri,) in stale.select("file_path").distinct().collect():
-                retired.add("/".join(unquote(uri).split("/")[-len(self.partition_by) - 1 :]))
+            retired.update(map(unquote, self._files_holding(keys) if files is None else files))
         if retired:
             remaining = _scan(self.spark, self.folder, sorted(retired), note)
             if keys is not None:
                 remaining = remaining.join(keys, self.key, "left_anti").select(*remaining.columns)
-            self._save(self._condensed(remaining).hint("rebalance"), draft)
+            remaining = self._condensed(remaining)
+            self._save(remaining.hint("rebalance") if folding else remaining, draft)
         return {"added": _new_paths(draft, self.folder), "written": written, "retired": sorted(retired)}
 
+    def _files_holding(self, keys: DataFrame) -> list[str]:
+        stale = self.read_with_files().join(keys, self.key, "left_semi")
+        return [file for (file,) in stale.select(FILE_COLUMN).distinct().collect()]
+
     def _move_in(self) -> None:
         """Apply the write that is ready, if there is one. Every step can be repeated."""
         ready = self._hidden.child("ready")

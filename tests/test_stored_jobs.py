@@ -1,6 +1,7 @@
 """Jobs that keep tables: reruns, interruptions, and one job building on another's output."""
 
 import json
+from decimal import Decimal
 
 import pytest
 
@@ -8,11 +9,12 @@ from crowdtone.catalog import JOBS
 from crowdtone.functions.sentiment import SCORE_COLUMNS
 from crowdtone.plans import daily_totals, lexicons, ratings, result_log
 from crowdtone.plans.corpus import Corpus
+from crowdtone.sources import table as tables
 from crowdtone.sources.inputs import Locations
 from crowdtone.sources.table import Table
 from tests import awkward
 from tests.awkward import DAY
-from tests.support import add_file, assert_same, defined, frame, post, rows, write_inputs
+from tests.support import add_file, assert_same, at, defined, frame, post, rows, write_inputs
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +58,31 @@ def test_rerating_ends_where_a_full_rating_with_the_edited_lexicons_does(spark,
     assert rows(spark.read.parquet(f"{tmp_path}/rated_posts"), *columns) == rows(afresh, *columns)
 
 
+def test_rerating_scans_the_stored_table_once_and_then_only_the_files_that_change(spark, tmp_path, monkeypatch):
+    edit = {"edit_id": 1, "edited_at": at(0), "lexicon": "hashtag", "term": "slang", "score": Decimal(-1)}
+    posts = [post(1, "slang slang"), post(1, "slang slang"), post(2, "glad"), post(3, None), post(4, "")]
+    data = write_inputs(tmp_path / "in", posts=posts, lexicon_edits=[edit, edit])
+    stored = ratings.ratings_table(Corpus(spark, data), tmp_path)
+    first_files = set(stored.read().inputFiles())
+    stored.append(Corpus(spark, write_inputs(tmp_path / "more", posts=[post(5, "ref")])).rated)
+    unaffected = set(stored.read().inputFiles()) - first_files
+    scan, opened = tables._scan, []
+
+    def scan_and_record(*arguments):
+        scanned = scan(*arguments)
+        opened.extend(scanned.inputFiles())
+        return scanned
+
+    monkeypatch.setattr(tables, "_scan", scan_and_record)
+    assert rows(ratings.rerate_after_edits(spark, data, tmp_path)) == [(1, 0, -2, 0, 0, 0, -1)]
+    assert {opened.count(file) for file in unaffected} == {1}
+    assert unaffected < set(stored.read().inputFiles())
+    assert rows(stored.read().where("lat IS NULL"), "post_id", "ratings") == [(1, -1), (2, 1), (4, 0), (5, -1)]
+    assert stored.read().dtypes == Corpus(spark, data).rated.dtypes
+    note = stored.note()
+    assert ratings.rerate_after_edits(spark, data, tmp_path).isEmpty() and stored.note() == note
+
+
 def test_an_induced_list_serves_as_the_hashtag_list(spark, tmp_path):
     posts = [post(n, "yay hip\thip #joy" if n % 2 else "boo #anger") for n in range(10)]
     data = write_inputs(tmp_path / "in", posts=posts)

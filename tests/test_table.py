@@ -8,8 +8,8 @@ from crowdtone.operators.shaping import small_table
 from crowdtone.sources import table as tables
 from crowdtone.sources.change_log import ChangeLog
 from crowdtone.sources.files import Folder
-from crowdtone.sources.table import Table, UnfinishedWrite, read_table
-from tests.support import rows
+from crowdtone.sources.table import FILE_COLUMN, Table, UnfinishedWrite, read_table
+from tests.support import final_plan, rows
 
 
 @pytest.fixture
@@ -53,6 +53,30 @@ def test_other_days_are_neither_read_nor_rewritten(table, pairs):
     assert table.read(days={7}).isEmpty()
 
 
+def test_an_upsert_can_be_told_the_files_of_its_keys(table, pairs):
+    table.replace(pairs((1, "a"), (1, "a"), (2, None), (15, "b")))
+    files = [file for (file,) in rows(table.read_with_files().where("id = 1"), FILE_COLUMN)]
+    table.upsert(pairs((1, "A")), files=files)
+    assert rows(table.read()) == [(1, "A"), (2, None), (15, "b")] and len(table.note().retired) == 1
+
+
+def test_the_rows_that_an_upsert_keeps_are_rebalanced_only_to_fold_small_files(spark, path, pairs, monkeypatch):
+    table, save, plans = Table(spark, path, key=["id"]), Table._save, []
+
+    def save_and_record(self, saved, draft):
+        plans.append(final_plan(saved))
+        save(self, saved, draft)
+
+    monkeypatch.setattr(Table, "_save", save_and_record)
+    table.replace(pairs((1, "a"), (2, "b"), (None, "no key")))
+    table.upsert(pairs((1, "A")))
+    assert "REBALANCE" not in plans[-1]
+    monkeypatch.setattr(tables, "_FOLD_AT_FILES", 2)
+    table.upsert(pairs((2, "B")))
+    assert "REBALANCE" in plans[-1]
+    assert rows(table.read()) == [(None, "no key"), (1, "A"), (2, "B")]
+
+
 def test_a_change_log_keeps_few_files_and_rows_however_often_it_is_written(spark, path, tmp_path, pairs, monkeypatch):
     monkeypatch.setattr(tables, "_FOLD_AT_FILES", 3)
     log = ChangeLog(spark, path, key=["id"])
