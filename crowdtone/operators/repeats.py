stream_suppress_repeats: work out each micro-batch's rows once

Symptom: The job wrote its rated posts to the ledger and read them back twice, and later micro-batches resolved the stored reports and the ledger twice each.
Evidence: On 1,224,000 deliveries, the two ledger scans were 1,614,614 of 4,869,813 rows read, the first shuffled 28 MB only to look for crowded texts, and half the rows in the shuffle of texts were markers for new posts.
Fix: The first micro-batch keeps its narrow rated rows at hand in place of its texts and later ones checkpoint what they use twice; crowded texts are counted by a short hash; only posts seen before get a marker and scoring no longer sorts, so tasks need no more memory.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 772 -> 828 s, shuffle 3.19 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 3.07 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 3215 -> 2623 s, shuffle 21.02 -> 16.88 GB, spill 0.00 -> 0.00 GB, read 32.19 -> 21.42 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 850 -> 696 s, shuffle 3.19 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 3.07 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -50,12 +50,14 @@ def suppress_repeats(
     ``posts`` is ``(digest, received_at, post_id, ratings)``. The posts kept gain ``n_suppressed``,
     the number dropped between them and the next.
     """
-    crowded = posts.groupBy("digest").count().where(F.col("count") > most_copies_per_row).select("digest")
-    if crowded.isEmpty():
+    # A short hash is enough to choose the way, since both ways give the same result.
+    hashed = posts.withColumn("text_hash", F.xxhash64("digest"))
+    sizes = hashed.groupBy("text_hash").agg(F.count("digest").alias("n"))
+    crowded, seen = lookup_and_measure(sizes.where(F.col("n") > most_copies_per_row).drop("n"), n_texts=F.count("*"))
+    if not seen["n_texts"]:
         return _walk_in_row(posts, quiet)
-    crowded = lookup(crowded)
-    ordinary = _walk_in_row(posts.join(crowded, "digest", "left_anti"), quiet)
-    return ordinary.unionByName(_walk_by_doubling(posts.join(crowded, "digest", "left_semi"), quiet))
+    ordinary = _walk_in_row(hashed.join(crowded, "text_hash", "left_anti"), quiet)
+    return ordinary.unionByName(_walk_by_doubling(hashed.join(crowded, "text_hash", "left_semi"), quiet))
 
 
 def _walk_in_row(posts: DataFrame, quiet: int) -> DataFrame:

@@ -15,10 +15,10 @@ from crowdtone.operators.hashtags import hourly_tag_counts, trending_tags
 from crowdtone.operators.posts import has_tag_sign
 from crowdtone.operators.repeats import QUIET_PERIOD, suppress_repeats
 from crowdtone.operators.scoring import rate_posts
-from crowdtone.operators.staging import lookup
+from crowdtone.operators.staging import checkpoint, lookup
 from crowdtone.sources.change_log import ChangeLog
 from crowdtone.sources.inputs import Data
-from crowdtone.streaming.job import UNTIL_DONE, Pace
+from crowdtone.streaming.job import UNTIL_DONE, Pace, cached
 from crowdtone.streaming.live_view import Changes, LiveView, accumulate
 
 
@@ -36,9 +36,21 @@ class RepeatSuppressor(LiveView):
         return F.col("received_at")
 
     def describe(self, posts: DataFrame) -> DataFrame:
-        rated = rate_posts(posts.withColumn("digest", text_digest("text")), self.corpus.vocabulary)
+        # Outside the key, a column of variable width would make scoring sort all pieces.
+        key = ["post_id", "digest"]
+        rated = rate_posts(posts.withColumn("digest", text_digest("text")), self.corpus.vocabulary, key=key)
         return rated.select("digest", "received_at", "post_id", "ratings")
 
+    def process(self, batch: DataFrame, epoch: int) -> None:
+        if epoch > 0 or self.ledger.has_epoch(epoch):
+            super().process(batch, epoch)
+            return
+        # The first micro-batch can be a whole backlog, and revises nothing. So its ledger rows are kept
+        # at hand in place of its texts, and needn't be read back for each pass over them.
+        with cached(self._ledger_rows(self._new_or_revised(batch))) as posts:
+            self.ledger.record(posts, epoch)
+            self.build(posts, epoch)
+
     def build(self, posts: DataFrame, epoch: int) -> None:
         self.reported.record(suppress_repeats(posts), epoch)
 
@@ -47,7 +59,7 @@ class RepeatSuppressor(LiveView):
         days, beginning = changes.days_onward(QUIET_PERIOD), F.timestamp_micros(F.lit(changes.earliest))
         texts = changes.both.select("digest").distinct()
         in_force = self.reported.read(days).where(elapsed("received_at", beginning) <= QUIET_PERIOD)
-        standing = in_force.join(texts, "digest", "left_semi")
+        standing = checkpoint(in_force.join(texts, "digest", "left_semi"))
         starts = lookup(
             standing.select("digest", "received_at")
             .union(texts.withColumn("received_at", beginning))
@@ -55,7 +67,7 @@ class RepeatSuppressor(LiveView):
             .agg(F.min("received_at").alias("start"))
         )
         replayed = self.ledger.read(days).join(starts, "digest").where("received_at >= start").drop("start")
-        self.reported.record(suppress_repeats(replayed), epoch, withdrawn=standing)
+        self.reported.record(suppress_repeats(checkpoint(replayed)), epoch, withdrawn=standing)
 
     def result(self) -> DataFrame:
         return self.reported.read().select("post_id", "received_at", "ratings", "n_suppressed")

@@ -16,7 +16,8 @@ from crowdtone.sources.change_log import ChangeLog
 from crowdtone.sources.inputs import Data
 from crowdtone.streaming.job import StreamJob, cached, drain
 
-_MARKS = ("seen_before", "first_day", "last_day")
+_SPAN = ("first_day", "last_day")
+_MARKS = ("seen_before", *_SPAN)
 
 
 class PostLedger(StreamJob):
@@ -52,16 +53,17 @@ class PostLedger(StreamJob):
         return F.lit(0)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        """The deliveries, plus a marker row for each post that has to be recorded from one of them.
+        """The deliveries, plus a marker row for each of their posts that an earlier micro-batch has seen.
 
-        Only the markers pass through the state store, which keeps the texts out of it. They also
-        carry the days between which an earlier record of the post must lie.
+        Only the markers pass through the state store, which keeps the texts out of it. If the post has
+        to be recorded again, its marker carries the days between which the earlier record must lie.
         """
         deliveries = blank_unrated_texts(stream).select("post_id", "received_at", "text", *self.post_columns)
         # On a stream this is the time of the micro-batch, which stays the same if Spark repeats it.
         micro_batch = F.current_timestamp()
         version = F.xxhash64("text", *self.post_columns, self.arrival_fact())
         day = period_number(self.ledger_clock, DAY)
+        is_revised = (F.col("earliest_taken_in") == micro_batch) & F.col("versions_differ")
         markers = (
             deliveries.withColumns({"taken_in": micro_batch, "version": version})
             .groupBy("post_id")
@@ -72,8 +74,8 @@ class PostLedger(StreamJob):
                 F.min(day).alias("first_day"),
                 F.max(day).alias("last_day"),
             )
-            .where((F.col("earliest_taken_in") == micro_batch) & F.expr("NOT seen_before OR versions_differ"))
-            .select("post_id", *_MARKS)
+            .where("seen_before")
+            .select("post_id", "seen_before", *[F.when(is_revised, F.col(name)).alias(name) for name in _SPAN])
         )
         return deliveries.unionByName(markers, allowMissingColumns=True)
 
@@ -81,14 +83,21 @@ class PostLedger(StreamJob):
         if self.ledger.has_epoch(epoch):
             drain(batch)
             return
-        fields = [F.min_by(name, "received_at").alias(name) for name in ("received_at", "text", *self.post_columns)]
-        marks = [F.max(name).alias(name) for name in _MARKS]
-        with cached(batch.groupBy("post_id").agg(*fields, *marks).where("seen_before IS NOT NULL")) as firsts:
+        with cached(self._new_or_revised(batch)) as firsts:
             revised = firsts.where("seen_before")
             spans = revised.select("first_day", "last_day").distinct().collect()
             days = {day for first, last in spans for day in range(first, last + 1)}
             outdated = self.ledger.read(days).join(revised, "post_id", "left_semi") if days else None
-            self.ledger.record(self.describe(firsts.where("text IS NOT NULL").drop(*_MARKS)), epoch, outdated)
+            self.ledger.record(self._ledger_rows(firsts), epoch, outdated)
+
+    def _new_or_revised(self, batch: DataFrame) -> DataFrame:
+        """The earliest delivery of each post that has to be recorded, with its marks."""
+        fields = [F.min_by(name, "received_at").alias(name) for name in ("received_at", "text", *self.post_columns)]
+        marks = [F.max(name).alias(name) for name in _MARKS]
+        return batch.groupBy("post_id").agg(*fields, *marks).where("seen_before IS NOT TRUE OR first_day IS NOT NULL")
+
+    def _ledger_rows(self, firsts: DataFrame) -> DataFrame:
+        return self.describe(firsts.where("text IS NOT NULL").drop(*_MARKS))
 
 
 class Changes:

@@ -16,9 +16,12 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crowdtone.definitions import sql_for
+from crowdtone.sources import table as stored_tables
 from crowdtone.sources.schemas import INPUT_SCHEMAS
 
 START = datetime(2024, 3, 9, tzinfo=timezone.utc)
@@ -192,6 +195,21 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def rows_read_from(spark: SparkSession, path: Path) -> Iterator[Accumulator]:
+    """Count the rows that tasks read from the stored table at ``path``, before any filter."""
+    n_rows, scan = spark.sparkContext.accumulator(0), stored_tables._scan
+    tally = F.udf(lambda: n_rows.add(1) or True, "boolean").asNondeterministic()
+
+    def scan_and_count(session, folder, *arguments):
+        scanned = scan(session, folder, *arguments)
+        return scanned.where(tally()) if folder.path == str(path) else scanned
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(stored_tables, "_scan", scan_and_count)
+        yield n_rows
+
+
 def lose_executors(spark):
     """Discard all shuffle outputs and cached blocks, as the loss of every executor would."""
     environment = spark._jvm.org.apache.spark.SparkEnv.get()

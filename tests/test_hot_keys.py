@@ -67,6 +67,12 @@ def test_a_chant_is_suppressed_alike_in_one_row_and_across_tasks(spark, most_cop
     assert rows(reported, "post_id", "n_suppressed") == sorted(expected.items())
 
 
+def test_null_digests_and_repeated_rows_are_counted_beside_a_chant(spark):
+    posts = [(digest, at(n), first + n, 1.0) for digest, first in [(None, 10), ("chant", 20)] for n in (0, 1, 1)]
+    posts = small_table(spark, posts, "digest string, received_at timestamp, post_id bigint, ratings double")
+    assert rows(suppress_repeats(posts, most_copies_per_row=2), "post_id", "n_suppressed") == [(10, 2), (20, 2)]
+
+
 def test_percentiles_from_histograms_equal_those_from_sorting(spark):
     dice = random.Random(0)
     groups = {1: [dice.randint(-9000, 90_000) for _ in range(999)], 2: [7] * 300 + [10**12], 3: [-1]}
