@@ -26,15 +26,21 @@ class ChangeLog(Table):
 
     def read(self, days: Container[int] | None = None) -> DataFrame:
         """The rows that stand."""
-        return standing_rows(super().read(days), self.key)
+        changes = super().read(days)
+        # The note is read after the files are listed, so a write in between can't go unnoticed.
+        return standing_rows(changes, self.key, one_epoch=self.note().version == 0)
 
     def _condensed(self, rows: DataFrame) -> DataFrame:
         return _without_cancelled(rows, self.key)
 
 
-def standing_rows(changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows that stand among the stored ``changes`` of a change log."""
-    return _without_cancelled(changes, key).where("NOT withdrawn").drop("withdrawn", "epoch")
+def standing_rows(changes: DataFrame, key: Sequence[str], one_epoch: bool = False) -> DataFrame:
+    """The rows that stand among the stored ``changes`` of a change log.
+
+    Within ``one_epoch`` no row cancels another, which saves joining the log with itself.
+    """
+    kept = changes if one_epoch else _without_cancelled(changes, key)
+    return kept.where("NOT withdrawn").drop("withdrawn", "epoch")
 
 
 def _without_cancelled(changes: DataFrame, key: Sequence[str]) -> DataFrame:

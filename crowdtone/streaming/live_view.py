@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from crowdtone.functions.clock import DAY, period_number
 from crowdtone.operators.posts import blank_unrated_texts
+from crowdtone.operators.staging import checkpoint
 from crowdtone.sources.change_log import ChangeLog
 from crowdtone.sources.inputs import Data
 from crowdtone.streaming.job import StreamJob, cached, drain
@@ -94,7 +95,13 @@ class PostLedger(StreamJob):
         """The earliest delivery of each post that has to be recorded, with its marks."""
         fields = [F.min_by(name, "received_at").alias(name) for name in ("received_at", "text", *self.post_columns)]
         marks = [F.max(name).alias(name) for name in _MARKS]
-        return batch.groupBy("post_id").agg(*fields, *marks).where("seen_before IS NOT TRUE OR first_day IS NOT NULL")
+        return (
+            batch.groupBy("post_id")
+            .agg(*fields, *marks)
+            .where("IF(seen_before, first_day IS NOT NULL, text IS NOT NULL)")
+            # New posts have no marker, and constants take less room in a cache than nulls.
+            .fillna({"seen_before": False, "first_day": 0, "last_day": 0})
+        )
 
     def _ledger_rows(self, firsts: DataFrame) -> DataFrame:
         return self.describe(firsts.where("text IS NOT NULL").drop(*_MARKS))
@@ -161,9 +168,12 @@ def accumulate(
     days: Container[int] | None = None,
 ) -> None:
     """Keep ``table`` equal to ``count`` of the whole ledger. All its columns but the key must be sums."""
-    gained = count(changes.added)
-    sums = [name for name in gained.columns if name not in table.key]
-    difference = gained.unionByName(count(changes.withdrawn).withColumns({name: -F.col(name) for name in sums}))
-    stored = table.read(days).join(difference, table.key, "left_semi")
+    difference = count(changes.added)
+    sums = [name for name in difference.columns if name not in table.key]
+    if changes.days_with_withdrawals:
+        lost = count(changes.withdrawn).withColumns({name: -F.col(name) for name in sums})
+        difference = difference.unionByName(lost)
+    difference = checkpoint(difference)
+    stored = checkpoint(table.read(days).join(difference, table.key, "left_semi"))
     totals = difference.unionByName(stored).groupBy(*table.key).agg(*[F.sum(name).alias(name) for name in sums])
     table.record(totals.where(" OR ".join(f"{name} <> 0" for name in sums)), epoch, withdrawn=stored)

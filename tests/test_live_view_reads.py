@@ -1,10 +1,12 @@
 """How much of their own tables the live views read, and how many rows a micro-batch carries."""
 
 from crowdtone.streaming.activity import RepeatSuppressor, stream_suppress_repeats
-from tests.support import add_file, assert_same, defined, post, rows, rows_read_from, write_inputs
+from crowdtone.streaming.topics import SlidingSentiment
+from tests.support import add_file, assert_same, defined, final_plan, post, rows, rows_read_from, write_inputs
 
 # All posts here are made up for the tests.
 BACKLOG = [post(1, "glad", 0, 60), post(1, "glad", 0, 60), post(2, "glad", 70), post(3, None), post(4, "", 0, 80)]
+TOPICS = [{"phrase_id": 1, "topic": "mood", "phrase": "glad"}]
 
 
 def test_only_posts_seen_before_get_a_marker(spark, tmp_path):
@@ -37,6 +39,25 @@ def test_a_later_repeat_resolves_the_stored_reports_once(spark, tmp_path):
     add_file(tmp_path, "posts", [post(5, "glad", 100)])
     with rows_read_from(spark, tmp_path / "reported_posts") as n_read:
         job.run()
-    # Resolving a change log takes one pass for its withdrawals and one for its rows.
-    assert 0 < n_read.value <= 2 * n_stored
+    assert n_read.value == n_stored
     assert rows(job.result(), "post_id", "n_suppressed") == [(1, 2), (4, 0)]
+
+
+def test_the_windows_of_a_backlog_are_read_in_one_scan(spark, tmp_path):
+    data = write_inputs(tmp_path, posts=BACKLOG, topics=TOPICS)
+    windows = SlidingSentiment(spark, data, tmp_path).run()
+    plan = final_plan(windows)
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
+    assert_same(windows, defined(data, "stream_sliding_sentiment"))
+
+
+def test_later_posts_are_counted_into_their_windows_once(spark, tmp_path):
+    data = write_inputs(tmp_path, posts=BACKLOG, topics=TOPICS)
+    job = SlidingSentiment(spark, data, tmp_path)
+    job.run()
+    add_file(tmp_path, "posts", [post(5, "glad ref", 100), post(5, "glad ref", 100), post(6, None), *BACKLOG])
+    with rows_read_from(spark, tmp_path / "ledger") as n_read:
+        job.run()
+    # The one new ledger row is read to find its day, and again to count it.
+    assert n_read.value == 2
+    assert_same(job.result(), defined(data, "stream_sliding_sentiment"))

@@ -88,6 +88,14 @@ def test_a_change_log_keeps_few_files_and_rows_however_often_it_is_written(spark
     assert read_table(spark, path).count() <= 10 and not list((tmp_path / "_a table").iterdir())
 
 
+def test_a_withdrawal_cancels_only_earlier_rows_that_have_its_key(spark, path, pairs):
+    log = ChangeLog(spark, path, key=["id"])
+    log.record(pairs((1, "a"), (1, "a"), (None, "b")), 3, withdrawn=pairs((1, None), (2, None)))
+    assert rows(log.read()) == [(None, "b"), (1, "a"), (1, "a")]
+    log.record(pairs((2, "c")), 4, withdrawn=pairs((1, None), (None, None)))
+    assert rows(log.read()) == [(None, "b"), (2, "c")]
+
+
 def test_a_failed_write_leaves_no_trace(spark, path, tmp_path, table, pairs):
     table.replace(pairs((1, "a")))
     with pytest.raises(SparkRuntimeException):
